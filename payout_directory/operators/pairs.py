@@ -15,18 +15,21 @@ BLOCK_ROWS = 500
 def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The keys with ``first`` below ``second``, once for every two members that share them.
 
-    Members must be distinct within a key. A key's members are dealt into blocks of about ``block_rows``,
+    Null equals null, and members must be distinct within a key.
+
+    A key's members are dealt into blocks of about ``block_rows``,
     and every two blocks meet under a join key of their own, so a crowded key spreads over the cluster.
     """
     sizes = rows.groupBy(*keys).count().where("count > 1")
-    dealt = join_on(rows, sizes.select(*keys, F.ceil(F.col("count") / block_rows).alias("_blocks")), keys)
-    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")))
-    tile = [*keys, "_row", "_column"]
-    across = dealt.selectExpr(*keys, "_own AS _row", "explode(sequence(_own, _blocks - 1)) AS _column", f"{member} AS _a")
-    down = dealt.selectExpr(*keys, "explode(sequence(0, _own)) AS _row", "_own AS _column", f"{member} AS _b")
+    dealt = join_on(rows, sizes.withColumn("blocks", F.ceil(F.col("count") / block_rows)), keys).select(
+        F.struct(*keys).alias("key"), member, "blocks", F.pmod(F.xxhash64(member), F.col("blocks")).alias("own")
+    )
+    across = dealt.selectExpr("key", "own AS row", "explode(sequence(own, blocks - 1)) AS column", f"{member} AS one")
+    down = dealt.selectExpr("key", "explode(sequence(0, own)) AS row", "own AS column", f"{member} AS other")
     # A stated partition count keeps Spark from merging tiles by the size of their input, which is tiny.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["key", "row", "column"]
     met = across.repartition(tasks, *tile).join(down.repartition(tasks, *tile), tile)
-    return met.where("_row < _column OR _a < _b").selectExpr(
-        *keys, "least(_a, _b) AS first", "greatest(_a, _b) AS second"
+    return met.where("row < column OR one < other").selectExpr(
+        "key.*", "least(one, other) AS first", "greatest(one, other) AS second"
     )

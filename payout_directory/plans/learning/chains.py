@@ -28,13 +28,14 @@ def with_brand(payers: DataFrame) -> DataFrame:
     how many different signs use them.
     """
     parts = F.split("name", _LOCATION_SEPARATOR, 2)
-    signed = payers.where("name IS NOT NULL").select(
+    sign_parts = words(parts[0])
+    signed = payers.where(F.array_size(sign_parts) > 0).select(
         F.col("id").alias("payer_id"),
         "country_id",
-        F.array_join(words(parts[0]), " ").alias("sign"),
+        F.array_join(sign_parts, " ").alias("sign"),
         (F.array_size(parts) > 1).alias("has_location"),
     )
-    signs = stage(signed.select("sign").where("sign != ''").distinct())
+    signs = stage(signed.select("sign").distinct())
     sign_words = signs.selectExpr("sign", "posexplode(array_distinct(split(sign, ' '))) AS (place, brand)")
     common = F.greatest(signs.agg(F.count("*")).scalar() * TRADE_WORD_SHARE, F.lit(TRADE_WORD_SIGNS))
     trade_words = sign_words.groupBy("brand").count().where(F.col("count") >= common)

@@ -1,10 +1,12 @@
-"""Branch sheets as CSV files: one country and one set of columns to a file.
+"""Sheets as CSV files: one country and one set of columns to a file.
 
 A file may lie at any depth below a folder named ``country_code=CODE``. Its first line names its columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ def write_sheet_folder(sheets: DataFrame, folder: str, rows_per_file: int = ROWS
     writer.partitionBy("country_code", "sheet").text(folder)
 
 
-def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All sheet files below ``folder`` as one ``branch_sheet`` table, in one scan whatever their columns.
+def read_sheet_folder(spark: SparkSession, folder: str, table: str = "branch_sheet") -> DataFrame:
+    """All sheet files below ``folder`` as one ``branch_sheet`` or ``bank_sheet`` table, whatever their columns.
 
     Cells are read as text, by position, and then named from their own file's header. An empty cell is null.
-    A file without ``name`` or ``bank_name``, or whose path tells no country, is refused.
+    A file that lacks a required column, or whose path tells no country, is refused.
     """
     files = stage(_headers(spark, folder))
-    width = _check_headers(files)
+    width = _check_headers(files, REQUIRED_COLUMNS[table])
     # With one column more than any file has, the parser pads short lines instead of calling them malformed.
     positions = ", ".join(f"cell_{index} STRING" for index in range(width + 1))
     lines = _reader(spark).schema(positions).options(**_DIALECT).csv(folder, multiLine=True)
@@ -64,16 +66,16 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     def cell(column: str) -> Column:
         return F.expr(f"nullif(get(cells, INT(array_position(header, '{column}')) - 1), '')")
 
-    named = {column: cell(column) for column in schemas.column_types("branch_sheet") if column != "country_code"}
+    named = {column: cell(column) for column in schemas.column_types(table) if column != "country_code"}
     named["present_columns"] = F.array_intersect(F.lit(list(OPTIONAL_BRANCH_COLUMNS)), "header")
-    return schemas.conform(records.withColumns(named), "branch_sheet")
+    return schemas.conform(records.withColumns(named), table)
 
 
 def _quoted(column: str) -> Column:
     return F.expr(f"""coalesce('"' || replace(STRING({column}), '"', '""') || '"', '')""")
 
 
-def _line(cell) -> Column:
+def _line(cell: Callable[[str], Column]) -> Column:
     optional = (
         F.when(F.substring("layout", place, 1) == "1", cell(column))
         for place, column in enumerate(OPTIONAL_BRANCH_COLUMNS, start=1)
@@ -97,13 +99,22 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
     return first_lines.select(
         "file_path",
         F.when(label == _EMPTY_LABEL, "").otherwise(label).alias("country_code"),
-        F.transform(F.split(F.translate("value", '"', ""), ","), lambda name: F.nullif(name, F.lit(""))).alias("header"),
+        _cells("value").alias("header"),
     )
 
 
-def _check_headers(files: DataFrame) -> int:
+def _cells(line: str) -> Column:
+    """The cells of one CSV line, however many; none if it ends inside quotes."""
+
+    def unquoted(cell: Column) -> Column:
+        return F.nullif(F.regexp_replace(cell, '^"|"$|"(")', "$1"), F.lit(""))
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("(?:[^"]|"")*+"|[^,]*)'), 1)
+    return F.when(F.regexp_count(line, F.lit('"')) % 2 == 0, F.transform(cells, unquoted)).otherwise(F.array())
+
+
+def _check_headers(files: DataFrame, required: Sequence[str]) -> int:
     """Refuse the folder if a file cannot be loaded; otherwise return the greatest number of columns."""
-    required = REQUIRED_COLUMNS["branch_sheet"]
     incomplete = F.array_size(F.array_except(F.lit(list(required)), "header")) > 0
     found = files.agg(
         F.max(F.array_size("header")).alias("width"),
