@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's types for parsed JSON values, other than its several kinds of number, and what JSON calls them.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 _STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|.'
 _EXPONENT = r"\d[eE][+-]?\d+\s*(?:[,\]}]|\z)"
+_KEY_WITHOUT_STRING = r'"\s*+:\s*+[^"]'
 _ESCAPED_SURROGATE = r"\\uD[89AB]"
 
 
-def parse_document(text: Column | str) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value with no key repeated.
+def parse_document(text: Column | str, as_type: str = "variant") -> Column:
+    """The text as a value of ``as_type``, or null unless all of it is one JSON value with no key repeated.
 
     Spark's parser stops at the end of the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element, the text's own hash, must come next.
@@ -23,7 +28,7 @@ def parse_document(text: Column | str) -> Column:
 
     def first_if_complete(parsed: Column) -> Column:
         complete = F.try_variant_get(parsed, "$[1]", "bigint") == end_mark
-        return F.when(complete, F.variant_get(parsed, "$[0]", "variant"))
+        return F.when(complete, F.try_variant_get(parsed, "$[0]", as_type))
 
     return _once(pair, first_if_complete)
 
@@ -50,17 +55,19 @@ def fields(document: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a parsed value."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    kinds = F.expr("""map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')""")
-    return F.coalesce(F.try_element_at(kinds, opening), F.lit("number"))
+    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def canonical_json(text: Column | str) -> Column:
     """One spelling for all documents of equal value; null for text that is not JSON.
 
     It is compact, has sorted keys, escapes no more than it must and writes ``1.0`` and ``1e0`` as ``1``.
+    An object of strings, as bank and branch documents are, is written from a map, which is much faster.
     """
-    return F.to_json(parse_document(_respell(text, _EXPONENT)))
+    any_value = F.to_json(parse_document(_respell(text, _EXPONENT)))
+    only_strings = F.startswith(text, F.lit("{")) & ~F.rlike(text, F.lit(_KEY_WITHOUT_STRING))
+    return F.when(only_strings, F.to_json(parse_document(text, "map<string,string>"))).otherwise(any_value)
 
 
 def document_digest(text: Column | str) -> Column:
@@ -68,6 +75,16 @@ def document_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(canonical_json(text), 256))
 
 
+def struct_json(strings: Column | str) -> Column:
+    """A struct of strings as a compact JSON object without its null fields."""
+    return F.to_json(strings, {"ignoreNullFields": "true"})
+
+
+def struct_digest(column: str, keys: Iterable[str]) -> Column:
+    """The ``document_digest`` of a struct of strings with these ``keys``, at a fraction of the cost."""
+    return F.unhex(F.sha2(struct_json(F.struct(*(f"{column}.{key}" for key in sorted(keys)))), 256))
+
+
 def compact_elements(text: Column | str, key: str) -> Column:
     """The objects in the array under ``key``, each as compact JSON with its keys in the order received."""
     elements = F.from_json(text, f"{key} ARRAY<STRING>")[key]

@@ -1,4 +1,4 @@
-"""The JSON documents that describe a bank or a branch."""
+"""The documents that describe a bank or a branch, as structs of strings that become JSON when they are stored."""
 
 from __future__ import annotations
 
@@ -23,14 +23,12 @@ BRANCH_KEYS = {
 
 
 def bank_document() -> Column:
-    """The document for a bank sheet row, from its ``name``, ``bank_code`` and ``country_code``."""
-    return F.to_json(
-        F.struct(
-            fill_missing("name", MISSING_BANK_VALUE).alias("BankName"),
-            fill_missing("bank_code", MISSING_BANK_VALUE).alias("BankCode"),
-            *(F.lit(value).alias(key) for key, value in BANK_CONSTANTS.items()),
-            F.col("country_code").alias("DestinationCountryISOCode"),
-        )
+    """The fields for a bank sheet row, from its ``name``, ``bank_code`` and ``country_code``."""
+    return F.struct(
+        fill_missing("name", MISSING_BANK_VALUE).alias("BankName"),
+        fill_missing("bank_code", MISSING_BANK_VALUE).alias("BankCode"),
+        *(F.lit(value).alias(key) for key, value in BANK_CONSTANTS.items()),
+        F.col("country_code").alias("DestinationCountryISOCode"),
     )
 
 
@@ -40,6 +38,6 @@ def branch_cell(column: str) -> Column:
 
 
 def branch_document() -> Column:
-    """The document for a branch sheet row, with a key for each column that its sheet has."""
+    """The fields for a branch sheet row. Those of columns that its sheet lacks are null, and get no key."""
     optional = (branch_cell(column).alias(key) for column, key in BRANCH_KEYS.items())
-    return F.to_json(F.struct(fill_missing("name").alias("BranchName"), *optional), {"ignoreNullFields": "true"})
+    return F.struct(fill_missing("name").alias("BranchName"), *optional)

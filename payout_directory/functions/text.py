@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the directory stores for an empty cell of a branch sheet.
 NOT_AVAILABLE = "Not Available"
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# Spelt out, because Java looks single characters up in a table but tries ranges one after another.
+_PLAIN = f"[{ascii_letters} ]"
 
 # The well-formed UTF-8 sequences of two, three and four bytes (RFC 3629, section 4).
 _MULTI_BYTE_SEQUENCES = (
@@ -28,9 +32,9 @@ def title_case(text: Column | str) -> Column:
     Names are the directory's keys, so nothing is trimmed or normalised. ``initcap`` restarts only after a
     space; text with any other break is cut there first.
     """
-    pieces = F.regexp_extract_all(text, F.lit(f"[a-zA-Z {_CASED}]++|[^{_CASED}]++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?:{_PLAIN}++|{_CASED})++.?|."), 0)
     piecewise = F.array_join(F.transform(pieces, F.initcap), "")
-    return F.when(F.rlike(text, F.lit(r"\A[a-zA-Z ]*+\z")), F.initcap(text)).otherwise(piecewise)
+    return F.when(F.rlike(text, F.lit(rf"\A{_PLAIN}*+\z")), F.initcap(text)).otherwise(piecewise)
 
 
 def fill_missing(text: Column | str, placeholder: str = NOT_AVAILABLE) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.operators.joins import join_on
+from payout_directory.operators.sizing import shuffle_tasks
 
 BLOCK_ROWS = 500
 
@@ -27,7 +28,7 @@ def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str, block_rows:
     across = dealt.selectExpr("key", "own AS row", "explode(sequence(own, blocks - 1)) AS column", f"{member} AS one")
     down = dealt.selectExpr("key", "explode(sequence(0, own)) AS row", "own AS column", f"{member} AS other")
     # A stated partition count keeps Spark from merging tiles by the size of their input, which is tiny.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     tile = ["key", "row", "column"]
     met = across.repartition(tasks, *tile).join(down.repartition(tasks, *tile), tile)
     return met.where("row < column OR one < other").selectExpr(

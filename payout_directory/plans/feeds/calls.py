@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payout_directory.operators.sizing import spread
 from payout_directory.sources.directory import read_table
 from payout_directory.sources.responses import IS_LIST, parse_responses, with_run_failed
 from payout_directory.storage import stage
@@ -18,7 +19,7 @@ _KIND = f"IF({IS_LIST}, 'list', 'lookup') AS kind"
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each response's kind and verdict, and whether a bad response keeps its run from loading."""
-    judged = stage(parse_responses(responses).selectExpr("response_id", "run_id", _KIND, "verdict").distinct())
+    judged = stage(parse_responses(spread(responses)).selectExpr("response_id", "run_id", _KIND, "verdict").distinct())
     return with_run_failed(judged, judged)
 
 

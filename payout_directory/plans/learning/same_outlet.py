@@ -57,20 +57,35 @@ def likeness(one: str, other: str) -> Column:
     return F.array(*(F.round(measure.cast("double"), 2) for measure in measures))
 
 
+def pairs_with_common_code(pairs: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The pairs to whose payers one partner gives the same code.
+
+    Only codes with several holders matter. A pair tries those of the payer that has fewer against the other's,
+    so neither a payer with very many codes nor a code with very many payers multiplies the work.
+    """
+    code = ["company_id", "code"]
+    held = _shared(payer_codes(metadata), code)
+    for side in _PAIR:
+        pairs = join_on(pairs, held.groupBy("payer_id").count().toDF(side, f"{side}_codes"), [side])
+    oriented = pairs.selectExpr(
+        *_PAIR,
+        "IF(first_codes <= second_codes, first, second) AS payer_id",
+        "IF(first_codes <= second_codes, second, first) AS other_id",
+    )
+    tried = oriented.join(held, "payer_id").drop("payer_id").withColumnRenamed("other_id", "payer_id")
+    return tried.join(held, ["payer_id", *code], "left_semi").select(*_PAIR).distinct()
+
+
 def labelled_candidates(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every two payers that share a phone, with their ``measures``; ``label`` is 1 if they share a code too."""
-    known = metadata_of_stored_payers(payers, metadata)
-    phones = stage(payer_phones(known).distinct())
-    shared_lines = phones.groupBy("phone").count().where("count > 1").select("phone")
-    sharers = join_on(phones, shared_lines, ["phone"], "left_semi")
-    # Pairing within phone and code, rather than code alone, yields only pairs that are candidates anyway.
-    traits = sharers.unionByName(sharers.join(payer_codes(metadata).distinct(), "payer_id"), allowMissingColumns=True)
-    pairs = pairs_sharing(stage(traits), ["phone", "company_id", "code"], "payer_id")
-    candidates = pairs.groupBy(*_PAIR).agg(F.expr("max(INT(code IS NOT NULL)) AS label"))
-    profiles = payer_profiles(payers, metadata)
+    lines = _shared(payer_phones(metadata_of_stored_payers(payers, metadata)), ["phone"])
+    pairs = stage(pairs_sharing(lines, ["phone"], "payer_id").select(*_PAIR).distinct())
+    candidates = pairs.join(pairs_with_common_code(pairs, metadata).withColumn("label", F.lit(1)), _PAIR, "left")
+    profiles = stage(payer_profiles(payers, metadata))
     for side in _PAIR:
         candidates = candidates.join(profiles.toDF(side, f"{side}_profile"), side)
-    return candidates.select(*_PAIR, "label", likeness("first_profile", "second_profile").alias("measures"))
+    measures = likeness("first_profile", "second_profile").alias("measures")
+    return candidates.select(*_PAIR, F.expr("coalesce(label, 0) AS label"), measures)
 
 
 def score_same_outlet(payers: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -87,3 +102,9 @@ def score_same_outlet(payers: DataFrame, metadata: DataFrame) -> DataFrame:
 def match_payer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely stored payers with one phone number are to be the same outlet."""
     return score_same_outlet(*read_tables(spark, data_dir, "payer", "payer_metadata"))
+
+
+def _shared(holdings: DataFrame, trait: list[str]) -> DataFrame:
+    """The distinct rows whose ``trait`` several payers have."""
+    several = holdings.groupBy(*trait).agg(F.expr("min(payer_id) < max(payer_id) AS several")).where("several")
+    return stage(join_on(holdings.distinct(), several, trait, "left_semi"))

@@ -6,14 +6,17 @@ again adds nothing, and one that stopped half way is completed by running it aga
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payout_directory import schemas
-from payout_directory.functions.documents import document_digest
+from payout_directory.functions.documents import document_digest, struct_digest, struct_json
 from payout_directory.operators.joins import except_distinct, new_rows
+from payout_directory.operators.sizing import narrowed, side_by_side, spread
 from payout_directory.sources.directory import Directory
 
 
@@ -30,20 +33,33 @@ def report_rejects(directory: Directory, table: str, rejects: DataFrame) -> Data
     return directory.append(table, except_distinct(schemas.conform(rejects, table), directory.read(table)))
 
 
+def add_and_report(
+    directory: Directory, add: Callable[[], dict[str, DataFrame]], quarantine: str, rejects: DataFrame
+) -> LoadResult:
+    """Run a load's writes, and report its rejects meanwhile."""
+    return LoadResult(*side_by_side(directory.spark, add, lambda: report_rejects(directory, quarantine, rejects)))
+
+
 def missing_metadata(proposed: DataFrame, stored: DataFrame, owner: str) -> DataFrame:
     """The distinct proposed rows whose document is not stored for that ``owner`` id and company.
 
     Documents are compared by value, so spacing, escapes and key order make no difference. A stored document
-    that is not valid JSON matches nothing.
+    that is not valid JSON matches nothing. The proposed ``data`` is JSON text, or a struct of strings that is
+    turned into text only if it is new.
     """
-    digest = {"digest": document_digest("data")}
     keys = [owner, "company_id", "digest"]
-    return new_rows(proposed.withColumns(digest), stored.withColumns(digest), keys).drop("digest")
+    known = stored.withColumn("digest", document_digest("data"))
+    data_type = proposed.schema["data"].dataType
+    if not isinstance(data_type, StructType):
+        return new_rows(proposed.withColumn("digest", document_digest("data")), known, keys).drop("digest")
+    missing = new_rows(proposed.withColumn("digest", struct_digest("data", data_type.names)), known, keys)
+    return missing.drop("digest").withColumn("data", struct_json("data"))
 
 
 def append_metadata(directory: Directory, table: str, proposed: DataFrame, owner: str) -> DataFrame:
     """Add the proposed rows that a metadata table lacks, and return them as written."""
-    return directory.append(table, missing_metadata(schemas.conform(proposed, table), directory.read(table), owner))
+    stored = narrowed(spread(directory.read(table)), proposed, owner)
+    return directory.append(table, missing_metadata(proposed, stored, owner))
 
 
 def with_owner(metadata: DataFrame, owner: str, stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.text import title_case
 from payout_directory.operators.joins import join_on
 from payout_directory.plans.loading.appending import report_rejects
-from payout_directory.plans.loading.banks import listed_banks, rejected_banks, with_bank_id
+from payout_directory.plans.loading.banks import listed_banks, rejected_banks
 from payout_directory.plans.loading.branches import (
     listed_branches,
-    one_bank_per_name,
+    placed_rows,
+    placed_spellings,
     proposed_branches,
     rejected_branches,
 )
@@ -37,9 +37,8 @@ def audit_bank_sheets(sheets: DataFrame, countries: DataFrame, banks: DataFrame)
 
 def audit_branch_sheets(sheets: DataFrame, countries: DataFrame, banks: DataFrame, branches: DataFrame) -> DataFrame:
     """Per country code, how many rows the branch load would take in, accept, propose and add."""
-    spellings = with_country_id(sheets.groupBy("country_code", "bank_name").count(), countries, "left")
-    titled = spellings.withColumn("bank_name", title_case("bank_name"))
-    received = with_bank_id(titled, one_bank_per_name(banks), "bank_name", "left")
+    one_per_name = banks.groupBy("name", "country_id").agg(F.min("id").alias("id"))
+    received = placed_spellings(sheets, countries, one_per_name)
     proposed = proposed_branches(listed_branches(sheets, countries, banks), "country_code")
     return _audit("branch_sheet", received.withColumn("matched", F.isnotnull("bank_id")), proposed, branches)
 
@@ -59,7 +58,7 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     target = working_copy(spark, data_dir)
     countries = target.read("country")
     rejects = rejected_banks(target.read("bank_sheet"), countries).unionByName(
-        rejected_branches(target.read("branch_sheet"), countries, target.read("bank"))
+        rejected_branches(placed_rows(target.read("branch_sheet"), countries, target.read("bank")))
     )
     return report_rejects(target, "sheet_reject", rejects)
 

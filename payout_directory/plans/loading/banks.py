@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payout_directory.functions.metadata import bank_document
 from payout_directory.functions.text import title_case
 from payout_directory.operators.joins import except_distinct, join_on
-from payout_directory.plans.loading.appending import LoadResult, append_metadata, report_rejects, with_owner
+from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings, embedded_database
 from payout_directory.sources.directory import Directory, working_copy
@@ -51,13 +51,16 @@ def run_bank_load(sheets: Sheets, target: Directory, *, metadata: bool = True) -
     """Add the sheets' new banks to ``target``, then their metadata. Rows of unknown countries are quarantined."""
     rows = combine_sheets(target.spark, sheets, "bank_sheet")
     countries = target.read("country")
-    rejected = report_rejects(target, "sheet_reject", rejected_banks(rows, countries))
     listed = listed_banks(rows, countries)
-    added = {"bank": target.append_with_ids("bank", missing_banks(listed, target.read("bank")))}
-    if metadata:
-        proposed = proposed_bank_metadata(listed, target.read("bank"))
-        added["bank_metadata"] = append_metadata(target, "bank_metadata", proposed, "bank_id")
-    return LoadResult(added, rejected)
+
+    def add() -> dict[str, DataFrame]:
+        added = {"bank": target.append_with_ids("bank", missing_banks(listed, target.read("bank")))}
+        if metadata:
+            proposed = proposed_bank_metadata(listed, target.read("bank"))
+            added["bank_metadata"] = append_metadata(target, "bank_metadata", proposed, "bank_id")
+        return added
+
+    return add_and_report(target, add, "sheet_reject", rejected_banks(rows, countries))
 
 
 def load_banks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from payout_directory.functions.metadata import branch_document
 from payout_directory.functions.text import fill_missing, title_case
 from payout_directory.operators.bloom import build_filter, certainly_absent
 from payout_directory.operators.joins import except_distinct, join_on
-from payout_directory.plans.loading.appending import LoadResult, append_metadata, report_rejects, with_owner
+from payout_directory.operators.sizing import narrowed, spread
+from payout_directory.operators.skew import salted_join
+from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.banks import with_bank_id
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.directory import Directory, ParquetDirectory, continue_ids, read_tables, working_copy
@@ -22,28 +24,33 @@ BRANCH_METADATA_COMPANY = 7
 
 BRANCH_KEY = ("name", "bank_id", "payment_type_code")
 
+_SPELLING = ("country_code", "bank_name")
 
-def listed_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
-    """Each sheet row once for every stored bank that it names, with ``bank_id`` and title-cased names."""
-    titled = with_country_id(sheets, countries).withColumns({name: title_case(name) for name in ("name", "bank_name")})
-    return with_bank_id(titled, banks, "bank_name")
 
+def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
+    """Each distinct ``(country_code, bank_name)`` with its row ``count``, once for every stored bank that it names.
+
+    A spelling that names none is kept with a null ``bank_id``, and with a null ``country_id`` if its code is unknown.
+    """
+    spellings = with_country_id(sheets.groupBy(*_SPELLING).count(), countries, "left")
+    return with_bank_id(spellings.withColumn("titled_bank_name", title_case("bank_name")), banks, "titled_bank_name", "left")
 
-def unplaced_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
-    """The sheet rows that name no stored bank, with ``titled_bank_name``; ``country_id`` is null if unknown."""
-    titled = with_country_id(sheets, countries, "left").withColumn("titled_bank_name", title_case("bank_name"))
-    return with_bank_id(titled, one_bank_per_name(banks), "titled_bank_name", "left_anti")
 
+def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
+    """Each sheet row with a title-cased ``name`` and what ``placed_spellings`` finds for its bank."""
+    spellings = stage(placed_spellings(sheets, countries, banks).drop("count"))
+    return salted_join(spread(sheets), spellings, _SPELLING, by=["row_id", "name"]).withColumn("name", title_case("name"))
 
-def one_bank_per_name(banks: DataFrame) -> DataFrame:
-    """The banks without repeats of a name in a country, for asking only whether a name is stored."""
-    return banks.groupBy("name", "country_id").agg(F.min("id").alias("id"))
 
+def listed_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
+    """The placed rows that the load accepts."""
+    return placed_rows(sheets, countries, banks).where("bank_id IS NOT NULL")
 
-def rejected_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
-    """The sheet rows of unknown countries or banks, as rows of ``sheet_reject``."""
+
+def rejected_branches(placed: DataFrame) -> DataFrame:
+    """The placed rows of unknown countries or banks, as rows of ``sheet_reject``."""
     reason = "IF(country_id IS NULL, 'unknown_country', 'unknown_bank') AS reason"
-    return unplaced_branches(sheets, countries, banks).selectExpr(
+    return placed.where("bank_id IS NULL").selectExpr(
         "'branch_sheet' AS source", "row_id", "country_code", "bank_name", reason
     )
 
@@ -66,9 +73,19 @@ def with_branch_id(listed: DataFrame, branches: DataFrame) -> DataFrame:
     return join_on(listed, branches.selectExpr("id AS branch_id", "name", "bank_id"), ["bank_id", "name"])
 
 
-def branch_documents(listed: DataFrame) -> DataFrame:
-    """The distinct ``(bank_id, name, data)`` of the listed rows: all that a load needs from the sheets."""
-    return listed.select("bank_id", "name", branch_document().alias("data")).distinct()
+def without_repeats(placed: DataFrame, *, documents: bool) -> DataFrame:
+    """All that a load needs of the placed rows, most of which have been sent many times.
+
+    Of the accepted ones that is each distinct ``bank_id`` and ``name``, with ``documents`` also ``data``. A rejected
+    row keeps what its report shows instead.
+    """
+    if_accepted = {"name": F.col("name"), **({"data": branch_document()} if documents else {})}
+    if_rejected = ("row_id", "country_code", "country_id", "bank_name")
+    return placed.select(
+        "bank_id",
+        *(F.when(F.isnotnull("bank_id"), value).alias(name) for name, value in if_accepted.items()),
+        *(F.expr(f"IF(bank_id IS NULL, {name}, NULL) AS {name}") for name in if_rejected),
+    ).distinct()
 
 
 def proposed_branch_metadata(
@@ -84,17 +101,19 @@ def run_branch_load(
 ) -> LoadResult:
     """Add the sheets' new branches to ``target``, then their metadata. Rows that fit no bank are quarantined."""
     rows = combine_sheets(target.spark, sheets, "branch_sheet")
-    countries, banks = target.read("country"), target.read("bank")
-    rejected = report_rejects(target, "sheet_reject", rejected_branches(rows, countries, banks))
-    listed = listed_branches(rows, countries, banks)
-    if metadata:
-        # Most sheets are sent many times; both writes start from what is left without the repeats.
-        listed = stage(branch_documents(listed))
-    added = {"bank_branch": target.append_with_ids("bank_branch", missing_branches(listed, target.read("bank_branch")))}
-    if metadata:
-        proposed = proposed_branch_metadata(listed, target.read("bank_branch"), company_id)
-        added["branch_metadata"] = append_metadata(target, "branch_metadata", proposed, "branch_id")
-    return LoadResult(added, rejected)
+    placed = stage(without_repeats(placed_rows(rows, target.read("country"), target.read("bank")), documents=metadata))
+    listed = placed.where("bank_id IS NOT NULL")
+
+    def add() -> dict[str, DataFrame]:
+        stored = narrowed(target.read("bank_branch"), listed, "bank_id")
+        added = {"bank_branch": target.append_with_ids("bank_branch", missing_branches(listed, stored))}
+        if metadata:
+            stored = narrowed(target.read("bank_branch"), listed, "bank_id")
+            proposed = proposed_branch_metadata(listed, stored, company_id)
+            added["branch_metadata"] = append_metadata(target, "branch_metadata", proposed, "branch_id")
+        return added
+
+    return add_and_report(target, add, "sheet_reject", rejected_branches(placed))
 
 
 def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case
 from payout_directory.operators.joins import except_distinct, join_on
-from payout_directory.plans.loading.appending import LoadResult, append_metadata, report_rejects, with_owner
+from payout_directory.operators.sizing import spread
+from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.directory import Directory, working_copy
 from payout_directory.sources.responses import (
@@ -31,7 +32,7 @@ def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = Tr
     That is its country, its verdict, a list's entries and, with ``contacts``, a lookup's first cash pickup.
     """
     cash = ("cash_position", "cash_currency", "cash_contact") if contacts else ()
-    parsed = parse_responses(responses).select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
+    parsed = parse_responses(spread(responses)).select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
     return stage(with_country_id(parsed, countries, "left"))
 
 
@@ -94,13 +95,16 @@ def run_payer_load(responses: DataFrame, target: Directory, *, metadata: bool =
 
 def load_feed(feed: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
     """The payer load for responses that ``read_feed`` has already parsed."""
-    rejected = report_rejects(target, "response_reject", rejected_responses(feed))
     listed = listed_payers(judged_lists(feed))
-    added = {"payer": target.append_with_ids("payer", missing_payers(listed, target.read("payer")))}
-    if metadata:
-        proposed = proposed_payer_metadata(listed, feed, target.read("payer"))
-        added["payer_metadata"] = append_metadata(target, "payer_metadata", proposed, "payer_id")
-    return LoadResult(added, rejected)
+
+    def add() -> dict[str, DataFrame]:
+        added = {"payer": target.append_with_ids("payer", missing_payers(listed, target.read("payer")))}
+        if metadata:
+            proposed = proposed_payer_metadata(listed, feed, target.read("payer"))
+            added["payer_metadata"] = append_metadata(target, "payer_metadata", proposed, "payer_id")
+        return added
+
+    return add_and_report(target, add, "response_reject", rejected_responses(feed))
 
 
 def load_payers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.arguments import as_id
+from payout_directory.operators.sizing import side_by_side
 from payout_directory.plans.loading.banks import run_bank_load
 from payout_directory.plans.loading.branches import run_branch_load
 from payout_directory.plans.loading.enablement import enable
@@ -20,13 +21,16 @@ DEFAULT_NEW_CLIENT = 200
 def refresh(target: Directory) -> DataFrame:
     """Load all delivered sheets and landed responses, and count each table before and after.
 
-    Banks come first, so that the branches of a new bank load in the same run. Rejected rows and failed runs
-    are reported in ``sheet_reject`` and ``response_reject``.
+    Banks come before branches, so that the branches of a new bank load in the same run. Payers depend on
+    neither and load meanwhile. Rejected rows and failed runs are reported in ``sheet_reject`` and ``response_reject``.
     """
+
+    def load_sheets() -> None:
+        run_bank_load(target.read("bank_sheet"), target)
+        run_branch_load(target.read("branch_sheet"), target)
+
     before = stage(row_counts(target, LOADED_TABLES, "rows_before"))
-    run_bank_load(target.read("bank_sheet"), target)
-    run_branch_load(target.read("branch_sheet"), target)
-    run_payer_load(target.read("partner_response"), target)
+    side_by_side(target.spark, load_sheets, lambda: run_payer_load(target.read("partner_response"), target))
     return before.join(row_counts(target, LOADED_TABLES, "rows_after"), "table_name").selectExpr(
         "table_name", "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
     )
@@ -40,8 +44,11 @@ def load_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def onboard(target: Directory, company_id: int | str) -> DataFrame:
     """Load the newest banks and payers, enable all of them for a client, and count its links per country."""
     company_id = as_id(company_id, "company id")
-    run_bank_load(target.read("bank_sheet"), target, metadata=False)
-    run_payer_load(target.read("partner_response"), target)
+    side_by_side(
+        target.spark,
+        lambda: run_bank_load(target.read("bank_sheet"), target, metadata=False),
+        lambda: run_payer_load(target.read("partner_response"), target),
+    )
     report = target.read("country").selectExpr("id AS country_id")
     for kind in ("bank", "payer"):
         per_entity = enable(target, kind, None, company_id).groupBy(F.col(f"{kind}_id").alias("id")).count()

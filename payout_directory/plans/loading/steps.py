@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payout_directory.functions.documents import struct_json
 from payout_directory.functions.metadata import branch_cell
 from payout_directory.functions.text import fill_missing, title_case
 from payout_directory.operators.joins import new_rows, union_all
@@ -71,12 +72,14 @@ def matched_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_bank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that the sheets give for stored banks, whether or not it is new."""
-    return banks.proposed_bank_metadata(_listed_banks(spark, data_dir), read_table(spark, data_dir, "bank")).distinct()
+    proposed = banks.proposed_bank_metadata(_listed_banks(spark, data_dir), read_table(spark, data_dir, "bank"))
+    return proposed.distinct().withColumn("data", struct_json("data"))
 
 
 def matched_branch_banks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored banks each branch sheet row names."""
-    return _listed_branches(spark, data_dir).select("row_id", "bank_name", "country_id", "bank_id")
+    listed = _listed_branches(spark, data_dir)
+    return listed.selectExpr("row_id", "titled_bank_name AS bank_name", "country_id", "bank_id")
 
 
 def branch_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,9 @@ def matched_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that the sheets give for stored branches, whether or not it is new."""
-    documents = branches.branch_documents(_listed_branches(spark, data_dir))
-    return branches.proposed_branch_metadata(documents, read_table(spark, data_dir, "bank_branch"))
+    documents = branches.without_repeats(_listed_branches(spark, data_dir), documents=True)
+    proposed = branches.proposed_branch_metadata(documents, read_table(spark, data_dir, "bank_branch"))
+    return proposed.withColumn("data", struct_json("data"))
 
 
 def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from payout_directory.plans.loading.payers import (
 )
 from payout_directory.sources.directory import Directory, read_tables, working_copy
 from payout_directory.sources.partner import Partner, RecordedPartner, contact_requests
-from payout_directory.sources.responses import explode_entries, landed_once, parse_responses
+from payout_directory.sources.responses import explode_entries, parse_responses
 from payout_directory.storage import stage
 
 
@@ -44,15 +44,15 @@ def sync_runs(responses: DataFrame, target: Directory) -> DataFrame:
     """
     feed = read_feed(responses, target.read("country"))
     added_payers = load_feed(feed, target).added["payer"]
-    lists = landed_once(judged_lists(feed))
+    lists = judged_lists(feed)
     listed = listed_payers(lists)
     first_listings = listed.groupBy(*PAYER_KEY).agg(F.min("response_id").alias("response_id"))
     contributions = {
-        "cash_entries": cash_entries(listed, feed),
+        "cash_entries": cash_entries(listed, feed).select("response_id", "position").distinct(),
         "new_payers": join_on(first_listings, added_payers, PAYER_KEY, "left_semi"),
     }
     entries = "BIGINT(IF(outcome = 'loaded', array_size(entries), 0)) AS entries"
-    report = lists.selectExpr("response_id", "run_id", "msb_id", "country_code", "outcome", entries)
+    report = lists.selectExpr("response_id", "run_id", "msb_id", "country_code", "outcome", entries).distinct()
     for name, rows in contributions.items():
         report = report.join(rows.groupBy("response_id").agg(F.count("*").alias(name)), "response_id", "left")
     return report.fillna(0, ["entries", *contributions])

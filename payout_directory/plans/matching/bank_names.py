@@ -13,18 +13,21 @@ from payout_directory.operators.components import with_group_id
 from payout_directory.operators.edit_distance import nearest_texts
 from payout_directory.operators.groups import last_per_key
 from payout_directory.operators.joins import join_on, new_rows
+from payout_directory.operators.sizing import spread
+from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.banks import listed_banks
-from payout_directory.plans.loading.branches import unplaced_branches
+from payout_directory.plans.loading.branches import placed_rows, placed_spellings
 from payout_directory.sources.directory import read_table, read_tables
 from payout_directory.storage import stage
 
+_HAS_UNKNOWN_BANK = "country_id IS NOT NULL AND bank_id IS NULL"
+
 
 def nearest_banks(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
     """Each bank name that the branch load cannot place, with the stored bank at most two edits away, if any."""
-    spellings = sheets.where("bank_name IS NOT NULL").groupBy("country_code", "bank_name").count()
     unknown = stage(
-        unplaced_branches(spellings, countries, banks)
-        .where("country_id IS NOT NULL")
+        placed_spellings(sheets.where("bank_name IS NOT NULL"), countries, banks)
+        .where(_HAS_UNKNOWN_BANK)
         .groupBy(F.col("country_id").alias("scope"), "titled_bank_name")
         .agg(F.sum("count").alias("sheet_rows"))
         .withColumn("text", F.lower("titled_bank_name"))
@@ -61,8 +64,8 @@ def banks_by_routing_number(
 ) -> DataFrame:
     """For each row of an unknown bank, how many stored banks use its routing number, and the bank if one does."""
     number = ["country_id", "routing_no"]
-    unplaced = unplaced_branches(sheets.where(is_routing_number("routing_no")), countries, banks)
-    stored_numbers = with_parsed_object(metadata, "data").select(
+    placed = placed_rows(sheets.where(is_routing_number("routing_no")), countries, banks)
+    stored_numbers = with_parsed_object(spread(metadata), "data").select(
         "branch_id", text_field("document", BRANCH_KEYS["routing_no"]).alias("routing_no")
     )
     users = (
@@ -72,7 +75,8 @@ def banks_by_routing_number(
         .groupBy(*number)
         .agg(F.count_distinct("bank_id").alias("banks"), F.min("bank_id").alias("bank_id"))
     )
-    return join_on(unplaced.where("country_id IS NOT NULL"), users, number, "left").selectExpr(
+    unplaced = placed.where(_HAS_UNKNOWN_BANK).select("row_id", *number)
+    return salted_join(unplaced, stage(users), number, by=["row_id"], how="left").selectExpr(
         "row_id", "routing_no", "coalesce(banks, 0) AS candidates", "IF(banks = 1, bank_id, NULL) AS bank_id"
     )
 

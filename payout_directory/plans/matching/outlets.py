@@ -52,11 +52,10 @@ def similar_names(payers: DataFrame, threshold: float = SIMILAR_NAME_THRESHOLD)
     """
     spelling = ["country_id", "name"]
     named = payers.where("country_id IS NOT NULL").withColumn("name", F.lower("name")).where("length(name) >= 3")
-    names = stage(named.groupBy(*spelling).agg(F.min("id").alias("name_id")))
+    names = stage(named.groupBy(*spelling).agg(F.min("id").alias("name_id")).withColumn("tokens", trigrams("name")))
     bearers = join_on(named, names, spelling).select("name_id", "id")
-    sets = names.select(F.col("name_id").alias("id"), F.col("country_id").alias("scope"), trigrams("name").alias("tokens"))
     alike = (
-        similar_sets(sets, threshold)
+        similar_sets(names.selectExpr("name_id AS id", "country_id AS scope", "tokens"), threshold)
         .join(bearers.toDF("first", "one"), "first")
         .join(bearers.toDF("second", "other"), "second")
         .selectExpr("least(one, other) AS payer_a", "greatest(one, other) AS payer_b", "similarity")

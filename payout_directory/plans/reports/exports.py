@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from payout_directory.functions.documents import text_field, with_parsed_object
 from payout_directory.functions.metadata import BRANCH_KEYS
 from payout_directory.functions.text import NOT_AVAILABLE
-from payout_directory.operators.joins import join_on
+from payout_directory.operators.joins import join_children
 from payout_directory.operators.ordering import number_within
+from payout_directory.operators.sizing import spread
+from payout_directory.operators.skew import salted_join
 from payout_directory.sources import batches
 from payout_directory.sources.directory import read_tables
 from payout_directory.storage import new_folder, stage
@@ -32,12 +34,14 @@ def current_edition(spark: SparkSession, folder: str) -> str:
 def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each branch with its bank and country, once for every distinct set of details in its documents."""
     cells = (F.nullif(text_field("document", key), F.lit(NOT_AVAILABLE)).alias(name) for name, key in BRANCH_KEYS.items())
-    details = with_parsed_object(metadata, "data").where("document IS NOT NULL").select("branch_id", *cells).distinct()
-    placed_banks = banks.selectExpr("id AS bank_id", "name AS bank_name", "country_id").join(
+    documents = with_parsed_object(spread(metadata), "data").where("document IS NOT NULL")
+    details = stage(documents.select("branch_id", *cells).distinct())
+    named = branches.withColumnsRenamed({"id": "branch_id", "name": "branch_name"})
+    owners = banks.withColumnsRenamed({"id": "bank_id", "name": "bank_name"})
+    placed = salted_join(named, owners, ["bank_id"], by=["branch_id"]).join(
         countries.selectExpr("id AS country_id", "three_char_code AS country_code"), "country_id"
     )
-    placed = branches.withColumnsRenamed({"id": "branch_id", "name": "branch_name"}).join(placed_banks, "bank_id")
-    return placed.join(details, "branch_id", "left").select(
+    return join_children(placed, details, "branch_id").select(
         "branch_id", "country_code", "bank_id", "bank_name", "branch_name", "payment_type_code", *BRANCH_KEYS
     )
 
@@ -63,10 +67,9 @@ def bank_pages(banks: DataFrame, branches: DataFrame, page_size: int = BRANCHES_
     pages = numbered.groupBy("bank_id", F.expr(f"INT((place - 1) DIV {page_size}) + 1 AS page")).agg(
         F.sort_array(F.collect_list(F.struct("id", "name"))).alias("entries")
     )
-    named = banks.selectExpr("id AS bank_id", "name")
-    # Two joins, because a left join from the banks could not split the pages of a dominant bank.
-    bare = named.join(branches.select("bank_id").distinct(), "bank_id", "left_anti")
-    paged = join_on(pages, named, ["bank_id"]).unionByName(bare.selectExpr("*", "1 AS page", "array() AS entries"))
+    paged = join_children(banks.selectExpr("id AS bank_id", "name"), pages, "bank_id").withColumns(
+        {"page": F.expr("coalesce(page, 1)"), "entries": F.expr("coalesce(entries, array())")}
+    )
     content = F.expr("struct(bank_id AS id, name, entries AS branches)")
     document = F.to_json(content, {"ignoreNullFields": "false"}).alias("document")
     return paged.select("bank_id", "page", F.array_size("entries").alias("branches"), document)

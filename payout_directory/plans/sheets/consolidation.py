@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case
 from payout_directory.operators.groups import first_per_key, last_per_key
+from payout_directory.operators.sizing import spread
 from payout_directory.schemas import OPTIONAL_BRANCH_COLUMNS
 from payout_directory.sources.directory import ParquetDirectory, read_table, working_copy
 
@@ -102,4 +103,4 @@ def branch_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _titled(sheets: DataFrame) -> DataFrame:
-    return sheets.withColumns({"bank_name": title_case("bank_name"), "name": title_case("name")})
+    return spread(sheets).withColumns({"bank_name": title_case("bank_name"), "name": title_case("name")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payout_directory.functions.codes import BANK_CODE_DIGITS, ROUTING_NUMBER_DIGITS, is_printed_number, restore_code
 from payout_directory.functions.text import drop_invalid_utf8
 from payout_directory.operators.groups import first_per_key
-from payout_directory.operators.joins import join_on
+from payout_directory.operators.skew import salted_join
 from payout_directory.sources.directory import read_table, read_tables
 
 # What senders put in a cell that they have no value for.
@@ -51,7 +51,8 @@ def states_by_vote(sheets: DataFrame) -> DataFrame:
     votes = placed.where(_is_filled("state")).groupBy(*place, "state").agg(F.count("*").alias("votes"))
     winners = first_per_key(votes, place, [-F.col("votes"), "state"])
     gaps = placed.where(~_is_filled("state")).select("row_id", *place)
-    return join_on(gaps, winners, place, "left").selectExpr("row_id", "state", "coalesce(votes, 0) AS votes")
+    filled = salted_join(gaps, winners, place, by=["row_id"], how="left")
+    return filled.selectExpr("row_id", "state", "coalesce(votes, 0) AS votes")
 
 
 def fill_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def normalise_stored_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disputed_fields(metadata: DataFrame) -> DataFrame:
     """Each branch's text fields that have several values across its documents, with the first and last."""
-    documents = with_parsed_object(metadata.where("branch_id IS NOT NULL"), "data")
+    # Most branches have a single document, which need not be parsed.
+    several = metadata.groupBy("branch_id").count().where("count > 1 AND branch_id IS NOT NULL")
+    documents = with_parsed_object(join_on(metadata, several, ["branch_id"], "left_semi"), "data")
     values = (
         documents.select("branch_id", F.explode(fields("document")).alias("field", "parsed"))
         .where("schema_of_variant(parsed) = 'STRING'")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payout_directory.functions.documents import canonical_json
 from payout_directory.operators.groups import first_per_key, last_per_key
 from payout_directory.operators.joins import join_on, union_all
+from payout_directory.operators.sizing import spread
 from payout_directory.sources.directory import ParquetDirectory, working_copy
 from payout_directory.sources.links import LINK_TABLES, read_links
 from payout_directory.sources.responses import list_entries
@@ -36,7 +37,7 @@ def compact_documents(target: ParquetDirectory) -> DataFrame:
 
     Text that is not JSON is kept as it is.
     """
-    respelt = target.read("branch_metadata").withColumn("canonical", canonical_json("data"))
+    respelt = spread(target.read("branch_metadata")).withColumn("canonical", canonical_json("data"))
     rows = respelt.selectExpr("branch_id", "company_id", "coalesce(canonical, data) AS data", "canonical IS NOT NULL AS is_valid")
     compacted = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     target.replace("branch_metadata", compacted)

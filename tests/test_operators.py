@@ -44,7 +44,9 @@ def test_one_row_per_key_is_taken_whole(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_numbers_are_consecutive_whatever_the_layout(spark, draw, partitions):
+@pytest.mark.parametrize("one_slice_bytes", [0, ordering.ONE_SLICE_BYTES])
+def test_numbers_are_consecutive_whatever_the_layout(spark, draw, monkeypatch, partitions, one_slice_bytes):
+    monkeypatch.setattr(ordering, "ONE_SLICE_BYTES", one_slice_bytes)
     rows = [(draw.choice([1, 1, 2, 3, 4, 5]), name) for name in draw.sample(range(10**6), 3000)]
     numbered = ordering.number_rows(frame(spark, "key name", rows).repartition(partitions), ["key", "name"], "n", 41)
     assert_rows(numbered, [(number, *row) for number, row in enumerate(sorted(rows), start=41)])
