@@ -99,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("kind", help="bank or payer")
     options.add_argument("country_ids", nargs="+")
     options.add_argument("company_id")
+    options.add_argument("--skip-existing", action="store_true", help="link only what is not linked yet")
 
     command("top-up", _top_up)
     command("onboard", _onboard).add_argument("company_id")
@@ -162,7 +163,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _enable(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Link the banks or payers of some countries to a client company."""
-    return enablement.enable(_target(spark, args), args.kind, args.country_ids, args.company_id)
+    target = _target(spark, args)
+    return enablement.enable(target, args.kind, args.country_ids, args.company_id, skip_existing=args.skip_existing)
 
 
 def _top_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -15,7 +15,9 @@ SALTS_PER_TASK = 4
 MAX_SALTS = 1000
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``join_on`` for a large table in which a few keys are expected to hold most rows, such as a national bank.
 
     Unless Spark broadcasts ``other`` anyway, one pass over the key columns finds the keys with more than a salt's

@@ -19,7 +19,8 @@ _KIND = f"IF({IS_LIST}, 'list', 'lookup') AS kind"
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each response's kind and verdict, and whether a bad response keeps its run from loading."""
-    judged = stage(parse_responses(spread(responses)).selectExpr("response_id", "run_id", _KIND, "verdict").distinct())
+    parsed = parse_responses(spread(responses, "response_id"))
+    judged = stage(parsed.selectExpr("response_id", "run_id", _KIND, "verdict").distinct())
     return with_run_failed(judged, judged)
 
 
@@ -30,7 +31,8 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_times(responses: DataFrame) -> DataFrame:
     """Per partner and kind of call, the number of timed calls and estimates of their percentiles."""
-    calls = responses.where("elapsed_ms IS NOT NULL").selectExpr("response_id", "msb_id", _KIND, "elapsed_ms").distinct()
+    timed = responses.where("elapsed_ms IS NOT NULL")
+    calls = timed.selectExpr("response_id", "msb_id", _KIND, "elapsed_ms").distinct()
     estimates = F.percentile_approx("elapsed_ms", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
     summary = calls.groupBy("msb_id", "kind").agg(F.count("*").alias("calls"), estimates.alias("estimates"))
     columns = (f"estimates[{index}] AS p{percent}_ms" for index, percent in enumerate(PERCENTILES))

@@ -37,12 +37,12 @@ def entry_terms() -> Column:
 def score_cash_pickup(responses: DataFrame, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """Learn from the lists fetched before a date, and score the entries of the later ones beside their label."""
     is_training = (F.col("fetched_at") < F.lit(train_before).cast("timestamp_ntz")).alias("is_training")
-    examples = stage(
-        labelled_entries(responses).select("response_id", "position", "label", is_training, entry_terms().alias("terms"))
-    )
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(examples)
-    training = hashed.where("is_training").withColumn("weight", F.lit(1))
-    return with_score(hashed.where("NOT is_training"), training, PENALTY).select("response_id", "position", "label", "score")
+    shown = ["response_id", "position", "label"]
+    examples = stage(labelled_entries(responses).select(*shown, is_training, entry_terms().alias("terms")))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    training = hashing.transform(examples.where("is_training")).withColumn("weight", F.lit(1))
+    later = hashing.transform(examples.where("NOT is_training"))
+    return with_score(later, training, PENALTY).select(*shown, "score")
 
 
 def predict_cash_pickup(spark: SparkSession, data_dir: str) -> DataFrame:

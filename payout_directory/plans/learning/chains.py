@@ -56,7 +56,9 @@ def chain_evidence(branded: DataFrame, metadata: DataFrame) -> DataFrame:
         (outlets, "'sign', country_id, sign"),
         (outlets.join(partners, "payer_id"), "'partner', country_id, company_id"),
     )
-    return union_all(rows.selectExpr("payer_id", "brand", f"concat_ws(':', {parts}) AS evidence") for rows, parts in sources)
+    return union_all(
+        rows.selectExpr("payer_id", "brand", f"concat_ws(':', {parts}) AS evidence") for rows, parts in sources
+    )
 
 
 def payer_chains(payers: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def sheet_measures(sheets: DataFrame) -> DataFrame:
         )
     )
     senders = banks.groupBy("country_code", "bank").agg(F.count("*").alias("senders"))
-    judged = join_on(banks, senders, ["country_code", "bank"]).selectExpr("*", "IF(senders = 1, bank_rows, 0) AS unfamiliar_banks")
+    unfamiliar = "IF(senders = 1, bank_rows, 0) AS unfamiliar_banks"
+    judged = join_on(banks, senders, ["country_code", "bank"]).selectExpr("*", unfamiliar)
     shares = [*faults, "repeated_rows", "unfamiliar_banks"]
     measured = judged.groupBy(*_SHEET).agg(
         F.sum("bank_rows").alias("sheet_rows"),

@@ -58,7 +58,7 @@ def missing_metadata(proposed: DataFrame, stored: DataFrame, owner: str) -> Data
 
 def append_metadata(directory: Directory, table: str, proposed: DataFrame, owner: str) -> DataFrame:
     """Add the proposed rows that a metadata table lacks, and return them as written."""
-    stored = narrowed(spread(directory.read(table)), proposed, owner)
+    stored = narrowed(spread(directory.read(table), "data"), proposed, owner)
     return directory.append(table, missing_metadata(proposed, stored, owner))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payout_directory.functions.metadata import bank_document
 from payout_directory.functions.text import title_case
@@ -85,16 +86,17 @@ def describe_bank_metadata(metadata: DataFrame, stored_banks: DataFrame, added_b
 
 
 def database_bank_load(spark: SparkSession, data_dir: str, settings: DatabaseSettings | None = None) -> DataFrame:
-    """Move countries and banks into a database, load the bank sheets there, and return its bank table.
+    """Load the bank sheets into a database, and return its whole bank table with the new banks marked.
 
-    Without ``settings`` the database is an embedded one that lasts for this call.
+    Countries and banks are copied there first unless it has those tables. Without ``settings`` the database is
+    an embedded one that lasts for this call.
     """
     with nullcontext(settings) if settings else embedded_database(spark) as connection:
         target = DatabaseDirectory(connection, working_copy(spark, data_dir))
-        target.import_table("country")
-        target.import_table("bank")
+        for table in ("country", "bank"):
+            if not target.has(table):
+                target.import_table(table)
         added = run_bank_load(target.read("bank_sheet"), target, metadata=False).added["bank"]
         banks = target.read("bank").join(added.selectExpr("id", "true AS is_new"), "id", "left")
-        return stage(
-            banks.selectExpr("id", "IF(is_new, NULL, id) AS stored_id", "name", "country_id", "is_new <=> true AS is_new")
-        )
+        marked = banks.fillna({"is_new": False}).withColumn("stored_id", F.expr("IF(is_new, NULL, id)"))
+        return stage(marked.select("id", "stored_id", "name", "country_id", "is_new"))

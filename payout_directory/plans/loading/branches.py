@@ -33,13 +33,15 @@ def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame)
     A spelling that names none is kept with a null ``bank_id``, and with a null ``country_id`` if its code is unknown.
     """
     spellings = with_country_id(sheets.groupBy(*_SPELLING).count(), countries, "left")
-    return with_bank_id(spellings.withColumn("titled_bank_name", title_case("bank_name")), banks, "titled_bank_name", "left")
+    titled = spellings.withColumn("titled_bank_name", title_case("bank_name"))
+    return with_bank_id(titled, banks, "titled_bank_name", "left")
 
 
 def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
     """Each sheet row with a title-cased ``name`` and what ``placed_spellings`` finds for its bank."""
     spellings = stage(placed_spellings(sheets, countries, banks).drop("count"))
-    return salted_join(spread(sheets), spellings, _SPELLING, by=["row_id", "name"]).withColumn("name", title_case("name"))
+    varied = ["row_id", "name"]
+    return salted_join(spread(sheets, *varied), spellings, _SPELLING, by=varied).withColumn("name", title_case("name"))
 
 
 def listed_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def rejected_branches(placed: DataFrame) -> DataFrame:
 
 def proposed_branches(listed: DataFrame, *keep: str) -> DataFrame:
     """The branch that each listed row asks for, repeats included. A missing name becomes ``Not Available``."""
-    return listed.select(fill_missing("name").alias("name"), "bank_id", F.lit(DEPOSIT).alias("payment_type_code"), *keep)
+    payment_type = F.lit(DEPOSIT).alias("payment_type_code")
+    return listed.select(fill_missing("name").alias("name"), "bank_id", payment_type, *keep)
 
 
 def missing_branches(listed: DataFrame, branches: DataFrame) -> DataFrame:

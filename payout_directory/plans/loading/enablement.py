@@ -37,18 +37,28 @@ def once_per_metadata_row(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     return payers.join(metadata.selectExpr("payer_id AS id"), "id")
 
 
-def enable(target: Directory, kind: str, country_ids: Iterable[int | str] | None, company_id: int | str) -> DataFrame:
+def enable(
+    target: Directory,
+    kind: str,
+    country_ids: Iterable[int | str] | None,
+    company_id: int | str,
+    *,
+    skip_existing: bool = False,
+) -> DataFrame:
     """Link the banks or payers of some countries, or of all for ``None``, to a client; return the new links.
 
-    A payer is linked once per metadata row, so not at all without one. Existing links are not looked at;
-    ``top_up`` adds only what is missing.
+    A payer is linked once per metadata row, so not at all without one. Existing links are not looked at,
+    unless ``skip_existing`` asks for a single link to each bank or payer that has none.
     """
     links = link_table(kind)
-    company = F.lit(as_id(company_id, "company id")).alias("company_id")
+    company = F.lit(as_id(company_id, "company id"))
     chosen = in_countries(target.read(links.kind), target.read("country"), country_ids)
     if links is PAYER_LINKS:
         chosen = once_per_metadata_row(chosen, target.read("payer_metadata"))
-    wanted = chosen.select(company, F.col("id").alias("entity_id"))
+    wanted = chosen.select(company.alias("company_id"), F.col("id").alias("entity_id"))
+    if skip_existing:
+        existing = links.to_common(target.read(links.table)).where(F.col("company_id") == company)
+        wanted = except_distinct(wanted, existing)
     return _append_links(target, links, wanted, local_time(target.spark))
 
 

@@ -32,8 +32,9 @@ def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = Tr
     That is its country, its verdict, a list's entries and, with ``contacts``, a lookup's first cash pickup.
     """
     cash = ("cash_position", "cash_currency", "cash_contact") if contacts else ()
-    parsed = parse_responses(spread(responses)).select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
-    return stage(with_country_id(parsed, countries, "left"))
+    parsed = parse_responses(spread(responses, "response_id"))
+    needed = parsed.select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
+    return stage(with_country_id(needed, countries, "left"))
 
 
 def judged_lists(feed: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ from payout_directory.sources.responses import (
 def delivered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country code in the input tables, with its number of rows and the country it is taken to mean."""
     codes = union_all(
-        read_table(spark, data_dir, table).select(F.lit(table).alias("source"), "country_code") for table in INPUT_TABLES
+        read_table(spark, data_dir, table).select(
+            F.lit(table).alias("source"), "country_code"
+        ) for table in INPUT_TABLES
     )
     counted = codes.groupBy("source", "country_code").agg(F.count("*").alias("input_rows"))
     return with_country_id(counted, read_table(spark, data_dir, "country"), "left")

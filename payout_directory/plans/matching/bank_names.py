@@ -45,9 +45,11 @@ def suggest_bank_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def banks_under_new_names(sheets: DataFrame, countries: DataFrame, banks: DataFrame, metadata: DataFrame) -> DataFrame:
     """The stored banks whose code a sheet gives to a name that is not stored in their country."""
-    coded = listed_banks(sheets.where(~F.col("bank_code").isin("", MISSING_BANK_VALUE) & F.isnotnull("name")), countries)
+    has_code = ~F.col("bank_code").isin("", MISSING_BANK_VALUE)
+    coded = listed_banks(sheets.where(has_code & F.isnotnull("name")), countries)
     unstored = new_rows(coded.select("name", "country_id", "bank_code"), banks, ["name", "country_id"])
-    codes = with_parsed_object(metadata, "data").select("bank_id", text_field("document", "BankCode").alias("bank_code"))
+    documents = with_parsed_object(metadata, "data")
+    codes = documents.select("bank_id", text_field("document", "BankCode").alias("bank_code"))
     holders = codes.distinct().join(banks.selectExpr("id AS bank_id", "name AS stored_name", "country_id"), "bank_id")
     return unstored.join(holders, ["country_id", "bank_code"]).selectExpr(
         "bank_id", "name AS new_name", "bank_code", "country_id", "stored_name"
@@ -65,7 +67,7 @@ def banks_by_routing_number(
     """For each row of an unknown bank, how many stored banks use its routing number, and the bank if one does."""
     number = ["country_id", "routing_no"]
     placed = placed_rows(sheets.where(is_routing_number("routing_no")), countries, banks)
-    stored_numbers = with_parsed_object(spread(metadata), "data").select(
+    stored_numbers = with_parsed_object(spread(metadata, "data"), "data").select(
         "branch_id", text_field("document", BRANCH_KEYS["routing_no"]).alias("routing_no")
     )
     users = (
@@ -91,11 +93,12 @@ def current_bank_names(sheets: DataFrame) -> DataFrame:
     """Each bank name with the latest name among all that shared bank codes connect to it in its country."""
     bank = ["country_code", "name"]
     recency = ["issued_at", "row_id"]
-    rows = sheets.where("name IS NOT NULL").select("country_code", title_case("name").alias("name"), "bank_code", *recency)
+    rows = sheets.where("name IS NOT NULL").withColumn("name", title_case("name")).select(*bank, "bank_code", *recency)
     uses = stage(last_per_key(rows, [*bank, "bank_code"], recency))
     # The id of its latest row stands for a name in the graph.
     names = stage(last_per_key(uses.drop("bank_code"), bank, recency))
-    codes = join_on(uses.where("bank_code != ''").drop(*recency), names, bank).select("row_id", "country_code", "bank_code")
+    coded = uses.where("bank_code != ''").drop(*recency)
+    codes = join_on(coded, names, bank).select("row_id", "country_code", "bank_code")
     grouped = with_group_id(names, codes, "row_id")
     members = grouped.selectExpr("group_id", *recency, "name AS current_name")
     current = last_per_key(members, ["group_id"], recency, F.count("*").alias("group_size")).drop(*recency)

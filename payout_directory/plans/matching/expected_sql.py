@@ -40,7 +40,8 @@ link AS (
 reach(country_code, name, alias) AS (
     SELECT country_code, name, name FROM named
     UNION
-    SELECT r.country_code, r.name, l.other FROM reach r JOIN link l ON l.country_code = r.country_code AND l.one = r.alias)
+    SELECT r.country_code, r.name, l.other
+    FROM reach r JOIN link l ON l.country_code = r.country_code AND l.one = r.alias)
 SELECT r.country_code, r.name, arg_max(n.name, (issued_at, row_id)) AS current_name,
     count(DISTINCT n.name) AS group_size
 FROM reach r JOIN named n ON n.country_code = r.country_code AND n.name = r.alias GROUP BY ALL"""

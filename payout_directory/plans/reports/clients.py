@@ -17,7 +17,8 @@ def client_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payout_catalog(directory: Directory) -> DataFrame:
     """One row per client and linked bank or payer, with a bank's deposit branches or a payer's currencies."""
-    enabled = read_links(directory).groupBy("company_id", "kind", "entity_id").agg(F.min("created_at").alias("enabled_since"))
+    since = F.min("created_at").alias("enabled_since")
+    enabled = read_links(directory).groupBy("company_id", "kind", "entity_id").agg(since)
     codes = directory.read("country").selectExpr("id AS country_id", "three_char_code AS country_code")
     outlets = _banks_on_offer(directory).unionByName(_payers_on_offer(directory), allowMissingColumns=True)
     described = outlets.withColumnRenamed("id", "entity_id").join(codes, "country_id", "left")
@@ -40,7 +41,8 @@ def monthly_growth(links: DataFrame) -> DataFrame:
     first_links = links.groupBy(*client, "entity_id").agg(F.min("created_at").alias("created_at"))
     gains = first_links.groupBy(*client, month).agg(F.count("*").alias("newly_enabled"))
     months = activity.join(gains, [*client, "month"], "left").fillna(0, ["newly_enabled"])
-    return months.withColumn("enabled_so_far", F.sum("newly_enabled").over(Window.partitionBy(*client).orderBy("month")))
+    through_month = Window.partitionBy(*client).orderBy("month")
+    return months.withColumn("enabled_so_far", F.sum("newly_enabled").over(through_month))
 
 
 def enablement_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def coverage_by_country(
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each country's network."""
-    return coverage_by_country(*read_tables(spark, data_dir, "country", "bank", "bank_branch", "payer", "payer_metadata"))
+    tables = read_tables(spark, data_dir, "country", "bank", "bank_branch", "payer", "payer_metadata")
+    return coverage_by_country(*tables)
 
 
 def coverage_by_currency(payers: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -46,10 +47,14 @@ def coverage_by_currency(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     offers = metadata.select("payer_id", "company_id", "receiving_currency")
     placed = offers.join(payers.selectExpr("id AS payer_id", "country_id"), "payer_id")
     level = "elt(INT(grouping_id()) + 1, 'country_currency', 'country', 'currency', 'total') AS level"
-    totals = placed.cube("country_id", "receiving_currency").agg(
+    # A row of nulls counts for nothing, but gives the total its row even where there is no metadata.
+    padded = placed.unionByName(payers.sparkSession.range(1).drop("id"), allowMissingColumns=True)
+    totals = padded.cube("country_id", "receiving_currency").agg(
         F.expr(level), F.count_distinct("payer_id").alias("payers"), F.count_distinct("company_id").alias("partners")
     )
-    return totals.select("level", "country_id", "receiving_currency", "payers", "partners")
+    return totals.where("payers > 0 OR level = 'total'").select(
+        "level", "country_id", "receiving_currency", "payers", "partners"
+    )
 
 
 def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

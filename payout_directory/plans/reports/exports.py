@@ -33,8 +33,9 @@ def current_edition(spark: SparkSession, folder: str) -> str:
 
 def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each branch with its bank and country, once for every distinct set of details in its documents."""
-    cells = (F.nullif(text_field("document", key), F.lit(NOT_AVAILABLE)).alias(name) for name, key in BRANCH_KEYS.items())
-    documents = with_parsed_object(spread(metadata), "data").where("document IS NOT NULL")
+    empty = F.lit(NOT_AVAILABLE)
+    cells = (F.nullif(text_field("document", key), empty).alias(name) for name, key in BRANCH_KEYS.items())
+    documents = with_parsed_object(spread(metadata, "data"), "data").where("document IS NOT NULL")
     details = stage(documents.select("branch_id", *cells).distinct())
     named = branches.withColumnsRenamed({"id": "branch_id", "name": "branch_name"})
     owners = banks.withColumnsRenamed({"id": "bank_id", "name": "bank_name"})
@@ -63,7 +64,8 @@ def export_branch_directory(spark: SparkSession, data_dir: str, folder: str | No
 
 def bank_pages(banks: DataFrame, branches: DataFrame, page_size: int = BRANCHES_PER_PAGE) -> DataFrame:
     """Each bank as JSON documents with up to ``page_size`` branches, in id order. No bank is without a page."""
-    numbered = number_within(branches.select("bank_id", "id", "name").dropna(subset="bank_id"), ["bank_id"], ["id"], "place")
+    owned = branches.where("bank_id IS NOT NULL").select("bank_id", "id", "name")
+    numbered = number_within(owned, ["bank_id"], ["id"], "place")
     pages = numbered.groupBy("bank_id", F.expr(f"INT((place - 1) DIV {page_size}) + 1 AS page")).agg(
         F.sort_array(F.collect_list(F.struct("id", "name"))).alias("entries")
     )

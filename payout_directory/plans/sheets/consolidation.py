@@ -38,28 +38,24 @@ def merged_details(details: DataFrame, sheets: DataFrame) -> DataFrame:
     Every column keeps its latest non-null value, so a sheet never erases what it leaves out. ``origins`` tells
     for each column which row that value came from; this is what makes a late or repeated batch harmless.
     """
-    latest = (
-        f"max(IF({column} IS NULL, NULL, struct(struct(issued_at, row_id) AS origin, {column} AS value))) AS {column}"
-        for column in OPTIONAL_BRANCH_COLUMNS
-    )
-    incoming = _titled(sheets.where(_IS_NAMED)).groupBy(*BRANCH).agg(F.max("issued_at").alias("issued_at"), *map(F.expr, latest))
-    winners = ", ".join(
-        f"greatest(struct(stored.origins[{index}] AS origin, stored.{column} AS value), incoming.{column})"
+    incoming = _latest_cells(_titled(sheets.where(_IS_NAMED)))
+    stored_cells = (
+        F.struct(F.col("origins")[index].alias("origin"), F.col(column).alias("value"))
         for index, column in enumerate(OPTIONAL_BRANCH_COLUMNS)
     )
-    merged = details.alias("stored").join(incoming.alias("incoming"), BRANCH, "full").selectExpr(
-        *BRANCH,
-        f"array({winners}) AS cells",
-        f"array({', '.join(f'stored.{column}' for column in OPTIONAL_BRANCH_COLUMNS)}) AS earlier",
-        "last_issued_at IS NULL AS is_new",
-        "greatest(last_issued_at, issued_at) AS last_issued_at",
+    newer = (F.greatest(cell, F.col("incoming")[index]) for index, cell in enumerate(stored_cells))
+    merged = details.join(incoming, BRANCH, "full").withColumn("cells", F.array(*newer))
+    action = (
+        F.when(F.isnull("last_issued_at"), "inserted")
+        .when(F.col("cells.value") == F.array(*OPTIONAL_BRANCH_COLUMNS), "unchanged")
+        .otherwise("updated")
     )
-    return merged.selectExpr(
+    return merged.select(
         *BRANCH,
-        *(f"cells[{index}].value AS {column}" for index, column in enumerate(OPTIONAL_BRANCH_COLUMNS)),
-        "last_issued_at",
-        "CASE WHEN is_new THEN 'inserted' WHEN cells.value = earlier THEN 'unchanged' ELSE 'updated' END AS action",
-        "cells.origin AS origins",
+        *(F.col("cells.value")[index].alias(column) for index, column in enumerate(OPTIONAL_BRANCH_COLUMNS)),
+        F.greatest("last_issued_at", "issued_at").alias("last_issued_at"),
+        action.alias("action"),
+        F.col("cells.origin").alias("origins"),
     )
 
 
@@ -83,7 +79,8 @@ def address_versions(sheets: DataFrame) -> DataFrame:
     A branch's rows are reduced to one per issue time before they are ordered, so a window grows with the
     calendar and not with how often the branch is sent.
     """
-    rows = _titled(sheets.where(f"{_IS_NAMED} AND address IS NOT NULL")).select(*BRANCH, "issued_at", "row_id", "address")
+    addressed = _titled(sheets.where(f"{_IS_NAMED} AND address IS NOT NULL"))
+    rows = addressed.select(*BRANCH, "issued_at", "row_id", "address")
     issued = last_per_key(rows, [*BRANCH, "issued_at"], ["row_id"])
     timeline = Window.partitionBy(*BRANCH).orderBy("issued_at")
     moves = issued.withColumn("before", F.lag("address").over(timeline)).where("NOT address <=> before")
@@ -102,5 +99,16 @@ def branch_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.replace("branch_address_history", address_versions(target.read("branch_sheet")))
 
 
+def _latest_cells(rows: DataFrame) -> DataFrame:
+    """Per branch, its last ``issued_at`` and ``incoming``: each optional column's latest value with its origin."""
+    origin = F.struct("issued_at", "row_id").alias("origin")
+    latest = (
+        F.max(F.when(F.isnotnull(column), F.struct(origin, F.col(column).alias("value"))))
+        for column in OPTIONAL_BRANCH_COLUMNS
+    )
+    return rows.groupBy(*BRANCH).agg(F.max("issued_at").alias("issued_at"), F.array(*latest).alias("incoming"))
+
+
 def _titled(sheets: DataFrame) -> DataFrame:
-    return spread(sheets).withColumns({"bank_name": title_case("bank_name"), "name": title_case("name")})
+    titles = {column: title_case(column) for column in ("bank_name", "name")}
+    return spread(sheets, "row_id", "name").withColumns(titles)

@@ -29,8 +29,9 @@ def column_profile(sheets: DataFrame) -> DataFrame:
         .groupBy("country_code", "column_name", "status", F.expr("IF(status = 'filled', cell, NULL)").alias("value"))
         .count()
     )
+    statuses = ("absent", "null", "blank", "filled")
     return values.groupBy("country_code", "column_name").agg(
-        *(F.expr(f"sum(IF(status = '{kind}', count, 0)) AS {kind}_rows") for kind in ("absent", "null", "blank", "filled")),
+        *(F.expr(f"sum(IF(status = '{name}', count, 0)) AS {name}_rows") for name in statuses),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
     )

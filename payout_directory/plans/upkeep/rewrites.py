@@ -37,8 +37,10 @@ def compact_documents(target: ParquetDirectory) -> DataFrame:
 
     Text that is not JSON is kept as it is.
     """
-    respelt = spread(target.read("branch_metadata")).withColumn("canonical", canonical_json("data"))
-    rows = respelt.selectExpr("branch_id", "company_id", "coalesce(canonical, data) AS data", "canonical IS NOT NULL AS is_valid")
+    respelt = spread(target.read("branch_metadata"), "data").withColumn("canonical", canonical_json("data"))
+    rows = respelt.selectExpr(
+        "branch_id", "company_id", "coalesce(canonical, data) AS data", "canonical IS NOT NULL AS is_valid"
+    )
     compacted = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     target.replace("branch_metadata", compacted)
     return compacted

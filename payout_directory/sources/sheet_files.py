@@ -44,9 +44,9 @@ def write_sheet_folder(sheets: DataFrame, folder: str, rows_per_file: int = ROWS
         *kind, "pmod(xxhash64(line), files) AS file", "false AS is_header", "line"
     )
     lines = headers.union(records).withColumn("sheet", F.concat_ws("-", "layout", "file"))
-    ordered = lines.repartition("country_code", "sheet").sortWithinPartitions("country_code", "sheet", F.desc("is_header"))
-    writer = ordered.select("country_code", "sheet", "line").write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("country_code", "sheet").text(folder)
+    path = ["country_code", "sheet"]
+    ordered = lines.repartition(*path).sortWithinPartitions(*path, F.desc("is_header"))
+    ordered.select(*path, "line").write.option("maxRecordsPerFile", 0).partitionBy(*path).text(folder)
 
 
 def read_sheet_folder(spark: SparkSession, folder: str, table: str = "branch_sheet") -> DataFrame:

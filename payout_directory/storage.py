@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -34,9 +39,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for applications that run for ever."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for file_system, path in (_locate(spark, folder) for folder in made):
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return them as read from there.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payout_directory.operators.groups import last_per_key
@@ -41,17 +40,20 @@ def entry_lookup_pairs(responses: DataFrame) -> DataFrame:
     entries = list_entries(responses).selectExpr(
         "run_id", "payee_code", "response_id AS list_id", "position", "payee_name", "fetched_at AS listed_at"
     )
-    lookups = landed_once(responses.where(IS_LOOKUP).select("run_id", "payee_code", "response_id", "fetched_at", "http_status"))
+    lookups = landed_once(responses.where(IS_LOOKUP).drop("body")).selectExpr(
+        "run_id", "payee_code", "response_id AS lookup_id", "fetched_at", "http_status"
+    )
     return (
         entries.join(lookups, ["run_id", "payee_code"])
         .where(f"fetched_at BETWEEN listed_at AND listed_at + INTERVAL {LOOKUP_WINDOW}")
-        .select("list_id", "position", F.col("response_id").alias("lookup_id"), "payee_code", "payee_name", "http_status")
+        .select("list_id", "position", "lookup_id", "payee_code", "payee_name", "http_status")
     )
 
 
 def start_contact_pairing(responses: DataFrame, target: ParquetDirectory, checkpoint: str) -> StreamingQuery:
     """Append each pair of entry and lookup to a table as soon as both have landed."""
-    writer = entry_lookup_pairs(responses).writeStream.format("parquet").option("path", f"{target.folder}/{_PAIR_TABLE}")
+    pairs = entry_lookup_pairs(responses)
+    writer = pairs.writeStream.format("parquet").option("path", f"{target.folder}/{_PAIR_TABLE}")
     return start(responses.sparkSession, writer, checkpoint)
 
 

@@ -6,28 +6,33 @@ stream's whole state: a batch that is repeated, or cut off between two writes, e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from payout_directory.plans.loading.banks import run_bank_load
 from payout_directory.plans.loading.branches import run_branch_load
 from payout_directory.sources.directory import Directory
+from payout_directory.storage import scratch_scope
 from payout_directory.streaming.runtime import start
 
 
 def start_bank_load(sheets: DataFrame, target: Directory, checkpoint: str) -> StreamingQuery:
     """Add the new banks of each batch, then its metadata, also for banks that earlier batches added."""
+    return _start_load(sheets, lambda batch: run_bank_load(batch, target), checkpoint)
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        run_bank_load(batch, target)
-
-    return start(sheets.sparkSession, sheets.writeStream.foreachBatch(load), checkpoint)
 
-
-def start_branch_load(sheets: DataFrame, target: Directory, checkpoint: str, *, metadata: bool = True) -> StreamingQuery:
+def start_branch_load(
+    sheets: DataFrame, target: Directory, checkpoint: str, *, metadata: bool = True
+) -> StreamingQuery:
     """Add the new branches of each batch and, with ``metadata``, their documents."""
+    return _start_load(sheets, lambda batch: run_branch_load(batch, target, metadata=metadata), checkpoint)
+
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        run_branch_load(batch, target, metadata=metadata)
+def _start_load(sheets: DataFrame, load: Callable[[DataFrame], object], checkpoint: str) -> StreamingQuery:
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            load(batch)
 
-    return start(sheets.sparkSession, sheets.writeStream.foreachBatch(load), checkpoint)
+    return start(sheets.sparkSession, sheets.writeStream.foreachBatch(load_batch), checkpoint)

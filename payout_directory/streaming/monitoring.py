@@ -22,8 +22,8 @@ def response_health(target: ParquetDirectory) -> KeyedTable:
 
 def start_response_health(responses: DataFrame, target: ParquetDirectory, checkpoint: str) -> StreamingQuery:
     """Keep the daily figures up to date. A response counts once, and in its own day however late it lands."""
-    calls = landed_once(responses.selectExpr("response_id", "msb_id", "DATE(fetched_at) AS day", "http_status", "elapsed_ms"))
-    figures = calls.groupBy("msb_id", "day").agg(
+    calls = responses.selectExpr("response_id", "msb_id", "DATE(fetched_at) AS day", "http_status", "elapsed_ms")
+    figures = landed_once(calls).groupBy("msb_id", "day").agg(
         F.count("*").alias("calls"),
         F.expr("count_if(http_status IS NULL) AS timeouts"),
         F.expr("count_if(http_status != 200) AS http_errors"),

@@ -69,7 +69,8 @@ class KeyedTable:
 
     def follow(self, results: DataFrame, checkpoint: str) -> StreamingQuery:
         """Start keeping the table equal to a streaming aggregation."""
-        return start(results.sparkSession, results.writeStream.outputMode("update").foreachBatch(self.upsert), checkpoint)
+        writer = results.writeStream.outputMode("update").foreachBatch(self.upsert)
+        return start(results.sparkSession, writer, checkpoint)
 
     def _latest(self) -> DataFrame:
         return last_per_key(self.directory.read(self.name), self.keys, ["batch_id"])

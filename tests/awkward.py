@@ -13,15 +13,17 @@ from payout_directory.functions.metadata import BRANCH_KEYS
 COUNTRIES = [(1, "Aland", "AAA"), (2, None, "BBB"), (3, "Old Aland", "AAA"), (4, "Nowhere", None), (5, "Void", "007")]
 CODES = ["AAA"] * 5 + ["BBB"] * 3 + ["007", "aaa", "AAA ", "A/B=%+", "Лист1"]
 BANKS = [
-    "Abc Bank", "ABC BANK", "abc bank", "Abc Bank ", "Abc Bank", "Abc Bnak", "Ab Bank", "O'Neil 1St", "o'neil 1ST",
-    "Crédit", "CréDit", "CRÉDIT", "Банк Один", "バンクa", "Xy", "nan", "", None,
+    "Abc Bank", "ABC BANK", "abc bank", "Abc Bank ", "Abc\u00a0Bank", "Abc Bnak", "Ab Bank", "O'Neil 1St", "o'neil 1ST",
+    "Crédit", "Cre\u0301Dit", "CRE\u0301DIT", "Банк Один", "バンクa", "Xy", "nan", "", None,
 ]
 BRANCHES = ["Main", "MAIN", "main", "North-East", "north-east", "Not Available", 'The "Old" \\ Mill', " Quay", "", None]
 PAYERS = [
     "Quick Cash - Harbour Road", "QUICK CASH - HARBOUR ROAD", "Quick Cash - Harbour Roads", "Quick Cash - Hill",
     "e-Wallet 24h", "E-Wallet 24H", "abab", "baba", "Касса", "🏦🏦🏦🏦", "Ab", "", None,
 ]
-ADDRESSES = ["1 Road", "1 ROAD", ' "2", Quay\\', "3\tLane\nRear", "4 Rue\r\nBis", "🏦 é", "x" * 5000, "N/A", " ", "", None]
+ADDRESSES = [
+    "1 Road", "1 ROAD", ' "2", Quay\\', "3\tLane\nRear", "4 Rue\r\nBis", "🏦 é", "x" * 5000, "N/A", " ", "", None
+]
 PHONES = ["+1 555 010 0001", "(1555) 0100001", "15550100002", "15550100003", "15550100004", "123456", "N/A", "", None]
 BANK_CODES = ["00000101", "101.0", "123456789012.0", "101.0\n", "00000202", "00000303", "nan", "", None]
 PAYEE_CODES = ["P1", "P2", "P3", "P4", "p1", "", None]
@@ -34,7 +36,9 @@ CELLS = {
     "routing_no": ["000000001", "000000002", "123456789", "000000000", "1.0", "12345678", "123456789\n", None],
 }
 BYTES = [b"ok", b"", b"\xff\xfe", b"a\xe3\xff\x82\xb9b", b"\xef\xbf\xbd\xc0\xaf", b"\xed\xa0\xbd x \xf0\x9f\x8f"]
-NOT_OBJECTS = [None, "", "<html>", '{"StatusCode": 0, "PayerList": [', '{"StatusCode": 0} x', '{"a": NaN}', "[1]", "null"]
+NOT_OBJECTS = [
+    None, "", "<html>", '{"StatusCode": 0, "PayerList": [', '{"StatusCode": 0} x', '{"a": NaN}', "[1]", "null"
+]
 CONTACTS = [
     {"DeliveryMethod": "CASH PICKUP", "ReceipientCurrencyISOCode": "USD", "Counter": 1},
     {"Note": 'é "🏦"\n', "DeliveryMethod": "CASH PICKUP", "Max": 12345678.5, "Hours": {"To": None, "From": [9, True]}},
@@ -123,7 +127,9 @@ def _responses(draw):
         landed.extend([(len(landed), run_id, msb_id, country_code, *call)] * pick([1, 1, 1, 2]))
 
     def entry():
-        fields = {"PayeeName": PAYERS, "PayeeCode": PAYEE_CODES, "AddressLine1": ADDRESSES, "Phone1": [*PHONES, 5550100]}
+        fields = {
+            "PayeeName": PAYERS, "PayeeCode": PAYEE_CODES, "AddressLine1": ADDRESSES, "Phone1": [*PHONES, 5550100]
+        }
         return pick([None, 7] + [{key: pick(pool) for key, pool in fields.items() if draw.random() < 0.9}] * 20)
 
     for run_id in range(60):

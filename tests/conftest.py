@@ -12,7 +12,9 @@ from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 # Every example is a Spark job, so properties take a few long lists rather than many short ones.
-settings.register_profile("spark", max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -31,7 +31,8 @@ def test_suggested_banks(spark, data_dir):
     stored = grouped((row[2], row[:2]) for row in sql_rows("FROM bank WHERE name IS NOT NULL", data_dir))
     listed = sql_rows("SELECT country_code, bank_name FROM branch_sheet WHERE bank_name IS NOT NULL", data_dir)
     expected = []
-    for (country, name), rows in Counter((countries[code], name.title()) for code, name in listed if code in countries).items():
+    names = Counter((countries[code], name.title()) for code, name in listed if code in countries)
+    for (country, name), rows in names.items():
         if all(name != other for _, other in stored[country]):
             distances = ((edit_distance(name.lower(), other.lower()), bank) for bank, other in stored[country])
             distance, bank = min((near for near in distances if near[0] <= 2), default=(None, None))
@@ -40,7 +41,9 @@ def test_suggested_banks(spark, data_dir):
 
 
 def test_branch_estimates(spark, data_dir):
-    named = sql_rows("SELECT country_code, bank_name, name FROM branch_sheet WHERE bank_name || name IS NOT NULL", data_dir)
+    named = sql_rows(
+        "SELECT country_code, bank_name, name FROM branch_sheet WHERE bank_name || name IS NOT NULL", data_dir
+    )
     rows = [(code, bank.lower(), name.lower()) for code, bank, name in named]
     exact = {**grouped((row[0], row) for row in rows), None: rows}
     estimates = profiling.approx_distinct_branches(spark, data_dir)
@@ -77,7 +80,9 @@ def test_the_saved_summary_takes_under_four_bytes_a_branch(spark, large_sample_d
 
 
 def test_a_sample_has_five_unchanged_rows_of_each_sheet(spark, data_dir):
-    rows = sql_rows("SELECT row_id, sheet_id, name, bank_name, count(*) OVER (PARTITION BY sheet_id) FROM branch_sheet", data_dir)
+    rows = sql_rows(
+        "SELECT row_id, sheet_id, name, bank_name, count(*) OVER (PARTITION BY sheet_id) FROM branch_sheet", data_dir
+    )
     sample = profiling.review_sample(spark, data_dir)
     assert bag(sample) <= Counter(rows)
     assert bag(sample, "sheet_id") == {(sheet,): min(5, size) for _, sheet, _, _, size in rows}

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from payout_directory import schemas, storage
+from payout_directory.operators.sizing import side_by_side
 from payout_directory.plans.loading import banks, enablement, expected_sql, refresh
 from payout_directory.plans.reports import preview
 from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings, embedded_database
@@ -67,6 +68,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.new_folder(named, "stage").startswith("hdfs:///shared/payout-directory/stage-")
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    def staged_file():
+        return Path(storage.stage(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    outside = staged_file()
+    with storage.scratch_scope(spark):
+        inside = [staged_file(), *side_by_side(spark, staged_file)]
+        assert all(file.exists() for file in inside)
+    assert outside.exists()
+    assert not any(file.exists() for file in inside)
+
+
 def test_preview_shows_the_first_rows_and_counts_all(directory_with):
     directory = directory_with(bank=[(key, f"Bank {99 - key}", None) for key in range(25, 0, -1)])
     assert_rows(preview.preview(directory, "bank", ["name"]), [(f"Bank {99 - key}", 25) for key in range(1, 11)])
@@ -92,6 +105,11 @@ def test_the_database_load_keeps_stored_banks_and_numbers_new_ones(spark, data_d
     assert set(new.values()) == {1}
 
 
+def test_a_second_database_load_adds_nothing(spark, awkward_dir, database):
+    first, second = (banks.database_bank_load(spark, awkward_dir, database) for _ in range(2))
+    assert_rows(second, [(*bank, False) for bank in bag(first, "id", "name")], "id", "name", "is_new")
+
+
 def test_all_loads_run_against_a_database_and_add_nothing_twice(spark, awkward_dir, database):
     target = DatabaseDirectory(database, working_copy(spark, awkward_dir))
     for table in schemas.STORED_TABLES:
@@ -108,7 +126,9 @@ def test_rows_that_are_sent_to_the_database_twice_arrive_once(spark, directory_w
     target = DatabaseDirectory(database, directory_with())
     target.import_table("bank_metadata")
     save = DataFrameWriter.save
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), save(writer, mode="append", **to)))
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), save(writer, mode="append", **to))
+    )
     rows = [("{}", 1, 1), ("{}", 1, 1), ("{} ", 1, None)]
     target.append("bank_metadata", frame(spark, "data bank_id company_id", rows))
     assert_rows(target.read("bank_metadata"), rows)
@@ -116,4 +136,6 @@ def test_rows_that_are_sent_to_the_database_twice_arrive_once(spark, directory_w
 
 def test_database_settings_do_not_show_credentials():
     # The address and password are made up for the test.
-    assert "hunter" not in repr(DatabaseSettings("jdbc:postgresql://db.invalid/?password=hunter", {"password": "hunter"}))
+    assert "hunter" not in repr(
+        DatabaseSettings("jdbc:postgresql://db.invalid/?password=hunter", {"password": "hunter"})
+    )

@@ -8,7 +8,7 @@ import pytest
 from payout_directory.plans.loading import enablement, expected_sql
 from payout_directory.sources.directory import working_copy
 from payout_directory.sources.links import read_links
-from tests.support import assert_matches_sql, assert_rows, bag, sql_rows
+from tests.support import START, assert_matches_sql, assert_rows, bag, sql_rows
 
 
 def assert_one_fresh_batch(links, started):
@@ -42,9 +42,16 @@ def test_ids_may_be_text_and_enabling_again_links_again(directory_with):
     assert_rows(target.read("mto_bank"), bag(first) + bag(second))
 
 
+def test_existing_links_can_be_skipped(directory_with):
+    target = directory_with(bank=[(1, "Abc", 1), (2, "Def", 1)], mto_bank=[("a", START, 1, 150), ("b", START, 2, 151)])
+    assert_rows(enablement.enable(target, "bank", [1], 150, skip_existing=True), [(2, 150)], "bank_id", "company_id")
+
+
 def test_a_payer_is_linked_once_per_metadata_row(directory_with):
     metadata = [{"payer_id": payer} for payer in (2, 3, 3, 4, None)]
-    target = directory_with(payer=[(1, "None", 1), (2, "One", 1), (3, "Two", 1), (4, "Abroad", 2)], payer_metadata=metadata)
+    target = directory_with(
+        payer=[(1, "None", 1), (2, "One", 1), (3, "Two", 1), (4, "Abroad", 2)], payer_metadata=metadata
+    )
     assert_rows(enablement.enable(target, "payer", [1], 150), [(2, 150), (3, 150), (3, 150)], "payer_id", "mto_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payout_directory.functions import codes, documents, text
 from tests.support import evaluate
 
-NAME_CHARACTERS = "abcxyzABCXYZ  '-.,&()019\t\n éÉøØçÇßǆǅİıжЖйЙアン́̈🏦"
+NAME_CHARACTERS = "abcxyzABCXYZ  '-.,&()019\t\n\u00a0éÉøØçÇßǆǅİıжЖйЙアン\u0301\u0308🏦"
 
 json_text = st.text(st.characters(codec="utf-8", min_codepoint=32) | st.sampled_from('\n\t"\\/'), max_size=8)
 json_values = st.recursive(
@@ -27,7 +27,7 @@ def test_title_case_restarts_after_every_uncased_character(spark):
         "1st bank": "1St Bank",
         "people's  bank ": "People'S  Bank ",
         "SÃO joão": "São João",
-        "crédit": "CréDit",
+        "cre\u0301dit": "Cre\u0301Dit",
         "ΟΔΟΣ ΑΘΗΝΑΣ": "Οδος Αθηνας",
         "アンbank": "アンBank",
         "": "",
@@ -51,8 +51,10 @@ def test_long_texts_are_processed_whole(spark):
 
 
 # Byte strings made up for the test: whole characters mixed with the bytes at which UTF-8's rules change.
-byte_pieces = st.sampled_from([bytes([byte]) for byte in b"\x00a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe3\xed\xf0\xf4\xf5\xff"])
-damaged_bytes = st.lists(byte_pieces | st.sampled_from("é�ス🏦\n").map(str.encode), max_size=10).map(b"".join)
+byte_pieces = st.sampled_from(
+    [bytes([byte]) for byte in b"\x00a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe3\xed\xf0\xf4\xf5\xff"]
+)
+damaged_bytes = st.lists(byte_pieces | st.sampled_from("é\ufffdス🏦\n").map(str.encode), max_size=10).map(b"".join)
 
 
 @given(st.lists(damaged_bytes, min_size=200, max_size=200))
@@ -79,9 +81,12 @@ def test_phones_need_seven_digits(spark):
 
 def test_only_one_complete_value_is_json(spark):
     # Damaged on purpose; all of these are made up for the test.
-    invalid = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1},0]', '{"a": NaN}', "{'a': 1}", "", " ", None]
+    invalid = [
+        '{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1},0]', '{"a": NaN}', "{'a': 1}", "", " ", None
+    ]
     assert evaluate(spark, documents.canonical_json("value"), invalid) == [None] * len(invalid)
-    assert evaluate(spark, documents.canonical_json("value"), [' {"a": 1}\n', "null", "[]"]) == ['{"a":1}', "null", "[]"]
+    valid = [' {"a": 1}\n', "null", "[]"]
+    assert evaluate(spark, documents.canonical_json("value"), valid) == ['{"a":1}', "null", "[]"]
 
 
 def test_documents_are_compared_by_value(spark):

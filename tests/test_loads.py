@@ -40,7 +40,9 @@ def test_one_bank_gets_a_document_per_code_and_a_stored_name_must_match_exactly(
     target = directory_with(bank=[(9, "ABC BANK", 1)], bank_sheet=sheet)
     run_bank_load(target.read("bank_sheet"), target)
     assert_rows(target.read("bank"), [(9, "ABC BANK", 1), (10, None, 1), (11, "Abc Bank", 1)])
-    documents = [(bank_document("nan", "nan"), 10, 1)] + [(bank_document("Abc Bank", code), 11, 1) for code in ("01", "02")]
+    documents = [(bank_document("nan", "nan"), 10, 1)] + [
+        (bank_document("Abc Bank", code), 11, 1) for code in ("01", "02")
+    ]
     assert_rows(target.read("bank_metadata"), documents)
 
 
@@ -69,11 +71,15 @@ def test_a_branch_is_added_under_every_bank_of_that_name(directory_with):
 
 
 def test_an_absent_column_differs_from_an_empty_cell_and_a_nameless_branch_has_no_document(directory_with):
-    sheet = [branch_row("Main"), branch_row("Main", city=None), branch_row("Main", city=""), branch_row(None, city="Port")]
+    sheet = [
+        branch_row("Main"), branch_row("Main", city=None), branch_row("Main", city=""), branch_row(None, city="Port")
+    ]
     target = directory_with(bank=[ABC], branch_sheet=sheet)
     added = run_branch_load(target.read("branch_sheet"), target).added
     assert_rows(added["bank_branch"], [(1, "Main", 1, "D"), (2, "Not Available", 1, "D")])
-    documents = ['{"BranchName":"Main"}', '{"BranchName":"Main","City":"Not Available"}', '{"BranchName":"Main","City":""}']
+    documents = [
+        '{"BranchName":"Main"}', '{"BranchName":"Main","City":"Not Available"}', '{"BranchName":"Main","City":""}'
+    ]
     assert_rows(added["branch_metadata"], [(document, 1, 7) for document in documents])
 
 

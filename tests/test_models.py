@@ -12,7 +12,18 @@ from payout_directory.plans.learning.chains import cluster_payer_chains
 from payout_directory.plans.learning.same_outlet import match_payer_records
 from payout_directory.plans.learning.sheet_country import predict_sheet_country
 from payout_directory.plans.learning.unusual_sheets import flag_unusual_sheets
-from tests.support import assert_matches_sql, assert_rows, at, bag, branch_row, contact, entry, lookup, payer_list, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    branch_row,
+    contact,
+    entry,
+    lookup,
+    payer_list,
+    sql_rows,
+)
 
 CLASSIFIERS = {
     predict_cash_pickup: (expected_sql.LATER_CASH_PICKUP_LABELS, 0.75),
@@ -45,7 +56,11 @@ def test_later_lookups_do_not_sway_cash_pickup_scores(spark, directory_with):
     earlier = [payer_list(*entries), lookup("P1", contact()), lookup("P2")]
     scores = []
     for paying, other in (("P1", "P2"), ("P2", "P1")):
-        later = [payer_list(*entries, run_id=2, fetched_at=LATER), lookup(paying, contact(), run_id=2), lookup(other, run_id=2)]
+        later = [
+            payer_list(*entries, run_id=2, fetched_at=LATER),
+            lookup(paying, contact(), run_id=2),
+            lookup(other, run_id=2),
+        ]
         scored = predict_cash_pickup(spark, directory_with(partner_response=earlier + later).folder)
         scores.append(dict(bag(scored, "position", "score").keys()))
     assert scores[0] == pytest.approx(scores[1])
@@ -54,13 +69,16 @@ def test_later_lookups_do_not_sway_cash_pickup_scores(spark, directory_with):
 
 def test_without_examples_every_entry_gets_even_odds(spark, directory_with):
     responses = [payer_list(entry(None, "P1", None, None), fetched_at=LATER), lookup("P1", contact())]
-    assert_rows(predict_cash_pickup(spark, directory_with(partner_response=responses).folder), [(1, 0.5)], "label", "score")
+    assert_rows(
+        predict_cash_pickup(spark, directory_with(partner_response=responses).folder), [(1, 0.5)], "label", "score"
+    )
 
 
 def test_every_later_or_unknown_sheet_is_placed(spark, data_dir):
     placed = predict_sheet_country(spark, data_dir)
     assert_matches_sql(placed.drop("predicted_code"), expected_sql.SHEETS_TO_PLACE, data_dir)
-    assert set(bag(placed, "predicted_code")) <= set(sql_rows("SELECT three_char_code FROM country", data_dir)) - {(None,)}
+    codes = set(sql_rows("SELECT three_char_code FROM country WHERE three_char_code IS NOT NULL", data_dir))
+    assert set(bag(placed, "predicted_code")) <= codes
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
@@ -70,7 +88,9 @@ def test_most_held_out_sheets_get_their_own_country(spark, request, folder):
 
 
 def test_a_sheet_is_placed_by_its_contents_not_its_label(spark, directory_with):
-    training = [branch_row("Main", "Abc", sheet_id=sheet) for sheet in (1, 2)] + [branch_row("Main", "Def", "BBB", sheet_id=3)]
+    training = [
+        branch_row("Main", "Abc", sheet_id=sheet) for sheet in (1, 2)
+    ] + [branch_row("Main", "Def", "BBB", sheet_id=3)]
     others = [
         branch_row("Main", "DEF", "AAA", sheet_id=4, issued_at=LATER),
         branch_row("Quay", "Def", "Sheet1", sheet_id=5),
@@ -99,10 +119,14 @@ def test_chains_need_a_common_brand_and_a_common_sign_partner_or_phone(spark, di
     outlets |= {key: (f"Pharmacy Owner{key} - Centre", 1, 1, "N/A", key) for key in range(11, 20)}
     directory = directory_with(
         payer=[(key, name, country) for key, (name, country, *_) in outlets.items()],
-        payer_metadata=[{"payer_id": key, "company_id": row[2], "phone_number": row[3]} for key, row in outlets.items()] * 2,
+        payer_metadata=[
+            {"payer_id": key, "company_id": row[2], "phone_number": row[3]} for key, row in outlets.items()
+        ] * 2,
     )
     expected = [(key, 1, "Zenith", 4) if row[4] == 1 else (key, key, None, 1) for key, row in outlets.items()]
-    assert_rows(cluster_payer_chains(spark, directory.folder), expected, "payer_id", "chain_id", "chain_name", "outlets")
+    assert_rows(
+        cluster_payer_chains(spark, directory.folder), expected, "payer_id", "chain_id", "chain_name", "outlets"
+    )
 
 
 def test_every_payer_is_in_exactly_one_chain(spark, data_dir):

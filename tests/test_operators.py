@@ -39,7 +39,9 @@ def test_new_rows_compare_keys_and_keep_other_columns(spark):
 
 def test_one_row_per_key_is_taken_whole(spark):
     rows = frame(spark, "key time note", [("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, None)])
-    assert_rows(groups.first_per_key(rows, ["key"], ["time"], F.count("*").alias("n")), [("a", 1, None, 2), (None, 5, "y", 2)])
+    assert_rows(
+        groups.first_per_key(rows, ["key"], ["time"], F.count("*").alias("n")), [("a", 1, None, 2), (None, 5, "y", 2)]
+    )
     assert_rows(groups.last_per_key(rows, ["key"], ["time"]), [("a", 2, "x"), (None, 6, None)])
 
 
@@ -68,7 +70,9 @@ def test_previous_rows_are_found_across_periods(spark, draw):
         (*row, before[0] == row[0], before[2] if before[0] == row[0] else None)
         for before, row in zip([(None, None, None), *rows], rows)
     ]
-    found = ordering.with_previous(frame(spark, "key time note", rows), ["key"], ["time"], F.expr("time DIV 40"), ["note"])
+    found = ordering.with_previous(
+        frame(spark, "key time note", rows), ["key"], ["time"], F.expr("time DIV 40"), ["note"]
+    )
     assert_rows(found.selectExpr("key", "time", "note", "previous IS NOT NULL", "previous.note AS earlier"), expected)
 
 
@@ -102,7 +106,8 @@ def test_no_similar_sets_are_missed(spark, draw, threshold):
     for size in (1, 2, 3, 4, 5, 8, 15, 16, 18, 31, 33, 35, 64, 70, 300):
         tokens = draw.sample(range(400), size)
         for _ in range(14):
-            changed = set(draw.sample(tokens, size - draw.randint(0, size // 5))) | set(draw.sample(range(400), draw.randint(0, 1)))
+            kept = draw.sample(tokens, size - draw.randint(0, size // 5))
+            changed = {*kept, *draw.sample(range(400), draw.randint(0, 1))}
             sets.append((len(sets), draw.choice([1, 1, 1, 2]), sorted(map(str, changed))))
     scores = (
         (one, other, len({*first} & {*second}) / len({*first, *second}))
@@ -145,7 +150,9 @@ def test_a_filter_passes_no_stored_key_and_nearly_every_other(spark):
 
 @pytest.mark.parametrize("max_rows_per_task", [0, 15, 1000])
 def test_greedy_cover_is_the_same_distributed_or_within_a_task(spark, draw, max_rows_per_task):
-    demand = [(draw.choice([1, 1, 2, 3]), draw.sample(range(5), draw.randint(1, 3)), draw.randint(1, 2)) for _ in range(80)]
+    demand = [
+        (draw.choice([1, 1, 2, 3]), draw.sample(range(5), draw.randint(1, 3)), draw.randint(1, 2)) for _ in range(80)
+    ]
     expected = []
     for scope in (1, 2, 3):
         remaining = [(options, items) for place, options, items in demand if place == scope]

@@ -23,7 +23,9 @@ def pretend_service(request, timeout_seconds):
     assert timeout_seconds == 3
     if request.get_method() == "GET":
         lists = {
-            f"{BASE_URL}Inbound/API/payerlist?isocode=AAA": [entry("kiosk", "P 1"), entry("KIOSK", "P 1"), entry("Shop", None)],
+            f"{BASE_URL}Inbound/API/payerlist?isocode=AAA": [
+                entry("kiosk", "P 1"), entry("KIOSK", "P 1"), entry("Shop", None)
+            ],
             f"{BASE_URL}Inbound/API/payerlist?isocode=BBB": [entry("Slow", "slow"), entry("Broken", "broken")],
         }
         return 200, json.dumps({"PayerList": lists[request.full_url]})

@@ -101,7 +101,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(repairs.clean_address_bytes(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(address_bytes)]" in plan
     assert "ReadSchema: struct<row_id:bigint,address_bytes:binary>" in plan
-    assert "In(country_id, [1,2])" in plan_of(in_countries(*read_tables(spark, sample_dir, "bank", "country"), [1, "2"]))
+    assert "In(country_id, [1,2])" in plan_of(
+        in_countries(*read_tables(spark, sample_dir, "bank", "country"), [1, "2"])
+    )
 
 
 def test_a_body_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan_of):

@@ -22,7 +22,9 @@ def test_sheets_with_different_columns_are_combined(spark):
         "BBB": pd.DataFrame({"name": ["Qu\ud83day", None], "bank_name": "Def", "branch_code": [101, None]}),
         "CCC": frame(spark, "name bank_name", [(7, "Ghi")]),
     }
-    combined = combine_sheets(spark, sheets, "branch_sheet").selectExpr("*", "array_join(present_columns, ',') AS present")
+    combined = combine_sheets(spark, sheets, "branch_sheet").selectExpr(
+        "*", "array_join(present_columns, ',') AS present"
+    )
     expected = [
         ("AAA", "city", "Main", None),
         ("BBB", "branch_code", "Quay", "101"),
@@ -39,9 +41,28 @@ def test_a_sheet_without_a_required_column_is_refused(spark):
 
 
 def test_any_text_survives_being_written_and_read(spark, directory_with, tmp_path):
-    cells = ['"', '""', "\\", 'a\\"b', ",", " a ", "\n", "a\r\nb", "a\rb", "#a", "\x00", "﻿a", "007", "null", "name", "🏦"]
+    cells = [
+        '"',
+        '""',
+        "\\",
+        'a\\"b',
+        ",",
+        " a ",
+        "\n",
+        "a\r\nb",
+        "a\rb",
+        "#a",
+        "\x00",
+        "\ufeffa",
+        "007",
+        "null",
+        "name",
+        "🏦",
+    ]
     labels = ["AAA", "aaa", "AAA ", "007", "", "A/B", "a=b%20+c", "Лист1", "[*]", "_x", "NULL"]
-    rows = [branch_row(cell, cell, address=cell) for cell in cells] + [branch_row("Main", country_code=code) for code in labels]
+    rows = [branch_row(cell, cell, address=cell) for cell in cells] + [
+        branch_row("Main", country_code=code) for code in labels
+    ]
     sheets = directory_with(branch_sheet=rows).read("branch_sheet")
     write_sheet_folder(sheets, f"{tmp_path}/sheets")
     columns = ("row_id", "country_code", "name", "bank_name", "address")
@@ -51,13 +72,15 @@ def test_any_text_survives_being_written_and_read(spark, directory_with, tmp_pat
 def test_a_large_country_is_split_into_files_that_each_have_a_header(directory_with, tmp_path):
     rows = [branch_row(f"Branch {number}", city="Port") for number in range(100)]
     write_sheet_folder(directory_with(branch_sheet=rows).read("branch_sheet"), f"{tmp_path}/sheets", rows_per_file=25)
-    files = [list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("sheets/country_code=AAA/*/part-*")]
+    files = [
+        list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("sheets/country_code=AAA/*/part-*")
+    ]
     assert [lines[0] for lines in files] == [["row_id", "name", "bank_name", "city"]] * 4
     assert sum(len(lines) - 1 for lines in files) == 100
 
 
 def test_files_from_other_programs_are_read_by_their_headers(spark, tmp_path):
-    deliver(tmp_path, "country_code=AAA/one.csv", '﻿city,"bank_name",note,name\r\nPort,Abc,x,Main\r\n,Abc\r\n')
+    deliver(tmp_path, "country_code=AAA/one.csv", '\ufeffcity,"bank_name",note,name\r\nPort,Abc,x,Main\r\n,Abc\r\n')
     deliver(tmp_path, "2025/country_code=BBB/march/two.csv", "name,bank_name,routing_no\nQuay,Def,000000001\n")
     sheets = read_sheet_folder(spark, str(tmp_path)).selectExpr("*", "array_join(present_columns, ',') AS present")
     expected = [

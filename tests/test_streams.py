@@ -49,7 +49,13 @@ def test_each_branch_is_added_once_however_late_its_file(directory_with, deliver
     target = directory_with(bank=[(1, "Abc Bank", 1)], bank_branch=[(7, "Stored", 1, "D")])
     first = [branch_row("main"), branch_row("stored"), branch_row("Lost", "Unknown Bank")]
     deliver(loads.start_branch_load, target, "branch_sheet", first)
-    deliver(loads.start_branch_load, target, "branch_sheet", [*first, branch_row("MAIN"), branch_row("Hill")], modified=10**9)
+    deliver(
+        loads.start_branch_load,
+        target,
+        "branch_sheet",
+        [*first, branch_row("MAIN"), branch_row("Hill")],
+        modified=10**9,
+    )
     assert_rows(target.read("bank_branch"), [(7, "Stored"), (8, "Main"), (9, "Hill")], "id", "name")
     assert_rows(target.read("branch_metadata"), [(7,), (8,), (9,)], "branch_id")
     assert_rows(target.read("sheet_reject"), [("Unknown Bank", "unknown_bank")], "bank_name", "reason")
@@ -59,7 +65,9 @@ def test_a_batch_cut_off_between_its_writes_is_completed_after_a_restart(directo
     target = FailingDirectory(directory_with(), ["bank_metadata"])
     with pytest.raises(StreamingQueryException):
         deliver(loads.start_bank_load, target, "bank_sheet", [bank_row("def bank", company_id=1)])
-    deliver(loads.start_bank_load, target, "bank_sheet", [bank_row("DEF BANK", company_id=2), bank_row("abc", company_id=3)])
+    deliver(
+        loads.start_bank_load, target, "bank_sheet", [bank_row("DEF BANK", company_id=2), bank_row("abc", company_id=3)]
+    )
     assert_rows(target.read("bank"), [(1, "Def Bank", 1), (2, "Abc", 1)])
     assert_rows(target.read("bank_metadata"), [(1, 1), (1, 2), (2, 3)], "bank_id", "company_id")
 
@@ -111,8 +119,15 @@ def test_a_late_failure_joins_two_bursts(directory_with, deliver):
     first = [failure(at()), failure(at(minutes=10)), failure(apart), failure(at(minutes=5), msb_id=2), lookup("P1")]
     others = [(1, apart, apart, 1, 1), (2, at(minutes=5), at(minutes=5), 1, 1)]
     deliver(monitoring.start_failure_tracking, target, "partner_response", first)
-    assert_rows(monitoring.failure_bursts(target), [(1, at(), at(), 1, 1), (1, at(minutes=10), at(minutes=10), 1, 1), *others])
-    deliver(monitoring.start_failure_tracking, target, "partner_response", [*first, failure(at(minutes=5), http_status=None, run_id=2)])
+    assert_rows(
+        monitoring.failure_bursts(target), [(1, at(), at(), 1, 1), (1, at(minutes=10), at(minutes=10), 1, 1), *others]
+    )
+    deliver(
+        monitoring.start_failure_tracking,
+        target,
+        "partner_response",
+        [*first, failure(at(minutes=5), http_status=None, run_id=2)],
+    )
     assert_rows(monitoring.failure_bursts(target), [(1, at(), at(minutes=10), 3, 2), *others])
 
 

@@ -48,7 +48,10 @@ def test_merging_moves_every_row_to_the_surviving_bank(target):
     assert survivors
     assert_rows(target.read("bank"), [bank for bank in bag(target.base.read("bank")) if bank[0] not in survivors])
     for table in ("bank_branch", "bank_metadata", "mto_bank"):
-        moved = (row.asDict() | {"bank_id": survivors.get(row.bank_id, row.bank_id)} for row in target.base.read(table).collect())
+        moved = (
+            row.asDict() | {"bank_id": survivors.get(row.bank_id, row.bank_id)}
+            for row in target.base.read(table).collect()
+        )
         assert_rows(target.read(table), [tuple(row.values()) for row in moved])
     assert rewrites.merge_banks(target).isEmpty()
 
