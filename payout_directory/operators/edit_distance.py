@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.operators.groups import first_per_key
+from payout_directory.operators.sizing import shuffle_tasks
 
 MAX_EDITS = 2
 _SEGMENTS = 6
@@ -25,7 +26,9 @@ def nearest_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """
     distinct_targets = targets.groupBy("scope", "text").agg(F.min("id").alias("id"))
     indexed = _with_signatures(distinct_targets, (0,)).withColumnRenamed("text", "target")
-    candidates = _with_signatures(probes.distinct(), (-1, 0, 1)).join(indexed, ["scope", "signature"])
+    probed = _with_signatures(probes.distinct(), (-1, 0, 1))
+    # Spark's size estimate overlooks that each text becomes many rows, so it must not choose a broadcast.
+    candidates = probed.join(indexed.hint("shuffle_hash"), ["scope", "signature"])
     measured = candidates.select("scope", "text", "id", F.levenshtein("text", "target", MAX_EDITS).alias("distance"))
     return first_per_key(measured.where("distance >= 0"), ["scope", "text"], ["distance", "id"])
 
@@ -46,7 +49,8 @@ def _with_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     middle = f"substr(text, {border('one + 1')} + shift + 1, {border('two')} - {border('one + 1')})"
     tail = f"substr(text, {border('two + 1')} + growth + 1)"
     return (
-        texts.withColumn("size", F.length("text"))
+        texts.repartition(shuffle_tasks(texts), "scope", "text")
+        .withColumn("size", F.length("text"))
         .selectExpr("*", f"inline(array({listed})) AS (one, two, shift, growth)")
         .selectExpr(*texts.columns, f"xxhash64(size - growth, one, two, {head}, {middle}, {tail}) AS signature")
     )

@@ -16,9 +16,7 @@ BLOCK_ROWS = 500
 def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The keys with ``first`` below ``second``, once for every two members that share them.
 
-    Null equals null, and members must be distinct within a key.
-
-    A key's members are dealt into blocks of about ``block_rows``,
+    Null equals null, and members must be distinct within a key. They are dealt into blocks of about ``block_rows``,
     and every two blocks meet under a join key of their own, so a crowded key spreads over the cluster.
     """
     sizes = rows.groupBy(*keys).count().where("count > 1")

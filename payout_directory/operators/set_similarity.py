@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import jaccard
-from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
+from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
 _TOKENS_PER_CLASS = 8
@@ -42,7 +42,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their tokens ordered by how many sets of the scope have them."""
     tokens = sets.select("id", "scope", F.explode("tokens").alias("token"))
-    counted = join_on(tokens, tokens.groupBy("scope", "token").count(), ["scope", "token"])
+    counted = salted_join(tokens, stage(tokens.groupBy("scope", "token").count()), ["scope", "token"], by=["id"])
     return counted.groupBy("id", "scope").agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
 
 

@@ -9,7 +9,7 @@ from payout_directory.functions.text import title_case, words
 from payout_directory.operators.components import with_group_id
 from payout_directory.operators.groups import first_per_key
 from payout_directory.operators.joins import join_on, union_all
-from payout_directory.plans.matching.outlets import payer_phones
+from payout_directory.plans.matching.outlets import payer_codes, payer_phones
 from payout_directory.sources.directory import read_tables
 from payout_directory.storage import stage
 
@@ -43,18 +43,25 @@ def with_brand(payers: DataFrame) -> DataFrame:
     return join_on(signed, brands.drop("place"), ["sign"], "left").withColumn("brand", F.coalesce("brand", "sign"))
 
 
+def with_partner(outlets: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Each outlet once per partner that reaches it. One without any gets its brand's usual partner in the country."""
+    local_brand = ["brand", "country_id"]
+    reached = join_on(outlets, metadata.select("payer_id", "company_id").dropna().distinct(), ["payer_id"], "left")
+    usual = reached.groupBy(*local_brand).agg(F.mode("company_id", deterministic=True).alias("usual"))
+    return join_on(reached, usual, local_brand).withColumn("company_id", F.coalesce("company_id", "usual"))
+
+
 def chain_evidence(branded: DataFrame, metadata: DataFrame) -> DataFrame:
     """``(payer_id, brand, evidence)``: payers of one brand with the same evidence belong to one chain.
 
     Unrelated shops can share a brand word, so it takes more: a common phone line or, for outlets that are
     named by location within one country, the same whole sign or the same payout partner.
     """
-    outlets = branded.where("has_location")
-    partners = metadata.select("payer_id", "company_id").dropna()
+    located = branded.where("has_location")
     sources = (
         (branded.join(payer_phones(metadata), "payer_id"), "'phone', phone"),
-        (outlets, "'sign', country_id, sign"),
-        (outlets.join(partners, "payer_id"), "'partner', country_id, company_id"),
+        (located, "'sign', country_id, sign"),
+        (with_partner(located, metadata), "'partner', country_id, 'company', company_id"),
     )
     return union_all(
         rows.selectExpr("payer_id", "brand", f"concat_ws(':', {parts}) AS evidence") for rows, parts in sources
@@ -64,14 +71,18 @@ def chain_evidence(branded: DataFrame, metadata: DataFrame) -> DataFrame:
 def payer_chains(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every payer with its chain: the chain's lowest payer id, its brand and its number of outlets.
 
-    Clusters are single-linked over the evidence. An independent outlet is a chain of one, without a name.
+    Clusters are single-linked over the evidence. Payers that a partner knows by one code are a single outlet
+    stored twice. An independent outlet is a chain of one, without a name.
     """
     branded = stage(with_brand(payers))
     everyone = payers.withColumnRenamed("id", "payer_id").join(branded.select("payer_id", "brand"), "payer_id", "left")
-    grouped = with_group_id(everyone, chain_evidence(branded, metadata), "payer_id")
-    sized = join_on(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("outlets")), ["group_id"])
+    outlets = with_group_id(everyone, payer_codes(metadata), "payer_id").withColumnRenamed("group_id", "outlet_id")
+    grouped = with_group_id(outlets, stage(chain_evidence(branded, metadata)), "payer_id")
+    sizes = grouped.groupBy("group_id").agg(F.count_distinct("outlet_id").alias("outlets"))
     chain_name = F.when(F.col("outlets") > 1, title_case("brand")).alias("chain_name")
-    return sized.select("payer_id", "name", "country_id", F.col("group_id").alias("chain_id"), chain_name, "outlets")
+    return join_on(grouped, sizes, ["group_id"]).select(
+        "payer_id", "name", "country_id", F.col("group_id").alias("chain_id"), chain_name, "outlets"
+    )
 
 
 def cluster_payer_chains(spark: SparkSession, data_dir: str) -> DataFrame:

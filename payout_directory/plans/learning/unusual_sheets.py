@@ -17,10 +17,14 @@ UNUSUAL_SCORE = 4.0
 PRIOR_SHEETS = 5
 
 _SHEET = ["sheet_id", "country_code"]
-_QUARTILE_SPAN_IN_DEVIATIONS = 1.349
+# Distances between quantiles of a normal distribution, in standard deviations.
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+_DEVIATIONS_TO_TOP_DECILE = 1.282
 # The least variation assumed for a share, and for the logarithm of a sheet's size.
 _LEAST_SHARE_SPREAD = 0.02
 _LEAST_SIZE_SPREAD = 0.5
+# How often a fault is expected even where a country's usual sheets have none.
+_RARE_SHARE = 0.03
 
 
 def row_faults() -> dict[str, Column]:
@@ -65,32 +69,28 @@ def sheet_measures(sheets: DataFrame) -> DataFrame:
     shares = [*faults, "repeated_rows", "unfamiliar_banks"]
     measured = judged.groupBy(*_SHEET).agg(
         F.sum("bank_rows").alias("sheet_rows"),
+        F.expr("pow(sum(bank_rows), 2) / sum(pow(bank_rows, 2)) AS effective_banks"),
         F.expr("ln(sum(bank_rows)) AS size"),
         *(F.expr(f"coalesce(sum({name}), 0) / sum(bank_rows) AS {name}") for name in shares),
     )
-    return measured.unpivot([*_SHEET, "sheet_rows"], ["size", *shares], "measure", "value")
+    return measured.unpivot([*_SHEET, "sheet_rows", "effective_banks"], ["size", *shares], "measure", "value")
 
 
 def usual_values(measures: DataFrame) -> DataFrame:
     """The model: per country code and measure, the ``usual`` value and its ``spread``.
 
-    Both come from quartiles, which the odd sheets themselves hardly move, and lean towards those of all
-    countries where a country has sent few sheets.
+    Both come from quantiles, which the odd sheets themselves hardly move, and lean towards those of all
+    countries where a country has sent few sheets. What a tenth of all sheets show is ordinary anywhere.
     """
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    own = measures.groupBy("country_code", "measure").agg(quartiles.alias("own"), F.count("*").alias("sheets"))
-    overall = measures.groupBy("measure").agg(quartiles.alias("overall"))
+    quantiles = F.percentile_approx("value", [0.25, 0.5, 0.75, 0.9])
+    own = measures.groupBy("country_code", "measure").agg(quantiles.alias("own"), F.count("*").alias("sheets"))
+    overall = measures.groupBy("measure").agg(quantiles.alias("overall"))
     blend = f"zip_with(own, overall, (a, b) -> (a * sheets + b * {PRIOR_SHEETS}) / (sheets + {PRIOR_SHEETS})) AS blend"
-    return (
-        own.join(overall, "measure")
-        .selectExpr("*", blend)
-        .selectExpr(
-            "country_code",
-            "measure",
-            "blend[1] AS usual",
-            f"(blend[2] - blend[0]) / {_QUARTILE_SPAN_IN_DEVIATIONS} AS spread",
-        )
-    )
+    spread = f"""greatest(
+        (blend[2] - blend[0]) / {_DEVIATIONS_BETWEEN_QUARTILES},
+        (overall[3] - overall[1]) / {_DEVIATIONS_TO_TOP_DECILE}) AS spread"""
+    blended = own.join(overall, "measure").selectExpr("*", blend)
+    return blended.selectExpr("country_code", "measure", "blend[1] AS usual", spread)
 
 
 def score_sheets(sheets: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -100,7 +100,10 @@ def score_sheets(sheets: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     sheet varies by chance, and is allowed to.
     """
     measures = stage(sheet_measures(sheets))
-    chance = "(usual * (1 - usual) + 1 / sheet_rows) / sheet_rows"
+    # A bank's rows are all familiar or all unfamiliar, so for that measure a bank counts as one draw.
+    draws = "IF(measure = 'unfamiliar_banks', effective_banks, sheet_rows)"
+    expected = f"least(greatest(usual, {_RARE_SHARE}), 1 - {_RARE_SHARE})"
+    chance = f"{expected} * (1 - {expected}) / {draws}"
     deviation = f"""round(IF(measure = 'size',
         abs(value - usual) / greatest(spread, {_LEAST_SIZE_SPREAD}),
         (value - usual) / sqrt(pow(greatest(spread, {_LEAST_SHARE_SPREAD}), 2) + {chance})), 3) AS deviation"""

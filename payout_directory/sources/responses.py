@@ -99,7 +99,9 @@ def with_lookup(entries: DataFrame, parsed: DataFrame, *columns: str) -> DataFra
     """Add ``columns`` of the last lookup that each entry's run made for its code; null if it made none."""
     keys = ["run_id", "payee_code"]
     lookups = parsed.where(IS_LOOKUP).select(*keys, "response_id", *columns)
-    return join_on(entries, last_per_key(lookups, keys, ["response_id"]).drop("response_id"), keys, "left")
+    latest = last_per_key(lookups, keys, ["response_id"]).drop("response_id")
+    # Both sides grow with the feed, and Spark would size the entries by the lists that they came from.
+    return join_on(entries, latest.hint("merge"), keys, "left")
 
 
 def _objects(key: str, fields: dict[str, str]) -> str:

@@ -93,9 +93,13 @@ def contact(currency="USD", method="CASH PICKUP", **fields):
     return {"DeliveryMethod": method, "ReceipientCurrencyISOCode": currency, **fields}
 
 
+def as_arrow(rows):
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame or Arrow table as a multiset of tuples."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    table = as_arrow(rows)
     cells = (table[column].to_pylist() for column in columns or table.column_names)
     return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in zip(*cells))
 
@@ -118,7 +122,7 @@ def sql_rows(sql, data_dir):
 
 def assert_matches_sql(rows, sql, data_dir):
     """The same columns, types and rows as DuckDB gives for ``sql``."""
-    found, expected = rows.toArrow(), run_sql(sql, data_dir)
+    found, expected = as_arrow(rows), run_sql(sql, data_dir)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_rows(found, bag(expected))

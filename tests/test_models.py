@@ -132,7 +132,16 @@ def test_chains_need_a_common_brand_and_a_common_sign_partner_or_phone(spark, di
 def test_every_payer_is_in_exactly_one_chain(spark, data_dir):
     chains = cluster_payer_chains(spark, data_dir)
     assert_rows(chains, sql_rows("FROM payer", data_dir), "payer_id", "name", "country_id")
-    assert all(outlets == members for (_, outlets), members in bag(chains, "chain_id", "outlets").items())
+    assert all(1 <= outlets <= members for (_, outlets), members in bag(chains, "chain_id", "outlets").items())
+
+
+def test_an_outlet_stored_twice_counts_once_and_one_without_metadata_joins_its_brand(spark, directory_with):
+    names = ["Corner Shop", "Corner Shopp", "Zenith Kiosk - Hill", "ZENITH KIOSK - HILL", "Zenith Exchange - Quay"]
+    codes = {1: "A", 2: "A", 3: "B", 4: "B"}
+    metadata = [(1, payer, code, None, "555 0100", None, None) for payer, code in codes.items()]
+    directory = directory_with(payer=[(key, name, 1) for key, name in enumerate(names, 1)], payer_metadata=metadata)
+    expected = [(1, None, 1)] * 2 + [(3, "Zenith", 2)] * 3
+    assert_rows(cluster_payer_chains(spark, directory.folder), expected, "chain_id", "chain_name", "outlets")
 
 
 def test_planted_faults_are_flagged_and_ordinary_sheets_are_not(spark, directory_with):
