@@ -1,4 +1,10 @@
-"""Parsing, rewriting and comparing JSON documents whose fields are not known in advance."""
+"""Checking, reading, rewriting and comparing JSON documents.
+
+Spark has two JSON parsers, and neither is enough alone. ``from_json`` accepts broken documents and does not tell
+``0`` from ``"0"``. The variant parser is strict, but hands text back in the JVM's default charset, which garbles
+everything outside ASCII on a machine without a UTF-8 locale. So variants answer questions of validity, type and
+number here, and text is read with ``from_json``.
+"""
 
 from __future__ import annotations
 
@@ -11,68 +17,98 @@ from pyspark.sql import functions as F
 # Spark's types for parsed JSON values, other than its several kinds of number, and what JSON calls them.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
-_STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|.'
-_EXPONENT = r"\d[eE][+-]?\d+\s*(?:[,\]}]|\z)"
+_STRING_NUMBER_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
+_OPENS_OBJECT = r"\A\s*+\{"
 _KEY_WITHOUT_STRING = r'"\s*+:\s*+[^"]'
+_EXPONENT = r"\d[eE][+-]?\d+\s*(?:[,\]}]|\z)"
 _ESCAPED_SURROGATE = r"\\uD[89AB]"
 
 
-def parse_document(text: Column | str, as_type: str = "variant") -> Column:
-    """The text as a value of ``as_type``, or null unless all of it is one JSON value with no key repeated.
+def is_json(text: Column | str) -> Column:
+    """Whether all of the text is one JSON value, with no key repeated."""
+    return _is_complete(_outline(text), text)
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second element, the text's own hash, must come next.
-    """
-    end_mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
 
-    def first_if_complete(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "bigint") == end_mark
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", as_type))
+def with_outline(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``is_object``, whether ``column`` holds one complete JSON object, and its ``outline`` for ``member``."""
+    outlined = _with_computed_once(rows, "outline", F.when(F.col(column).rlike(_OPENS_OBJECT), _outline(column)))
+    return outlined.withColumn("is_object", _is_complete(F.col("outline"), column))
 
-    return _once(pair, first_if_complete)
 
-
-def with_parsed_object(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``document``: the JSON object in ``column`` as a variant, null if it holds anything else.
-
-    The column comes out of a generator so that filters on it are not pushed below it, where each of them
-    would parse the text again.
-    """
-    parsed = F.when(F.col(column).rlike(r"\A\s*+\{"), parse_document(column))
-    return rows.withColumn("document", F.explode(F.array(parsed)))
+def member(outline: Column | str, key: str) -> Column:
+    """An object's value for ``key`` as a variant. It is null only if the key is missing, not if its value is."""
+    return F.try_variant_get(outline, f"$[0].{key}", "variant")
 
 
-def text_field(document: Column | str, key: str) -> Column:
-    """A top-level field of a parsed object as text; null if it is null or missing."""
-    return F.try_variant_get(document, f"$.{key}", "string")
+def with_document(rows: DataFrame, column: str, schema: str) -> DataFrame:
+    """The rows whose ``column`` holds a valid JSON object, with that read as ``document`` of the given schema."""
+    document = F.when(F.col(column).rlike(_OPENS_OBJECT) & is_json(column), F.from_json(column, schema))
+    return _with_computed_once(rows, "document", document).where("document IS NOT NULL")
 
 
-def fields(document: Column | str) -> Column:
-    """A parsed object as a map from field name to parsed value; null for any other value."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+def text_fields(keys: Iterable[str]) -> str:
+    """The schema that reads these keys as text: a number as its digits, a null or missing value as null."""
+    return f"STRUCT<{', '.join(f'{key}: STRING' for key in keys)}>"
 
 
 def json_type(value: Column | str) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a parsed value."""
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
     names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
     return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
-def canonical_json(text: Column | str) -> Column:
+def elements(text: Column | str, key: str, element_type: str) -> Column:
+    """The array under ``key``. Read as ``STRING``, an object is compact JSON with its keys in the order received."""
+    return F.from_json(text, f"{key} ARRAY<{element_type}>")[key]
+
+
+def objects(text: Column | str, key: str, schema: str) -> Column:
+    """The objects in the array under ``key``, with null in place of each element that is something else."""
+
+    def if_object(element: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(element, schema))
+
+    one_by_one = F.zip_with(elements(text, key, "STRING"), elements(text, key, "VARIANT"), if_object)
+    return F.coalesce(elements(text, key, schema), one_by_one)
+
+
+def json_string(text: Column | str) -> Column:
+    """Text as a JSON string, with no more escapes than it must have."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def plainly_spelt(text: Column | str) -> Column:
+    """Undo what ``from_json`` does to an object that it copies: exponents for large amounts, escapes for emoji."""
+    respelt = _map_tokens(text, lambda string: json_string(_decoded(string)))
+    return F.coalesce(F.when(F.rlike(text, F.lit(f"{_EXPONENT}|{_ESCAPED_SURROGATE}")), respelt), text)
+
+
+def canonical_json(column: str) -> Column:
     """One spelling for all documents of equal value; null for text that is not JSON.
 
     It is compact, has sorted keys, escapes no more than it must and writes ``1.0`` and ``1e0`` as ``1``.
-    An object of strings, as bank and branch documents are, is written from a map, which is much faster.
+    An object of strings, as bank and branch documents are, is sorted as a map. Anything else goes through a
+    variant, with its strings in hex, which sorts alike, if they might not be ASCII.
     """
-    any_value = F.to_json(parse_document(_respell(text, _EXPONENT)))
-    only_strings = F.startswith(text, F.lit("{")) & ~F.rlike(text, F.lit(_KEY_WITHOUT_STRING))
-    return F.when(only_strings, F.to_json(parse_document(text, "map<string,string>"))).otherwise(any_value)
-
-
-def document_digest(text: Column | str) -> Column:
+    text = F.col(column)
+    sorted_map = F.map_from_entries(F.sort_array(F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))))
+    in_hex = _map_tokens(text, lambda string: F.concat(F.lit('"'), F.hex(_decoded(string)), F.lit('"')))
+    through_hex = _map_tokens(
+        F.to_json(F.try_parse_json(in_hex)),
+        lambda string: json_string(F.unhex(F.btrim(string, F.lit('"'))).cast("string")),
+    )
+    is_plain = (F.length(text) == F.octet_length(text)) & ~text.contains("\\u") & ~text.rlike(_EXPONENT)
+    return (
+        F.when(~is_json(text), None)
+        .when(text.startswith("{") & ~text.rlike(_KEY_WITHOUT_STRING), F.to_json(sorted_map))
+        .when(is_plain, F.to_json(F.try_parse_json(text)))
+        .otherwise(through_hex)
+    )
+
+
+def document_digest(column: str) -> Column:
     """32 bytes that stand for a document's value, so that comparing documents need not shuffle them."""
-    return F.unhex(F.sha2(canonical_json(text), 256))
+    return F.unhex(F.sha2(canonical_json(column), 256))
 
 
 def struct_json(strings: Column | str) -> Column:
@@ -85,29 +121,37 @@ def struct_digest(column: str, keys: Iterable[str]) -> Column:
     return F.unhex(F.sha2(struct_json(F.struct(*(f"{column}.{key}" for key in sorted(keys)))), 256))
 
 
-def compact_elements(text: Column | str, key: str) -> Column:
-    """The objects in the array under ``key``, each as compact JSON with its keys in the order received."""
-    elements = F.from_json(text, f"{key} ARRAY<STRING>")[key]
-    return F.transform(elements, lambda element: _respell(element, f"{_EXPONENT}|{_ESCAPED_SURROGATE}"))
+def _outline(text: Column | str) -> Column:
+    # The parser ignores whatever follows the first value. In an array, the text's own hash must come next.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _respell(text: Column | str, needed: str) -> Column:
-    """Where the pattern ``needed`` occurs, write numbers without exponents and strings without spare escapes.
+def _is_complete(outline: Column, text: Column | str) -> Column:
+    return F.try_variant_get(outline, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
-    Spark's JSON reader introduces both when it copies an object: for large amounts and for emoji.
-    """
-    tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_OTHER), 0)
-    respelt = F.array_join(F.transform(tokens, _plain_token), "")
-    return F.coalesce(F.when(F.rlike(text, F.lit(needed)), respelt), text)
+
+def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # Filters are not pushed below a generator, where each of them would parse the text again.
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _map_tokens(valid: Column | str, on_string: Callable[[Column], Column]) -> Column:
+    """Valid JSON text with ``on_string`` applied to every string, and numbers written without an exponent."""
+    tokens = F.regexp_extract_all(valid, F.lit(_STRING_NUMBER_OR_OTHER), 0)
+
+    def rewrite(token: Column) -> Column:
+        changed = F.when(token.startswith('"'), on_string(token)).when(token.rlike(_EXPONENT), _in_digits(token))
+        return F.coalesce(changed, token)
+
+    return F.array_join(F.transform(tokens, rewrite), "")
 
 
-def _plain_token(token: Column) -> Column:
-    number = token.try_cast("decimal(38,18)")
-    digits = F.regexp_replace(F.to_json(number.cast("variant")), r"\A-?\d+\z", "$0.0")
-    fits = token.rlike(r"\A-?(0|[1-9]\d*)(\.\d+)?[eE]") & (number.cast("double") == token.try_cast("double"))
-    return F.coalesce(F.when(token.startswith('"'), F.to_json(F.try_parse_json(token))).when(fits, digits), token)
+def _decoded(string: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "ARRAY<STRING>")[0]
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _in_digits(number: Column) -> Column:
+    """A number with an exponent as a plain decimal fraction; null if that would lose precision."""
+    exact = number.try_cast("decimal(38,18)")
+    digits = F.regexp_replace(F.to_json(exact.cast("variant")), r"\A-?\d+\z", "$0.0")
+    return F.when(exact.cast("double") == number.try_cast("double"), digits)

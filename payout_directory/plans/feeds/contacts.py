@@ -5,30 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import fields, json_type
+from payout_directory.functions.documents import elements, json_string, json_type, objects, plainly_spelt
+from payout_directory.functions.text import fill_missing
 from payout_directory.sources.directory import read_table
 from payout_directory.sources.responses import CONTACTS_KEY, IS_LOOKUP, landed_once, successful_lookups
 
-_PARSED_CONTACTS = f"try_variant_get(document, '$.{CONTACTS_KEY}', 'array<variant>')"
-
 
 def contact_rows(responses: DataFrame) -> DataFrame:
     """One row per contact of a successful lookup, with the whole contact as compact JSON."""
-    exploded = _lookups(responses).selectExpr(
-        "response_id",
-        "payee_code",
-        "cash_position",
-        f"posexplode(arrays_zip(contacts, contact_texts, {_PARSED_CONTACTS})) AS (position, element)",
+    texts = elements("body", CONTACTS_KEY, "STRING").alias("text")
+    # Types are needed only where an element is not an object, to give a string its quotes back.
+    values = F.when(F.exists("contacts", F.isnull), elements("body", CONTACTS_KEY, "VARIANT")).otherwise(F.array())
+    zipped = F.posexplode(F.arrays_zip("contacts", texts, values.alias("value"))).alias("position", "element")
+    whole = F.when(json_type("element.value") == "string", json_string("element.text")).otherwise(
+        fill_missing(plainly_spelt("element.text"), "null")
     )
-    # An element that is not an object has no fields and no key order to keep.
-    text = "IF(element.contacts IS NULL, coalesce(to_json(element.`2`), 'null'), element.contact_texts) AS contact"
-    return exploded.selectExpr(
+    exploded = _lookups(responses).select("response_id", "payee_code", "cash_position", zipped)
+    return exploded.select(
         "response_id",
         "position",
         "payee_code",
         "element.contacts.*",
-        text,
-        "position <=> cash_position AS is_first_cash_pickup",
+        whole.alias("contact"),
+        F.expr("position <=> cash_position AS is_first_cash_pickup"),
     )
 
 
@@ -39,8 +38,9 @@ def flatten_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_fields(responses: DataFrame) -> DataFrame:
     """Per partner, field name and JSON type: how many contacts have it, and when it was first and last seen."""
-    contacts = _lookups(responses).selectExpr("msb_id", "fetched_at", f"explode({_PARSED_CONTACTS}) AS contact")
-    values = contacts.select("msb_id", "fetched_at", F.explode(fields("contact")).alias("field", "value"))
+    parsed = objects("body", CONTACTS_KEY, "MAP<STRING, VARIANT>")
+    contacts = _lookups(responses).select("msb_id", "fetched_at", F.explode(parsed).alias("contact"))
+    values = contacts.select("msb_id", "fetched_at", F.explode("contact").alias("field", "value"))
     return values.groupBy("msb_id", "field", json_type("value").alias("json_type")).agg(
         F.count("*").alias("contacts"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.functions.codes import is_routing_number
-from payout_directory.functions.documents import text_field, with_parsed_object
-from payout_directory.functions.metadata import BRANCH_KEYS, MISSING_BANK_VALUE
+from payout_directory.functions.documents import with_document
+from payout_directory.functions.metadata import MISSING_BANK_VALUE
 from payout_directory.functions.text import title_case
 from payout_directory.operators.components import with_group_id
 from payout_directory.operators.edit_distance import nearest_texts
@@ -48,8 +48,7 @@ def banks_under_new_names(sheets: DataFrame, countries: DataFrame, banks: DataFr
     has_code = ~F.col("bank_code").isin("", MISSING_BANK_VALUE)
     coded = listed_banks(sheets.where(has_code & F.isnotnull("name")), countries)
     unstored = new_rows(coded.select("name", "country_id", "bank_code"), banks, ["name", "country_id"])
-    documents = with_parsed_object(metadata, "data")
-    codes = documents.select("bank_id", text_field("document", "BankCode").alias("bank_code"))
+    codes = with_document(metadata, "data", "BankCode STRING").selectExpr("bank_id", "document.BankCode AS bank_code")
     holders = codes.distinct().join(banks.selectExpr("id AS bank_id", "name AS stored_name", "country_id"), "bank_id")
     return unstored.join(holders, ["country_id", "bank_code"]).selectExpr(
         "bank_id", "name AS new_name", "bank_code", "country_id", "stored_name"
@@ -67,9 +66,8 @@ def banks_by_routing_number(
     """For each row of an unknown bank, how many stored banks use its routing number, and the bank if one does."""
     number = ["country_id", "routing_no"]
     placed = placed_rows(sheets.where(is_routing_number("routing_no")), countries, banks)
-    stored_numbers = with_parsed_object(spread(metadata, "data"), "data").select(
-        "branch_id", text_field("document", BRANCH_KEYS["routing_no"]).alias("routing_no")
-    )
+    documents = with_document(spread(metadata, "data"), "data", "RoutingNumber STRING")
+    stored_numbers = documents.selectExpr("branch_id", "document.RoutingNumber AS routing_no")
     users = (
         stored_numbers.where(is_routing_number("routing_no"))
         .join(branches.selectExpr("id AS branch_id", "bank_id"), "branch_id")

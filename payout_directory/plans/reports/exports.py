@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import text_field, with_parsed_object
+from payout_directory.functions.documents import text_fields, with_document
 from payout_directory.functions.metadata import BRANCH_KEYS
 from payout_directory.functions.text import NOT_AVAILABLE
 from payout_directory.operators.joins import join_children
@@ -34,8 +34,8 @@ def current_edition(spark: SparkSession, folder: str) -> str:
 def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each branch with its bank and country, once for every distinct set of details in its documents."""
     empty = F.lit(NOT_AVAILABLE)
-    cells = (F.nullif(text_field("document", key), empty).alias(name) for name, key in BRANCH_KEYS.items())
-    documents = with_parsed_object(spread(metadata, "data"), "data").where("document IS NOT NULL")
+    cells = (F.nullif(f"document.{key}", empty).alias(name) for name, key in BRANCH_KEYS.items())
+    documents = with_document(spread(metadata, "data"), "data", text_fields(BRANCH_KEYS.values()))
     details = stage(documents.select("branch_id", *cells).distinct())
     named = branches.withColumnsRenamed({"id": "branch_id", "name": "branch_name"})
     owners = banks.withColumnsRenamed({"id": "bank_id", "name": "bank_name"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import fields, with_parsed_object
+from payout_directory.functions.documents import json_type, with_document
 from payout_directory.functions.text import NOT_AVAILABLE, fill_missing, title_case
 from payout_directory.operators.joins import join_on, union_all
 from payout_directory.plans.loading.branches import DEPOSIT, listed_branches, proposed_branches
@@ -69,17 +69,16 @@ def disputed_fields(metadata: DataFrame) -> DataFrame:
     """Each branch's text fields that have several values across its documents, with the first and last."""
     # Most branches have a single document, which need not be parsed.
     several = metadata.groupBy("branch_id").count().where("count > 1 AND branch_id IS NOT NULL")
-    documents = with_parsed_object(join_on(metadata, several, ["branch_id"], "left_semi"), "data")
-    values = (
-        documents.select("branch_id", F.explode(fields("document")).alias("field", "parsed"))
-        .where("schema_of_variant(parsed) = 'STRING'")
-        .selectExpr("branch_id", "field", "STRING(parsed) AS value")
-        .where(F.col("value") != NOT_AVAILABLE)
+    documents = with_document(join_on(metadata, several, ["branch_id"], "left_semi"), "data", "MAP<STRING, VARIANT>")
+    strings = F.map_filter(
+        F.from_json("data", "MAP<STRING, STRING>"),
+        lambda field, value: (json_type(F.col("document")[field]) == "string") & (value != NOT_AVAILABLE),
     )
-    spread = values.distinct().groupBy("branch_id", "field").agg(
+    values = documents.select("branch_id", F.explode(strings).alias("field", "value"))
+    variety = values.distinct().groupBy("branch_id", "field").agg(
         F.count("*").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
     )
-    return spread.where("distinct_values > 1")
+    return variety.where("distinct_values > 1")
 
 
 def conflicting_branch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ response without a ``payee_code`` is a list; the others are lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import compact_elements, with_parsed_object
+from payout_directory.functions.documents import elements, member, objects, plainly_spelt, text_fields, with_outline
 from payout_directory.operators.groups import last_per_key
 from payout_directory.operators.joins import join_on
 
@@ -31,16 +31,6 @@ IS_LIST = "payee_code IS NULL"
 IS_LOOKUP = "payee_code IS NOT NULL"
 IS_BAD = "verdict IN ('http_error', 'not_json', 'missing_key')"
 
-# A key whose value is null is present. Only the integer 0 is a success: "0" and 0.0 are not.
-_VERDICT = f"""CASE
-    WHEN NOT http_status <=> 200 THEN 'http_error'
-    WHEN document IS NULL THEN 'not_json'
-    WHEN {IS_LIST} THEN IF(try_variant_get(document, '$.{ENTRIES_KEY}') IS NULL, 'missing_key', 'ok')
-    WHEN try_variant_get(document, '$.{STATUS_KEY}') IS NULL THEN 'missing_key'
-    WHEN schema_of_variant(try_variant_get(document, '$.{STATUS_KEY}')) = 'BIGINT'
-        AND try_variant_get(document, '$.{STATUS_KEY}', 'bigint') = 0 THEN 'ok'
-    ELSE 'declined' END"""
-
 
 def landed_once(responses: DataFrame) -> DataFrame:
     """Drop the copies of responses that were landed more than once."""
@@ -50,25 +40,24 @@ def landed_once(responses: DataFrame) -> DataFrame:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add what each body says. Spark computes only the columns that a job goes on to use.
 
-    * ``document``: the body as a variant, if it is one complete JSON object.
     * ``verdict``: ``http_error``, ``not_json`` or ``missing_key``, which fail the run; ``declined`` for a lookup
       that the partner refused; else ``ok``.
-    * ``entries`` of a list and ``contacts`` of a lookup, if it is ``ok``; ``contact_texts`` has the contacts whole.
+    * ``entries`` of a list and ``contacts`` of a lookup, if it is ``ok``.
     * ``cash_position`` (from 0), ``cash_currency`` and ``cash_contact``: the first cash-pickup contact, if any.
     """
-    judged = with_parsed_object(responses, "body").withColumn("verdict", F.expr(_VERDICT))
+    judged = with_outline(responses, "body").withColumn("verdict", _verdict()).drop("outline", "is_object")
     unpacked = judged.withColumns(
         {
-            "entries": F.expr(f"IF({IS_LIST} AND verdict = 'ok', {_objects(ENTRIES_KEY, ENTRY_FIELDS)}, NULL)"),
-            "contacts": F.expr(f"IF({IS_LOOKUP} AND verdict = 'ok', {_objects(CONTACTS_KEY, CONTACT_FIELDS)}, NULL)"),
-            "contact_texts": compact_elements("body", CONTACTS_KEY),
+            "entries": F.when(F.expr(f"{IS_LIST} AND verdict = 'ok'"), _records(ENTRIES_KEY, ENTRY_FIELDS)),
+            "contacts": F.when(F.expr(f"{IS_LOOKUP} AND verdict = 'ok'"), _records(CONTACTS_KEY, CONTACT_FIELDS)),
         }
     )
     cash_position = f"INT(nullif(array_position(contacts.delivery_method, '{CASH_PICKUP}'), 0)) - 1"
-    return unpacked.withColumn("cash_position", F.expr(cash_position)).selectExpr(
-        "*",
-        "get(contacts, cash_position).currency AS cash_currency",
-        "IF(cash_position IS NULL, NULL, get(contact_texts, cash_position)) AS cash_contact",
+    cash_text = F.when(F.isnotnull("cash_position"), F.get(elements("body", CONTACTS_KEY, "STRING"), "cash_position"))
+    return (
+        unpacked.withColumn("cash_position", F.expr(cash_position))
+        .withColumns({"cash_currency": F.expr("get(contacts, cash_position).currency"), "cash_contact": cash_text})
+        .withColumn("cash_contact", plainly_spelt("cash_contact"))
     )
 
 
@@ -104,7 +93,19 @@ def with_lookup(entries: DataFrame, parsed: DataFrame, *columns: str) -> DataFra
     return join_on(entries, latest.hint("merge"), keys, "left")
 
 
-def _objects(key: str, fields: dict[str, str]) -> str:
-    """SQL for the array under ``key`` with the given fields read as text and renamed."""
-    received, renamed = (",".join(f"{name}:string" for name in names) for names in (fields, fields.values()))
-    return f"CAST(try_variant_get(document, '$.{key}', 'array<struct<{received}>>') AS array<struct<{renamed}>>)"
+def _verdict() -> Column:
+    """A key whose value is null is present. Only the integer 0 is a success: ``"0"`` and ``0.0`` are not."""
+    status = member("outline", STATUS_KEY)
+    succeeded = (F.schema_of_variant(status) == "BIGINT") & (status.try_cast("bigint") == 0)
+    return (
+        F.when(F.expr("NOT http_status <=> 200"), "http_error")
+        .when(~F.col("is_object"), "not_json")
+        .when(F.when(F.expr(IS_LIST), member("outline", ENTRIES_KEY)).otherwise(status).isNull(), "missing_key")
+        .when(F.expr(IS_LIST) | succeeded, "ok")
+        .otherwise("declined")
+    )
+
+
+def _records(key: str, fields: dict[str, str]) -> Column:
+    """The objects in the body's array under ``key``, with the given fields read as text and renamed."""
+    return objects("body", key, text_fields(fields)).cast(f"ARRAY<{text_fields(fields.values())}>")

@@ -43,7 +43,9 @@ def write_sheet_folder(sheets: DataFrame, folder: str, rows_per_file: int = ROWS
     records = join_on(laid_out.select(*kind, _line(_quoted).alias("line")), kinds, kind).selectExpr(
         *kind, "pmod(xxhash64(line), files) AS file", "false AS is_header", "line"
     )
-    lines = headers.union(records).withColumn("sheet", F.concat_ws("-", "layout", "file"))
+    # Percent-encoded, because not every file system and locale can name a folder outside ASCII.
+    label = F.replace(F.url_encode("country_code"), F.lit("+"), F.lit("%20"))
+    lines = headers.union(records).withColumns({"country_code": label, "sheet": F.concat_ws("-", "layout", "file")})
     path = ["country_code", "sheet"]
     ordered = lines.repartition(*path).sortWithinPartitions(*path, F.desc("is_header"))
     ordered.select(*path, "line").write.option("maxRecordsPerFile", 0).partitionBy(*path).text(folder)
@@ -92,10 +94,10 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
     openings = _reader(spark).text(folder).where("_metadata.file_block_start = 0")
     numbered = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     first_lines = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("value"))
-    # The code is escaped twice: once as a folder name, and once more as part of a URI.
+    # A code is escaped up to three times: by its sender, by Spark as a folder name, and as part of a URI.
     label = F.get(F.regexp_extract_all("file_path", F.lit("/country_code=([^/]*)/"), 1), 0)
-    for _ in range(2):
-        label = F.url_decode(F.replace(label, F.lit("+"), F.lit("%2B")))
+    for _ in range(3):
+        label = F.coalesce(F.try_url_decode(F.replace(label, F.lit("+"), F.lit("%2B"))), label)
     return first_lines.select(
         "file_path",
         F.when(label == _EMPTY_LABEL, "").otherwise(label).alias("country_code"),

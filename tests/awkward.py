@@ -43,11 +43,12 @@ CONTACTS = [
     {"DeliveryMethod": "CASH PICKUP", "ReceipientCurrencyISOCode": "USD", "Counter": 1},
     {"Note": 'é "🏦"\n', "DeliveryMethod": "CASH PICKUP", "Max": 12345678.5, "Hours": {"To": None, "From": [9, True]}},
     {"DeliveryMethod": "CASH PICKUP", "ReceipientCurrencyISOCode": None, "Max": "100", "Ids": []},
-    {"DeliveryMethod": "cash pickup", "ReceipientCurrencyISOCode": "EUR", "Fee": 0.25, "Open": False},
+    {"DeliveryMethod": "cash pickup", "ReceipientCurrencyISOCode": "EUR", "Gebühr": 0.25, "Open": False},
     {"deliverymethod": "CASH PICKUP", "DeliveryMethod": None},
     {},
     None,
     "CASH PICKUP",
+    '{"DeliveryMethod": "CASH PICKUP", "Größe": 1e5}',
 ]
 TIMES = [datetime(2025, month, 1) for month in (1, 6, 7, 9, 10, 11)]
 DELAYS = [timedelta(minutes=minutes) for minutes in (0, 0, 5, 10, 60)] + [timedelta(hours=1, microseconds=1)]

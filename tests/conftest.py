@@ -23,6 +23,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # As on a machine without a UTF-8 locale, so that nothing comes to depend on the default charset.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),

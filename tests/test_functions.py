@@ -15,11 +15,15 @@ NAME_CHARACTERS = "abcxyzABCXYZ  '-.,&()019\t\n\u00a0éÉøØçÇßǆǅİıжЖ
 json_text = st.text(st.characters(codec="utf-8", min_codepoint=32) | st.sampled_from('\n\t"\\/'), max_size=8)
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**17), 10**17) | json_text,
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("abAé", max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("abA é\uffee🏦", max_size=3), inner, max_size=3),
     max_leaves=6,
 )
 
 
+def compact_elements(key):
+    return F.transform(documents.elements("value", key, "STRING"), documents.plainly_spelt)
+
+
 def test_title_case_restarts_after_every_uncased_character(spark):
     expected = {
         "o'neil BANK": "O'Neil Bank",
@@ -46,7 +50,7 @@ def test_long_texts_are_processed_whole(spark):
     assert evaluate(spark, text.title_case("value"), [name]) == [name.title()]
     assert evaluate(spark, text.drop_invalid_utf8(F.col("value")), [name.encode() + b"\xff"], pa.binary()) == [name]
     note = '"\\' * 50_000 + "🏦"
-    [[element]] = evaluate(spark, documents.compact_elements("value", "L"), [json.dumps({"L": [{"n": note}]})])
+    [[element]] = evaluate(spark, compact_elements("L"), [json.dumps({"L": [{"n": note}]})])
     assert element == json.dumps({"n": note}, ensure_ascii=False, separators=(",", ":"))
 
 
@@ -106,5 +110,5 @@ def test_canonical_json_is_compact_sorted_and_unescaped(spark, values):
 @given(st.lists(json_values, min_size=60, max_size=60))
 def test_compact_elements_keep_key_order_and_types(spark, values):
     objects = [{"z": value, "a": [1.0, 0.25, 12345678.5, 20000000.0, 0.0005, "1e5]", "\\uD83C"]} for value in values]
-    [found] = evaluate(spark, documents.compact_elements("value", "List"), [json.dumps({"List": objects})])
+    [found] = evaluate(spark, compact_elements("List"), [json.dumps({"List": objects})])
     assert found == [json.dumps(item, ensure_ascii=False, separators=(",", ":")) for item in objects]
