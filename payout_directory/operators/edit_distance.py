@@ -49,7 +49,7 @@ def _with_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     middle = f"substr(text, {border('one + 1')} + shift + 1, {border('two')} - {border('one + 1')})"
     tail = f"substr(text, {border('two + 1')} + growth + 1)"
     return (
-        texts.repartition(shuffle_tasks(texts), "scope", "text")
+        texts.repartition(shuffle_tasks(texts), "text")
         .withColumn("size", F.length("text"))
         .selectExpr("*", f"inline(array({listed})) AS (one, two, shift, growth)")
         .selectExpr(*texts.columns, f"xxhash64(size - growth, one, two, {head}, {middle}, {tail}) AS signature")

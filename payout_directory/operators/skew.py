@@ -1,4 +1,4 @@
-"""A join that deals the rows of dominant keys out over many tasks."""
+"""Dealing the rows of dominant keys out over many tasks."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from payout_directory.operators.sizing import fits_broadcast, shuffle_tasks
 # More salts than tasks, since hashing deals them out unevenly.
 SALTS_PER_TASK = 4
 MAX_SALTS = 1000
+COPIES_PER_CHUNK = 1000
 
 
 def salted_join(
@@ -29,7 +30,8 @@ def salted_join(
         return join_on(rows, other, keys, how)
     salts = min(SALTS_PER_TASK * shuffle_tasks(rows), MAX_SALTS)
     key = F.xxhash64(*keys)
-    crowded = rows.groupBy(key).count().where(F.col("count") * salts > rows.agg(F.count("*")).scalar())
+    counts = rows.groupBy(key).count()
+    crowded = counts.where(F.col("count") * salts > counts.agg(F.sum("count")).scalar())
     hot_keys = [row[0] for row in crowded.collect()]
     if not hot_keys:
         return join_on(rows, other, keys, how)
@@ -37,3 +39,13 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*by), ways))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, at least once. Many copies are made in chunks by many tasks.
+
+    This undoes a count, so that a join can run on one row per key where its result needs one per copy.
+    """
+    chunks = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {COPIES_PER_CHUNK})) AS _done")
+    copies = F.expr(f"explode(sequence(1, least({times} - _done, {COPIES_PER_CHUNK}))) AS _copy")
+    return chunks.repartition(*chunks.columns).select("*", copies).drop(times, "_done", "_copy")

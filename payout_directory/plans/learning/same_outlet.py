@@ -10,7 +10,7 @@ from payout_directory.functions.text import fill_missing, jaccard, trigrams, wor
 from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
 from payout_directory.plans.learning.classifier import with_score
-from payout_directory.plans.matching.outlets import metadata_of_stored_payers, payer_codes, payer_phones
+from payout_directory.plans.matching.outlets import of_stored_payers, payer_codes, payer_phones
 from payout_directory.sources.directory import read_tables
 from payout_directory.storage import stage
 
@@ -78,7 +78,7 @@ def pairs_with_common_code(pairs: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def labelled_candidates(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every two payers that share a phone, with their ``measures``; ``label`` is 1 if they share a code too."""
-    lines = _shared(payer_phones(metadata_of_stored_payers(payers, metadata)), ["phone"])
+    lines = _shared(of_stored_payers(payer_phones(metadata), payers), ["phone"])
     pairs = stage(pairs_sharing(lines, ["phone"], "payer_id").select(*_PAIR).distinct())
     candidates = pairs.join(pairs_with_common_code(pairs, metadata).withColumn("label", F.lit(1)), _PAIR, "left")
     profiles = stage(payer_profiles(payers, metadata))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payout_directory.arguments import as_id
 from payout_directory.operators.joins import except_distinct, join_on, union_all
+from payout_directory.operators.skew import repeated
 from payout_directory.plans.loading.countries import in_countries
 from payout_directory.sources.directory import Directory, working_copy
 from payout_directory.sources.links import LINK_TABLES, PAYER_LINKS, LinkTable, link_table
@@ -34,7 +35,7 @@ def with_created_at(rows: DataFrame, created_at: datetime) -> DataFrame:
 
 def once_per_metadata_row(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each payer as often as it has metadata rows, of any partner."""
-    return payers.join(metadata.selectExpr("payer_id AS id"), "id")
+    return repeated(payers.join(metadata.groupBy(F.col("payer_id").alias("id")).count(), "id"), "count")
 
 
 def enable(
@@ -54,7 +55,7 @@ def enable(
     company = F.lit(as_id(company_id, "company id"))
     chosen = in_countries(target.read(links.kind), target.read("country"), country_ids)
     if links is PAYER_LINKS:
-        chosen = once_per_metadata_row(chosen, target.read("payer_metadata"))
+        chosen = once_per_metadata_row(chosen.select("id"), target.read("payer_metadata"))
     wanted = chosen.select(company.alias("company_id"), F.col("id").alias("entity_id"))
     if skip_existing:
         existing = links.to_common(target.read(links.table)).where(F.col("company_id") == company)

@@ -153,7 +153,7 @@ def linkable_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 def linkable_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers that enabling would link, by country, each as often as it would be linked."""
     placed = in_countries(*read_tables(spark, data_dir, "payer", "country"))
-    described = once_per_metadata_row(placed, read_table(spark, data_dir, "payer_metadata"))
+    described = once_per_metadata_row(placed.drop("name"), read_table(spark, data_dir, "payer_metadata"))
     return described.selectExpr("country_id", "id AS payer_id")
 
 

@@ -68,10 +68,11 @@ def banks_by_routing_number(
     placed = placed_rows(sheets.where(is_routing_number("routing_no")), countries, banks)
     documents = with_document(spread(metadata, "data"), "data", "RoutingNumber STRING")
     stored_numbers = documents.selectExpr("branch_id", "document.RoutingNumber AS routing_no")
+    owned = salted_join(branches, banks.selectExpr("id AS bank_id", "country_id"), ["bank_id"], by=["id"])
     users = (
         stored_numbers.where(is_routing_number("routing_no"))
-        .join(branches.selectExpr("id AS branch_id", "bank_id"), "branch_id")
-        .join(banks.selectExpr("id AS bank_id", "country_id"), "bank_id")
+        .distinct()
+        .join(owned.withColumnRenamed("id", "branch_id"), "branch_id")
         .groupBy(*number)
         .agg(F.count_distinct("bank_id").alias("banks"), F.min("bank_id").alias("bank_id"))
     )

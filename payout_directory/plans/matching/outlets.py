@@ -17,9 +17,9 @@ from payout_directory.storage import stage
 SIMILAR_NAME_THRESHOLD = 0.8
 
 
-def metadata_of_stored_payers(payers: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The metadata rows whose payer exists."""
-    return metadata.join(payers.selectExpr("id AS payer_id"), "payer_id", "left_semi")
+def of_stored_payers(traits: DataFrame, payers: DataFrame) -> DataFrame:
+    """The distinct phones or codes whose payer exists."""
+    return traits.distinct().join(payers.selectExpr("id AS payer_id"), "payer_id", "left_semi")
 
 
 def payer_phones(metadata: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def payer_codes(metadata: DataFrame) -> DataFrame:
 
 def identity_groups(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every payer with the lowest id and the size of the group that shared codes and phones connect it to."""
-    known = metadata_of_stored_payers(payers, metadata)
-    traits = payer_codes(known).unionByName(payer_phones(known), allowMissingColumns=True)
-    grouped = with_group_id(payers.selectExpr("id AS payer_id"), traits, "payer_id")
+    traits = payer_codes(metadata).unionByName(payer_phones(metadata), allowMissingColumns=True)
+    grouped = with_group_id(payers.selectExpr("id AS payer_id"), stage(of_stored_payers(traits, payers)), "payer_id")
     return join_on(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
 

@@ -44,7 +44,7 @@ def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_by_currency(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Distinct payers and partners per country and currency, per country, per currency and in total."""
-    offers = metadata.select("payer_id", "company_id", "receiving_currency")
+    offers = metadata.select("payer_id", "company_id", "receiving_currency").distinct()
     placed = offers.join(payers.selectExpr("id AS payer_id", "country_id"), "payer_id")
     level = "elt(INT(grouping_id()) + 1, 'country_currency', 'country', 'currency', 'total') AS level"
     # A row of nulls counts for nothing, but gives the total its row even where there is no metadata.

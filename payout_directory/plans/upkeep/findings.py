@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payout_directory.functions.documents import json_type, with_document
 from payout_directory.functions.text import NOT_AVAILABLE, fill_missing, title_case
 from payout_directory.operators.joins import join_on, union_all
+from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.branches import DEPOSIT, listed_branches, proposed_branches
 from payout_directory.schemas import PARENT_COLUMN
 from payout_directory.sources.directory import Directory, ParquetDirectory, read_table, read_tables
@@ -69,7 +70,8 @@ def disputed_fields(metadata: DataFrame) -> DataFrame:
     """Each branch's text fields that have several values across its documents, with the first and last."""
     # Most branches have a single document, which need not be parsed.
     several = metadata.groupBy("branch_id").count().where("count > 1 AND branch_id IS NOT NULL")
-    documents = with_document(join_on(metadata, several, ["branch_id"], "left_semi"), "data", "MAP<STRING, VARIANT>")
+    contested = salted_join(metadata, several, ["branch_id"], by=["data"], how="left_semi")
+    documents = with_document(contested, "data", "MAP<STRING, VARIANT>")
     strings = F.map_filter(
         F.from_json("data", "MAP<STRING, STRING>"),
         lambda field, value: (json_type(F.col("document")[field]) == "string") & (value != NOT_AVAILABLE),
@@ -90,10 +92,10 @@ def branches_not_listed(listed: DataFrame, branches: DataFrame) -> DataFrame:
     """The stored deposit branches that the listed rows do not name, of banks that they do name."""
     named = stage(proposed_branches(listed).selectExpr("bank_id", "name AS titled_name").distinct())
     deposits = branches.where(F.col("payment_type_code") == DEPOSIT)
-    titled = deposits.withColumn("titled_name", fill_missing(title_case("name")))
+    covered = salted_join(deposits, named.select("bank_id").distinct(), ["bank_id"], by=["id"], how="left_semi")
+    titled = covered.withColumn("titled_name", fill_missing(title_case("name")))
     unnamed = join_on(titled, named, ["bank_id", "titled_name"], "left_anti")
-    covered = join_on(unnamed, named.select("bank_id").distinct(), ["bank_id"], "left_semi")
-    return covered.selectExpr("id AS branch_id", "bank_id", "name")
+    return unnamed.selectExpr("id AS branch_id", "bank_id", "name")
 
 
 def unlisted_branches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payout_directory.operators import ordering, sizing
 from payout_directory.operators.joins import join_children, join_on
 from payout_directory.operators.pairs import pairs_sharing
-from payout_directory.operators.skew import salted_join
+from payout_directory.operators.skew import repeated, salted_join
 from payout_directory.plans.feeds import contacts
 from payout_directory.plans.loading import expected_sql as loading_sql
 from payout_directory.plans.loading import refresh
@@ -19,13 +19,17 @@ from payout_directory.plans.reports import expected_sql as reports_sql
 from payout_directory.plans.reports import exports
 from payout_directory.plans.sheets import expected_sql as sheets_sql
 from payout_directory.plans.sheets import profiling, repairs
+from payout_directory.plans.upkeep import expected_sql as upkeep_sql
+from payout_directory.plans.upkeep import findings
 from payout_directory.sources.directory import read_tables
-from tests.support import assert_matches_sql, assert_rows, bag
+from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 SIZE_DEPENDENT = {
     refresh.load_directory: loading_sql.TABLE_GROWTH,
     bank_names.place_by_routing_number: matching_sql.BANKS_BY_ROUTING_NUMBER,
     exports.export_branch_directory: reports_sql.FLAT_BRANCHES,
+    findings.conflicting_branch_metadata: upkeep_sql.DISPUTED_FIELDS,
+    findings.unlisted_branches: upkeep_sql.BRANCHES_NOT_LISTED,
     repairs.fill_missing_states: sheets_sql.STATES_BY_VOTE,
 }
 
@@ -85,6 +89,12 @@ def test_a_join_to_an_aggregate_can_be_split_at_run_time(many_partitions, config
     assert len(tasks) >= 4
 
 
+def test_many_copies_of_one_row_are_made_by_many_tasks(spark, many_partitions):
+    copies = repeated(frame(spark, "key times", [("hot", 100_001), ("even", 2000), ("single", 1)]), "times")
+    assert bag(copies) == {("hot",): 100_001, ("even",): 2000, ("single",): 1}
+    assert largest_share(copies) < 0.25
+
+
 def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
     crowd = spark.range(600).withColumn("key", F.lit(1))
     assert largest_share(pairs_sharing(crowd, ["key"], "id", block_rows=40)) < 0.25
