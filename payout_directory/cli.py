@@ -39,6 +39,13 @@ STREAMS = {
     "health": ("partner_response", monitoring.start_response_health),
     "outages": ("partner_response", monitoring.start_failure_tracking),
 }
+# What the monitoring streams have found so far. The streamed loads write to the directory's own tables.
+STREAM_RESULTS = {
+    "cash-pickup": lambda target: contacts.cash_pickup_status(target).read(),
+    "contact-pairs": contacts.contact_pairs,
+    "health": lambda target: monitoring.response_health(target).read(),
+    "outages": monitoring.failure_bursts,
+}
 REWRITES = {
     "banks": rewrites.merge_banks,
     "branch-metadata": rewrites.compact_documents,
@@ -114,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("inbox", help="the folder in which Parquet files arrive")
     options.add_argument("--once", action="store_true", help="stop when the inbox has been worked through")
 
+    command("status", _status).add_argument("what", choices=STREAM_RESULTS)
+
     jobs = find_jobs()
     listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     options = command("run", _run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -200,6 +209,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query.awaitTermination()
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what a monitoring stream has found so far."""
+    return STREAM_RESULTS[args.what](ParquetDirectory(spark, args.directory))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, check, model or trial load by name. The directory is not changed."""
     _refuse_database(args)

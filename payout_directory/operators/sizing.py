@@ -54,14 +54,17 @@ def narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """``stored``, possibly without rows whose ``key`` no incoming row has.
 
     A day's delivery touches a sliver of a large table. If its keys are few enough to broadcast, the rest of
-    the table is dropped at the scan instead of being parsed and shuffled.
+    the table is dropped at the scan instead of being parsed and shuffled. Their range is pushed down as well,
+    so a database or a file with other keys is spared even that.
     """
     if estimated_bytes(stored) < LARGE_TABLE_BYTES:
         return stored
     keys = incoming.select(key).distinct()
-    if keys.count() > MAX_BROADCAST_KEYS:
+    count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if count > MAX_BROADCAST_KEYS:
         return stored
-    return join_on(stored, F.broadcast(keys), [key], "left_semi")
+    in_range = stored.where(F.col(key).between(lowest, highest) | F.isnull(key))
+    return join_on(in_range, F.broadcast(keys), [key], "left_semi")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -65,9 +65,9 @@ def sheet_measures(sheets: DataFrame) -> DataFrame:
     )
     senders = banks.groupBy("country_code", "bank").agg(F.count("*").alias("senders"))
     unfamiliar = "IF(senders = 1, bank_rows, 0) AS unfamiliar_banks"
-    judged = join_on(banks, senders, ["country_code", "bank"]).selectExpr("*", unfamiliar)
+    checked = join_on(banks, senders, ["country_code", "bank"]).selectExpr("*", unfamiliar)
     shares = [*faults, "repeated_rows", "unfamiliar_banks"]
-    measured = judged.groupBy(*_SHEET).agg(
+    measured = checked.groupBy(*_SHEET).agg(
         F.sum("bank_rows").alias("sheet_rows"),
         F.expr("pow(sum(bank_rows), 2) / sum(pow(bank_rows, 2)) AS effective_banks"),
         F.expr("ln(sum(bank_rows)) AS size"),

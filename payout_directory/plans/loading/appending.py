@@ -19,6 +19,9 @@ from payout_directory.operators.joins import except_distinct, new_rows
 from payout_directory.operators.sizing import narrowed, side_by_side, spread
 from payout_directory.sources.directory import Directory
 
+# The quarantine tables, and their column for the id of the rejected input.
+_REJECTED_ID = {"sheet_reject": "row_id", "response_reject": "response_id"}
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -30,7 +33,8 @@ class LoadResult:
 
 def report_rejects(directory: Directory, table: str, rejects: DataFrame) -> DataFrame:
     """Add rejects to a quarantine table, leaving out those that an earlier run has put there."""
-    return directory.append(table, except_distinct(schemas.conform(rejects, table), directory.read(table)))
+    reported = narrowed(directory.read(table), rejects, _REJECTED_ID[table])
+    return directory.append(table, except_distinct(schemas.conform(rejects, table), reported))
 
 
 def add_and_report(

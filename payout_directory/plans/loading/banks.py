@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payout_directory.functions.metadata import bank_document
 from payout_directory.functions.text import title_case
 from payout_directory.operators.joins import except_distinct, join_on
+from payout_directory.operators.sizing import narrowed
 from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings, embedded_database
@@ -54,10 +55,13 @@ def run_bank_load(sheets: Sheets, target: Directory, *, metadata: bool = True) -
     countries = target.read("country")
     listed = listed_banks(rows, countries)
 
+    def stored() -> DataFrame:
+        return narrowed(target.read("bank"), listed, "country_id")
+
     def add() -> dict[str, DataFrame]:
-        added = {"bank": target.append_with_ids("bank", missing_banks(listed, target.read("bank")))}
+        added = {"bank": target.append_with_ids("bank", missing_banks(listed, stored()))}
         if metadata:
-            proposed = proposed_bank_metadata(listed, target.read("bank"))
+            proposed = proposed_bank_metadata(listed, stored())
             added["bank_metadata"] = append_metadata(target, "bank_metadata", proposed, "bank_id")
         return added
 

@@ -107,12 +107,13 @@ def run_branch_load(
     placed = stage(without_repeats(placed_rows(rows, target.read("country"), target.read("bank")), documents=metadata))
     listed = placed.where("bank_id IS NOT NULL")
 
+    def stored() -> DataFrame:
+        return narrowed(target.read("bank_branch"), listed, "bank_id")
+
     def add() -> dict[str, DataFrame]:
-        stored = narrowed(target.read("bank_branch"), listed, "bank_id")
-        added = {"bank_branch": target.append_with_ids("bank_branch", missing_branches(listed, stored))}
+        added = {"bank_branch": target.append_with_ids("bank_branch", missing_branches(listed, stored()))}
         if metadata:
-            stored = narrowed(target.read("bank_branch"), listed, "bank_id")
-            proposed = proposed_branch_metadata(listed, stored, company_id)
+            proposed = proposed_branch_metadata(listed, stored(), company_id)
             added["branch_metadata"] = append_metadata(target, "branch_metadata", proposed, "branch_id")
         return added
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case
 from payout_directory.operators.joins import except_distinct, join_on
-from payout_directory.operators.sizing import spread
+from payout_directory.operators.sizing import narrowed, spread
 from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.directory import Directory, working_copy
@@ -27,7 +27,7 @@ _RESPONSE_COLUMNS = ("response_id", "run_id", "msb_id", "country_code")
 
 
 def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = True) -> DataFrame:
-    """Parse and judge every response once, keeping only what a load needs of it.
+    """Parse and check every response once, keeping only what a load needs of it.
 
     That is its country, its verdict, a list's entries and, with ``contacts``, a lookup's first cash pickup.
     """
@@ -37,7 +37,7 @@ def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = Tr
     return stage(with_country_id(needed, countries, "left"))
 
 
-def judged_lists(feed: DataFrame) -> DataFrame:
+def checked_lists(feed: DataFrame) -> DataFrame:
     """The payer lists with their ``outcome``. One bad response fails its whole run."""
     outcome = "CASE WHEN country_id IS NULL THEN 'unknown_country' WHEN run_failed THEN 'failed' ELSE 'loaded' END"
     lists = feed.where(IS_LIST).select(*_RESPONSE_COLUMNS, "country_id", "entries")
@@ -45,7 +45,7 @@ def judged_lists(feed: DataFrame) -> DataFrame:
 
 
 def listed_payers(lists: DataFrame) -> DataFrame:
-    """The entries of the judged lists that may load, with a title-cased ``name``."""
+    """The entries of the checked lists that may load, with a title-cased ``name``."""
     entries = explode_entries(lists.where("outcome = 'loaded'"), "response_id", "run_id", "msb_id", "country_id")
     return entries.withColumn("name", title_case("payee_name"))
 
@@ -89,19 +89,22 @@ def proposed_payer_metadata(listed: DataFrame, feed: DataFrame, payers: DataFram
 def run_payer_load(responses: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
     """Add the new payers of the landed responses to ``target``, then their metadata.
 
-    All responses are judged before anything is written, so a failed run adds nothing; it is reported instead.
+    All responses are checked before anything is written, so a failed run adds nothing; it is reported instead.
     """
     return load_feed(read_feed(responses, target.read("country"), contacts=metadata), target, metadata=metadata)
 
 
 def load_feed(feed: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
     """The payer load for responses that ``read_feed`` has already parsed."""
-    listed = listed_payers(judged_lists(feed))
+    listed = listed_payers(checked_lists(feed))
+
+    def stored() -> DataFrame:
+        return narrowed(target.read("payer"), feed, "country_id")
 
     def add() -> dict[str, DataFrame]:
-        added = {"payer": target.append_with_ids("payer", missing_payers(listed, target.read("payer")))}
+        added = {"payer": target.append_with_ids("payer", missing_payers(listed, stored()))}
         if metadata:
-            proposed = proposed_payer_metadata(listed, feed, target.read("payer"))
+            proposed = proposed_payer_metadata(listed, feed, stored())
             added["payer_metadata"] = append_metadata(target, "payer_metadata", proposed, "payer_id")
         return added
 

@@ -127,13 +127,13 @@ def first_cash_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers that the load would add."""
-    listed = payers.listed_payers(payers.judged_lists(_feed(spark, data_dir, contacts=False)))
+    listed = payers.listed_payers(payers.checked_lists(_feed(spark, data_dir, contacts=False)))
     return payers.missing_payers(listed, read_table(spark, data_dir, "payer"))
 
 
 def matched_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored payers each accepted list entry names."""
-    listed = payers.listed_payers(landed_once(payers.judged_lists(_feed(spark, data_dir, contacts=False))))
+    listed = payers.listed_payers(landed_once(payers.checked_lists(_feed(spark, data_dir, contacts=False))))
     matched = payers.with_payer_id(listed, read_table(spark, data_dir, "payer"))
     return matched.select("response_id", "position", "name", "country_id", "payer_id")
 
@@ -141,7 +141,7 @@ def matched_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_payer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that the partner's answers give for stored payers, whether or not it is new."""
     feed = _feed(spark, data_dir, contacts=True)
-    listed = payers.listed_payers(payers.judged_lists(feed))
+    listed = payers.listed_payers(payers.checked_lists(feed))
     return payers.proposed_payer_metadata(listed, feed, read_table(spark, data_dir, "payer")).distinct()
 
 

@@ -13,7 +13,7 @@ from payout_directory.plans.loading.countries import find_country
 from payout_directory.plans.loading.payers import (
     PAYER_KEY,
     cash_entries,
-    judged_lists,
+    checked_lists,
     listed_payers,
     load_feed,
     read_feed,
@@ -44,7 +44,7 @@ def sync_runs(responses: DataFrame, target: Directory) -> DataFrame:
     """
     feed = read_feed(responses, target.read("country"))
     added_payers = load_feed(feed, target).added["payer"]
-    lists = judged_lists(feed)
+    lists = checked_lists(feed)
     listed = listed_payers(lists)
     first_listings = listed.groupBy(*PAYER_KEY).agg(F.min("response_id").alias("response_id"))
     contributions = {

@@ -59,7 +59,7 @@ FROM moved WINDOW history AS (PARTITION BY country_code, bank_name, name ORDER B
 COLUMN_PROFILE = f"""WITH cell AS (
     SELECT country_code, present_columns, unnest([{_NAMES}]) AS column_name, unnest([{_each_optional("{0}")}]) AS value
     FROM branch_sheet),
-judged AS (
+checked AS (
     SELECT *, list_contains(present_columns, column_name) AS present,
         present AND replace(value, ' ', '') <> '' AS filled
     FROM cell)
@@ -67,7 +67,7 @@ SELECT country_code, column_name, count(*) FILTER (NOT present) AS absent_rows,
     count(*) FILTER (present AND value IS NULL) AS null_rows, count(*) FILTER (present AND NOT filled) AS blank_rows,
     count(*) FILTER (filled) AS filled_rows, count(DISTINCT value) FILTER (filled) AS distinct_values,
     (max(length(value)) FILTER (filled))::INT AS max_length
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 SHARED_ROUTING_NUMBERS = f"""SELECT country_code, routing_no,
     count(DISTINCT (lower(bank_name), lower(name))) AS branches, count(DISTINCT lower(bank_name)) AS banks,

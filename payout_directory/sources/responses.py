@@ -45,8 +45,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     * ``entries`` of a list and ``contacts`` of a lookup, if it is ``ok``.
     * ``cash_position`` (from 0), ``cash_currency`` and ``cash_contact``: the first cash-pickup contact, if any.
     """
-    judged = with_outline(responses, "body").withColumn("verdict", _verdict()).drop("outline", "is_object")
-    unpacked = judged.withColumns(
+    checked = with_outline(responses, "body").withColumn("verdict", _verdict()).drop("outline", "is_object")
+    unpacked = checked.withColumns(
         {
             "entries": F.when(F.expr(f"{IS_LIST} AND verdict = 'ok'"), _records(ENTRIES_KEY, ENTRY_FIELDS)),
             "contacts": F.when(F.expr(f"{IS_LOOKUP} AND verdict = 'ok'"), _records(CONTACTS_KEY, CONTACT_FIELDS)),

@@ -3,7 +3,7 @@
 import pytest
 
 from payout_directory import cli
-from tests.support import assert_rows, bank_row, write_table
+from tests.support import assert_rows, bank_row, lookup, write_table
 
 
 @pytest.fixture
@@ -46,6 +46,13 @@ def test_a_stream_can_work_through_its_inbox_once(directory, tmp_path):
     assert_rows(directory.read("bank"), [(1, "Abc Bank", 1), (2, "Ghi Bank", 1)])
 
 
+def test_status_shows_what_a_stream_has_found(directory, tmp_path, capsys):
+    write_table(tmp_path / "landed.parquet", "partner_response", [lookup("P1", http_status=503)])
+    run(directory, "stream", "outages", tmp_path, "--once")
+    run(directory, "status", "outages")
+    assert "|2025-03-01 00:00:00|2025-03-01 00:00:00|       1|   1|" in capsys.readouterr().out
+
+
 def test_a_job_is_run_by_name_and_its_result_written(spark, directory, tmp_path):
     run(directory, "--output", tmp_path / "result", "run", "linkable_banks")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 1)])
