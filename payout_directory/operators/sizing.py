@@ -39,15 +39,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a scan of a few compact files out to all cores by some columns, ahead of work that is costly per row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of a few compact files out evenly to all cores, ahead of work that is costly per row.
 
     Sheets and JSON compress so well that a row group, which is never split, can hold many seconds of such work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = 0 if rows.isStreaming else estimated_bytes(rows)
     tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * BYTES_PER_SPLIT else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * BYTES_PER_SPLIT else rows
 
 
 def narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,7 @@ _KIND = f"IF({IS_LIST}, 'list', 'lookup') AS kind"
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each response's kind and verdict, and whether a bad response keeps its run from loading."""
-    parsed = parse_responses(spread(responses, "response_id"))
+    parsed = parse_responses(spread(responses))
     checked = stage(parsed.selectExpr("response_id", "run_id", _KIND, "verdict").distinct())
     return with_run_failed(checked, checked)
 

@@ -18,7 +18,7 @@ from payout_directory.plans.loading.branches import (
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.plans.loading.payers import checked_lists, read_feed
 from payout_directory.sources.directory import read_tables, working_copy
-from payout_directory.sources.responses import explode_entries, landed_once, with_lookup
+from payout_directory.sources.responses import explode_entries, with_lookup
 
 _SKIP_REASON = """CASE
     WHEN outcome = 'unknown_country' THEN outcome
@@ -66,7 +66,7 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_entries(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """The list entries that give no payer metadata, each with the first reason that applies."""
     feed = read_feed(responses, countries)
-    entries = explode_entries(landed_once(checked_lists(feed)), "response_id", "run_id", "outcome")
+    entries = explode_entries(checked_lists(feed), "response_id", "run_id", "outcome")
     return (
         with_lookup(entries, feed, "verdict", "cash_position")
         .selectExpr("response_id", "position", "payee_code", f"{_SKIP_REASON} AS reason")

@@ -40,8 +40,8 @@ def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame)
 def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
     """Each sheet row with a title-cased ``name`` and what ``placed_spellings`` finds for its bank."""
     spellings = stage(placed_spellings(sheets, countries, banks).drop("count"))
-    varied = ["row_id", "name"]
-    return salted_join(spread(sheets, *varied), spellings, _SPELLING, by=varied).withColumn("name", title_case("name"))
+    placed = salted_join(spread(sheets), spellings, _SPELLING, by=["row_id", "name"])
+    return placed.withColumn("name", title_case("name"))
 
 
 def listed_branches(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ _RESPONSE_COLUMNS = ("response_id", "run_id", "msb_id", "country_code")
 
 
 def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = True) -> DataFrame:
-    """Parse and check every response once, keeping only what a load needs of it.
+    """Parse and check every response once, keeping only what a load needs of it, and no copies.
 
     That is its country, its verdict, a list's entries and, with ``contacts``, a lookup's first cash pickup.
     """
     cash = ("cash_position", "cash_currency", "cash_contact") if contacts else ()
-    parsed = parse_responses(spread(responses, "response_id"))
+    parsed = parse_responses(spread(responses))
     needed = parsed.select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
-    return stage(with_country_id(needed, countries, "left"))
+    return stage(with_country_id(needed.distinct(), countries, "left"))
 
 
 def checked_lists(feed: DataFrame) -> DataFrame:

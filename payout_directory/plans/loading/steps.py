@@ -106,7 +106,7 @@ def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that the payer load goes on with: successful ones of runs that did not fail."""
     feed = _feed(spark, data_dir, contacts=False)
     passed = with_run_failed(feed.where("verdict = 'ok'"), feed).where("NOT run_failed")
-    return passed.select("response_id", "run_id", "payee_code").distinct()
+    return passed.select("response_id", "run_id", "payee_code")
 
 
 def entry_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def unstored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored payers each accepted list entry names."""
-    listed = payers.listed_payers(landed_once(payers.checked_lists(_feed(spark, data_dir, contacts=False))))
+    listed = payers.listed_payers(payers.checked_lists(_feed(spark, data_dir, contacts=False)))
     matched = payers.with_payer_id(listed, read_table(spark, data_dir, "payer"))
     return matched.select("response_id", "position", "name", "country_id", "payer_id")
 

@@ -66,7 +66,7 @@ def banks_by_routing_number(
     """For each row of an unknown bank, how many stored banks use its routing number, and the bank if one does."""
     number = ["country_id", "routing_no"]
     placed = placed_rows(sheets.where(is_routing_number("routing_no")), countries, banks)
-    documents = with_document(spread(metadata, "data"), "data", "RoutingNumber STRING")
+    documents = with_document(spread(metadata), "data", "RoutingNumber STRING")
     stored_numbers = documents.selectExpr("branch_id", "document.RoutingNumber AS routing_no")
     owned = salted_join(branches, banks.selectExpr("id AS bank_id", "country_id"), ["bank_id"], by=["id"])
     users = (

@@ -11,6 +11,8 @@ from payout_directory.operators.components import with_group_id
 from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
 from payout_directory.operators.set_similarity import similar_sets
+from payout_directory.operators.sizing import shuffle_tasks
+from payout_directory.operators.skew import salted_join
 from payout_directory.sources.directory import read_table, read_tables
 from payout_directory.storage import stage
 
@@ -52,12 +54,12 @@ def similar_names(payers: DataFrame, threshold: float = SIMILAR_NAME_THRESHOLD)
     spelling = ["country_id", "name"]
     named = payers.where("country_id IS NOT NULL").withColumn("name", F.lower("name")).where("length(name) >= 3")
     names = stage(named.groupBy(*spelling).agg(F.min("id").alias("name_id")).withColumn("tokens", trigrams("name")))
-    bearers = join_on(named, names, spelling).select("name_id", "id")
-    alike = (
-        similar_sets(names.selectExpr("name_id AS id", "country_id AS scope", "tokens"), threshold)
-        .join(bearers.toDF("first", "one"), "first")
-        .join(bearers.toDF("second", "other"), "second")
-        .selectExpr("least(one, other) AS payer_a", "greatest(one, other) AS payer_b", "similarity")
+    bearers = stage(salted_join(named, names.drop("tokens"), spelling, by=["id"]).select("name_id", "id"))
+    name_pairs = stage(similar_sets(names.selectExpr("name_id AS id", "country_id AS scope", "tokens"), threshold))
+    # Two common names give a great many pairs, so the bearers of the first are dealt out before the second's join.
+    halves = name_pairs.join(bearers.toDF("first", "one"), "first").repartition(shuffle_tasks(payers), "one")
+    alike = salted_join(halves, bearers.toDF("second", "other"), ["second"], by=["one"]).selectExpr(
+        "least(one, other) AS payer_a", "greatest(one, other) AS payer_b", "similarity"
     )
     return alike.union(pairs_sharing(bearers, ["name_id"], "id").select("first", "second", F.lit(1.0)))
 

@@ -35,7 +35,7 @@ def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, m
     """Each branch with its bank and country, once for every distinct set of details in its documents."""
     empty = F.lit(NOT_AVAILABLE)
     cells = (F.nullif(f"document.{key}", empty).alias(name) for name, key in BRANCH_KEYS.items())
-    documents = with_document(spread(metadata, "data"), "data", text_fields(BRANCH_KEYS.values()))
+    documents = with_document(spread(metadata), "data", text_fields(BRANCH_KEYS.values()))
     details = stage(documents.select("branch_id", *cells).distinct())
     named = branches.withColumnsRenamed({"id": "branch_id", "name": "branch_name"})
     owners = banks.withColumnsRenamed({"id": "bank_id", "name": "bank_name"})

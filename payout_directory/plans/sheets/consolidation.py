@@ -111,4 +111,4 @@ def _latest_cells(rows: DataFrame) -> DataFrame:
 
 def _titled(sheets: DataFrame) -> DataFrame:
     titles = {column: title_case(column) for column in ("bank_name", "name")}
-    return spread(sheets, "row_id", "name").withColumns(titles)
+    return spread(sheets).withColumns(titles)

@@ -13,7 +13,7 @@ from payout_directory.plans.feeds import contacts
 from payout_directory.plans.loading import expected_sql as loading_sql
 from payout_directory.plans.loading import refresh
 from payout_directory.plans.loading.countries import in_countries
-from payout_directory.plans.matching import bank_names
+from payout_directory.plans.matching import bank_names, outlets
 from payout_directory.plans.matching import expected_sql as matching_sql
 from payout_directory.plans.reports import expected_sql as reports_sql
 from payout_directory.plans.reports import exports
@@ -27,6 +27,7 @@ from tests.support import assert_matches_sql, assert_rows, bag, frame
 SIZE_DEPENDENT = {
     refresh.load_directory: loading_sql.TABLE_GROWTH,
     bank_names.place_by_routing_number: matching_sql.BANKS_BY_ROUTING_NUMBER,
+    outlets.similar_payer_names: matching_sql.SIMILAR_NAMES,
     exports.export_branch_directory: reports_sql.FLAT_BRANCHES,
     findings.conflicting_branch_metadata: upkeep_sql.DISPUTED_FIELDS,
     findings.unlisted_branches: upkeep_sql.BRANCHES_NOT_LISTED,
@@ -100,6 +101,13 @@ def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
     assert largest_share(pairs_sharing(crowd, ["key"], "id", block_rows=40)) < 0.25
 
 
+def test_the_pairs_of_two_common_names_are_made_by_many_tasks(spark):
+    payers = spark.range(400).selectExpr("id", "'Quick Cash Outlet ' || id % 2 AS name", "1L AS country_id")
+    across = outlets.similar_names(payers).where("similarity < 1")
+    assert across.count() == 200 * 200
+    assert largest_share(across) < 0.25
+
+
 def test_a_large_table_is_narrowed_only_to_a_bounded_set_of_keys(spark, monkeypatch):
     monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 10)
