@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.operators.joins import join_on
+from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
 
@@ -17,7 +18,7 @@ def with_group_id(rows: DataFrame, traits: DataFrame, node: str) -> DataFrame:
     """
     trait = [column for column in traits.columns if column != node]
     shared = traits.groupBy(*trait).agg(F.min(node).alias("low"), F.max(node).alias("_top")).where("low < _top")
-    edges = join_on(traits, shared, trait).select(F.col(node).alias("high"), "low").where("high > low")
+    edges = salted_join(traits, shared, trait, by=[node]).select(F.col(node).alias("high"), "low").where("high > low")
     roots = _collapse(edges).toDF(node, "group_id")
     return rows.join(roots, node, "left").withColumn("group_id", F.coalesce("group_id", node))
 

@@ -21,15 +21,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """``parents`` left-joined to ``children``, of which one parent may have most.
-
-    Spark cannot split the right side of a left join, so this is an inner join plus the childless parents.
-    """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return join_on(children, parents, [key]).unionByName(childless, allowMissingColumns=True)
-
-
 def except_distinct(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct incoming rows that ``stored`` lacks, compared on all columns of ``incoming``.
 

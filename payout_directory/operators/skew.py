@@ -41,6 +41,15 @@ def salted_join(
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_children(parents: DataFrame, children: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """``parents`` left-joined to ``children``, of which one parent may have most. ``by`` tells children apart.
+
+    The right side of a left join cannot be split, so this is a salted inner join plus the childless parents.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return salted_join(children, parents, [key], by).unionByName(childless, allowMissingColumns=True)
+
+
 def repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, at least once. Many copies are made in chunks by many tasks.
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from payout_directory.functions.documents import text_fields, with_document
 from payout_directory.functions.metadata import BRANCH_KEYS
 from payout_directory.functions.text import NOT_AVAILABLE
-from payout_directory.operators.joins import join_children
 from payout_directory.operators.ordering import number_within
 from payout_directory.operators.sizing import spread
-from payout_directory.operators.skew import salted_join
+from payout_directory.operators.skew import join_children, salted_join
 from payout_directory.sources import batches
 from payout_directory.sources.directory import read_tables
 from payout_directory.storage import new_folder, stage
@@ -42,7 +41,7 @@ def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, m
     placed = salted_join(named, owners, ["bank_id"], by=["branch_id"]).join(
         countries.selectExpr("id AS country_id", "three_char_code AS country_code"), "country_id"
     )
-    return join_children(placed, details, "branch_id").select(
+    return join_children(placed, details, "branch_id", by=list(BRANCH_KEYS)).select(
         "branch_id", "country_code", "bank_id", "bank_name", "branch_name", "payment_type_code", *BRANCH_KEYS
     )
 
@@ -69,7 +68,7 @@ def bank_pages(banks: DataFrame, branches: DataFrame, page_size: int = BRANCHES_
     pages = numbered.groupBy("bank_id", F.expr(f"INT((place - 1) DIV {page_size}) + 1 AS page")).agg(
         F.sort_array(F.collect_list(F.struct("id", "name"))).alias("entries")
     )
-    paged = join_children(banks.selectExpr("id AS bank_id", "name"), pages, "bank_id").withColumns(
+    paged = join_children(banks.selectExpr("id AS bank_id", "name"), pages, "bank_id", by=["page"]).withColumns(
         {"page": F.expr("coalesce(page, 1)"), "entries": F.expr("coalesce(entries, array())")}
     )
     content = F.expr("struct(bank_id AS id, name, entries AS branches)")

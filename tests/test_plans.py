@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from payout_directory.operators import ordering, sizing
-from payout_directory.operators.joins import join_children, join_on
+from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
-from payout_directory.operators.skew import repeated, salted_join
+from payout_directory.operators.skew import join_children, repeated, salted_join
 from payout_directory.plans.feeds import contacts
 from payout_directory.plans.loading import expected_sql as loading_sql
 from payout_directory.plans.loading import refresh
@@ -71,12 +71,14 @@ def test_salting_evens_out_a_dominant_key_without_changing_the_join(spark, many_
     assert largest_share(salted) < 0.25
 
 
-@pytest.mark.parametrize(
-    "join",
-    [lambda rows, sizes: join_on(rows, sizes, ["key"]), lambda rows, sizes: join_children(sizes, rows, "key")],
-    ids=["join_on", "join_children"],
-)
-def test_a_join_to_an_aggregate_can_be_split_at_run_time(many_partitions, configured, skewed, join):
+def test_the_children_of_one_parent_are_joined_by_many_tasks(spark, many_partitions, skewed):
+    parents = spark.range(1200).toDF("key")
+    joined = join_children(parents, skewed, "key", by=["id"])
+    assert_rows(joined, bag(parents.join(skewed, "key", "left")), "key", "id")
+    assert largest_share(joined) < 0.25
+
+
+def test_a_join_to_an_aggregate_can_be_split_at_run_time(many_partitions, configured, skewed):
     configured(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -85,7 +87,7 @@ def test_a_join_to_an_aggregate_can_be_split_at_run_time(many_partitions, config
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    joined = join(skewed, skewed.groupBy("key").count()).select("*", F.spark_partition_id().alias("task"))
+    joined = join_on(skewed, skewed.groupBy("key").count(), ["key"]).select("*", F.spark_partition_id().alias("task"))
     tasks = {task for key, task in bag(joined, "key", "task") if key == 7}
     assert len(tasks) >= 4
 
