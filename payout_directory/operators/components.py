@@ -19,12 +19,12 @@ def with_group_id(rows: DataFrame, traits: DataFrame, node: str) -> DataFrame:
     trait = [column for column in traits.columns if column != node]
     shared = traits.groupBy(*trait).agg(F.min(node).alias("low"), F.max(node).alias("_top")).where("low < _top")
     edges = salted_join(traits, shared, trait, by=[node]).select(F.col(node).alias("high"), "low").where("high > low")
-    roots = _collapse(edges).toDF(node, "group_id")
+    roots = lowest_connected(edges).toDF(node, "group_id")
     return rows.join(roots, node, "left").withColumn("group_id", F.coalesce("group_id", node))
 
 
-def _collapse(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until every component is a star around its lowest node.
+def lowest_connected(edges: DataFrame) -> DataFrame:
+    """Rewire the edges ``(high, low)`` until every component is a star around its lowest node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). Each pass about halves a chain, never adds edges, and gathers no node's neighbours in one place.

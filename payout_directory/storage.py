@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which means the same to readers that do not know Spark's default file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file. Fails if there is one already."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(content)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The whole content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
