@@ -1,49 +1,76 @@
-"""Checking, reading, rewriting and comparing JSON documents.
+"""Checking, reading, rewriting and comparing JSON documents of any size. Of a repeated key, the last value counts.
 
-Spark has two JSON parsers, and neither is enough alone. ``from_json`` accepts broken documents and does not tell
-``0`` from ``"0"``. The variant parser is strict, but hands text back in the JVM's default charset, which garbles
-everything outside ASCII on a machine without a UTF-8 locale. So variants answer questions of validity, type and
-number here, and text is read with ``from_json``.
+``from_json`` does the reading. It stops after the first value and does not tell ``0`` from ``"0"``, so a document is
+checked with a seal after it, and types are read from its ``outline``. Variants know types, but refuse large documents
+and repeated keys, round numbers and garble text outside ASCII, so they get only values that they keep intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Iterable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark's types for parsed JSON values, other than its several kinds of number, and what JSON calls them.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+from payout_directory.functions.binding import let, with_computed_once
+from payout_directory.functions.numbers import shortest_digits, without_exponent
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+JSON_STRING = f'"{_IN_STRING}"'
+
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
 
-_STRING_NUMBER_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 _OPENS_OBJECT = r"\A\s*+\{"
 _KEY_WITHOUT_STRING = r'"\s*+:\s*+[^"]'
 _EXPONENT = r"\d[eE][+-]?\d+\s*(?:[,\]}]|\z)"
-_ESCAPED_SURROGATE = r"\\uD[89AB]"
+_ESCAPED_SURROGATE = r"\\u[dD][89a-fA-F]"
+_LONE_SURROGATE = rf"\A(?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|(?!{_ESCAPED_SURROGATE})\\.)*+\\"
+_BEYOND_VARIANTS = rf"[^\x00-\x7F]|\\u|[\d.]{{19}}|{_EXPONENT}"
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether all of the text is one JSON value, with no key repeated."""
-    return _is_complete(_outline(text), text)
+    """Whether all of the text is one JSON value."""
+    is_other_value = F.get(_sealed(text, "STRING"), 1).eqNullSafe(_seal(text))
+    return F.when(F.rlike(text, F.lit(_OPENS_OBJECT)), is_object(text)).otherwise(is_other_value)
+
+
+def is_object(text: Column | str) -> Column:
+    """Whether all of the text is one JSON object. Its members are skipped over, not built."""
+    is_sealed = F.get(_sealed(text, "STRUCT<seal: STRING>"), 1)["seal"].eqNullSafe(F.xxhash64(text).cast("string"))
+    return F.coalesce(F.rlike(text, F.lit(_OPENS_OBJECT)) & is_sealed, F.lit(False))
+
+
+def has_key(document: Column | str, key: str) -> Column:
+    """Whether a valid object has the key at its top level, be its value null."""
+    return F.array_contains(F.json_object_keys(document), key)
+
+
+def is_integer_zero(document: Column | str, key: str) -> Column:
+    """Whether a valid object's value for the key is ``0``, as opposed to ``"0"``, ``0.0`` or anything else."""
 
+    def is_zero(value: Column) -> Column:
+        return F.coalesce((F.schema_of_variant(value) == "BIGINT") & (value.try_cast("bigint") == 0), F.lit(False))
 
-def with_outline(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``is_object``, whether ``column`` holds one complete JSON object, and its ``outline`` for ``member``."""
-    outlined = _with_computed_once(rows, "outline", F.when(F.col(column).rlike(_OPENS_OBJECT), _outline(column)))
-    return outlined.withColumn("is_object", _is_complete(F.col("outline"), column))
+    return let(read_json(document, f"{key} VARIANT")[key], is_zero)
 
 
-def member(outline: Column | str, key: str) -> Column:
-    """An object's value for ``key`` as a variant. It is null only if the key is missing, not if its value is."""
-    return F.try_variant_get(outline, f"$[0].{key}", "variant")
+def read_json(text: Column | str, schema: str) -> Column:
+    """``from_json`` for strict JSON, with strings and numbers of any length."""
+    return F.from_json(text, schema, _STRICT)
 
 
 def with_document(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """The rows whose ``column`` holds a valid JSON object, with that read as ``document`` of the given schema."""
-    document = F.when(F.col(column).rlike(_OPENS_OBJECT) & is_json(column), F.from_json(column, schema))
-    return _with_computed_once(rows, "document", document).where("document IS NOT NULL")
+    document = F.when(is_object(column), read_json(column, schema))
+    return with_computed_once(rows, "document", document).where("document IS NOT NULL")
 
 
 def text_fields(keys: Iterable[str]) -> str:
@@ -51,24 +78,46 @@ def text_fields(keys: Iterable[str]) -> str:
     return f"STRUCT<{', '.join(f'{key}: STRING' for key in keys)}>"
 
 
-def json_type(value: Column | str) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
-    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
-    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+def outline(valid: Column | str) -> Column:
+    """Valid JSON with every string but the keys emptied, so that a value read from it as text shows its type."""
+    return F.regexp_replace(valid, rf'({JSON_STRING}\s*+:)|("){_IN_STRING}(")', "$1$2$3")
+
+
+def json_type(outlined: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a value read from an ``outline``."""
+    return (
+        F.when(outlined.isNull(), "null")
+        .when(outlined == "", "string")
+        .when(outlined.startswith("{"), "object")
+        .when(outlined.startswith("["), "array")
+        .when(outlined.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def members(document: Column | str) -> Column:
+    """A valid object's ``key`` and ``value`` pairs as text, each key once."""
+
+    def last_of_each_key(entries: Column) -> Column:
+        keys, size = entries["key"], F.array_size(entries)
+        lasts = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"]))
+        return F.when(F.array_size(F.array_distinct(keys)) == size, entries).otherwise(lasts)
+
+    return let(F.map_entries(read_json(document, "MAP<STRING, STRING>")), last_of_each_key)
 
 
 def elements(text: Column | str, key: str, element_type: str) -> Column:
     """The array under ``key``. Read as ``STRING``, an object is compact JSON with its keys in the order received."""
-    return F.from_json(text, f"{key} ARRAY<{element_type}>")[key]
+    return read_json(text, f"{key} ARRAY<{element_type}>")[key]
 
 
 def objects(text: Column | str, key: str, schema: str) -> Column:
     """The objects in the array under ``key``, with null in place of each element that is something else."""
 
-    def if_object(element: Column, value: Column) -> Column:
-        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(element, schema))
+    def if_object(element: Column, outlined: Column) -> Column:
+        return F.when(outlined.startswith("{"), read_json(element, schema))
 
-    one_by_one = F.zip_with(elements(text, key, "STRING"), elements(text, key, "VARIANT"), if_object)
+    one_by_one = F.zip_with(elements(text, key, "STRING"), elements(outline(text), key, "STRING"), if_object)
     return F.coalesce(elements(text, key, schema), one_by_one)
 
 
@@ -79,31 +128,18 @@ def json_string(text: Column | str) -> Column:
 
 def plainly_spelt(text: Column | str) -> Column:
     """Undo what ``from_json`` does to an object that it copies: exponents for large amounts, escapes for emoji."""
-    respelt = _map_tokens(text, lambda string: json_string(_decoded(string)))
-    return F.coalesce(F.when(F.rlike(text, F.lit(f"{_EXPONENT}|{_ESCAPED_SURROGATE}")), respelt), text)
+    tokens = F.regexp_extract_all(text, F.lit(rf'{JSON_STRING}|-?\d[\d.eE+-]*+|[^"\d-]++'), 0)
+    respelt = F.transform(tokens, lambda t: F.when(t.startswith('"'), _plain_string(t)).otherwise(without_exponent(t)))
+    return F.coalesce(F.when(F.rlike(text, F.lit(f"{_EXPONENT}|{_ESCAPED_SURROGATE}")), F.array_join(respelt, "")), text)
 
 
 def canonical_json(column: str) -> Column:
     """One spelling for all documents of equal value; null for text that is not JSON.
 
-    It is compact, has sorted keys, escapes no more than it must and writes ``1.0`` and ``1e0`` as ``1``.
-    An object of strings, as bank and branch documents are, is sorted as a map. Anything else goes through a
-    variant, with its strings in hex, which sorts alike, if they might not be ASCII.
+    It is compact, has each key once and sorted, escapes no more than it must and writes ``1.0`` and ``1e0`` as ``1``.
+    No value changes: a string with half a surrogate pair, or a number with a huge exponent, stays as it was written.
     """
-    text = F.col(column)
-    sorted_map = F.map_from_entries(F.sort_array(F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))))
-    in_hex = _map_tokens(text, lambda string: F.concat(F.lit('"'), F.hex(_decoded(string)), F.lit('"')))
-    through_hex = _map_tokens(
-        F.to_json(F.try_parse_json(in_hex)),
-        lambda string: json_string(F.unhex(F.btrim(string, F.lit('"'))).cast("string")),
-    )
-    is_plain = (F.length(text) == F.octet_length(text)) & ~text.contains("\\u") & ~text.rlike(_EXPONENT)
-    return (
-        F.when(~is_json(text), None)
-        .when(text.startswith("{") & ~text.rlike(_KEY_WITHOUT_STRING), F.to_json(sorted_map))
-        .when(is_plain, F.to_json(F.try_parse_json(text)))
-        .otherwise(through_hex)
-    )
+    return _canonical_json(SparkContext.getOrCreate(), column)
 
 
 def document_digest(column: str) -> Column:
@@ -121,37 +157,76 @@ def struct_digest(column: str, keys: Iterable[str]) -> Column:
     return F.unhex(F.sha2(struct_json(F.struct(*(f"{column}.{key}" for key in sorted(keys)))), 256))
 
 
-def _outline(text: Column | str) -> Column:
-    # The parser ignores whatever follows the first value. In an array, the text's own hash must come next.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+def _seal(text: Column | str) -> Column:
+    return F.concat(F.lit('{"seal":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+
+
+def _sealed(text: Column | str, element_type: str) -> Column:
+    """The text and then its own hash, read as an array. The hash is second only if the text is exactly one value."""
+    return read_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")), f"ARRAY<{element_type}>")
+
+
+@lru_cache(maxsize=8)
+def _canonical_json(_context: SparkContext, column: str) -> Column:
+    """Two short cuts give the same text as ``_rebuilt`` for most documents. The expression is large, so it is kept."""
+    text = F.col(column)
+
+    def sorted_strings(parsed: Column) -> Column:
+        document = parsed[0]
+        is_sealed = F.get(parsed, 1)["seal"] == F.xxhash64(text).cast("string")
+        unique = F.array_size(F.array_distinct(F.map_keys(document))) == F.size(document)
+        return F.when(is_sealed, F.when(unique, F.to_json(F.map_from_entries(F.sort_array(F.map_entries(document))))))
+
+    only_strings = text.startswith("{") & ~text.rlike(_KEY_WITHOUT_STRING) & ~text.rlike(_ESCAPED_SURROGATE)
+    by_variant = F.when(~text.rlike(_BEYOND_VARIANTS), F.to_json(F.try_parse_json(text)))
+    return F.coalesce(
+        F.when(only_strings, let(_sealed(text, "MAP<STRING, STRING>"), sorted_strings)),
+        F.when(is_json(text), F.coalesce(by_variant, _rebuilt(text))),
+    )
+
+
+def _rebuilt(valid: Column) -> Column:
+    """The canonical text, put together from the tokens on a stack that has the items of each open array or object."""
+
+    def pushed(stack: Column, item: Column) -> Column:
+        return F.concat(F.array(F.array_append(stack[0], item)), popped(stack))
 
+    def popped(stack: Column) -> Column:
+        return F.slice(stack, 2, F.array_size(stack))
 
-def _is_complete(outline: Column, text: Column | str) -> Column:
-    return F.try_variant_get(outline, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    def step(stack: Column, token: Column) -> Column:
+        scalar = F.when(token.startswith('"'), _plain_string(token)).otherwise(shortest_digits(token))
+        as_array = F.concat(F.lit("["), F.array_join(stack[0], ","), token)
+        closed = F.when(token == "]", as_array).otherwise(_sorted_object(stack[0]))
+        return (
+            F.when(token.isin("[", "{"), F.concat(no_items, stack))
+            .when(token.isin("]", "}"), pushed(popped(stack), closed))
+            .otherwise(pushed(stack, scalar))
+        )
 
+    no_items = F.array(F.array()).cast("array<array<string>>")
+    tokens = F.regexp_extract_all(valid, F.lit(rf"{JSON_STRING}|[\[\]{{}}]|[\w.+-]++"), 0)
+    return F.aggregate(tokens, no_items, step)[0][0]
 
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Filters are not pushed below a generator, where each of them would parse the text again.
-    return rows.withColumn(name, F.explode(F.array(value)))
 
+def _sorted_object(items: Column) -> Column:
+    """The object with these alternating keys and values."""
 
-def _map_tokens(valid: Column | str, on_string: Callable[[Column], Column]) -> Column:
-    """Valid JSON text with ``on_string`` applied to every string, and numbers written without an exponent."""
-    tokens = F.regexp_extract_all(valid, F.lit(_STRING_NUMBER_OR_OTHER), 0)
+    def pair(item: Column, at: Column) -> Column:
+        member = F.concat(item, F.lit(":"), items[at + 1]).alias("member")
+        return F.when(at % 2 == 0, F.struct(_decoded(item), item.alias("key"), at, member))
 
-    def rewrite(token: Column) -> Column:
-        changed = F.when(token.startswith('"'), on_string(token)).when(token.rlike(_EXPONENT), _in_digits(token))
-        return F.coalesce(changed, token)
+    def last_of_each_key(pairs: Column) -> Column:
+        return F.filter(pairs, lambda one, at: ~one["key"].eqNullSafe(F.get(pairs, at + 1)["key"]))["member"]
 
-    return F.array_join(F.transform(tokens, rewrite), "")
+    kept = let(F.sort_array(F.array_compact(F.transform(items, pair))), last_of_each_key)
+    return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
 
 
 def _decoded(string: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "ARRAY<STRING>")[0]
+    unescaped = read_json(F.concat(F.lit("["), string, F.lit("]")), "ARRAY<STRING>")[0]
+    return F.when(string.contains("\\"), unescaped).otherwise(F.btrim(string, F.lit('"')))
 
 
-def _in_digits(number: Column) -> Column:
-    """A number with an exponent as a plain decimal fraction; null if that would lose precision."""
-    exact = number.try_cast("decimal(38,18)")
-    digits = F.regexp_replace(F.to_json(exact.cast("variant")), r"\A-?\d+\z", "$0.0")
-    return F.when(exact.cast("double") == number.try_cast("double"), digits)
+def _plain_string(string: Column) -> Column:
+    return F.when(string.contains("\\") & ~string.rlike(_LONE_SURROGATE), json_string(_decoded(string))).otherwise(string)

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import elements, json_string, json_type, objects, plainly_spelt
+from payout_directory.functions.documents import elements, json_string, json_type, members, outline, plainly_spelt
 from payout_directory.functions.text import fill_missing
+from payout_directory.operators.sizing import spread
 from payout_directory.sources.directory import read_table
-from payout_directory.sources.responses import CONTACTS_KEY, IS_LOOKUP, landed_once, successful_lookups
+from payout_directory.sources.responses import CONTACTS_KEY, successful_lookups
 
 
 def contact_rows(responses: DataFrame) -> DataFrame:
-    """One row per contact of a successful lookup, with the whole contact as compact JSON."""
+    """One row per contact of a successful lookup, with the whole contact as compact JSON.
+
+    Bodies are parsed where they are read; the copies of a response are dropped from the contacts.
+    """
     texts = elements("body", CONTACTS_KEY, "STRING").alias("text")
     # Types are needed only where an element is not an object, to give a string its quotes back.
-    values = F.when(F.exists("contacts", F.isnull), elements("body", CONTACTS_KEY, "VARIANT")).otherwise(F.array())
+    outlined = elements(outline("body"), CONTACTS_KEY, "STRING")
+    values = F.when(F.exists("contacts", F.isnull), outlined).otherwise(F.array())
     zipped = F.posexplode(F.arrays_zip("contacts", texts, values.alias("value"))).alias("position", "element")
-    whole = F.when(json_type("element.value") == "string", json_string("element.text")).otherwise(
+    whole = F.when(json_type(F.col("element.value")) == "string", json_string("element.text")).otherwise(
         fill_missing(plainly_spelt("element.text"), "null")
     )
-    exploded = _lookups(responses).select("response_id", "payee_code", "cash_position", zipped)
+    exploded = successful_lookups(spread(responses)).select("response_id", "payee_code", "cash_position", zipped)
     return exploded.select(
         "response_id",
         "position",
@@ -28,7 +33,7 @@ def contact_rows(responses: DataFrame) -> DataFrame:
         "element.contacts.*",
         whole.alias("contact"),
         F.expr("position <=> cash_position AS is_first_cash_pickup"),
-    )
+    ).distinct()
 
 
 def flatten_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +43,15 @@ def flatten_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_fields(responses: DataFrame) -> DataFrame:
     """Per partner, field name and JSON type: how many contacts have it, and when it was first and last seen."""
-    parsed = objects("body", CONTACTS_KEY, "MAP<STRING, VARIANT>")
-    contacts = _lookups(responses).select("msb_id", "fetched_at", F.explode(parsed).alias("contact"))
-    values = contacts.select("msb_id", "fetched_at", F.explode("contact").alias("field", "value"))
-    return values.groupBy("msb_id", "field", json_type("value").alias("json_type")).agg(
+
+    def typed_fields(contact: Column) -> Column:
+        return F.transform(members(contact), lambda member: F.struct(member["key"], json_type(member["value"])))
+
+    contacts = F.filter(elements(outline("body"), CONTACTS_KEY, "STRING"), lambda element: element.startswith("{"))
+    fields = F.flatten(F.transform(contacts, typed_fields)).alias("fields")
+    seen = successful_lookups(spread(responses)).select("response_id", "msb_id", "fetched_at", fields).distinct()
+    values = seen.select("msb_id", "fetched_at", F.inline("fields").alias("field", "json_type"))
+    return values.groupBy("msb_id", "field", "json_type").agg(
         F.count("*").alias("contacts"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )
 
@@ -49,7 +59,3 @@ def contact_fields(responses: DataFrame) -> DataFrame:
 def contact_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and value types each partner's contacts hold, and since when."""
     return contact_fields(read_table(spark, data_dir, "partner_response"))
-
-
-def _lookups(responses: DataFrame) -> DataFrame:
-    return successful_lookups(landed_once(responses.where(IS_LOOKUP)))

@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import json_type, with_document
+from payout_directory.functions.documents import is_object, json_type, members, outline
 from payout_directory.functions.text import NOT_AVAILABLE, fill_missing, title_case
 from payout_directory.operators.joins import join_on, union_all
 from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.branches import DEPOSIT, listed_branches, proposed_branches
-from payout_directory.schemas import PARENT_COLUMN
+from payout_directory.schemas import PARENT_COLUMN, REFERENCES
 from payout_directory.sources.directory import Directory, ParquetDirectory, read_table, read_tables
 from payout_directory.storage import stage
 
-# Each table that refers to a parent: its referring column, and the parent table.
-PARENT_LINKS = {
-    "bank": ("country_id", "country"),
-    "payer": ("country_id", "country"),
-    "bank_metadata": ("bank_id", "bank"),
-    "bank_branch": ("bank_id", "bank"),
-    "mto_bank": ("bank_id", "bank"),
-    "branch_metadata": ("branch_id", "bank_branch"),
-    "payer_metadata": ("payer_id", "payer"),
-    "mto_payer": ("payer_id", "payer"),
-}
-
 
 def orphan_counts(directory: Directory) -> DataFrame:
     """Per table, its rows and how many of them name no parent or one that does not exist."""
@@ -41,7 +29,7 @@ def orphan_counts(directory: Directory) -> DataFrame:
             "count_if(dangles) AS dangling_ids",
         )
 
-    return union_all(check(table, *link) for table, link in PARENT_LINKS.items())
+    return union_all(check(table, *link) for table, link in REFERENCES.items())
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +59,11 @@ def disputed_fields(metadata: DataFrame) -> DataFrame:
     # Most branches have a single document, which need not be parsed.
     several = metadata.groupBy("branch_id").count().where("count > 1 AND branch_id IS NOT NULL")
     contested = salted_join(metadata, several, ["branch_id"], by=["data"], how="left_semi")
-    documents = with_document(contested, "data", "MAP<STRING, VARIANT>")
-    strings = F.map_filter(
-        F.from_json("data", "MAP<STRING, STRING>"),
-        lambda field, value: (json_type(F.col("document")[field]) == "string") & (value != NOT_AVAILABLE),
+    typed = F.zip_with(
+        members("data"), members(outline("data")), lambda real, bare: real.withField("type", json_type(bare["value"]))
     )
-    values = documents.select("branch_id", F.explode(strings).alias("field", "value"))
+    fields = contested.select("branch_id", F.inline(F.when(is_object("data"), typed)).alias("field", "value", "type"))
+    values = fields.where((F.col("type") == "string") & (F.col("value") != NOT_AVAILABLE))
     variety = values.distinct().groupBy("branch_id", "field").agg(
         F.count("*").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
     )

@@ -41,6 +41,7 @@ INPUT_TABLES = {
 DERIVED_TABLES = {
     "sheet_reject": "source STRING, row_id BIGINT, country_code STRING, bank_name STRING, reason STRING",
     "response_reject": "response_id BIGINT, run_id BIGINT, msb_id BIGINT, country_code STRING, reason STRING",
+    "orphan_row": "table_name STRING, parent_id BIGINT, reason STRING, content STRING",
     "load_audit": (
         "audited_at TIMESTAMP_NTZ, source STRING, country_code STRING, incoming_rows BIGINT, "
         "matched_rows BIGINT, proposed_rows BIGINT, stored_rows BIGINT, new_rows BIGINT"
@@ -78,6 +79,18 @@ OPTIONAL_BRANCH_COLUMNS = ("branch_code", "address", "city", "state", "district"
 # Tables whose ids continue a sequence, and the column that holds their parent's id.
 PARENT_COLUMN = {"bank": "country_id", "bank_branch": "bank_id", "payer": "country_id"}
 
+# Each table that refers to a parent: its referring column, and the parent table.
+REFERENCES = {
+    "bank": ("country_id", "country"),
+    "payer": ("country_id", "country"),
+    "bank_metadata": ("bank_id", "bank"),
+    "bank_branch": ("bank_id", "bank"),
+    "mto_bank": ("bank_id", "bank"),
+    "branch_metadata": ("branch_id", "bank_branch"),
+    "payer_metadata": ("payer_id", "payer"),
+    "mto_payer": ("payer_id", "payer"),
+}
+
 
 def schema_of(table: str) -> str:
     """The table's schema as DDL text. Refuses a name that is not a table."""

@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import elements, member, objects, plainly_spelt, text_fields, with_outline
+from payout_directory.functions.binding import with_computed_once
+from payout_directory.functions.documents import (
+    elements,
+    has_key,
+    is_integer_zero,
+    is_object,
+    objects,
+    plainly_spelt,
+    text_fields,
+)
 from payout_directory.operators.groups import last_per_key
 from payout_directory.operators.joins import join_on
 
@@ -45,7 +54,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     * ``entries`` of a list and ``contacts`` of a lookup, if it is ``ok``.
     * ``cash_position`` (from 0), ``cash_currency`` and ``cash_contact``: the first cash-pickup contact, if any.
     """
-    checked = with_outline(responses, "body").withColumn("verdict", _verdict()).drop("outline", "is_object")
+    checked = with_computed_once(responses, "verdict", _verdict())
     unpacked = checked.withColumns(
         {
             "entries": F.when(F.expr(f"{IS_LIST} AND verdict = 'ok'"), _records(ENTRIES_KEY, ENTRY_FIELDS)),
@@ -61,9 +70,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def explode_entries(lists: DataFrame, *columns: str) -> DataFrame:
-    """One row per entry of the parsed lists: ``columns`` of the list, ``position`` from 0, and the entry's fields."""
-    exploded = lists.select(*columns, F.posexplode("entries").alias("position", "entry"))
+def explode_entries(lists: DataFrame, *columns: str, outer: bool = False) -> DataFrame:
+    """One row per entry of the parsed lists: ``columns`` of the list, ``position`` from 0, and the entry's fields.
+
+    With ``outer``, a list without entries keeps one row.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = lists.select(*columns, explode("entries").alias("position", "entry"))
     return exploded.select(*columns, "position", "entry.*")
 
 
@@ -95,14 +108,13 @@ def with_lookup(entries: DataFrame, parsed: DataFrame, *columns: str) -> DataFra
 
 def _verdict() -> Column:
     """A key whose value is null is present. Only the integer 0 is a success: ``"0"`` and ``0.0`` are not."""
-    status = member("outline", STATUS_KEY)
-    succeeded = (F.schema_of_variant(status) == "BIGINT") & (status.try_cast("bigint") == 0)
     return (
         F.when(F.expr("NOT http_status <=> 200"), "http_error")
-        .when(~F.col("is_object"), "not_json")
-        .when(F.when(F.expr(IS_LIST), member("outline", ENTRIES_KEY)).otherwise(status).isNull(), "missing_key")
-        .when(F.expr(IS_LIST) | succeeded, "ok")
-        .otherwise("declined")
+        .when(~is_object("body"), "not_json")
+        .when(F.expr(IS_LIST), F.when(has_key("body", ENTRIES_KEY), "ok").otherwise("missing_key"))
+        .when(is_integer_zero("body", STATUS_KEY), "ok")
+        .when(has_key("body", STATUS_KEY), "declined")
+        .otherwise("missing_key")
     )
 
 

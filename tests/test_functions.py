@@ -86,13 +86,43 @@ def test_phones_need_seven_digits(spark):
 def test_only_one_complete_value_is_json(spark):
     # Damaged on purpose; all of these are made up for the test.
     invalid = [
-        '{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1},0]', '{"a": NaN}', "{'a': 1}", "", " ", None
+        '{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', '{"a": 1},0]', '{"a": NaN}', "{'a': 1}", "", " ", None,
+        '{"a": "b"},{}', '{"a": "b",}', '{"a": "\\x"}', '{"a": "\n"}', "[1,]", "1,2", "01", '"a" "b"', "[Infinity]",
     ]
     assert evaluate(spark, documents.canonical_json("value"), invalid) == [None] * len(invalid)
     valid = [' {"a": 1}\n', "null", "[]"]
     assert evaluate(spark, documents.canonical_json("value"), valid) == ['{"a":1}', "null", "[]"]
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    expected = {
+        '{"b": "1", "a": "2", "b": "3"}': '{"a":"2","b":"3"}',
+        '{"a": [{"x": 1, "\\u0078": null}], "c": {}, "b": []}': '{"a":[{"x":null}],"b":[],"c":{}}',
+    }
+    assert evaluate(spark, documents.canonical_json("value"), list(expected)) == list(expected.values())
+    statuses = ['{"s": 1, "s": 0}', '{"s": 0, "s": "0"}', '{"s": 0, "s": null}', '{"s": 0.0}', '{"t": {"s": 0}}']
+    assert evaluate(spark, documents.is_integer_zero("value", "s"), statuses) == [True] + [False] * 4
+    assert evaluate(spark, documents.members("value"), ['{"b": "1", "a": "2", "b": "3"}']) == [[("a", "2"), ("b", "3")]]
+
+
+def test_the_canonical_form_changes_no_value(spark):
+    # The half of a surrogate pair is made up for the test.
+    kept = ['{"a":1e400}', f'{{"a":{10**40 + 1}}}', f'{{"a":0.{"1" * 50}}}', '{"a":"x\\ud83dy"}', '{"a":"x?y"}']
+    respelt = {
+        '["\\ud83c\\udfe6", "\\\\ud83d", "\\/"]': '["🏦","\\\\ud83d","/"]',
+        '["é", 1.50, -0.0, 100.0, 12e-3, 1e40]': f'["é",1.5,0,100,0.012,{10**40}]',
+        '["e", 1.50, -0.0, 100.0, 0.0000001]': '["e",1.5,0,100,0.0000001]',
+    }
+    assert evaluate(spark, documents.canonical_json("value"), [*kept, *respelt]) == [*kept, *respelt.values()]
+
+
+def test_a_document_of_over_128_mib_is_read(spark):
+    body = F.concat(F.lit('{"Padding": ['), F.repeat(F.concat(F.lit(f'"{"x" * 1000}'), "id", F.lit('",')), 140_000))
+    rows = spark.range(1).select(F.concat(body, F.lit('0], "List": [{"Name": "Kiosk"}]}')).alias("body"))
+    names = documents.objects("body", "List", documents.text_fields(["Name"]))["Name"]
+    assert rows.select(documents.is_object("body"), documents.has_key("body", "List"), names).first() == (True, True, ["Kiosk"])
+
+
 def test_documents_are_compared_by_value(spark):
     equal = ['{"a": 10000000, "b": "\\u00e9"}', '{"b":"é","a":10000000.0}', '{"a":1e7,"b":"é"}', '{"a":1.0E+7,"b":"é"}']
     different = ['{"a":"10000000","b":"é"}', '{"a":10000000,"b":"É"}', '{"a":10000000,"b":"é","c":null}']
