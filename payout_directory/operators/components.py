@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.operators.joins import join_on
 from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
@@ -31,7 +30,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = stage(edges.distinct())
     while not _all_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
@@ -41,13 +40,13 @@ def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that end's own lowest neighbour."""
-    moved = join_on(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
+    moved = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], by=["high"], how="left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie all lower neighbours of a node to the lowest of them."""
-    moved = join_on(edges, _lowest_neighbours(edges, "high"), ["high"])
+    moved = salted_join(edges, _lowest_neighbours(edges, "high"), ["high"], by=["low"])
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

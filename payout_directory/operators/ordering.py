@@ -8,22 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payout_directory.operators.sizing import estimated_bytes
 from payout_directory.storage import stage
 
-ONE_SLICE_BYTES = 1 << 20
-
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Add ``name``: consecutive integers from ``first`` in the given order.
 
-    Unless they are few enough for one task, the rows are sorted into slices in parallel, and each slice
-    continues where the one before ends. Only one count per slice is collected.
+    The rows are sorted into slices in parallel, and each slice continues where the one before ends. Only one
+    count per slice is collected. Spark reads ``rows`` twice from their last shuffle on, so stage costly ones.
     """
-    rows = stage(rows)
-    if estimated_bytes(rows) < ONE_SLICE_BYTES:
-        in_order = rows.coalesce(1).sortWithinPartitions(*order)
-        return in_order.select((F.monotonically_increasing_id() + first).alias(name), "*")
     sliced = _sorted_slices(rows, order)
     sizes = sorted(_slice_sizes(sliced, []).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)

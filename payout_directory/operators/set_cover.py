@@ -2,51 +2,33 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.operators.groups import first_per_key
-from payout_directory.operators.joins import join_on, union_all
+from payout_directory.operators.joins import union_all
+from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
-MAX_ROWS_PER_TASK = 200_000
 
-
-def greedy_cover(demand: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def greedy_cover(demand: DataFrame) -> DataFrame:
     """Per scope, pick again and again the option that reaches most items not reached yet.
 
     A row of ``demand`` says that in a ``scope`` a number of ``items`` can be reached by any of its ``options``.
-    Returns ``(scope, pick, option, added)``; ties go to the lowest option.
-
-    While any scope has more than ``max_rows_per_task`` rows left, all scopes take their next pick by a
-    distributed aggregation. After that each scope is small enough to be finished within one task.
+    Returns ``(scope, pick, option, added)``; ties go to the lowest option. All scopes take their next pick in one
+    aggregation, so there are at most as many rounds as options.
     """
     picks: list[DataFrame] = []
     remaining = stage(demand)
-    while not remaining.groupBy("scope").count().where(F.col("count") > max_rows_per_task).isEmpty():
+    while not picks or not remaining.isEmpty():
         best = stage(_best_options(remaining))
-        picks.append(best.withColumn("pick", F.lit(len(picks) + 1)))
-        unreached = join_on(remaining, best, ["scope"]).where("NOT array_contains(options, option)")
+        picks.append(best.select("scope", F.lit(len(picks) + 1).alias("pick"), "option", "added"))
+        unreached = salted_join(remaining, best, ["scope"], by=["options"]).where("NOT array_contains(options, option)")
         remaining = stage(unreached.select(*demand.columns))
-    return union_all([_finish(remaining, len(picks) + 1), *picks])
+    return union_all(picks)
 
 
 def _best_options(remaining: DataFrame) -> DataFrame:
     offers = remaining.select("scope", F.explode("options").alias("option"), "items")
     gains = offers.groupBy("scope", "option").agg(F.sum("items").alias("added"))
     return first_per_key(gains, ["scope"], [-F.col("added"), "option"])
-
-
-def _finish(remaining: DataFrame, first_pick: int) -> DataFrame:
-    def finish_scope(rows: pd.DataFrame) -> pd.DataFrame:
-        offers = rows.explode("options").astype({"options": "int64"})
-        picks = []
-        while not offers.empty:
-            gains = offers.groupby("options")["items"].sum()
-            best = gains.idxmax()
-            picks.append((rows["scope"].iloc[0], first_pick + len(picks), best, gains[best]))
-            offers = offers.drop(offers.index[offers["options"] == best])
-        return pd.DataFrame(picks, columns=["scope", "pick", "option", "added"])
-
-    return remaining.groupBy("scope").applyInPandas(finish_scope, "scope BIGINT, pick INT, option BIGINT, added BIGINT")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.operators.joins import join_on
+from payout_directory.storage import stage
 
 # Compressed input that is worth a task of its own when every row has to be parsed or title-cased.
 BYTES_PER_BUSY_TASK = 128 << 10
@@ -34,6 +35,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether skipping most of ``table`` would be worth a few more jobs."""
+    return estimated_bytes(table) >= LARGE_TABLE_BYTES
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -57,9 +63,9 @@ def narrowed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     the table is dropped at the scan instead of being parsed and shuffled. Their range is pushed down as well,
     so a database or a file with other keys is spared even that.
     """
-    if estimated_bytes(stored) < LARGE_TABLE_BYTES:
+    if not is_large(stored):
         return stored
-    keys = incoming.select(key).distinct()
+    keys = stage(incoming.select(key).distinct())
     count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
     if count > MAX_BROADCAST_KEYS:
         return stored

@@ -46,9 +46,7 @@ def test_one_row_per_key_is_taken_whole(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-@pytest.mark.parametrize("one_slice_bytes", [0, ordering.ONE_SLICE_BYTES])
-def test_numbers_are_consecutive_whatever_the_layout(spark, draw, monkeypatch, partitions, one_slice_bytes):
-    monkeypatch.setattr(ordering, "ONE_SLICE_BYTES", one_slice_bytes)
+def test_numbers_are_consecutive_whatever_the_layout(spark, draw, partitions):
     rows = [(draw.choice([1, 1, 2, 3, 4, 5]), name) for name in draw.sample(range(10**6), 3000)]
     numbered = ordering.number_rows(frame(spark, "key name", rows).repartition(partitions), ["key", "name"], "n", 41)
     assert_rows(numbered, [(number, *row) for number, row in enumerate(sorted(rows), start=41)])
@@ -148,8 +146,7 @@ def test_a_filter_passes_no_stored_key_and_nearly_every_other(spark):
     assert bloom.certainly_absent(keys, ["id", "name"], bloom.build_filter(keys.limit(0))).count() == 40_000
 
 
-@pytest.mark.parametrize("max_rows_per_task", [0, 15, 1000])
-def test_greedy_cover_is_the_same_distributed_or_within_a_task(spark, draw, max_rows_per_task):
+def test_greedy_cover_equals_picking_one_by_one(spark, draw):
     demand = [
         (draw.choice([1, 1, 2, 3]), draw.sample(range(5), draw.randint(1, 3)), draw.randint(1, 2)) for _ in range(80)
     ]
@@ -162,4 +159,4 @@ def test_greedy_cover_is_the_same_distributed_or_within_a_task(spark, draw, max_
             if gains[best]:
                 expected.append((scope, pick, best, gains[best]))
             remaining = [(options, items) for options, items in remaining if best not in options]
-    assert_rows(greedy_cover(frame(spark, "scope options items", demand), max_rows_per_task), expected)
+    assert_rows(greedy_cover(frame(spark, "scope options items", demand)), expected)
