@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from payout_directory import schemas
 from payout_directory.operators.joins import join_on
 from payout_directory.schemas import OPTIONAL_BRANCH_COLUMNS
-from payout_directory.sources.sheets import REQUIRED_COLUMNS
+from payout_directory.sources.sheets import REQUIRED_COLUMNS, with_row_ids
 from payout_directory.storage import stage
 
 ROWS_PER_FILE = 250_000
+# A row may end in so many empty cells beyond the widest header. With more, the parser refuses the file.
+SPARE_CELLS = 16
 
 _FIXED_COLUMNS = ("row_id", *REQUIRED_COLUMNS["branch_sheet"])
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -55,22 +57,27 @@ def read_sheet_folder(spark: SparkSession, folder: str, table: str = "branch_she
     """All sheet files below ``folder`` as one ``branch_sheet`` or ``bank_sheet`` table, whatever their columns.
 
     Cells are read as text, by position, and then named from their own file's header. An empty cell is null.
-    A file that lacks a required column, or whose path tells no country, is refused.
+    A file is refused if it lacks a required column, if its path tells no country, or if a row has text in more
+    cells than the header names. Rows without a ``row_id`` get one.
     """
     files = stage(_headers(spark, folder))
-    width = _check_headers(files, REQUIRED_COLUMNS[table])
+    width = _check_headers(files, REQUIRED_COLUMNS[table]) + SPARE_CELLS
     # With one column more than any file has, the parser pads short lines instead of calling them malformed.
     positions = ", ".join(f"cell_{index} STRING" for index in range(width + 1))
-    lines = _reader(spark).schema(positions).options(**_DIALECT).csv(folder, multiLine=True)
+    lines = _reader(spark).schema(positions).options(**_DIALECT).csv(folder, header=True, multiLine=True, maxColumns=width)
     cells = lines.select("_metadata.file_path", F.array(*lines.columns[:width]).alias("cells"))
-    records = cells.join(files, "file_path").where("slice(cells, 1, size(header)) != header")
 
     def cell(column: str) -> Column:
         return F.expr(f"nullif(get(cells, INT(array_position(header, '{column}')) - 1), '')")
 
     named = {column: cell(column) for column in schemas.column_types(table) if column != "country_code"}
     named["present_columns"] = F.array_intersect(F.lit(list(OPTIONAL_BRANCH_COLUMNS)), "header")
-    return schemas.conform(records.withColumns(named), table)
+    surplus = F.exists(F.slice("cells", F.array_size("header") + 1, width), lambda text: text != "")
+    named["overlong_in"] = F.when(surplus, F.col("file_path"))
+    records = stage(cells.join(files, "file_path").withColumns(named).select("country_code", *named))
+    if overlong := records.agg(F.min("overlong_in")).first()[0]:
+        raise ValueError(f"a row has more cells than its header; quote those that hold commas: {overlong}")
+    return with_row_ids(schemas.conform(records, table))
 
 
 def _quoted(column: str) -> Column:

@@ -35,6 +35,14 @@ def test_sheets_with_different_columns_are_combined(spark):
     assert combine_sheets(spark, {}, "bank_sheet").isEmpty()
 
 
+def test_codes_that_arrive_as_floats_read_the_same_from_spark_and_pandas(spark):
+    codes = [12345678.0, 101.0, 1.5, float("nan"), None]
+    in_pandas = pd.DataFrame({"name": "Abc", "bank_code": codes, "company_id": 1})
+    for sheet in (in_pandas, frame(spark, "name bank_code company_id", [("Abc", code, 1) for code in codes])):
+        combined = combine_sheets(spark, {"AAA": sheet}, "bank_sheet")
+        assert_rows(combined, zip(["12345678", "101", "1.5", None, None]), "bank_code")
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark):
     with pytest.raises(ValueError, match="'AAA' has no column bank_name"):
         combine_sheets(spark, {"AAA": frame(spark, "name", [("Main",)])}, "branch_sheet")
@@ -91,6 +99,14 @@ def test_files_from_other_programs_are_read_by_their_headers(spark, tmp_path):
     assert_rows(sheets, expected, "country_code", "present", "name", "bank_name", "city", "routing_no")
 
 
+def test_only_the_first_line_is_a_header_and_trailing_commas_do_no_harm(spark, tmp_path):
+    deliver(tmp_path, "country_code=AAA/one.csv", "name,bank_name\nname,bank_name\nMain,Abc,,,\n")
+    assert_rows(read_sheet_folder(spark, str(tmp_path)), [("name", "bank_name"), ("Main", "Abc")], "name", "bank_name")
+    deliver(tmp_path, "country_code=AAA/two.csv", f"name,bank_name\nMain,Abc{',' * 17}far out\n")
+    with pytest.raises(Exception, match="two.csv"):
+        read_sheet_folder(spark, str(tmp_path))
+
+
 def test_bank_sheet_files_are_read_too(spark, tmp_path):
     deliver(tmp_path, "country_code=AAA/banks.csv", 'name,"note, if any",,bank_code,company_id\nAbc,,,0101,3\n')
     sheets = read_sheet_folder(spark, str(tmp_path), "bank_sheet")
@@ -101,6 +117,8 @@ def test_bank_sheet_files_are_read_too(spark, tmp_path):
     ("path", "content", "refusal"),
     [
         ("country_code=AAA/bad.csv", "name,city\nMain,bank_name\n", "needs the columns name and bank_name"),
+        ("country_code=AAA/bad.csv", "name,bank_name,address\nMain,Abc,1 Road, Port, North\n", "more cells"),
+        ("country_code=AAA/bad.csv", "name,bank_name\nMain,Abc,,,North\n", "more cells"),
         ("AAA/bad.csv", "name,bank_name\nMain,Abc\n", "country_code=CODE"),
     ],
 )
