@@ -1,27 +1,36 @@
 """One numbered folder per write, so that a write counts wholly or not at all and nothing is overwritten.
 
 A batch counts once Spark has put its ``_SUCCESS`` marker there. A batch that replaces the contents hides all
-earlier ones; they stay on disk for readers that are still using them. There is one writer at a time.
+earlier ones, and a fold hides the appends that it holds; they stay on disk for readers that are still using them.
+Names end in a random part, so appends may run side by side. A replacement or a fold needs the table to itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from payout_directory import storage
 
 APPEND = "append"
 REPLACE = "replace"
+FOLD = "fold"
+# So many appends make a fold, and so many folds of one level a fold of the next.
+BATCHES_PER_FOLD = 16
 
 _DIGITS = 9
 _ANY_BATCH = "[0-9]" * _DIGITS + "-*"
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The number of the latest batch, finished or not; 0 if there is none."""
+    return max(map(_number, storage.glob(spark, f"{folder}/{_ANY_BATCH}")), default=0)
+
+
 def next_batch(spark: SparkSession, folder: str, kind: str) -> str:
-    """The path for the next write, numbered after all earlier ones, finished or not."""
-    earlier = storage.glob(spark, f"{folder}/{_ANY_BATCH}")
-    last = int(earlier[-1].rpartition("/")[2][:_DIGITS]) if earlier else 0
-    return f"{folder}/{last + 1:0{_DIGITS}}-{kind}"
+    """The path for the next write, numbered after all earlier ones."""
+    return f"{folder}/{last_number(spark, folder) + 1:0{_DIGITS}}-{kind}-{uuid.uuid4().hex[:12]}"
 
 
 def batch_writer(rows: DataFrame) -> DataFrameWriter:
@@ -30,13 +39,42 @@ def batch_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def live_batches(spark: SparkSession, folder: str) -> list[str]:
-    """The finished batches that make up the contents now: the last replacement and all appends since."""
-    markers = storage.glob(spark, f"{folder}/{_ANY_BATCH}/_SUCCESS")
-    finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-    start = max((index for index, batch in enumerate(finished) if is_replacement(batch)), default=0)
-    return finished[start:]
+    """The finished batches that make up the contents now."""
+    live: list[str] = []
+    for marker in storage.glob(spark, f"{folder}/{_ANY_BATCH}/_SUCCESS"):
+        batch = marker.removesuffix("/_SUCCESS")
+        _, kind, *details = _name_parts(batch)
+        if kind != APPEND:
+            live = [earlier for earlier in live if kind == FOLD and _number(earlier) < int(details[1])]
+        live.append(batch)
+    return live
 
 
 def is_replacement(batch: str) -> bool:
     """Whether the batch stands for the whole table."""
-    return batch.endswith(f"-{REPLACE}")
+    return _name_parts(batch)[1] == REPLACE
+
+
+def foldable(live: list[str]) -> list[str]:
+    """The latest batches of one level, if there are enough of them for a fold."""
+    added = [batch for batch in live if not is_replacement(batch)]
+    start = max((place + 1 for place, batch in enumerate(added) if _level(batch) > _level(added[-1])), default=0)
+    return added[start:] if len(added) - start >= BATCHES_PER_FOLD else []
+
+
+def fold_of(crowd: list[str]) -> str:
+    """The kind of the batch that holds all of these: its level, and the number from which it hides."""
+    return f"{FOLD}-{_level(crowd[-1]) + 1}-{_number(crowd[0])}"
+
+
+def _name_parts(batch: str) -> list[str]:
+    return batch.rpartition("/")[2].split("-")
+
+
+def _number(batch: str) -> int:
+    return int(_name_parts(batch)[0])
+
+
+def _level(batch: str) -> int:
+    _, kind, *details = _name_parts(batch)
+    return int(details[0]) if kind == FOLD else 0

@@ -22,6 +22,9 @@ class Directory(Protocol):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
+    def browse(self, table: str) -> DataFrame:
+        """A table with all the columns that it has, whether or not the jobs know them."""
+
     def has(self, table: str) -> bool:
         """Whether the table has been delivered or written."""
 
@@ -55,10 +58,18 @@ class ParquetDirectory:
             return schemas.empty_table(self.spark, table)
         raise FileNotFoundError(f"there is no table {table} in {(self.base or self).folder}")
 
+    def browse(self, table: str) -> DataFrame:
+        """A table with all the columns that it has, which in Parquet are the declared ones."""
+        return self.read(table)
+
     def has(self, table: str) -> bool:
         """Whether the table has been delivered or written."""
         return bool(self._paths(table))
 
+    def writes(self, table: str) -> int:
+        """A number that rises with every write to the table."""
+        return batches.last_number(self.spark, f"{self.folder}/{table}") + (self.base.writes(table) if self.base else 0)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add all of the rows or none, and return them as written."""
         return self._write(table, rows, batches.APPEND)
@@ -71,6 +82,11 @@ class ParquetDirectory:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
         return self._write(table, rows, batches.REPLACE)
 
+    def fold_appends(self, table: str) -> None:
+        """Rewrite many recent appends as one, so that the folders to read grow only with the logarithm of the writes."""
+        while crowd := batches.foldable(batches.live_batches(self.spark, f"{self.folder}/{table}")):
+            self._write(table, self.spark.read.schema(schemas.schema_of(table)).parquet(*crowd), batches.fold_of(crowd))
+
     def _write(self, table: str, rows: DataFrame, kind: str) -> DataFrame:
         path = batches.next_batch(self.spark, f"{self.folder}/{table}", kind)
         batches.batch_writer(schemas.conform(rows, table)).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payout_directory.operators.groups import last_per_key
@@ -12,6 +13,8 @@ from payout_directory.streaming.runtime import KeyedTable, start
 
 # A lookup belongs to a list of its run if it is made within this time after it.
 LOOKUP_WINDOW = "1 HOUR"
+# The lookups of one run and payee are dealt over so many state partitions, each with a copy of the entry.
+LOOKUP_SALTS = 4
 
 _PAIR_TABLE = "payer_contact_pair"
 _PAIR_SCHEMA = "list_id BIGINT, position INT, lookup_id BIGINT, payee_code STRING, payee_name STRING, http_status INT"
@@ -43,8 +46,10 @@ def entry_lookup_pairs(responses: DataFrame) -> DataFrame:
     lookups = landed_once(responses.where(IS_LOOKUP).drop("body")).selectExpr(
         "run_id", "payee_code", "response_id AS lookup_id", "fetched_at", "http_status"
     )
+    salted = lookups.withColumn("salt", F.pmod(F.hash("lookup_id"), F.lit(LOOKUP_SALTS)))
     return (
-        entries.join(lookups, ["run_id", "payee_code"])
+        entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        .join(salted, ["run_id", "payee_code", "salt"])
         .where(f"fetched_at BETWEEN listed_at AND listed_at + INTERVAL {LOOKUP_WINDOW}")
         .select("list_id", "position", "lookup_id", "payee_code", "payee_name", "http_status")
     )

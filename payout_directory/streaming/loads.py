@@ -2,6 +2,7 @@
 
 Every micro-batch goes through the ordinary load. That adds only what the tables lack, so the tables are the
 stream's whole state: a batch that is repeated, or cut off between two writes, ends with the same rows.
+The many small appends are folded together as they pile up.
 """
 
 from __future__ import annotations
@@ -11,28 +12,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from payout_directory.plans.loading.appending import LoadResult
 from payout_directory.plans.loading.banks import run_bank_load
 from payout_directory.plans.loading.branches import run_branch_load
-from payout_directory.sources.directory import Directory
+from payout_directory.sources.directory import Directory, ParquetDirectory
 from payout_directory.storage import scratch_scope
 from payout_directory.streaming.runtime import start
 
 
 def start_bank_load(sheets: DataFrame, target: Directory, checkpoint: str) -> StreamingQuery:
     """Add the new banks of each batch, then its metadata, also for banks that earlier batches added."""
-    return _start_load(sheets, lambda batch: run_bank_load(batch, target), checkpoint)
+    return _start_load(sheets, target, lambda batch: run_bank_load(batch, target), checkpoint)
 
 
 def start_branch_load(
     sheets: DataFrame, target: Directory, checkpoint: str, *, metadata: bool = True
 ) -> StreamingQuery:
     """Add the new branches of each batch and, with ``metadata``, their documents."""
-    return _start_load(sheets, lambda batch: run_branch_load(batch, target, metadata=metadata), checkpoint)
+    return _start_load(sheets, target, lambda batch: run_branch_load(batch, target, metadata=metadata), checkpoint)
 
 
-def _start_load(sheets: DataFrame, load: Callable[[DataFrame], object], checkpoint: str) -> StreamingQuery:
+def _start_load(
+    sheets: DataFrame, target: Directory, load: Callable[[DataFrame], LoadResult], checkpoint: str
+) -> StreamingQuery:
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            load(batch)
+            tables = list(load(batch).added)
+        if isinstance(target, ParquetDirectory):
+            for table in tables:
+                target.fold_appends(table)
 
     return start(sheets.sparkSession, sheets.writeStream.foreachBatch(load_batch), checkpoint)

@@ -48,8 +48,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
 class KeyedTable:
     """A table with one current row per key, for the results of a streaming aggregation.
 
-    A batch writes only the rows that it changed, and the row from the latest batch wins on reading, so a batch
-    that is repeated after a failure does no harm. Now and then the superseded rows are dropped.
+    A batch writes only the rows that it changed, and the row that was written last wins on reading, so neither a
+    repeated batch nor a stream that starts over does harm. Now and then the superseded rows are dropped.
     """
 
     directory: ParquetDirectory
@@ -59,7 +59,8 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Make these rows current for their keys."""
-        self.directory.append(self.name, changes.withColumn("batch_id", F.lit(batch_id)))
+        # A stream counts from 0 again after a new checkpoint, so the rows take the table's own count.
+        self.directory.append(self.name, changes.withColumn("batch_id", F.lit(self.directory.writes(self.name))))
         if (batch_id + 1) % self.compact_every == 0:
             self.directory.replace(self.name, self._latest())
 

@@ -139,3 +139,11 @@ def test_a_keyed_table_survives_repeated_batches_and_drops_superseded_rows(spark
         table.upsert(rows, batch_id)
     assert_rows(table.read(), [(1, 7), (2, 6)], "msb_id", "failures")
     assert target.read("failure_slot").count() == 2
+
+
+def test_a_stream_that_starts_over_replaces_what_the_old_one_wrote(spark, directory_with):
+    table = KeyedTable(directory_with(), "failure_slot", ["msb_id"])
+    for batch_id, failures in [(7, 2), (0, 3)]:
+        rows = frame(spark, "msb_id slot run_id started_at ended_at failures", [(1, 0, 0, at(), at(), failures)])
+        table.upsert(rows, batch_id)
+    assert_rows(table.read(), [(1, 3)], "msb_id", "failures")
