@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case, words
 from payout_directory.operators.components import with_group_id
-from payout_directory.operators.groups import first_per_key
 from payout_directory.operators.joins import join_on, union_all
+from payout_directory.operators.skew import salted_join
 from payout_directory.plans.matching.outlets import payer_codes, payer_phones
 from payout_directory.sources.directory import read_tables
 from payout_directory.storage import stage
@@ -16,6 +16,8 @@ from payout_directory.storage import stage
 # A word describes a trade, like "Pharmacy", if it is on this share of all shop signs and on at least so many.
 TRADE_WORD_SHARE = 0.02
 TRADE_WORD_SIGNS = 5
+# The usual kinds of outlet that pay out cash, which count as trade words however rare they are.
+TRADE_WORDS = ("agency", "exchange", "kiosk", "market", "pharmacy", "shop", "store", "supermarket")
 
 # Chains name their outlets "Sign - Location".
 _LOCATION_SEPARATOR = r"\s[-–—]\s"
@@ -24,7 +26,7 @@ _LOCATION_SEPARATOR = r"\s[-–—]\s"
 def with_brand(payers: DataFrame) -> DataFrame:
     """Each named payer's ``sign`` (its name without the location), ``has_location`` and ``brand``.
 
-    The brand is the sign's first word that does not merely describe a trade. Which words do is learnt from
+    The brand is all words of the sign that do not merely describe a trade. Which words do is mostly learnt from
     how many different signs use them.
     """
     parts = F.split("name", _LOCATION_SEPARATOR, 2)
@@ -36,36 +38,39 @@ def with_brand(payers: DataFrame) -> DataFrame:
         (F.array_size(parts) > 1).alias("has_location"),
     )
     signs = stage(signed.select("sign").distinct())
-    sign_words = signs.selectExpr("sign", "posexplode(array_distinct(split(sign, ' '))) AS (place, brand)")
+    sign_words = signs.selectExpr("sign", "posexplode(array_distinct(split(sign, ' '))) AS (place, word)")
     common = F.greatest(signs.agg(F.count("*")).scalar() * TRADE_WORD_SHARE, F.lit(TRADE_WORD_SIGNS))
-    trade_words = sign_words.groupBy("brand").count().where(F.col("count") >= common)
-    brands = first_per_key(join_on(sign_words, trade_words, ["brand"], "left_anti"), ["sign"], ["place"])
-    return join_on(signed, brands.drop("place"), ["sign"], "left").withColumn("brand", F.coalesce("brand", "sign"))
+    is_trade = (F.col("count") >= common) | F.col("word").isin(*TRADE_WORDS)
+    trade_words = stage(sign_words.groupBy("word").count().where(is_trade))
+    own_words = salted_join(sign_words, trade_words, ["word"], by=["sign"], how="left_anti")
+    brand = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("brand")
+    branded = salted_join(signed, stage(own_words.groupBy("sign").agg(brand)), ["sign"], by=["payer_id"], how="left")
+    return branded.withColumn("brand", F.coalesce("brand", "sign"))
 
 
 def with_partner(outlets: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each outlet once per partner that reaches it. One without any gets its brand's usual partner in the country."""
     local_brand = ["brand", "country_id"]
-    reached = join_on(outlets, metadata.select("payer_id", "company_id").dropna().distinct(), ["payer_id"], "left")
+    partners = metadata.select("payer_id", "company_id").dropna().distinct()
+    reached = stage(join_on(outlets, partners, ["payer_id"], "left"))
     usual = reached.groupBy(*local_brand).agg(F.mode("company_id", deterministic=True).alias("usual"))
-    return join_on(reached, usual, local_brand).withColumn("company_id", F.coalesce("company_id", "usual"))
+    completed = salted_join(reached, usual, local_brand, by=["payer_id"])
+    return completed.withColumn("company_id", F.coalesce("company_id", "usual"))
 
 
 def chain_evidence(branded: DataFrame, metadata: DataFrame) -> DataFrame:
-    """``(payer_id, brand, evidence)``: payers of one brand with the same evidence belong to one chain.
+    """``(payer_id, evidence)``: payers with the same evidence belong to one chain.
 
-    Unrelated shops can share a brand word, so it takes more: a common phone line or, for outlets that are
-    named by location within one country, the same whole sign or the same payout partner.
+    Unrelated shops can share a brand, so it takes more: a common phone line and first word of the brand or, for
+    outlets that are named by location within one country, the same whole sign, or whole brand and payout partner.
     """
     located = branded.where("has_location")
     sources = (
-        (branded.join(payer_phones(metadata), "payer_id"), "'phone', phone"),
+        (branded.join(payer_phones(metadata), "payer_id"), "'phone', phone, substring_index(brand, ' ', 1)"),
         (located, "'sign', country_id, sign"),
-        (with_partner(located, metadata), "'partner', country_id, 'company', company_id"),
-    )
-    return union_all(
-        rows.selectExpr("payer_id", "brand", f"concat_ws(':', {parts}) AS evidence") for rows, parts in sources
+        (with_partner(located, metadata), "'partner', country_id, 'company', company_id, 'brand', brand"),
     )
+    return union_all(rows.selectExpr("payer_id", f"concat_ws(':', {parts}) AS evidence") for rows, parts in sources)
 
 
 def payer_chains(payers: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -77,10 +82,12 @@ def payer_chains(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     branded = stage(with_brand(payers))
     everyone = payers.withColumnRenamed("id", "payer_id").join(branded.select("payer_id", "brand"), "payer_id", "left")
     outlets = with_group_id(everyone, payer_codes(metadata), "payer_id").withColumnRenamed("group_id", "outlet_id")
-    grouped = with_group_id(outlets, stage(chain_evidence(branded, metadata)), "payer_id")
-    sizes = grouped.groupBy("group_id").agg(F.count_distinct("outlet_id").alias("outlets"))
-    chain_name = F.when(F.col("outlets") > 1, title_case("brand")).alias("chain_name")
-    return join_on(grouped, sizes, ["group_id"]).select(
+    grouped = stage(with_group_id(outlets, stage(chain_evidence(branded, metadata)), "payer_id"))
+    chains = grouped.groupBy("group_id").agg(
+        F.count_distinct("outlet_id").alias("outlets"), F.mode("brand", deterministic=True).alias("usual_brand")
+    )
+    chain_name = F.when(F.col("outlets") > 1, title_case("usual_brand")).alias("chain_name")
+    return salted_join(grouped, chains, ["group_id"], by=["payer_id"]).select(
         "payer_id", "name", "country_id", F.col("group_id").alias("chain_id"), chain_name, "outlets"
     )
 

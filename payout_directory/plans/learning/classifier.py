@@ -7,7 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 25
+# The fit ends when it has converged; running into this many iterations first is an error.
+MAX_ITERATIONS = 1000
 
 
 def with_score(rows: DataFrame, training: DataFrame, penalty: float) -> DataFrame:
@@ -23,5 +24,8 @@ def with_score(rows: DataFrame, training: DataFrame, penalty: float) -> DataFram
     learner = LogisticRegression(
         weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    scored = learner.fit(training).transform(rows)
+    model = learner.fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+    scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))

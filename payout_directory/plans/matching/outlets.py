@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from payout_directory.functions.codes import phone_digits
 from payout_directory.functions.text import trigrams
 from payout_directory.operators.components import with_group_id
-from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
 from payout_directory.operators.set_similarity import similar_sets
 from payout_directory.operators.sizing import shuffle_tasks
@@ -37,8 +36,10 @@ def payer_codes(metadata: DataFrame) -> DataFrame:
 def identity_groups(payers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every payer with the lowest id and the size of the group that shared codes and phones connect it to."""
     traits = payer_codes(metadata).unionByName(payer_phones(metadata), allowMissingColumns=True)
-    grouped = with_group_id(payers.selectExpr("id AS payer_id"), stage(of_stored_payers(traits, payers)), "payer_id")
-    return join_on(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+    shared = stage(of_stored_payers(traits, payers))
+    grouped = stage(with_group_id(payers.selectExpr("id AS payer_id"), shared, "payer_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return salted_join(grouped, sizes, ["group_id"], by=["payer_id"])
 
 
 def payer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

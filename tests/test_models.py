@@ -129,6 +129,16 @@ def test_chains_need_a_common_brand_and_a_common_sign_partner_or_phone(spark, di
     )
 
 
+def test_signs_that_only_begin_alike_are_different_chains(spark, directory_with):
+    names = ["First National - Hill", "First Choice Pawn - Quay", "FIRST NATIONAL - Port", "First National Kiosk - Bay"]
+    directory = directory_with(
+        payer=[(key, name, 1) for key, name in enumerate(names, 1)],
+        payer_metadata=[{"payer_id": key, "company_id": 1, "phone_number": f"555 010{key}"} for key in (1, 2, 3, 4)],
+    )
+    expected = [(key, 1, "First National") for key in (1, 3, 4)] + [(2, 2, None)]
+    assert_rows(cluster_payer_chains(spark, directory.folder), expected, "payer_id", "chain_id", "chain_name")
+
+
 def test_every_payer_is_in_exactly_one_chain(spark, data_dir):
     chains = cluster_payer_chains(spark, data_dir)
     assert_rows(chains, sql_rows("FROM payer", data_dir), "payer_id", "name", "country_id")
