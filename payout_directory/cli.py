@@ -16,10 +16,11 @@ from payout_directory import plans
 from payout_directory.operators.joins import union_all
 from payout_directory.plans.loading import banks, branches, enablement, payers, refresh, sync
 from payout_directory.plans.reports import exports, preview
-from payout_directory.plans.upkeep import rewrites
+from payout_directory.plans.upkeep import orphans, rewrites
 from payout_directory.session import build_session
-from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings
+from payout_directory.sources.database import DatabaseDirectory
 from payout_directory.sources.directory import Directory, ParquetDirectory, working_copy
+from payout_directory.sources.jdbc import DatabaseSettings
 from payout_directory.sources.partner import Credentials, WebPartner
 from payout_directory.sources.sheet_files import read_sheet_folder
 from payout_directory.streaming import contacts, loads, monitoring
@@ -50,6 +51,7 @@ REWRITES = {
     "banks": rewrites.merge_banks,
     "branch-metadata": rewrites.compact_documents,
     "links": rewrites.remove_repeated_links,
+    "orphans": orphans.remove_orphans,
     "payer-details": lambda target: rewrites.update_payer_details(target, target.read("partner_response")),
 }
 EXPORTS = {"branches": exports.export_branch_directory, "bank-pages": exports.export_bank_pages}

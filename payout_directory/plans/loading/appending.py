@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 from payout_directory import schemas
 from payout_directory.functions.documents import document_digest, struct_digest, struct_json
 from payout_directory.operators.joins import except_distinct, new_rows
-from payout_directory.operators.sizing import narrowed, side_by_side, spread
+from payout_directory.operators.sizing import is_large, narrowed, side_by_side, spread
+from payout_directory.operators.skew import salted_join
 from payout_directory.sources.directory import Directory
+from payout_directory.storage import stage
 
 # The quarantine tables, and their column for the id of the rejected input.
 _REJECTED_ID = {"sheet_reject": "row_id", "response_reject": "response_id"}
@@ -62,11 +64,14 @@ def missing_metadata(proposed: DataFrame, stored: DataFrame, owner: str) -> Data
 
 def append_metadata(directory: Directory, table: str, proposed: DataFrame, owner: str) -> DataFrame:
     """Add the proposed rows that a metadata table lacks, and return them as written."""
-    stored = narrowed(spread(directory.read(table)), proposed, owner)
-    return directory.append(table, missing_metadata(proposed, stored, owner))
+    stored = spread(directory.read(table))
+    if is_large(stored):
+        # Narrowing reads the proposals too, and their joins should run only once.
+        proposed = stage(proposed)
+    return directory.append(table, missing_metadata(proposed, narrowed(stored, proposed, owner), owner))
 
 
 def with_owner(metadata: DataFrame, owner: str, stored: DataFrame, added: DataFrame) -> DataFrame:
     """Add the columns of each metadata row's bank, branch or payer, and ``stored_id``: null if that is new."""
     owners = stored.withColumn("stored_id", F.col("id")).unionByName(added, allowMissingColumns=True)
-    return metadata.join(owners.withColumnRenamed("id", owner), owner)
+    return salted_join(metadata, owners.withColumnRenamed("id", owner), [owner], by=metadata.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.metadata import bank_document
 from payout_directory.functions.text import title_case
-from payout_directory.operators.joins import except_distinct, join_on
+from payout_directory.operators.joins import except_distinct
 from payout_directory.operators.sizing import narrowed
+from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
-from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings, embedded_database
+from payout_directory.sources.database import DatabaseDirectory
 from payout_directory.sources.directory import Directory, working_copy
+from payout_directory.sources.jdbc import DatabaseSettings, embedded_database
 from payout_directory.sources.sheets import Sheets, combine_sheets
 from payout_directory.storage import stage
 
@@ -37,16 +40,21 @@ def missing_banks(listed: DataFrame, banks: DataFrame) -> DataFrame:
     return except_distinct(listed.select("name", "country_id"), banks)
 
 
-def with_bank_id(rows: DataFrame, banks: DataFrame, name_column: str, how: str = "inner") -> DataFrame:
-    """Pair each row with every bank of its ``country_id`` that is stored under exactly the row's name."""
-    named = banks.selectExpr("id AS bank_id", f"name AS {name_column}", "country_id").where("country_id IS NOT NULL")
-    return join_on(rows, named, ["country_id", name_column], how)
+def banks_by_name(banks: DataFrame, name_column: str) -> DataFrame:
+    """The ``bank_id`` of every bank that a sheet can name, by ``country_id`` and its name exactly as stored."""
+    return banks.selectExpr("id AS bank_id", f"name AS {name_column}", "country_id").where("country_id IS NOT NULL")
+
+
+def with_bank_id(listed: DataFrame, banks: DataFrame, by: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Pair each listed row with every bank of its country and name. ``by`` tells the rows of one bank apart."""
+    return salted_join(listed, banks_by_name(banks, "name"), ["country_id", "name"], by)
 
 
 def proposed_bank_metadata(listed: DataFrame, banks: DataFrame) -> DataFrame:
     """The ``bank_metadata`` rows that the listed banks call for."""
     documents = listed.select("name", "country_id", "company_id", "bank_code", "country_code").distinct()
-    return with_bank_id(documents, banks, "name").select(bank_document().alias("data"), "bank_id", "company_id")
+    placed = with_bank_id(documents, banks, by=["company_id", "bank_code"])
+    return placed.select(bank_document().alias("data"), "bank_id", "company_id")
 
 
 def run_bank_load(sheets: Sheets, target: Directory, *, metadata: bool = True) -> LoadResult:

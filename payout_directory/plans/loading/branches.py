@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from payout_directory.operators.joins import except_distinct, join_on
 from payout_directory.operators.sizing import narrowed, spread
 from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
-from payout_directory.plans.loading.banks import with_bank_id
+from payout_directory.plans.loading.banks import banks_by_name
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.directory import Directory, ParquetDirectory, continue_ids, read_tables, working_copy
 from payout_directory.sources.sheets import Sheets, combine_sheets
@@ -34,7 +36,7 @@ def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame)
     """
     spellings = with_country_id(sheets.groupBy(*_SPELLING).count(), countries, "left")
     titled = spellings.withColumn("titled_bank_name", title_case("bank_name"))
-    return with_bank_id(titled, banks, "titled_bank_name", "left")
+    return join_on(titled, banks_by_name(banks, "titled_bank_name"), ["country_id", "titled_bank_name"], "left")
 
 
 def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
@@ -68,12 +70,13 @@ def missing_branches(listed: DataFrame, branches: DataFrame) -> DataFrame:
     return except_distinct(proposed_branches(listed), branches.where(F.col("payment_type_code") == DEPOSIT))
 
 
-def with_branch_id(listed: DataFrame, branches: DataFrame) -> DataFrame:
+def with_branch_id(listed: DataFrame, branches: DataFrame, by: Sequence[str] = ("row_id",)) -> DataFrame:
     """Pair each listed row with every branch of its bank and name, of any payment type.
 
     A row without a name matches only branches without one, not the ``Not Available`` branch it proposed.
+    ``by`` tells the rows of one branch apart.
     """
-    return join_on(listed, branches.selectExpr("id AS branch_id", "name", "bank_id"), ["bank_id", "name"])
+    return salted_join(listed, branches.selectExpr("id AS branch_id", "name", "bank_id"), ["bank_id", "name"], by)
 
 
 def without_repeats(placed: DataFrame, *, documents: bool) -> DataFrame:
@@ -96,7 +99,7 @@ def proposed_branch_metadata(
 ) -> DataFrame:
     """The ``branch_metadata`` rows that the documents call for."""
     company = F.lit(company_id).cast("long").alias("company_id")
-    return with_branch_id(documents, branches).select("data", "branch_id", company)
+    return with_branch_id(documents, branches, by=["data"]).select("data", "branch_id", company)
 
 
 def run_branch_load(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.arguments import as_id
-from payout_directory.sources.directory import Directory
+from payout_directory.sources.directory import Directory, read_table
+
+DEFAULT_COUNTRY_IDS = ("3", "8", "008", "061", "62", "63", "999")
 
 
 def with_country_id(rows: DataFrame, countries: DataFrame, how: str = "inner") -> DataFrame:
@@ -20,9 +22,20 @@ def with_country_id(rows: DataFrame, countries: DataFrame, how: str = "inner") -
     return rows.join(by_code, "country_code", how)
 
 
+def countries_with_ids(countries: DataFrame, country_ids: Iterable[int | str]) -> DataFrame:
+    """The countries with these ids, each with ``load_country_id``: the id under which the loads store its rows."""
+    asked = countries.where(F.col("id").isin(_as_ids(country_ids))).withColumn("country_code", F.col("three_char_code"))
+    return with_country_id(asked, countries, "left").selectExpr(*countries.columns, "country_id AS load_country_id")
+
+
+def country_by_id(spark: SparkSession, data_dir: str, country_ids: Iterable[int | str] = DEFAULT_COUNTRY_IDS) -> DataFrame:
+    """Look countries up by ids given as integers or text. An unknown id gives no row; any other text is refused."""
+    return countries_with_ids(read_table(spark, data_dir, "country"), country_ids)
+
+
 def find_country(directory: Directory, country_id: int | str) -> Row:
-    """The country with this id. Refuses an id that no country has."""
-    country = directory.read("country").where(F.col("id") == as_id(country_id, "country id")).first()
+    """The country with this id and its ``load_country_id``. Refuses an id that no country has."""
+    country = countries_with_ids(directory.read("country"), [country_id]).first()
     if country is None:
         raise ValueError(f"unknown country id {country_id}")
     return country
@@ -31,6 +44,10 @@ def find_country(directory: Directory, country_id: int | str) -> Row:
 def in_countries(rows: DataFrame, countries: DataFrame, country_ids: Iterable[int | str] | None = None) -> DataFrame:
     """The banks or payers of the given countries, or of every known country if none are given."""
     if country_ids is not None:
-        wanted = [country_ids] if isinstance(country_ids, int | str) else country_ids
-        rows = rows.where(F.col("country_id").isin([as_id(value, "country id") for value in wanted]))
+        rows = rows.where(F.col("country_id").isin(_as_ids(country_ids)))
     return rows.join(countries.selectExpr("id AS country_id"), "country_id", "left_semi")
+
+
+def _as_ids(country_ids: Iterable[int | str]) -> list[int]:
+    wanted = [country_ids] if isinstance(country_ids, int | str) else country_ids
+    return [as_id(value, "country id") for value in wanted]

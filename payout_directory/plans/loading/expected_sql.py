@@ -127,20 +127,42 @@ LEFT JOIN response USING (country_code, payee_code)
 QUALIFY row_number() OVER (PARTITION BY country_code, payee_code ORDER BY response_id DESC) = 1"""
 
 CURRENT_PAYER_LISTS = f"""WITH {RESPONSES}
-SELECT country_code, position, payee_name, payee_code, address, city, phone_number FROM entry
-WHERE country_code IN (SELECT three_char_code FROM country)
-    AND response_id IN (SELECT max(response_id) FROM response WHERE payee_code IS NULL GROUP BY country_code)"""
+SELECT c.country_code, if(response_id IS NULL, 404, http_status) AS http_status,
+    coalesce(verdict, 'http_error') AS verdict, position, payee_name, e.payee_code, address, city, phone_number
+FROM (SELECT DISTINCT three_char_code AS country_code FROM country WHERE three_char_code IS NOT NULL) c
+LEFT JOIN (
+    FROM response WHERE payee_code IS NULL QUALIFY response_id = max(response_id) OVER (PARTITION BY country_code)
+) r ON r.country_code = c.country_code
+LEFT JOIN entry e USING (response_id)"""
 
 _GROWTH = " UNION ALL ".join(
     f"SELECT '{table}', (SELECT count(*) FROM {table}), (SELECT count(*) FROM new_{table})"
     for table in ("bank", "bank_metadata", "bank_branch", "branch_metadata", "payer", "payer_metadata")
 )
 
-TABLE_GROWTH = f"""WITH {CODES}, {_BANK_LOAD}, {TITLED_BRANCH_ROWS},
+_SHEET_LOADS = f"""{CODES}, {_BANK_LOAD}, {TITLED_BRANCH_ROWS},
 branch_row AS (
     SELECT r.*, b.id AS bank_id FROM titled_row r JOIN code c USING (country_code)
     JOIN every_bank b ON b.country_id = c.country_id AND b.name IS NOT DISTINCT FROM r.bank_name),
-{_BRANCH_LOAD}, {_PAYER_LOAD}
+{_BRANCH_LOAD}"""
+
+_NEWEST_DAYS = ", ".join(
+    f"{table} AS (FROM main.{table} QUALIFY issued_at::DATE = max(issued_at::DATE) OVER ())"
+    for table in ("bank_sheet", "branch_sheet")
+)
+
+DELIVERY_ROWS = f"""WITH {_NEWEST_DAYS}, {_SHEET_LOADS}
+SELECT table_name, b.country_id, b.name AS bank_name, b.stored_id AS stored_bank_id, branch_name, stored_branch_id,
+    company_id, data
+FROM (
+    SELECT 'branch_metadata' AS table_name, bank_id, name AS branch_name, stored_id AS stored_branch_id, company_id, data
+    FROM new_branch_metadata
+    UNION ALL SELECT 'bank_branch', bank_id, name, NULL, NULL, NULL FROM new_bank_branch
+    UNION ALL SELECT 'bank_metadata', bank_id, NULL, NULL, company_id, data FROM new_bank_metadata
+    UNION ALL SELECT 'bank', id, NULL, NULL, NULL, NULL FROM new_bank
+) JOIN every_bank b ON b.id = bank_id"""
+
+TABLE_GROWTH = f"""WITH {_SHEET_LOADS}, {_PAYER_LOAD}
 SELECT *, rows_before + rows_added AS rows_after FROM ({_GROWTH}) growth(table_name, rows_before, rows_added)"""
 
 ONBOARDING_LINKS = f"""WITH {CODES}, {_BANK_LOAD}, {_PAYER_LOAD},
@@ -154,7 +176,15 @@ SELECT c.id AS country_id,
     (SELECT count(DISTINCT payer_id) FROM payer_link l WHERE l.country_id = c.id) AS linked_payers
 FROM country c"""
 
-LINKABLE_BANKS = "SELECT country_id, id AS bank_id FROM bank WHERE country_id IN (SELECT id FROM country)"
+LINKABLE_BANKS = """SELECT country_id, id AS bank_id FROM bank
+WHERE country_id IN (SELECT id FROM country WHERE id IN (1, 2, 3, 8))"""
+
+COUNTRIES_BY_ID = """SELECT *, (SELECT min(id) FROM country o WHERE o.three_char_code = c.three_char_code) AS load_country_id
+FROM country c WHERE id IN (3, 8, 61, 62, 63, 999)"""
+
+HANDED_OVER_LINKS = """SELECT id AS link_id, created_at AS linked_at, payer_id AS payer_ref,
+    mto_id::DECIMAL(19, 0) AS client_ref, 'import' AS origin, count(*) OVER () AS total_rows
+FROM mto_payer"""
 
 LINKABLE_PAYERS = """SELECT country_id, payer_id FROM payer JOIN payer_metadata ON payer_id = id
 WHERE country_id IN (SELECT id FROM country)"""
@@ -214,7 +244,11 @@ FROM (
     UNION ALL SELECT 'partner_response', country_code FROM partner_response)
 LEFT JOIN code USING (country_code) GROUP BY ALL"""
 
-UNKNOWN_CODES = f"SELECT * EXCLUDE (country_id) FROM ({DELIVERED_CODES}) WHERE country_id IS NULL"
+UNKNOWN_CODES = f"""WITH {CODES}, {RESPONSES}
+SELECT * EXCLUDE (country_id) FROM ({DELIVERED_CODES}) WHERE country_id IS NULL AND source <> 'partner_response'
+UNION ALL
+SELECT country_code, 'partner_response', count(*) FROM response ANTI JOIN code USING (country_code)
+WHERE payee_code IS NULL AND verdict = 'ok' GROUP BY ALL"""
 
 TITLED_SHEET_NAMES = f"WITH {TITLED_BRANCH_ROWS} SELECT row_id, name, bank_name FROM titled_row"
 
@@ -250,8 +284,13 @@ FROM branch_row r JOIN bank_branch b ON b.bank_id = r.bank_id AND b.name IS NOT
 STORED_BRANCH_DOCUMENTS = f"""{_BRANCHES}
 SELECT data, branch_id, company_id FROM proposed_branch_metadata WHERE stored_id IS NOT NULL"""
 
-USABLE_RESPONSES = f"""WITH {RESPONSES}
-SELECT response_id, run_id, payee_code FROM response WHERE verdict = 'ok' AND run_id NOT IN (FROM failed_run)"""
+USABLE_RESPONSES = f"""WITH {CODES}, {RESPONSES},
+loaded AS (
+    FROM response SEMI JOIN code USING (country_code) WHERE payee_code IS NULL AND run_id NOT IN (FROM failed_run))
+SELECT response_id, run_id, payee_code FROM loaded
+UNION ALL
+SELECT response_id, run_id, payee_code FROM response
+WHERE payee_code IS NOT NULL AND verdict = 'ok' AND run_id IN (SELECT run_id FROM loaded)"""
 
 ENTRY_LOOKUPS = f"""WITH {RESPONSES}
 SELECT response_id AS list_id, position, payee_code, lookup_id, http_status

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case
-from payout_directory.operators.joins import except_distinct, join_on
+from payout_directory.operators.joins import except_distinct
 from payout_directory.operators.sizing import narrowed, spread
+from payout_directory.operators.skew import salted_join
 from payout_directory.plans.loading.appending import LoadResult, add_and_report, append_metadata, with_owner
 from payout_directory.plans.loading.countries import with_country_id
 from payout_directory.sources.directory import Directory, working_copy
@@ -62,19 +65,19 @@ def missing_payers(listed: DataFrame, payers: DataFrame) -> DataFrame:
     return except_distinct(listed.select(*PAYER_KEY), _titled(payers))
 
 
-def with_payer_id(listed: DataFrame, payers: DataFrame) -> DataFrame:
-    """Pair each listed entry with every payer of its country and title-cased name."""
-    return join_on(listed, _titled(payers), PAYER_KEY)
+def with_payer_id(listed: DataFrame, payers: DataFrame, by: Sequence[str] = ("response_id", "position")) -> DataFrame:
+    """Pair each listed entry with every payer of its country and title-cased name. ``by`` tells entries apart."""
+    return salted_join(listed, _titled(payers), PAYER_KEY, by)
 
 
-def cash_entries(listed: DataFrame, feed: DataFrame) -> DataFrame:
-    """The listed entries whose lookup succeeded and has a cash pickup, with that contact and its currency."""
-    return with_lookup(listed, feed, "cash_contact", "cash_currency").where("cash_contact IS NOT NULL")
+def with_cash_contacts(listed: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add the ``cash_contact`` and ``cash_currency`` of each entry's lookup, if any. Staged, as every write reads it."""
+    return stage(with_lookup(listed.drop("payee_name", "city"), feed, "cash_contact", "cash_currency"))
 
 
-def proposed_payer_metadata(listed: DataFrame, feed: DataFrame, payers: DataFrame) -> DataFrame:
-    """The ``payer_metadata`` rows that the listed entries call for."""
-    records = cash_entries(listed, feed).selectExpr(
+def proposed_payer_metadata(contacted: DataFrame, payers: DataFrame) -> DataFrame:
+    """The ``payer_metadata`` rows that the entries with a cash contact call for."""
+    records = contacted.where("cash_contact IS NOT NULL").selectExpr(
         *PAYER_KEY,
         "msb_id AS company_id",
         "payee_code AS code",
@@ -83,7 +86,7 @@ def proposed_payer_metadata(listed: DataFrame, feed: DataFrame, payers: DataFram
         "cash_currency AS receiving_currency",
         "cash_contact AS data",
     )
-    return with_payer_id(records.distinct(), payers).drop(*PAYER_KEY)
+    return with_payer_id(records.distinct(), payers, by=["code", "address", "data"]).drop(*PAYER_KEY)
 
 
 def run_payer_load(responses: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
@@ -91,12 +94,13 @@ def run_payer_load(responses: DataFrame, target: Directory, *, metadata: bool =
 
     All responses are checked before anything is written, so a failed run adds nothing; it is reported instead.
     """
-    return load_feed(read_feed(responses, target.read("country"), contacts=metadata), target, metadata=metadata)
+    feed = read_feed(responses, target.read("country"), contacts=metadata)
+    listed = listed_payers(checked_lists(feed))
+    return load_listed(with_cash_contacts(listed, feed) if metadata else listed, feed, target, metadata=metadata)
 
 
-def load_feed(feed: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
-    """The payer load for responses that ``read_feed`` has already parsed."""
-    listed = listed_payers(checked_lists(feed))
+def load_listed(listed: DataFrame, feed: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
+    """The payer load for the listed payers of a feed, which for ``metadata`` come from ``with_cash_contacts``."""
 
     def stored() -> DataFrame:
         return narrowed(target.read("payer"), feed, "country_id")
@@ -104,7 +108,7 @@ def load_feed(feed: DataFrame, target: Directory, *, metadata: bool = True) -> L
     def add() -> dict[str, DataFrame]:
         added = {"payer": target.append_with_ids("payer", missing_payers(listed, stored()))}
         if metadata:
-            proposed = proposed_payer_metadata(listed, feed, stored())
+            proposed = proposed_payer_metadata(listed, stored())
             added["payer_metadata"] = append_metadata(target, "payer_metadata", proposed, "payer_id")
         return added
 

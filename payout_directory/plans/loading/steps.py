@@ -5,25 +5,25 @@ Each function runs one step over all delivered input, against the tables as they
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.functions.documents import struct_json
 from payout_directory.functions.metadata import branch_cell
 from payout_directory.functions.text import fill_missing, title_case
-from payout_directory.operators.joins import new_rows, union_all
+from payout_directory.operators.joins import join_on, new_rows, union_all
+from payout_directory.operators.sizing import spread
 from payout_directory.plans.loading import banks, branches, payers
 from payout_directory.plans.loading.countries import in_countries, with_country_id
 from payout_directory.plans.loading.enablement import once_per_metadata_row
 from payout_directory.schemas import INPUT_TABLES, OPTIONAL_BRANCH_COLUMNS
 from payout_directory.sources.directory import read_table, read_tables
-from payout_directory.sources.responses import (
-    landed_once,
-    list_entries,
-    successful_lookups,
-    with_lookup,
-    with_run_failed,
-)
+from payout_directory.sources.responses import IS_LOOKUP, list_entries, successful_lookups, with_lookup
+from payout_directory.storage import stage
+
+DEFAULT_ENABLED_COUNTRIES = ("1", "2", "3", "8")
 
 
 def delivered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,13 @@ def delivered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country codes whose rows the loads reject, with the number of those rows."""
-    return delivered_codes(spark, data_dir).where("country_id IS NULL").drop("country_id")
+    """The unknown country codes, with the number of sheet rows and payer lists that the loads reject for each."""
+    sheets = delivered_codes(spark, data_dir).where("country_id IS NULL AND source != 'partner_response'")
+    responses, countries = read_tables(spark, data_dir, "partner_response", "country")
+    unplaced = with_country_id(responses, countries, "left").where("country_id IS NULL").drop("country_id")
+    rejected = payers.rejected_responses(payers.read_feed(unplaced, countries, contacts=False))
+    lists = rejected.where("reason = 'unknown_country'").groupBy("country_code", F.lit("partner_response")).count()
+    return sheets.drop("country_id").union(lists)
 
 
 def titled_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def unstored_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_banks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored banks each bank sheet row names."""
-    matched = banks.with_bank_id(_listed_banks(spark, data_dir), read_table(spark, data_dir, "bank"), "name")
+    matched = banks.with_bank_id(_listed_banks(spark, data_dir), read_table(spark, data_dir, "bank"))
     return matched.select("row_id", "name", "country_id", "bank_id")
 
 
@@ -91,8 +96,8 @@ def branch_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored branches each branch sheet row names."""
-    matched = branches.with_branch_id(_listed_branches(spark, data_dir), read_table(spark, data_dir, "bank_branch"))
-    return matched.select("row_id", "name", "bank_id", "branch_id")
+    listed = stage(_listed_branches(spark, data_dir).select("row_id", "name", "bank_id"))
+    return branches.with_branch_id(listed, read_table(spark, data_dir, "bank_branch"))
 
 
 def stored_branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +108,11 @@ def stored_branch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses that the payer load goes on with: successful ones of runs that did not fail."""
+    """The responses that the payer load goes on with: the lists it loads, and their runs' successful lookups."""
     feed = _feed(spark, data_dir, contacts=False)
-    passed = with_run_failed(feed.where("verdict = 'ok'"), feed).where("NOT run_failed")
-    return passed.select("response_id", "run_id", "payee_code")
+    loading = payers.checked_lists(feed).where("outcome = 'loaded'").select("run_id").distinct()
+    passed = feed.where(f"verdict = 'ok' AND ({IS_LOOKUP} OR country_id IS NOT NULL)")
+    return join_on(passed, loading, ["run_id"], "left_semi").select("response_id", "run_id", "payee_code")
 
 
 def entry_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +125,10 @@ def entry_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_cash_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact that the load takes from each successful lookup that has a cash pickup."""
-    found = successful_lookups(landed_once(read_table(spark, data_dir, "partner_response")))
+    found = successful_lookups(spread(read_table(spark, data_dir, "partner_response")))
     return found.where("cash_position IS NOT NULL").selectExpr(
         "response_id", "cash_position AS position", "cash_currency AS currency", "cash_contact AS contact"
-    )
+    ).distinct()
 
 
 def unstored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,20 +140,23 @@ def unstored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored payers each accepted list entry names."""
     listed = payers.listed_payers(payers.checked_lists(_feed(spark, data_dir, contacts=False)))
-    matched = payers.with_payer_id(listed, read_table(spark, data_dir, "payer"))
-    return matched.select("response_id", "position", "name", "country_id", "payer_id")
+    names = stage(listed.select("response_id", "position", "name", "country_id"))
+    return payers.with_payer_id(names, read_table(spark, data_dir, "payer"))
 
 
 def stored_payer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that the partner's answers give for stored payers, whether or not it is new."""
     feed = _feed(spark, data_dir, contacts=True)
-    listed = payers.listed_payers(payers.checked_lists(feed))
-    return payers.proposed_payer_metadata(listed, feed, read_table(spark, data_dir, "payer")).distinct()
+    contacted = payers.with_cash_contacts(payers.listed_payers(payers.checked_lists(feed)), feed)
+    return payers.proposed_payer_metadata(contacted, read_table(spark, data_dir, "payer")).distinct()
 
 
-def linkable_banks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The banks that enabling would link, by country."""
-    return in_countries(*read_tables(spark, data_dir, "bank", "country")).selectExpr("country_id", "id AS bank_id")
+def linkable_banks(
+    spark: SparkSession, data_dir: str, country_ids: Iterable[int | str] | None = DEFAULT_ENABLED_COUNTRIES
+) -> DataFrame:
+    """The banks that enabling these countries would link, or all countries for ``None``."""
+    chosen = in_countries(*read_tables(spark, data_dir, "bank", "country"), country_ids)
+    return chosen.selectExpr("country_id", "id AS bank_id")
 
 
 def linkable_payers(spark: SparkSession, data_dir: str) -> DataFrame:

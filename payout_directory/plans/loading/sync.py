@@ -12,11 +12,11 @@ from payout_directory.operators.joins import join_on
 from payout_directory.plans.loading.countries import find_country
 from payout_directory.plans.loading.payers import (
     PAYER_KEY,
-    cash_entries,
     checked_lists,
     listed_payers,
-    load_feed,
+    load_listed,
     read_feed,
+    with_cash_contacts,
 )
 from payout_directory.sources.directory import Directory, read_tables, working_copy
 from payout_directory.sources.partner import Partner, RecordedPartner, contact_requests
@@ -27,14 +27,18 @@ from payout_directory.storage import stage
 def sync_country(
     target: Directory, partners: Mapping[str, Partner], partner_name: str, msb_id: int | str, country_id: int | str
 ) -> DataFrame:
-    """Fetch one country's payers from the named partner, load them for company ``msb_id``, and report."""
+    """Fetch one country's payers from the named partner, load them for company ``msb_id``, and report.
+
+    The report's ``load_country_id`` is the id they are stored under, a lower one if two countries share a code.
+    """
     if partner_name not in partners:
         raise ValueError(f"unsupported partner {partner_name!r}; choose from {', '.join(partners) or 'none'}")
     company_id = as_id(msb_id, "partner company id")
-    code = find_country(target, country_id).three_char_code
-    if code is None:
+    country = find_country(target, country_id)
+    if country.three_char_code is None:
         raise ValueError(f"country {country_id} has no code to ask the partner for")
-    return sync_runs(partners[partner_name].runs(target, company_id, code), target)
+    report = sync_runs(partners[partner_name].runs(target, company_id, country.three_char_code), target)
+    return report.withColumn("load_country_id", F.lit(country.load_country_id).cast("long"))
 
 
 def sync_runs(responses: DataFrame, target: Directory) -> DataFrame:
@@ -43,12 +47,12 @@ def sync_runs(responses: DataFrame, target: Directory) -> DataFrame:
     A new payer is credited to the first loaded list that names it.
     """
     feed = read_feed(responses, target.read("country"))
-    added_payers = load_feed(feed, target).added["payer"]
     lists = checked_lists(feed)
-    listed = listed_payers(lists)
+    listed = with_cash_contacts(listed_payers(lists), feed)
+    added_payers = load_listed(listed, feed, target).added["payer"]
     first_listings = listed.groupBy(*PAYER_KEY).agg(F.min("response_id").alias("response_id"))
     contributions = {
-        "cash_entries": cash_entries(listed, feed),
+        "cash_entries": listed.where("cash_contact IS NOT NULL"),
         "new_payers": join_on(first_listings, added_payers, PAYER_KEY, "left_semi"),
     }
     entries = "BIGINT(IF(outcome = 'loaded', array_size(entries), 0)) AS entries"
@@ -65,10 +69,13 @@ def sync_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_payer_lists(countries: DataFrame, partner: Partner) -> DataFrame:
-    """Ask ``partner`` for every country's payer list, and return the entries of those it could give."""
+    """Ask ``partner`` for every country's payer list, and return the entries with the answer's status and verdict.
+
+    A country whose list failed or is empty has one row without an entry.
+    """
     codes = countries.selectExpr("three_char_code AS country_code").dropna().distinct()
     answers = stage(partner.answer(codes.selectExpr("country_code", "STRING(NULL) AS payee_code")))
-    return explode_entries(parse_responses(answers), "country_code")
+    return explode_entries(parse_responses(answers), "country_code", "http_status", "verdict", outer=True)
 
 
 def fetch_payer_lists(spark: SparkSession, data_dir: str, partner: Partner | None = None) -> DataFrame:

@@ -41,18 +41,22 @@ def flat_branches(countries: DataFrame, banks: DataFrame, branches: DataFrame, m
     placed = salted_join(named, owners, ["bank_id"], by=["branch_id"]).join(
         countries.selectExpr("id AS country_id", "three_char_code AS country_code"), "country_id"
     )
-    return join_children(placed, details, "branch_id", by=list(BRANCH_KEYS)).select(
+    return join_children(stage(placed), details, "branch_id", by=list(BRANCH_KEYS)).select(
         "branch_id", "country_code", "bank_id", "bank_name", "branch_name", "payment_type_code", *BRANCH_KEYS
     )
 
 
 def publish_by_country(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the export in ``folder`` with ``rows``, in a folder per country code, and return it as written."""
+    """Replace the export in ``folder`` with ``rows``, in a folder ``country=CODE`` each, and return it as written.
+
+    A folder name cannot hold every code, so it has an escaped copy and the files have the real ``country_code``.
+    """
     spark = rows.sparkSession
     edition = batches.next_batch(spark, folder, batches.REPLACE)
+    labelled = rows.withColumn("country", F.expr("IF(country_code != '', url_encode(country_code), '(none)')"))
     # Rebalancing gives a small country one file and splits a large one over many tasks.
-    batches.batch_writer(rows.hint("rebalance", "country_code")).partitionBy("country_code").parquet(edition)
-    return spark.read.schema(rows.schema).parquet(edition).select(*rows.columns)
+    batches.batch_writer(labelled.hint("rebalance", "country")).partitionBy("country").parquet(edition)
+    return spark.read.schema(labelled.schema).parquet(edition).select(*rows.columns)
 
 
 def export_branch_directory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

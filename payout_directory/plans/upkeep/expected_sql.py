@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from payout_directory.plans.sql_parts import BRANCH_ROWS, CODES, RESPONSES, titled, valid_json, valid_object
+from payout_directory.schemas import REFERENCES
 
 
 def _orphans(table: str, column: str, parent: str) -> str:
@@ -78,3 +79,17 @@ SELECT *,
     (SELECT count(*) FROM bank_metadata c WHERE c.bank_id = d.bank_id) AS moved_metadata,
     (SELECT count(*) FROM mto_bank c WHERE c.bank_id = d.bank_id) AS moved_links
 FROM duplicate d"""
+
+_PURGED = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {column} AS parent_id, CASE
+        WHEN {column} IS NULL THEN 'null_parent'
+        WHEN {column} IN (SELECT id FROM {parent}) THEN 'removed_parent' ELSE 'unknown_parent' END AS reason
+    FROM {table} child ANTI JOIN kept_{parent} parent ON child.{column} = parent.id"""
+    for table, (column, parent) in REFERENCES.items()
+)
+
+PURGED_ROWS = f"""WITH kept_country AS (FROM country),
+kept_bank AS (FROM bank WHERE country_id IN (SELECT id FROM country)),
+kept_payer AS (FROM payer WHERE country_id IN (SELECT id FROM country)),
+kept_bank_branch AS (FROM bank_branch WHERE bank_id IN (SELECT id FROM kept_bank))
+SELECT *, count(*) AS removed_rows FROM ({_PURGED}) GROUP BY ALL"""

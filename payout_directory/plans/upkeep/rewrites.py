@@ -9,6 +9,7 @@ from payout_directory.functions.documents import canonical_json
 from payout_directory.operators.groups import first_per_key, last_per_key
 from payout_directory.operators.joins import join_on, union_all
 from payout_directory.operators.sizing import spread
+from payout_directory.operators.skew import salted_join
 from payout_directory.sources.directory import ParquetDirectory, working_copy
 from payout_directory.sources.links import LINK_TABLES, read_links
 from payout_directory.sources.responses import list_entries
@@ -65,7 +66,7 @@ def update_payer_details(target: ParquetDirectory, responses: DataFrame) -> Data
     latest = stage(last_per_key(entries, payee, recency).drop(*recency))
     address, phone = F.coalesce("new_address", "address"), F.coalesce("new_phone", "phone_number")
     unchanged = address.eqNullSafe(F.col("address")) & phone.eqNullSafe(F.col("phone_number"))
-    updated = join_on(target.read("payer_metadata"), latest, payee, "left").withColumns(
+    updated = salted_join(target.read("payer_metadata"), latest, payee, ["payer_id", "data"], "left").withColumns(
         {"address": address, "phone_number": phone, "changed": ~unchanged}
     )
     target.replace("payer_metadata", updated)
@@ -95,8 +96,8 @@ def merge_banks(target: ParquetDirectory) -> DataFrame:
     moved = []
     for table, counter in _BANK_CHILDREN.items():
         rows = target.read(table)
-        repointed = rows.join(merges, "bank_id", "left").withColumn("bank_id", F.coalesce("survivor_id", "bank_id"))
-        target.replace(table, repointed)
+        matched = salted_join(rows, merges, ["bank_id"], by=rows.columns, how="left")
+        target.replace(table, matched.withColumn("bank_id", F.coalesce("survivor_id", "bank_id")))
         moved.append(rows.select("bank_id", F.lit(counter).alias("counter")))
     target.replace("bank", target.read("bank").join(merges.selectExpr("bank_id AS id"), "id", "left_anti"))
     counts = union_all(moved).groupBy("bank_id").agg(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html
+import json
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -94,6 +97,16 @@ class Credentials:
         """Both tokens as the service expects them."""
         return f"{self.access_token}:{self.secret_token}"
 
+    def redact(self, text: str) -> str:
+        """The text without either token, be it quoted as it is or escaped for a URL, JSON or HTML."""
+        spellings = set()
+        for token in filter(None, (self.header_value(), self.access_token, self.secret_token)):
+            in_json = json.dumps(token)[1:-1]
+            in_url = (urllib.parse.quote(token), urllib.parse.quote(token, safe=""), urllib.parse.quote_plus(token))
+            spellings |= {token, *in_url, in_json, in_json.replace("/", "\\/"), html.escape(token)}
+        pattern = "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+        return re.sub(pattern, "[credentials]", text, flags=re.IGNORECASE)
+
 
 def send_over_http(request: urllib.request.Request, timeout_seconds: float) -> tuple[int, str]:
     """The status and body of one call. Raises ``TimeoutError`` also if the body trickles in too slowly."""
@@ -142,8 +155,7 @@ class WebPartner(Partner):
         except (OSError, HTTPException):
             return (*asked, None, None, None)
         # Error pages sometimes quote the request's headers.
-        body = body.replace(self.credentials.header_value(), "[credentials]")
-        return (*asked, int((time.monotonic() - started) * 1000), status, body)
+        return (*asked, int((time.monotonic() - started) * 1000), status, self.credentials.redact(body))
 
     def _request(self, country_code: str, payee_code: str | None) -> urllib.request.Request:
         if payee_code is None:

@@ -1,18 +1,23 @@
 """Parquet and database directories, and the shared folder that jobs work in."""
 
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from payout_directory import schemas, storage
 from payout_directory.operators.sizing import side_by_side
 from payout_directory.plans.loading import banks, enablement, expected_sql, refresh
 from payout_directory.plans.reports import preview
-from payout_directory.sources.database import DatabaseDirectory, DatabaseSettings, embedded_database
+from payout_directory.sources import batches
+from payout_directory.sources.database import DatabaseDirectory
 from payout_directory.sources.directory import ParquetDirectory, working_copy
+from payout_directory.sources.jdbc import Database, DatabaseSettings, embedded_database
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 ABC = (1, "Abc Bank", 1)
@@ -53,6 +58,25 @@ def test_a_write_that_fails_adds_nothing(spark, directory_with):
     assert_rows(directory.read("bank"), [ABC, (8, "Bank", 1)])
 
 
+def test_appends_that_start_together_are_both_kept(spark, directory_with, monkeypatch):
+    directory = directory_with()
+    monkeypatch.setattr(batches, "last_number", lambda spark, folder: 0)
+    rows = [frame(spark, "id name country_id", [(key, "Bank", 1)]) for key in (1, 2)]
+    side_by_side(spark, lambda: directory.append("bank", rows[0]), lambda: directory.append("bank", rows[1]))
+    assert_rows(directory.read("bank"), [(1,), (2,)], "id")
+
+
+def test_many_appends_are_folded_without_rewriting_the_original_rows(spark, directory_with, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 2)
+    directory = directory_with(bank=[ABC])
+    for key in range(2, 7):
+        directory.append("bank", frame(spark, "id name country_id", [(key, "Bank", 1)]))
+        directory.fold_appends("bank")
+    assert_rows(directory.read("bank"), zip(range(1, 7)), "id")
+    assert len(batches.live_batches(spark, f"{directory.folder}/bank")) == 2
+    assert any(file.endswith("/bank.parquet") for file in directory.read("bank").inputFiles())
+
+
 def test_only_derived_tables_may_be_missing(spark, tmp_path):
     directory = ParquetDirectory(spark, tmp_path)
     assert directory.read("sheet_reject").isEmpty()
@@ -134,6 +158,82 @@ def test_rows_that_are_sent_to_the_database_twice_arrive_once(spark, directory_w
     assert_rows(target.read("bank_metadata"), rows)
 
 
+@pytest.fixture
+def ledger(spark, database):
+    """A database with a table that the directory knows nothing of."""
+    connected = Database(spark, database)
+    connected.execute(
+        "CREATE TABLE ledger (entry INT NOT NULL, note VARCHAR(4), amount DECIMAL(5, 2), booked TIMESTAMP, "
+        "due DATE, rate REAL, remark CLOB, origin VARCHAR(9) DEFAULT 'import')"
+    )
+    return connected
+
+
+def test_text_is_appended_in_the_types_of_any_table_and_previewed(spark, ledger):
+    texts = [("2", " é\n", "1.500", "2025-03-30 02:30:00.000001", "2025-01-31"), ("1", None, "-1e2", None, None)]
+    ledger.append("LEDGER", frame(spark, "Entry note amount booked due", texts))
+    expected = [
+        (1, None, Decimal(-100), None, None, "import", 2),
+        (2, " é\n", Decimal("1.5"), datetime(2025, 3, 30, 2, 30, 0, 1), date(2025, 1, 31), "import", 2),
+    ]
+    columns = ["entry", "note", "amount", "booked", "due", "origin"]
+    assert_rows(preview.preview(ledger, "ledger", columns), expected)
+    assert_rows(preview.preview(ledger, "ledger", columns, 1), expected[:1])
+
+
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [
+        ("entry", "1.5"),
+        ("entry", "3000000000"),
+        ("entry", None),
+        ("note", "abcd "),
+        ("note", "abc🏦"),
+        ("amount", "1.005"),
+        ("amount", "1000"),
+        ("booked", "2025-01-01 00:00:00.0000001"),
+        ("booked", "2025-01-01 00:00:00+02:00"),
+        ("due", "2025-01-01 12:00"),
+        ("rate", "1e60"),
+        pytest.param("remark", "x" * 40_000, id="remark-too-long"),
+    ],
+)
+def test_a_value_that_its_column_cannot_hold_is_refused(spark, ledger, column, value):
+    rows = {"entry": "1", column: value}
+    with pytest.raises(ValueError, match=f"ledger.{column} .* cannot hold 1 "):
+        ledger.append("ledger", spark.range(1).select(*(F.lit(v).cast("string").alias(k) for k, v in rows.items())))
+    assert ledger.browse("ledger").isEmpty()
+
+
+def test_what_the_database_lacks_is_refused_and_what_it_has_is_shown(spark, ledger, directory_with):
+    with pytest.raises(ValueError, match="unknown table"):
+        preview.preview(ledger, "ledger; --")
+    with pytest.raises(ValueError, match="no column total"):
+        ledger.append("ledger", frame(spark, "total", [("1",)]))
+    directory = DatabaseDirectory(ledger.settings, directory_with(bank=[ABC]))
+    directory.import_table("bank")
+    ledger.execute("ALTER TABLE bank ADD COLUMN swift VARCHAR(11) DEFAULT 'none'")
+    assert_rows(preview.preview(directory, "bank", ["name", "swift"]), [("Abc Bank", "none", 1)])
+    assert preview.preview(directory, "ledger").isEmpty()
+
+
+def test_a_failed_write_leaves_no_table_behind(spark, ledger, monkeypatch):
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        ledger.append("ledger", frame(spark, "entry", [(1,)]))
+    with pytest.raises(ValueError, match="the database has ledger$"):
+        ledger.browse("transit")
+
+
+def test_another_writers_banks_are_not_reported_as_added(spark, directory_with, database, monkeypatch):
+    target = DatabaseDirectory(database, directory_with(bank=[ABC]))
+    target.import_table("bank")
+    save, intrude = DataFrameWriter.save, "INSERT INTO bank (name, country_id) VALUES ('Theirs', 1)"
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), target.database.execute(intrude)))
+    assert_rows(target.append_with_ids("bank", frame(spark, "name country_id", [("Ours", 1)])), [(3, "Ours", 1)])
+
+
 def test_database_settings_do_not_show_credentials():
     # The address and password are made up for the test.
     assert "hunter" not in repr(

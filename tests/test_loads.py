@@ -2,16 +2,21 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from payout_directory.plans.loading import expected_sql, refresh
+from payout_directory.operators import sizing
+from payout_directory.plans.loading import appending, delivery, expected_sql, refresh, steps
 from payout_directory.plans.loading.banks import run_bank_load
 from payout_directory.plans.loading.branches import run_branch_load
+from payout_directory.plans.loading.countries import country_by_id
 from payout_directory.plans.loading.payers import run_payer_load
 from payout_directory.plans.upkeep.findings import orphan_counts
 from payout_directory.sources.directory import working_copy
+from payout_directory.sources.sheet_files import read_sheet_folder
 from tests.support import (
     FailingDirectory,
     assert_rows,
+    at,
     bag,
     bank_row,
     branch_row,
@@ -51,12 +56,69 @@ def test_sheets_by_country_code_load_and_unknown_codes_are_reported(spark, direc
     sheet = pd.DataFrame({"name": ["crédit"], "bank_code": ["0101"], "company_id": [3]})
     result = run_bank_load({"BBB": sheet, "ZZZ": sheet}, target)
     assert_rows(result.added["bank_metadata"], [(bank_document("Crédit", "0101", "BBB"), 1, 3)])
-    assert_rows(result.rejected, [("bank_sheet", None, "ZZZ", "crédit", "unknown_country")])
+    assert_rows(result.rejected.drop("row_id"), [("bank_sheet", "ZZZ", "crédit", "unknown_country")])
 
     branches = frame(spark, "name bank_name", [("main", "CRÉDIT")])
     result = run_branch_load({"AAA": branches, "BBB": branches}, target)
     assert_rows(result.added["bank_branch"], [(1, "Main", 1, "D")])
-    assert_rows(result.rejected, [("branch_sheet", None, "AAA", "CRÉDIT", "unknown_bank")])
+    assert_rows(result.rejected.drop("row_id"), [("branch_sheet", "AAA", "CRÉDIT", "unknown_bank")])
+
+
+@pytest.mark.parametrize("as_files", [False, True])
+def test_every_rejected_row_is_reported_once_although_sheets_have_no_ids(spark, directory_with, tmp_path, as_files):
+    target = directory_with()
+
+    def newly_rejected(names):
+        sheet = pd.DataFrame({"name": names, "bank_name": "Unknown Bank"})
+        folder = tmp_path / str(len(names)) / "country_code=AAA"
+        folder.mkdir(parents=True, exist_ok=True)
+        sheet.to_csv(folder / "sheet.csv", index=False)
+        sheets = read_sheet_folder(spark, str(folder.parent)) if as_files else {"AAA": sheet}
+        return run_branch_load(sheets, target, metadata=False).rejected.count()
+
+    first, second = [f"Branch {number}" for number in range(100)], ["Main", "Quay"] * 25
+    assert [newly_rejected(names) for names in (first, second, second[::-1])] == [100, 50, 0]
+
+
+def test_one_delivery_loads_only_its_day_and_parses_no_untouched_metadata(directory_with, monkeypatch):
+    target = directory_with(
+        bank=[ABC],
+        bank_branch=[(1, "Main", 1, "D"), (2, "Untouched", 1, "D")],
+        branch_metadata=[("untouched", 2, 7)],
+        bank_sheet=[bank_row("old bank"), bank_row("new bank", issued_at=at(days=3))],
+        branch_sheet=[
+            branch_row("yesterday", issued_at=at(hours=23)),
+            branch_row("main", issued_at=at(days=1)),
+            branch_row("quay", "New Bank", issued_at=at(days=1)),
+            branch_row("abroad", country_code="ZZZ", issued_at=at(days=1, hours=9)),
+        ],
+    )
+    digest = appending.document_digest
+    tripwire = F.when(F.col("data") == "untouched", F.raise_error("parsed"))
+    monkeypatch.setattr(appending, "document_digest", lambda column: tripwire.otherwise(digest(column)))
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    stored = target.read("bank"), target.read("bank_branch")
+    sheets = [delivery.newest_day(target.read(table)) for table in ("bank_sheet", "branch_sheet")]
+
+    result = delivery.run_delivery(*sheets, target)
+    expected = [
+        ("bank", 1, "New Bank", None, None, None, None, None),
+        ("bank_metadata", 1, "New Bank", None, None, None, 1, bank_document("New Bank", "01")),
+        ("bank_branch", 1, "New Bank", None, "Quay", None, None, None),
+        ("branch_metadata", 1, "New Bank", None, "Quay", None, 7, '{"BranchName":"Quay"}'),
+        ("branch_metadata", 1, "Abc Bank", 1, "Main", 1, 7, '{"BranchName":"Main"}'),
+    ]
+    assert_rows(delivery.describe_delivery(result.added, *stored), expected)
+    assert_rows(result.rejected, [("ZZZ", "unknown_country")], "country_code", "reason")
+    assert all(rows.isEmpty() for rows in delivery.run_delivery(*sheets, target).added.values())
+
+
+def test_countries_are_found_by_text_ids_with_the_id_that_loads_use(spark, directory_with):
+    folder = directory_with(country=[(3, "Aland", "AAA"), (8, "Old Aland", "AAA"), (9, None, None), (10, "B", "aaa")]).folder
+    found = country_by_id(spark, folder, ["008", "8", 9, "10", "999"])
+    assert_rows(found, [(8, "Old Aland", "AAA", 3), (9, None, None, None), (10, "B", "aaa", 10)])
+    with pytest.raises(ValueError, match="whole number"):
+        country_by_id(spark, folder, ["8.0"])
 
 
 def test_a_branch_is_added_under_every_bank_of_that_name(directory_with):
@@ -133,6 +195,28 @@ def test_one_bad_response_keeps_its_whole_run_from_loading(directory_with):
     assert_rows(result.rejected, reasons, "run_id", "reason")
 
 
+def test_a_body_that_repeats_a_key_loads_with_the_last_value(directory_with):
+    noted = USD_CONTACT[:-1] + ',"Note":"first","Note":"last"}'
+    responses = [
+        response('{"PayerList": [], "PayerList": [{"PayeeName": "Old", "PayeeName": "Kiosk", "PayeeCode": "P1"}]}'),
+        response(f'{{"StatusCode": 1, "StatusCode": 0, "PointOfContactList": ["text", {noted}]}}', "P1"),
+    ]
+    target = directory_with(partner_response=responses)
+    for _ in range(2):
+        assert run_payer_load(target.read("partner_response"), target).rejected.isEmpty()
+    assert_rows(target.read("payer"), [(1, "Kiosk", 1)])
+    assert_rows(target.read("payer_metadata"), [(noted,)], "data")
+
+
+def test_the_steps_pass_and_reject_what_the_load_does(spark, directory_with):
+    abroad = {"run_id": 2, "country_code": "ZZZ"}
+    responses = [payer_list(response_id=1), lookup("P1", response_id=2), lookup("P2", status=1, response_id=3)]
+    responses += [payer_list(response_id=4, **abroad), lookup("P1", response_id=5, **abroad)] * 2
+    folder = directory_with(partner_response=responses, bank_sheet=[bank_row("Abc", country_code="aaa")]).folder
+    assert_rows(steps.usable_responses(spark, folder), [(1, 1, None), (2, 1, "P1")])
+    assert_rows(steps.unknown_codes(spark, folder), [("ZZZ", "partner_response", 1), ("aaa", "bank_sheet", 1)])
+
+
 def test_a_payer_whose_title_case_is_not_stable_is_added_once(directory_with):
     responses = [payer_list(entry("İZMİR", "P1")), lookup("P1", contact(Max=20000000.0, Note="🏦"))]
     target = directory_with(partner_response=responses)

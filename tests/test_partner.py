@@ -86,6 +86,27 @@ def test_a_sync_refuses_bad_arguments(directory_with, arguments, refusal):
         sync.sync_country(directory_with(country=[(1, "Aland", "AAA"), (2, "Nowhere", None)]), PARTNERS, *arguments)
 
 
+def test_each_token_is_removed_however_it_is_quoted():
+    echoed = 'a b/c+d k/1 | a%20b%2Fc%2Bd%3Ak%2f1 | a+b%2Fc%2Bd | "k\\/1" | other'
+    cleaned = '[credentials] [credentials] | [credentials] | [credentials] | "[credentials]" | other'
+    assert Credentials("a b/c+d", "k/1").redact(echoed) == cleaned
+
+
+def test_a_sync_tells_which_of_two_ids_of_a_code_it_stores_under(directory_with):
+    target = directory_with(country=[(1, "Aland", "AAA"), (7, "New Aland", "AAA")])
+    assert_rows(sync.sync_country(target, PARTNERS, "acme", 5, 7), [(1,)], "load_country_id")
+
+
+def test_a_country_whose_list_fails_is_still_reported(spark, directory_with):
+    countries = [(key, None, code) for key, code in enumerate(["AAA", "BBB", "CCC", "DDD"])]
+    responses = [
+        payer_list(entry("Kiosk", "P1")), payer_list(country_code="BBB", http_status=503), payer_list(country_code="CCC")
+    ]
+    lists = sync.fetch_payer_lists(spark, directory_with(country=countries, partner_response=responses).folder)
+    expected = [("AAA", 200, "ok", "Kiosk"), ("BBB", 503, "http_error", None), ("CCC", 200, "ok", None)]
+    assert_rows(lists, [*expected, ("DDD", 404, "http_error", None)], "country_code", "http_status", "verdict", "payee_name")
+
+
 def test_calls_are_limited_in_number_at_a_time(spark, tmp_path):
     log = tmp_path / "calls"
     partner = WebPartner(BASE_URL, CREDENTIALS, max_concurrent_calls=2, send=partial(logged_call, log))

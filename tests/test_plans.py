@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from payout_directory.operators import ordering, sizing
+from payout_directory.operators import sizing
 from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_sharing
 from payout_directory.operators.skew import join_children, repeated, salted_join
 from payout_directory.plans.feeds import contacts
+from payout_directory.plans.loading import banks, branches, delivery, payers, refresh, steps
 from payout_directory.plans.loading import expected_sql as loading_sql
-from payout_directory.plans.loading import refresh
-from payout_directory.plans.loading.countries import in_countries
+from payout_directory.plans.loading.countries import country_by_id, in_countries
 from payout_directory.plans.matching import bank_names, outlets
 from payout_directory.plans.matching import expected_sql as matching_sql
 from payout_directory.plans.reports import expected_sql as reports_sql
@@ -20,12 +20,14 @@ from payout_directory.plans.reports import exports
 from payout_directory.plans.sheets import expected_sql as sheets_sql
 from payout_directory.plans.sheets import profiling, repairs
 from payout_directory.plans.upkeep import expected_sql as upkeep_sql
-from payout_directory.plans.upkeep import findings
+from payout_directory.plans.upkeep import findings, orphans
 from payout_directory.sources.directory import read_tables
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 SIZE_DEPENDENT = {
     refresh.load_directory: loading_sql.TABLE_GROWTH,
+    delivery.load_one_delivery: loading_sql.DELIVERY_ROWS,
+    orphans.purge_orphans: upkeep_sql.PURGED_ROWS,
     bank_names.place_by_routing_number: matching_sql.BANKS_BY_ROUTING_NUMBER,
     outlets.similar_payer_names: matching_sql.SIMILAR_NAMES,
     exports.export_branch_directory: reports_sql.FLAT_BRANCHES,
@@ -59,7 +61,6 @@ def largest_share(rows):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=lambda job: job.__name__)
 def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, many_partitions, monkeypatch, job):
     monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(ordering, "ONE_SLICE_BYTES", 0)
     assert_matches_sql(job(spark, awkward_dir), SIZE_DEPENDENT[job], awkward_dir)
 
 
@@ -71,6 +72,17 @@ def test_salting_evens_out_a_dominant_key_without_changing_the_join(spark, many_
     assert largest_share(salted) < 0.25
 
 
+@pytest.mark.parametrize("resolve", [banks.with_bank_id, branches.with_branch_id, payers.with_payer_id])
+def test_ids_are_resolved_by_many_tasks_when_one_name_has_half_the_rows(spark, many_partitions, resolve):
+    parents = ("1L AS country_id", "1L AS bank_id") if resolve is branches.with_branch_id else ("1L AS country_id",)
+    listed = spark.range(40_000, numPartitions=8).selectExpr(
+        "id AS row_id", "id AS response_id", "0 AS position", "STRING(id % 2 * id % 1000) AS name", *parents
+    )
+    resolved = resolve(listed, spark.range(1000).selectExpr("id", "STRING(id) AS name", *parents))
+    assert resolved.count() == 40_000
+    assert largest_share(resolved) < 0.25
+
+
 def test_the_children_of_one_parent_are_joined_by_many_tasks(spark, many_partitions, skewed):
     parents = spark.range(1200).toDF("key")
     joined = join_children(parents, skewed, "key", by=["id"])
@@ -104,8 +116,8 @@ def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
 
 
 def test_the_pairs_of_two_common_names_are_made_by_many_tasks(spark):
-    payers = spark.range(400).selectExpr("id", "'Quick Cash Outlet ' || id % 2 AS name", "1L AS country_id")
-    across = outlets.similar_names(payers).where("similarity < 1")
+    named = spark.range(400).selectExpr("id", "'Quick Cash Outlet ' || id % 2 AS name", "1L AS country_id")
+    across = outlets.similar_names(named).where("similarity < 1")
     assert across.count() == 200 * 200
     assert largest_share(across) < 0.25
 
@@ -126,9 +138,17 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     )
 
 
-def test_a_body_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan_of):
-    plan = plan_of(contacts.contact_field_census(spark, sample_dir))
-    assert plan.count("parseJson") == 1
+def test_country_ids_given_as_text_reach_the_scan(spark, sample_dir, plan_of):
+    assert "In(id, [3,8])" in plan_of(country_by_id(spark, sample_dir, ["3", "008"]))
+    assert "In(country_id, [1,2,3,8])" in plan_of(steps.linkable_banks(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [contacts.contact_field_census, contacts.flatten_contacts, steps.first_cash_pickups])
+def test_a_body_is_checked_once_in_the_jvm_and_never_shuffled(spark, awkward_dir, plan_of, job):
+    plan = plan_of(job(spark, awkward_dir))
+    assert plan.count("StructField(seal,") == 1
+    assert "EqualTo(http_status,200)" in plan
+    assert not re.search(r"\) Exchange\nInput .*body#", plan)
     assert "Python" not in plan
 
 

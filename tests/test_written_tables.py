@@ -8,7 +8,7 @@ import pytest
 
 from payout_directory.plans.reports import exports
 from payout_directory.plans.sheets.consolidation import merge_branch_details
-from payout_directory.plans.upkeep import rewrites
+from payout_directory.plans.upkeep import orphans, rewrites
 from payout_directory.sources.directory import working_copy
 from payout_directory.sources.links import read_links
 from tests.support import assert_rows, at, bag, branch_row
@@ -56,6 +56,35 @@ def test_merging_moves_every_row_to_the_surviving_bank(target):
     assert rewrites.merge_banks(target).isEmpty()
 
 
+def test_a_purge_that_is_cut_short_ends_with_every_orphan_in_quarantine_once(directory_with, monkeypatch):
+    directory = directory_with(
+        bank=[(1, "Kept", 1), (2, "Abroad", 99)],
+        bank_branch=[(1, "Main", 1, "D"), (2, "Quay", 2, "D"), (3, "Lost", None, None)],
+        branch_metadata=[("{}", 1, 7), ("{}", 1, 7), ("{}", 2, 7), ("{}", 2, 7), (None, 9, 7)],
+        mto_payer=[("a", at(microseconds=1), 5, 101)],
+    )
+    expected = [
+        ("bank", 99, "unknown_parent", 1),
+        ("bank_branch", 2, "removed_parent", 1),
+        ("bank_branch", None, "null_parent", 1),
+        ("branch_metadata", 2, "removed_parent", 2),
+        ("branch_metadata", 9, "unknown_parent", 1),
+        ("mto_payer", 5, "unknown_parent", 1),
+    ]
+    replace = directory.replace
+    with monkeypatch.context() as cut_short:
+        cut_short.setattr(directory, "replace", lambda table, rows: table == "bank" or replace(table, rows))
+        assert_rows(orphans.remove_orphans(directory), expected)
+    assert_rows(orphans.remove_orphans(directory), expected[:1])
+
+    quarantine = directory.read("orphan_row")
+    assert_rows(quarantine.groupBy("table_name", "parent_id", "reason").count(), expected)
+    link = json.loads(quarantine.where("table_name = 'mto_payer'").first().content)
+    assert link == {"id": "a", "created_at": "2025-03-01T00:00:00.000001", "payer_id": 5, "mto_id": 101}
+    assert_rows(directory.read("bank"), [(1, "Kept", 1)])
+    assert_rows(directory.read("branch_metadata"), [("{}", 1, 7)] * 2)
+
+
 def test_late_and_repeated_sheets_do_not_undo_newer_details(directory_with):
     batches = [
         (branch_row("Main", issued_at=at(days=5), address="New Road", city=None), ("New Road", None, "inserted")),
@@ -76,15 +105,25 @@ def test_a_second_export_replaces_the_first(spark, directory_with, tmp_path):
 
     def published():
         edition = exports.current_edition(spark, str(tmp_path))
-        folders = sorted(path.name for path in Path(edition.removeprefix("file:")).glob("country_code=*"))
+        folders = sorted(path.name for path in Path(edition.removeprefix("file:")).glob("country=*"))
         return folders, sorted(bag(spark.read.parquet(edition), "branch_id"))
 
     with pytest.raises(FileNotFoundError):
         published()
     exports.export_branch_directory(spark, first.folder, str(tmp_path))
-    assert published() == (["country_code=AAA", "country_code=BBB"], [(1,), (2,)])
+    assert published() == (["country=AAA", "country=BBB"], [(1,), (2,)])
     exports.export_branch_directory(spark, second.folder, str(tmp_path))
-    assert published() == (["country_code=BBB"], [(3,)])
+    assert published() == (["country=BBB"], [(3,)])
+
+
+def test_an_export_keeps_every_country_code_as_it_is(spark, directory_with):
+    codes = list(enumerate(["", None, "007", "A/B ", "Лист", "__HIVE_DEFAULT_PARTITION__"]))
+    directory = directory_with(
+        country=[(key, None, code) for key, code in codes],
+        bank=[(key, "Abc", key) for key, _ in codes],
+        bank_branch=[(key, "Main", key, "D") for key, _ in codes],
+    )
+    assert_rows(exports.export_branch_directory(spark, directory.folder), codes, "branch_id", "country_code")
 
 
 def test_bank_pages_are_json_lines_of_at_most_500_branches(spark, directory_with, tmp_path, many_partitions):
