@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import fill_missing
-from payout_directory.operators.sizing import spread
+from payout_directory.operators.sizing import MAX_BROADCAST_KEYS, spread
+from payout_directory.storage import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,6 +30,15 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def broadcast_if_few(rows: DataFrame, entries: Column | int = 1) -> DataFrame:
+    """Stage the small side of a join with texts, to be broadcast if it has at most ``MAX_BROADCAST_KEYS`` entries.
+
+    Then the texts stay where they are read. Beyond that bound the join shuffles them, with the same result.
+    """
+    rows = stage(rows)
+    return F.broadcast(rows) if (rows.agg(F.sum(F.lit(entries))).first()[0] or 0) <= MAX_BROADCAST_KEYS else rows
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

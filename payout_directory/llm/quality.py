@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import fill_missing
-from payout_directory.llm.corpus import WORD, array_sum, let, row_key, split_words, unused_name, with_fields
+from payout_directory.llm.corpus import WORD, array_sum, broadcast_if_few, let, row_key, split_words, unused_name, with_fields
 from payout_directory.operators.joins import join_on
 from payout_directory.storage import stage
 
@@ -49,7 +49,8 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     """
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
     hosted = row_key().withField("host", F.xxhash64(host))
-    boilerplate = _boilerplate(docs.select(hosted.alias("key"), "text"), rules).toDF(key, removed)
+    found = _boilerplate(docs.select(hosted.alias("key"), "text"), rules).toDF(key, removed)
+    boilerplate = broadcast_if_few(found, F.array_size(removed))
     joined = with_fields(docs, text_measures("text")).withColumn(key, hosted).join(boilerplate, key, "left")
 
     lines, n_words = F.col(removed), F.col("n_words")
