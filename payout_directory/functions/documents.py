@@ -130,7 +130,8 @@ def plainly_spelt(text: Column | str) -> Column:
     """Undo what ``from_json`` does to an object that it copies: exponents for large amounts, escapes for emoji."""
     tokens = F.regexp_extract_all(text, F.lit(rf'{JSON_STRING}|-?\d[\d.eE+-]*+|[^"\d-]++'), 0)
     respelt = F.transform(tokens, lambda t: F.when(t.startswith('"'), _plain_string(t)).otherwise(without_exponent(t)))
-    return F.coalesce(F.when(F.rlike(text, F.lit(f"{_EXPONENT}|{_ESCAPED_SURROGATE}")), F.array_join(respelt, "")), text)
+    is_respelt = F.rlike(text, F.lit(f"{_EXPONENT}|{_ESCAPED_SURROGATE}"))
+    return F.coalesce(F.when(is_respelt, F.array_join(respelt, "")), text)
 
 
 def canonical_json(column: str) -> Column:
@@ -229,4 +230,5 @@ def _decoded(string: Column) -> Column:
 
 
 def _plain_string(string: Column) -> Column:
-    return F.when(string.contains("\\") & ~string.rlike(_LONE_SURROGATE), json_string(_decoded(string))).otherwise(string)
+    can_be_respelt = string.contains("\\") & ~string.rlike(_LONE_SURROGATE)
+    return F.when(can_be_respelt, json_string(_decoded(string))).otherwise(string)

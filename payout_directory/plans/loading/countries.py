@@ -28,7 +28,9 @@ def countries_with_ids(countries: DataFrame, country_ids: Iterable[int | str]) -
     return with_country_id(asked, countries, "left").selectExpr(*countries.columns, "country_id AS load_country_id")
 
 
-def country_by_id(spark: SparkSession, data_dir: str, country_ids: Iterable[int | str] = DEFAULT_COUNTRY_IDS) -> DataFrame:
+def country_by_id(
+    spark: SparkSession, data_dir: str, country_ids: Iterable[int | str] = DEFAULT_COUNTRY_IDS
+) -> DataFrame:
     """Look countries up by ids given as integers or text. An unknown id gives no row; any other text is refused."""
     return countries_with_ids(read_table(spark, data_dir, "country"), country_ids)
 

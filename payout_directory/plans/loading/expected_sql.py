@@ -155,7 +155,8 @@ DELIVERY_ROWS = f"""WITH {_NEWEST_DAYS}, {_SHEET_LOADS}
 SELECT table_name, b.country_id, b.name AS bank_name, b.stored_id AS stored_bank_id, branch_name, stored_branch_id,
     company_id, data
 FROM (
-    SELECT 'branch_metadata' AS table_name, bank_id, name AS branch_name, stored_id AS stored_branch_id, company_id, data
+    SELECT 'branch_metadata' AS table_name, bank_id, name AS branch_name, stored_id AS stored_branch_id,
+        company_id, data
     FROM new_branch_metadata
     UNION ALL SELECT 'bank_branch', bank_id, name, NULL, NULL, NULL FROM new_bank_branch
     UNION ALL SELECT 'bank_metadata', bank_id, NULL, NULL, company_id, data FROM new_bank_metadata
@@ -179,7 +180,8 @@ FROM country c"""
 LINKABLE_BANKS = """SELECT country_id, id AS bank_id FROM bank
 WHERE country_id IN (SELECT id FROM country WHERE id IN (1, 2, 3, 8))"""
 
-COUNTRIES_BY_ID = """SELECT *, (SELECT min(id) FROM country o WHERE o.three_char_code = c.three_char_code) AS load_country_id
+COUNTRIES_BY_ID = """SELECT *,
+    (SELECT min(id) FROM country o WHERE o.three_char_code = c.three_char_code) AS load_country_id
 FROM country c WHERE id IN (3, 8, 61, 62, 63, 999)"""
 
 HANDED_OVER_LINKS = """SELECT id AS link_id, created_at AS linked_at, payer_id AS payer_ref,

@@ -71,7 +71,7 @@ def with_payer_id(listed: DataFrame, payers: DataFrame, by: Sequence[str] = ("re
 
 
 def with_cash_contacts(listed: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add the ``cash_contact`` and ``cash_currency`` of each entry's lookup, if any. Staged, as every write reads it."""
+    """Add the ``cash_contact`` and ``cash_currency`` of each entry's lookup, if any. Staged, as all writes read it."""
     return stage(with_lookup(listed.drop("payee_name", "city"), feed, "cash_contact", "cash_currency"))
 
 

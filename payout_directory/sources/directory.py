@@ -83,7 +83,7 @@ class ParquetDirectory:
         return self._write(table, rows, batches.REPLACE)
 
     def fold_appends(self, table: str) -> None:
-        """Rewrite many recent appends as one, so that the folders to read grow only with the logarithm of the writes."""
+        """Rewrite many recent appends as one, so that the folders to read grow with the logarithm of the writes."""
         while crowd := batches.foldable(batches.live_batches(self.spark, f"{self.folder}/{table}")):
             self._write(table, self.spark.read.schema(schemas.schema_of(table)).parquet(*crowd), batches.fold_of(crowd))
 

@@ -64,7 +64,8 @@ def read_sheet_folder(spark: SparkSession, folder: str, table: str = "branch_she
     width = _check_headers(files, REQUIRED_COLUMNS[table]) + SPARE_CELLS
     # With one column more than any file has, the parser pads short lines instead of calling them malformed.
     positions = ", ".join(f"cell_{index} STRING" for index in range(width + 1))
-    lines = _reader(spark).schema(positions).options(**_DIALECT).csv(folder, header=True, multiLine=True, maxColumns=width)
+    reader = _reader(spark).schema(positions).options(**_DIALECT)
+    lines = reader.csv(folder, header=True, multiLine=True, maxColumns=width)
     cells = lines.select("_metadata.file_path", F.array(*lines.columns[:width]).alias("cells"))
 
     def cell(column: str) -> Column:

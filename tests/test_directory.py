@@ -230,7 +230,8 @@ def test_another_writers_banks_are_not_reported_as_added(spark, directory_with,
     target = DatabaseDirectory(database, directory_with(bank=[ABC]))
     target.import_table("bank")
     save, intrude = DataFrameWriter.save, "INSERT INTO bank (name, country_id) VALUES ('Theirs', 1)"
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), target.database.execute(intrude)))
+    execute = target.database.execute
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **to: (save(writer, **to), execute(intrude)))
     assert_rows(target.append_with_ids("bank", frame(spark, "name country_id", [("Ours", 1)])), [(3, "Ours", 1)])
 
 

@@ -120,7 +120,8 @@ def test_a_document_of_over_128_mib_is_read(spark):
     body = F.concat(F.lit('{"Padding": ['), F.repeat(F.concat(F.lit(f'"{"x" * 1000}'), "id", F.lit('",')), 140_000))
     rows = spark.range(1).select(F.concat(body, F.lit('0], "List": [{"Name": "Kiosk"}]}')).alias("body"))
     names = documents.objects("body", "List", documents.text_fields(["Name"]))["Name"]
-    assert rows.select(documents.is_object("body"), documents.has_key("body", "List"), names).first() == (True, True, ["Kiosk"])
+    found = rows.select(documents.is_object("body"), documents.has_key("body", "List"), names).first()
+    assert found == (True, True, ["Kiosk"])
 
 
 def test_documents_are_compared_by_value(spark):

@@ -114,7 +114,8 @@ def test_one_delivery_loads_only_its_day_and_parses_no_untouched_metadata(direct
 
 
 def test_countries_are_found_by_text_ids_with_the_id_that_loads_use(spark, directory_with):
-    folder = directory_with(country=[(3, "Aland", "AAA"), (8, "Old Aland", "AAA"), (9, None, None), (10, "B", "aaa")]).folder
+    countries = [(3, "Aland", "AAA"), (8, "Old Aland", "AAA"), (9, None, None), (10, "B", "aaa")]
+    folder = directory_with(country=countries).folder
     found = country_by_id(spark, folder, ["008", "8", 9, "10", "999"])
     assert_rows(found, [(8, "Old Aland", "AAA", 3), (9, None, None, None), (10, "B", "aaa", 10)])
     with pytest.raises(ValueError, match="whole number"):

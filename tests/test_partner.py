@@ -100,11 +100,14 @@ def test_a_sync_tells_which_of_two_ids_of_a_code_it_stores_under(directory_with)
 def test_a_country_whose_list_fails_is_still_reported(spark, directory_with):
     countries = [(key, None, code) for key, code in enumerate(["AAA", "BBB", "CCC", "DDD"])]
     responses = [
-        payer_list(entry("Kiosk", "P1")), payer_list(country_code="BBB", http_status=503), payer_list(country_code="CCC")
+        payer_list(entry("Kiosk", "P1")),
+        payer_list(country_code="BBB", http_status=503),
+        payer_list(country_code="CCC"),
     ]
     lists = sync.fetch_payer_lists(spark, directory_with(country=countries, partner_response=responses).folder)
     expected = [("AAA", 200, "ok", "Kiosk"), ("BBB", 503, "http_error", None), ("CCC", 200, "ok", None)]
-    assert_rows(lists, [*expected, ("DDD", 404, "http_error", None)], "country_code", "http_status", "verdict", "payee_name")
+    expected += [("DDD", 404, "http_error", None)]
+    assert_rows(lists, expected, "country_code", "http_status", "verdict", "payee_name")
 
 
 def test_calls_are_limited_in_number_at_a_time(spark, tmp_path):
