@@ -15,14 +15,14 @@ from itertools import accumulate, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.functions.documents import is_json
+from payout_directory.functions.binding import let
+from payout_directory.functions.documents import JSON_STRING, is_json, read_json
 from payout_directory.functions.text import fill_missing
-from payout_directory.llm.corpus import constant, let, with_fields
+from payout_directory.llm.corpus import constant, with_fields
 
 TURNS_PER_PART = 1024
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_KEY_OR_BRACKET = rf"({_STRING}(?=\s*+:)|[\[\]{{}}])|{_STRING}"
+_KEY_OR_BRACKET = rf"({JSON_STRING}(?=\s*+:)|[\[\]{{}}])|{JSON_STRING}"
 
 
 @dataclass(frozen=True)
@@ -201,7 +201,7 @@ def _with_parents(paths: Iterable[str]) -> frozenset[str]:
 def _read(document: Column, path: str, data_type: str) -> Column:
     keys = path.split(".")
     schema = reduce(lambda inner, key: f"STRUCT<`{key}`: {inner}>", reversed(keys), data_type)
-    return reduce(lambda value, key: value[key], keys, F.from_json(document, schema))
+    return reduce(lambda value, key: value[key], keys, read_json(document, schema))
 
 
 def _turn(role: Column, text: Column) -> Column:

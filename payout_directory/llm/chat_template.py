@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payout_directory.functions.binding import let
 from payout_directory.llm.chat_layouts import LAYOUTS, Layout, with_canonical_turns
-from payout_directory.llm.corpus import constant, let, with_fields
+from payout_directory.llm.corpus import constant, with_fields
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"\\(\\?)", "$1")
 
     def render(self, turns: Column) -> Column:
-        """A struct of the ``formatted`` text and its ``loss_spans``: ``start`` from 0 and ``length``, in code points."""
+        """A struct of the ``formatted`` text and its ``loss_spans``: ``start`` from 0 and ``length`` in code points."""
         start, role_end, end = map(F.lit, self.control_strings[:3])
 
         def escaped(turn: Column) -> Column:
@@ -85,7 +86,7 @@ class ChatTemplate:
 
     def loss_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped."""
-        masked = F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"])))
+        masked = F.transform(loss_spans, lambda at: self.unescape(formatted.substr(at["start"] + 1, at["length"])))
         return F.array_join(masked, "")
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payout_directory.functions.binding import with_computed_once
 from payout_directory.functions.text import fill_missing
 from payout_directory.operators.sizing import MAX_BROADCAST_KEYS, spread
 from payout_directory.storage import stage
@@ -30,6 +30,16 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, the same on every run.
+
+    They are thinned before the limit, so that the tasks together send on about that many, not that many each.
+    """
+    draw = F.xxhash64(*rows.columns)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count() // size, 1))) == 0)
+    return thinned.orderBy(draw).limit(size)
+
+
 def broadcast_if_few(rows: DataFrame, entries: Column | int = 1) -> DataFrame:
     """Stage the small side of a join with texts, to be broadcast if it has at most ``MAX_BROADCAST_KEYS`` entries.
 
@@ -47,18 +57,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, in place of any with the same names.
-
-    The struct goes through a generator, below which Spark pushes no filter, so it is computed only once.
-    """
+    """Add the fields of a costly struct as columns, in place of any with the same names. It is computed once."""
     name = unused_name(rows, "fields")
-    computed = rows.withColumn(name, F.explode(F.array(fields)))
+    computed = with_computed_once(rows, name, fields)
     return computed.withColumns({key: F.col(name)[key] for key in computed.schema[name].dataType.names}).drop(name)
 
 

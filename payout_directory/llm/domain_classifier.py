@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.llm.corpus import array_sum, constant, let, split_words
+from payout_directory.functions.binding import let
+from payout_directory.llm.corpus import array_sum, constant, hashed_sample, split_words
 from payout_directory.storage import stage
 
 BUCKETS = 1 << 15
@@ -57,8 +58,7 @@ def train_domain_classifier(
     ignored, and a domain that is left without a document is not learned.
     """
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains))).distinct()
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled)
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(hashed_sample(stage(usable), max_labelled)), "doc_id")
     examples = stage(examples.select("domain", _buckets(split_words("text")).alias("buckets")))
     sizes = sorted(examples.groupBy("domain").agg(F.count("*"), F.sum(F.array_size("buckets"))).collect())
     if not sizes:
@@ -67,7 +67,8 @@ def train_domain_classifier(
 
     per_domain = [F.count_if(F.col("domain") == domain) for domain in learned]
     shares = [total / max(sum(totals), 1) for total in totals]
-    terms = (F.when(n > 0, 2 * n * F.log(n / (F.count("*") * share))).otherwise(0) for n, share in zip(per_domain, shares))
+    expected = (F.count("*") * share for share in shares)
+    terms = (F.when(n > 0, 2 * n * F.log(n / due)).otherwise(0) for n, due in zip(per_domain, expected))
     by_bucket = examples.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket")
     tested = by_bucket.agg(F.array(*per_domain).alias("counts"), sum(terms).alias("statistic"))
     telling = dict(tested.where(F.col("statistic") >= MIN_G_STATISTIC).select("bucket", "counts").collect())

@@ -62,7 +62,7 @@ def write_shards(
 
 
 def file_ranges(spark: SparkSession, folder: str, dimensions: Sequence[str]) -> DataFrame:
-    """Per ``file`` of written shards, its ``n_rows`` and each dimension's ``min`` and ``max``: what a reader can skip by."""
+    """Per ``file`` of written shards, its ``n_rows`` and each dimension's ``min`` and ``max``, to skip files by."""
     ranges = (F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name) for name in dimensions)
     by_file = spark.read.parquet(folder).groupBy(F.col("_metadata.file_path").alias("file"))
     return by_file.agg(F.count("*").alias("n_rows"), *ranges)

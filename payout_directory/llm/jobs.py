@@ -71,7 +71,7 @@ def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that the domains get ``DOMAIN_WEIGHTS``, with its probability ``p_`` of each."""
+    """How often to use each document so that the domains get ``DOMAIN_WEIGHTS``, and its probability of each."""
     docs = read_corpus_table(spark, data_dir)
     mixture = fit_mixture(docs, domain_labels(docs, read_corpus_table(spark, data_dir, "labels")), DOMAIN_WEIGHTS)
     learned = {domain: F.col("posteriors")[at] for at, domain in enumerate(mixture.classifier.domains)}

@@ -64,7 +64,8 @@ class CharModel:
             hashes[rows], context_hashes[rows] = _hash(symbols[rows, :length]), _hash(symbols[rows, : length - 1])
         order = np.argsort(hashes)
         contexts, which = np.unique(context_hashes[order], return_inverse=True)
-        return cls(HashTable(hashes[order], weights[order]), HashTable(contexts, 1 - np.bincount(which, weights[order])))
+        backoffs = 1 - np.bincount(which, weights[order])
+        return cls(HashTable(hashes[order], weights[order]), HashTable(contexts, backoffs))
 
 
 def probabilities(models: Sequence[CharModel], grams: np.ndarray) -> np.ndarray:
@@ -103,7 +104,8 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
                 if chunks:
                     totals = pa.concat_tables(chunks).group_by("gram", use_threads=False).aggregate([("count", "sum")])
                     labels = pa.repeat(label, len(totals))
-                    yield from pa.table({"label": labels, "gram": totals["gram"], "count": totals["count_sum"]}).to_batches()
+                    counted = pa.table({"label": labels, "gram": totals["gram"], "count": totals["count_sum"]})
+                    yield from counted.to_batches()
 
     partial = map_batches(texts.select("label", "text"), count, "label INT, gram STRING, count BIGINT")
     return partial.groupBy("label", "gram").agg(F.sum("count").alias("count"))
@@ -131,7 +133,8 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, CharMod
         .agg((once / (once + 2 * twice)).alias("discount"), F.expr("min(IF(fits, count, NULL)) AS min_count"))
     )
     totals = grams.groupBy("label", "context").agg(F.sum("count").alias("total"))
-    kept = join_on(join_on(grams, settings, ["label", "order"]).where("count >= min_count"), totals, ["label", "context"])
+    frequent = join_on(grams, settings, ["label", "order"]).where("count >= min_count")
+    kept = join_on(frequent, totals, ["label", "context"])
     weights = kept.selectExpr("label", "gram", "(count - discount) / total AS weight").toArrow().to_pandas()
     return {
         label: CharModel.from_weights(rows["gram"].to_numpy(f"<U{order}"), rows["weight"].to_numpy())

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payout_directory.functions.binding import let
 from payout_directory.llm import kneser_ney
-from payout_directory.llm.corpus import array_sum, constant, let, unused_name
+from payout_directory.llm.corpus import array_sum, constant, unused_name
 from payout_directory.llm.tasks import replace_column
 from payout_directory.storage import stage
 

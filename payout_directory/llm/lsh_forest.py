@@ -24,7 +24,8 @@ _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 
 def shingles(text: bytes, width: int) -> np.ndarray:
     """The sorted 64-bit hashes of the distinct runs of ``width`` lower-cased words. Fewer words make one shingle."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.decode(errors="replace").lower().encode().split()), np.uint64)
+    lowered = text.decode(errors="replace").lower().encode()
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered.split()), np.uint64)
     width = min(width, len(words))
     hashes = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
     for step in range(width):

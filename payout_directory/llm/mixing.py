@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.llm.corpus import array_sum, constant, let, split_words, unused_name, with_fields
+from payout_directory.functions.binding import let
+from payout_directory.llm.corpus import array_sum, constant, split_words, unused_name, with_fields
 from payout_directory.llm.domain_classifier import MAX_LABELLED, DomainClassifier, train_domain_classifier
 from payout_directory.storage import stage
 
@@ -85,7 +86,8 @@ def fit_mixture(
     else:
         shares = [tokens / max(corpus_tokens, 1) for tokens in available]
     if budget_tokens is None:
-        budget_tokens = min([corpus_tokens, *(max_rate * n / share for n, share in zip(available, shares) if share and n)])
+        affordable = (max_rate * tokens / share for tokens, share in zip(available, shares) if share and tokens)
+        budget_tokens = min([corpus_tokens, *affordable])
     targets = [share * budget_tokens for share in shares]
     first_rate = min(budget_tokens / corpus_tokens if corpus_tokens else 1.0, float(max_rate))
     steps, reached = _projected_gradient(members, first_rate, targets, available, max_rate)
@@ -99,7 +101,8 @@ def fit_mixture(
         "rate",
         _copies(F.col("rate"), F.col("draw")).alias("copies"),
     )
-    return Mixture(classifier, first_rate, steps, max_rate, dict(zip(domains, targets)), dict(zip(domains, reached)), rates)
+    target_tokens, expected_tokens = dict(zip(domains, targets)), dict(zip(domains, reached))
+    return Mixture(classifier, first_rate, steps, max_rate, target_tokens, expected_tokens, rates)
 
 
 def _projected_gradient(
@@ -129,7 +132,8 @@ def _membership(classifier: DomainClassifier) -> Column:
 
     def describe(words: Column) -> Column:
         n_tokens = F.array_size(words).cast("long")
-        return F.struct(n_tokens.alias("n_tokens"), classifier.posteriors(words).alias("posteriors"), draw.alias("draw"))
+        posteriors = classifier.posteriors(words)
+        return F.struct(n_tokens.alias("n_tokens"), posteriors.alias("posteriors"), draw.alias("draw"))
 
     return let(split_words("text"), describe)
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payout_directory.llm.corpus import constant, let
+from payout_directory.functions.binding import let
+from payout_directory.llm.corpus import constant
 from payout_directory.llm.pii_formats import ALNUM, FEMALE_NAME, KINDS, MALE_NAME, SURNAME
 
 # Forms of address, and some of the commonest given names in languages written in Latin, Cyrillic and Greek.
@@ -58,7 +59,8 @@ class Detector:
                 *shaped, by_context = (kind for kind in KINDS if kind.pattern)
                 by_shape = (F.when(mention.rlike(rf"\A(?:{kind.pattern})\z"), kind.name) for kind in shaped)
                 named = F.get(kinds["kind"], F.array_position(kinds["word"], mention).cast("int") - 1)
-                return F.struct(F.coalesce(named, *by_shape, F.lit(by_context.name)).alias("kind"), mention.alias("text"))
+                found = F.coalesce(named, *by_shape, F.lit(by_context.name))
+                return F.struct(found.alias("kind"), mention.alias("text"))
 
             words = F.array_distinct(F.sort_array(kinds["word"], asc=False))
             pattern = F.concat(F.lit(_OPEN), F.concat_ws("|", F.lit(_IDENTIFIERS), words), F.lit(_CLOSE))
@@ -76,7 +78,7 @@ class Detector:
         return rf"(?=\p{{Lu}}\S{{1,40}}+ \p{{Lu}})(?:{titled}|(?:(?:{given}) ){{1,3}}{_NAME_WORD})"
 
     def _name_words(self, person: Column) -> Column:
-        """The words of a name with their kinds, also in capitals. Gender comes from the name, the title or the ending."""
+        """The words of a name with their kinds, also in capitals. Gender comes from the name, title or ending."""
         words = F.filter(person, lambda word: ~word.isin(_TITLES))
         by_title = F.try_element_at(constant(_by_gender(FEMALE_TITLES, MALE_TITLES), "map<string, string>"), person[0])
 

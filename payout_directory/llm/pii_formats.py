@@ -1,4 +1,4 @@
-"""The kinds of personal data: how each is recognised, when two mentions are one entity, and what may stand in for it."""
+"""The kinds of personal data: how each is recognised, when two mentions are one entity, and what stands in for it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payout_directory.llm.corpus import array_sum, constant, let
+from payout_directory.functions.binding import let
+from payout_directory.llm.corpus import array_sum, constant
 
 # Letters of the scripts that have case, and digits. Other scripts put no space around an address or a number.
 ALNUM = r"\p{Ll}\p{Lu}\p{Nd}"
@@ -153,7 +154,8 @@ def _draw_iban(value: Column, seed: Column, slack: int) -> Column:
         remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), shift_in)
         return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
-    account = _scrambled(value.substr(F.lit(5), F.length(value)), seed, {r"\d": _DIGITS, "[a-z]": SCRIPTS[-1].consonants})
+    classes = {r"\d": _DIGITS, "[a-z]": SCRIPTS[-1].consonants}
+    account = _scrambled(value.substr(F.lit(5), F.length(value)), seed, classes)
     return let(account, with_check_digits)
 
 
@@ -173,7 +175,8 @@ def _draw_name(kind: str, value: Column, seed: Column, slack: int) -> Column:
 
         ending = _pick(script.endings[kind], seed, F.lit(0))
         if kind == SURNAME:
-            ending = F.when(value.rlike(script.feminine), _pick(script.feminine_endings, seed, F.lit(0))).otherwise(ending)
+            feminine = _pick(script.feminine_endings, seed, F.lit(0))
+            ending = F.when(value.rlike(script.feminine), feminine).otherwise(ending)
         return F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(3 + 2 * slack)), letter), ending)
 
     in_script = (F.when(value.rlike(rf"\p{{Is{script.name}}}"), invent(script)) for script in SCRIPTS[:-1])
@@ -246,7 +249,7 @@ KINDS = (
         _draw_secret,
         lambda mention, surrogate: surrogate,
     ),
-    *(Kind(name, None, F.lower, partial(_draw_name, name), _in_same_case) for name in (FEMALE_NAME, MALE_NAME, SURNAME)),
+    *(Kind(name, None, F.lower, partial(_draw_name, name), _in_same_case) for name in SCRIPTS[-1].endings),
 )
 
 

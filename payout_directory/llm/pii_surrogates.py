@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payout_directory.llm.corpus import constant, let, unused_name
+from payout_directory.functions.binding import let
+from payout_directory.llm.corpus import constant, unused_name
 from payout_directory.llm.pii_detection import Detector
 from payout_directory.llm.pii_formats import KINDS, by_kind
 from payout_directory.operators.joins import union_all
@@ -28,8 +29,8 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None, detector: Detector =
     One entity has one surrogate in the whole table, however it is spelt or punctuated. No two entities share one, and
     no surrogate is a real entity of the table. Starts count code points of the new text from 0.
 
-    Surrogates follow from the secret ``key``, so with one key they agree between tables, collisions aside. The key shows
-    in query plans. Without one, it is derived from all entities together: repeatable, and unknown to whoever lacks them.
+    Surrogates follow from the secret ``key``, so with one key they agree between tables, collisions aside. It shows in
+    query plans. Without one, it is derived from all entities together: repeatable, and unknown to whoever lacks them.
 
     Null, empty and clean texts come back as they are, with no entities, and are never shuffled. No id is needed, and
     repeated rows stay. Texts of any length are searched whole. A column named ``entities`` is replaced.
@@ -49,7 +50,8 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None, detector: Detector =
     entities = located.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "surrogate"))))
 
     none = constant([], _ENTITIES)
-    joined = dissected.join(entities.toDF(row, replaced), row, "left").withColumn("entities", F.coalesce(replaced, none))
+    joined = dissected.join(entities.toDF(row, replaced), row, "left")
+    joined = joined.withColumn("entities", F.coalesce(replaced, none))
     pieces = F.zip_with(F.col(found)["gaps"], "entities.surrogate", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = joined.withColumn("text", F.array_join(pieces, "")).drop(row, found, replaced)
     return docs.where(~touched).withColumn("entities", none).unionByName(rewritten)

@@ -8,8 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payout_directory.functions.binding import let
 from payout_directory.functions.text import fill_missing
-from payout_directory.llm.corpus import WORD, array_sum, broadcast_if_few, let, row_key, split_words, unused_name, with_fields
+from payout_directory.llm.corpus import (
+    WORD,
+    array_sum,
+    broadcast_if_few,
+    row_key,
+    split_words,
+    unused_name,
+    with_fields,
+)
 from payout_directory.operators.joins import join_on
 from payout_directory.storage import stage
 
@@ -144,7 +153,8 @@ def _hashed_lines(keyed: DataFrame) -> DataFrame:
     lines = keyed.select("key", F.posexplode(F.split(normalised, "\n")).alias("place", "line"))
     line = F.trim("line")
     words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-    return lines.where(line != "").select("key", "key.host", "place", F.xxhash64(line).alias("line"), words.alias("words"))
+    worded = lines.where(line != "")
+    return worded.select("key", "key.host", "place", F.xxhash64(line).alias("line"), words.alias("words"))
 
 
 def _without_lines(text: str, places: Column) -> Column:
