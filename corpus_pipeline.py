@@ -20,7 +20,7 @@ from payout_directory.storage import stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop short, repetitive and depleted texts, null and empty ones too."""
+    """Remove each source's boilerplate lines, and drop short, repetitive, depleted, empty and null texts."""
     return _recounted(filter_documents(docs))
 
 
