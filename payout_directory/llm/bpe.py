@@ -9,24 +9,22 @@ from __future__ import annotations
 import codecs
 import json
 import re
-import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import count, islice, pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payout_directory.llm.tasks import replace_column, utf8_bytes
-from payout_directory.llm.tokenizing import PACKED_ID, WordEncoder, ids_column, ids_type, read_tokenizer
+from payout_directory.llm.tasks import replace_column
+from payout_directory.llm.tokenizing import BYTE_SYMBOLS, WordEncoder, ids_type, read_tokenizer, unpacked
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# The bytes that byte-level vocabularies write as their Latin-1 character; the others take U+0100 and up, in order.
-_VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+_DECODED_IDS_AT_ONCE = 1 << 16
 
 
 def encode_documents(
@@ -42,14 +40,10 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(StreamingBpe(read_tokenizer(tokenizer_path)))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        bpe = shared.value
-        streams = [list(bpe.stream(text)) for text in utf8_bytes(texts)]
-        whole = [b"".join(windows) for windows in streams]
-        columns = [ids_column(whole, packed), pa.array([len(ids) // PACKED_ID.itemsize for ids in whole], pa.int64())]
-        if round_trip:
-            decoded = ("".join(bpe.decode(np.frombuffer(ids, PACKED_ID) for ids in windows)) for windows in streams)
-            columns.append(pa.array(decoded, pa.string()))
-        return columns
+        encoded = shared.value.encode(texts)
+        ids = unpacked(encoded)
+        columns = [encoded if packed else ids, ids.value_lengths().cast(pa.int64())]
+        return [*columns, _decoded(shared.value, ids)] if round_trip else columns
 
     added = f"token_ids {ids_type(packed)}, n_tokens BIGINT" + (", decoded STRING" if round_trip else "")
     return replace_column(docs, "text", encode, added)
@@ -61,12 +55,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None, *, r
     A null array gives the empty text. Null ids and ids outside the vocabulary are passed over.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(StreamingBpe(read_tokenizer(tokenizer_path), readable))
-
-    def decode(arrays: pa.Array) -> list[pa.Array]:
-        streams = ([ids.values.drop_null().to_numpy()] if ids.is_valid else [] for ids in arrays)
-        return [pa.array(("".join(shared.value.decode(windows)) for windows in streams), pa.string())]
-
-    return replace_column(encoded, "token_ids", decode, "text STRING")
+    return replace_column(encoded, "token_ids", lambda ids: [_decoded(shared.value, ids)], "text STRING")
 
 
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
@@ -152,18 +141,20 @@ class StreamingBpe(WordEncoder):
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """The packed ids of each word. The text of a special token stands for that token."""
-        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        for word in words:
-            ids = []
-            for part in self._special_pattern.split(word):
-                if part in self._special:
-                    ids.append(self._special[part])
-                    continue
-                for piece, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part):
-                    ids.extend(self.transducer.tokens(piece))
-            yield struct.pack(f"<{len(ids)}I", *ids)
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of any word. The text of a special token stands for that token."""
+        normalizer, pre_tokenizer, ids = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, []
+        for part in self._special_pattern.split(word):
+            if part in self._special:
+                ids.append(self._special[part])
+                continue
+            for piece, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part):
+                ids += self.encode_piece(piece)
+        return ids
+
+    def encode_piece(self, symbols: str) -> list[int]:
+        """The ids of one piece of a word."""
+        return list(self.transducer.tokens(symbols))
 
     def decode(self, windows: Iterable[np.ndarray]) -> Iterator[str]:
         """The text for each window of ids, as far as it is certain.
@@ -182,8 +173,6 @@ class StreamingBpe(WordEncoder):
 
     @cached_property
     def _spellings(self) -> np.ndarray:
-        spare = count(0x100)
-        byte_of = {chr(byte if byte in _VISIBLE_BYTES else next(spare)): byte for byte in range(0x100)}
         spellings = np.full(max(self._vocabulary.values()) + 1, b"", object)
         for token, token_id in self._vocabulary.items():
             if not self._spells_bytes:
@@ -192,10 +181,18 @@ class StreamingBpe(WordEncoder):
                 spellings[token_id] = token.encode()
             else:
                 stem = token.removesuffix(self._word_end)
-                spellings[token_id] = bytes(map(byte_of.get, stem)) + (b" " if stem != token else b"")
+                spellings[token_id] = bytes(map(BYTE_SYMBOLS.index, stem)) + (b" " if stem != token else b"")
         return spellings
 
 
+def _decoded(bpe: StreamingBpe, documents: pa.ListArray) -> pa.Array:
+    def windows(document: pa.ListScalar) -> Iterator[np.ndarray]:
+        ids = document.values.drop_null().to_numpy() if document.is_valid else []
+        return (ids[at : at + _DECODED_IDS_AT_ONCE] for at in range(0, len(ids), _DECODED_IDS_AT_ONCE))
+
+    return pa.array(["".join(bpe.decode(windows(document))) for document in documents], pa.string())
+
+
 def _refuse_unsupported(definition: dict) -> None:
     model, pre_tokenizer = definition["model"], definition["pre_tokenizer"] or {}
     last_step = pre_tokenizer.get("pretokenizers", [pre_tokenizer])[-1]
@@ -203,7 +200,7 @@ def _refuse_unsupported(definition: dict) -> None:
     if (model["type"], last_step.get("type"), decoder.get("type")) != ("BPE", "ByteLevel", "ByteLevel"):
         raise ValueError("the tokenizer must be a byte-level BPE")
     options = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
-    options += [option for token in definition["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+    options += [name for token in definition["added_tokens"] for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]]
     options += ["add_prefix_space"] if last_step["add_prefix_space"] else []
     if options:
         raise ValueError(f"the tokenizer option {options[0]} is not supported")

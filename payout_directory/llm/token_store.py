@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from payout_directory import storage
 from payout_directory.llm.running_totals import slice_offsets
-from payout_directory.llm.tasks import SLICE_BYTES, Batches, equal_runs, map_batches, sliced, utf8_bytes
-from payout_directory.llm.tokenizing import PACKED_ID, LibraryEncoder, ids_column, ids_type, read_tokenizer
+from payout_directory.llm.tasks import SLICE_BYTES, Batches, equal_runs, map_batches, sliced
+from payout_directory.llm.tokenizing import PACKED_ID, WordEncoder, ids_type, read_tokenizer, unpacked
 
 END_ID = 1
 COMPRESSION_LEVEL = 3
@@ -60,7 +60,7 @@ def write_token_store(
     tokenizer_json = read_tokenizer(tokenizer_path)
     serialiser = _Serialiser(tokenizer_json, end_id)
     shared = spark.sparkContext.broadcast(serialiser)
-    dictionary = _train_dictionary([serialiser.serialise(text) for text in _sample(texts, sample_documents)])
+    dictionary = _train_dictionary(serialiser.serialise(_sample(texts, sample_documents)))
 
     order = ["doc_id", F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -102,29 +102,32 @@ def read_token_store(
             with files.open_input_file(f"{path}/{rows['file'][0]}") as file:
                 frames = pa.BufferReader(file.read_at(sum(sizes), rows["offset"][0].as_py()))
             ids = [np.frombuffer(expand(frames.read(size)), stored_type).astype(PACKED_ID).tobytes() for size in sizes]
-            yield rows.append_column("token_ids", ids_column(ids, packed))
+            column = pa.array(ids, pa.binary())
+            yield rows.append_column("token_ids", column if packed else unpacked(column))
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index").where(where)
     return map_batches(index, fetch, f"{_INDEX}, token_ids {ids_type(packed)}")
 
 
-class _Serialiser(LibraryEncoder):
+class _Serialiser(WordEncoder):
     def __init__(self, tokenizer_json: str, end_id: int):
         super().__init__(tokenizer_json)
         highest = max(end_id, *self.tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2") if highest < 1 << 16 else PACKED_ID
         self._end = np.array([end_id], PACKED_ID).tobytes()
 
-    def serialise(self, text: bytes) -> bytes:
-        return np.frombuffer(self.encode(text) + self._end, PACKED_ID).astype(self.id_type).tobytes()
+    def serialise(self, texts: pa.Array) -> list[bytes]:
+        ended = (np.frombuffer(ids + self._end, PACKED_ID) for ids in self.encode(texts).to_pylist())
+        return [ids.astype(self.id_type).tobytes() for ids in ended]
 
 
-def _sample(texts: DataFrame, size: int) -> list[bytes]:
+def _sample(texts: DataFrame, size: int) -> pa.Array:
     """Thinned by hash before the limit, so that the tasks together send about ``size`` texts, not that many each."""
     draw = F.xxhash64("doc_id")
     thinned = texts.where(F.pmod(draw, F.lit(max(math.ceil(texts.count() / size), 1))) == 0)
     short = thinned.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
-    return [bytes(row[0]) for row in short.orderBy(draw, "text").select(F.col("text").cast("binary")).take(size)]
+    drawn = short.orderBy(draw, "text").select(F.col("text").cast("binary")).take(size)
+    return pa.array([row.text for row in drawn], pa.binary())
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -150,7 +153,7 @@ def _write_frames(in_order: DataFrame, frames_uri: str, shared: Broadcast, dicti
         ids_written = 0
         with files.open_output_stream(f"{path}/{name}", compression=None) as file:
             for batch in sliced(chain([first], batches), "text"):
-                documents = [serialiser.serialise(text) for text in utf8_bytes(batch["text"])]
+                documents = serialiser.serialise(batch["text"])
                 frames = [compressor.compress(document) for document in documents]
                 n_tokens = np.fromiter(map(len, documents), np.int64) // serialiser.id_type.itemsize
                 n_bytes = np.fromiter(map(len, frames), np.int64)

@@ -1,17 +1,17 @@
-"""Turning texts into token ids word by word, so that a word which a worker has seen before costs one lookup."""
+"""Turning texts into token ids word by word, so that only words that are new to a worker reach the tokenizer."""
 
 from __future__ import annotations
 
 import os
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+import struct
 from functools import cached_property
-from itertools import filterfalse, pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -19,13 +19,21 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # "Packed" ids are these, one after the other.
 PACKED_ID = np.dtype("<u4")
 
-WINDOW_BYTES = 1 << 16
+WINDOW_WORDS = 1 << 21
 REMEMBERED_BYTES = 150 << 20
 
+# Byte-level vocabularies write these bytes as their Latin-1 character; the others take U+0100 and up, in order.
+_VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+_SPARE_SYMBOLS = count(0x100)
+BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE_BYTES else next(_SPARE_SYMBOLS)) for byte in range(0x100))
+
 # What a dictionary entry and two bytes objects take beyond their contents.
 _ENTRY_BYTES = 125
-_WORD_END = re.compile(rb"(?<=[!-~])(?=\s)")
-_SPACE = re.compile(rb"\s")
+_SPACES = " \t\n\v\f\r"
+# A plain word is Latin-1 letters, here as UTF-8 bytes, and then perhaps some of these marks.
+_LETTERS = r"(?:[A-Za-z]+|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+"
+_MARKS = '!"#$%&)*,.:;?'
+_IS_LETTERS = re.compile(f"{_LETTERS}+".encode()).fullmatch
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -33,11 +41,11 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-class WordEncoder(ABC):
-    """Encodes texts for a tokenizer none of whose tokens reaches from a word into the white space after it.
+class WordEncoder:
+    """Gives the ids of the tokenizers library, for a tokenizer with no token that spans a word and the space after it.
 
-    Broadcast an instance: it travels as the tokenizer's JSON, and each worker then keeps its own memory of words,
-    of at most ``REMEMBERED_BYTES``, from task to task.
+    Broadcast an instance: each worker then keeps its own memory of words, of at most about ``REMEMBERED_BYTES``, from
+    task to task.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,10 +53,6 @@ class WordEncoder(ABC):
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
-    @abstractmethod
-    def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """The packed ids of each word."""
-
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer, with any truncation or padding that its file asks for switched off."""
@@ -57,49 +61,78 @@ class WordEncoder(ABC):
         tokenizer.no_padding()
         return tokenizer
 
-    def stream(self, text: bytes) -> Iterator[bytes]:
-        """The packed ids of a text, a window at a time. Bytes that are not UTF-8 count as U+FFFD."""
-        boundary, split = self._word_breaks
-        start = 0
-        while start < len(text):
-            cut = boundary.search(text, start + WINDOW_BYTES)
-            end = cut.start() if cut else len(text)
-            words = split(text[start:end])
-            self._learn(words)
-            yield b"".join(map(self._known.__getitem__, words))
-            start = end
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a whole text."""
-        return b"".join(self.stream(text))
-
-    @cached_property
-    def _word_breaks(self) -> tuple[re.Pattern, Callable[[bytes], list[bytes]]]:
-        """Where white space yields tokens, it goes with the word that follows."""
-        keeps_space = self.tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-        return (_WORD_END, _WORD_END.split) if keeps_space else (_SPACE, bytes.split)
-
-    def _learn(self, words: list[bytes]) -> None:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each whole text; none for null. Bytes that are not UTF-8 count as U+FFFD."""
+        words, first_words = self._split(texts.cast(pa.binary()).fill_null(b""))
+        windows = (self._ids_of_words(words[at : at + WINDOW_WORDS]) for at in range(0, len(words) + 1, WINDOW_WORDS))
+        return pc.binary_join(pa.ListArray.from_arrays(first_words, pa.concat_arrays(windows)), b"")
+
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of any word."""
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode_piece(self, symbols: str) -> list[int]:
+        """The ids of one piece of a word, already normalised and in the vocabulary's symbols."""
+        return [token.id for token in self.tokenizer.model.tokenize(symbols)]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The same bytes cut into words, each with the white space before it, and where each text's words start."""
+        _, offsets, content = texts.buffers()
+        starts = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+        data = np.frombuffer(content, np.uint8)[starts[0] : starts[-1]]
+        is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        # White space outside ASCII may share a token with the space after it.
+        ends_word = ~is_space if self._drops_space else (data > ord(" ")) & (data < 0x7F)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ends_word[:-1] & is_space[1:]
+        is_cut[starts - starts[0]] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32) + starts[0]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+        return words, np.searchsorted(cuts, starts).astype(np.int32)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """A plain word is looked up as its lower-cased letters and its marks, so its many spellings cost nothing."""
+        coded = words.dictionary_encode()
+        if not self._knows_plain_words:
+            return self._looked_up(coded.dictionary).take(coded.indices)
+        distinct = pc.ascii_ltrim(coded.dictionary.view(pa.string()), _SPACES)
+        is_plain = pc.match_substring_regex(distinct.view(pa.binary()), f"^{_LETTERS}[{_MARKS}]*$")
+        plain = pc.if_else(is_plain, distinct, "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), distinct)
+        tails = pc.utf8_ltrim(plain, _latin_letters())
+        return pc.binary_join_element_wise(self._looked_up(heads), self._looked_up(tails), b"").take(coded.indices)
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
         # The words met last are the rarest, so those are forgotten first.
-        if self._known_bytes > REMEMBERED_BYTES:
-            while self._known_bytes > REMEMBERED_BYTES * 3 // 4:
-                word, ids = self._known.popitem()
-                self._known_bytes -= _ENTRY_BYTES + len(word) + len(ids)
-        if new := set(filterfalse(self._known.__contains__, words)):
-            encoded = list(self.encode_words([word.decode(errors="replace") for word in new]))
-            self._known.update(zip(new, encoded, strict=True))
-            self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-
+        while self._known_bytes > REMEMBERED_BYTES:
+            word, ids = self._known.popitem()
+            self._known_bytes -= _ENTRY_BYTES + len(word) + len(ids)
+        coded, known = words.view(pa.binary()).dictionary_encode(), self._known.get
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        found = [self._learn(word) if (ids := known(word)) is None else ids for word in distinct]
+        return pa.array(found, pa.binary()).take(coded.indices)
+
+    def _learn(self, word: bytes) -> bytes:
+        if self._knows_plain_words and _IS_LETTERS(word):
+            ids = self.encode_piece(_in_symbols(word))
+        else:
+            ids = self.encode_word(word.decode(errors="replace"))
+        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_bytes += _ENTRY_BYTES + len(word) + len(packed)
+        return packed
 
-class LibraryEncoder(WordEncoder):
-    """Leaves every new word to the tokenizers library."""
+    @cached_property
+    def _drops_space(self) -> bool:
+        return not self.encode_word(_SPACES)
 
-    def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """The packed ids of each word, from one call for all of them."""
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, PACKED_ID).tobytes()
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * PACKED_ID.itemsize
-        return (packed[start:end] for start, end in pairwise(starts.tolist()))
+    @cached_property
+    def _knows_plain_words(self) -> bool:
+        """Whether the tokenizer, tried on every letter and mark, only lowers a plain word and cuts off its marks."""
+        letters, added = _latin_letters(), self.tokenizer.get_added_tokens_decoder().values()
+        if not self._drops_space or any(not token.content.strip(letters + _MARKS) for token in added):
+            return False
+        whole = self.encode_piece(_in_symbols(letters.lower().encode()))
+        return all(self.encode_word(letters + mark) == whole + self.encode_word(mark) for mark in _MARKS)
 
 
 def ids_type(packed: bool) -> str:
@@ -107,9 +140,16 @@ def ids_type(packed: bool) -> str:
     return "BINARY" if packed else "ARRAY<INT>"
 
 
-def ids_column(documents: list[bytes], packed: bool) -> pa.Array:
-    """The packed ids of some documents as a column of ``ids_type``."""
-    if packed:
-        return pa.array(documents, pa.binary())
-    offsets = np.cumsum([0, *map(len, documents)]) // PACKED_ID.itemsize
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(documents), "<i4"))
+def unpacked(documents: pa.Array) -> pa.ListArray:
+    """Packed ids as arrays of integers, without copying them."""
+    _, offsets, content = documents.buffers()
+    starts = np.frombuffer(offsets, np.int32)[documents.offset :][: len(documents) + 1] // PACKED_ID.itemsize
+    return pa.ListArray.from_arrays(starts, np.frombuffer(content, "<i4", starts[-1]))
+
+
+def _latin_letters() -> str:
+    return "".join(letter for letter in map(chr, range(0x100)) if _IS_LETTERS(letter.encode()))
+
+
+def _in_symbols(word: bytes) -> str:
+    return word.decode("latin-1").translate(BYTE_SYMBOLS)
