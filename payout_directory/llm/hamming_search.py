@@ -1,19 +1,20 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
 After Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing" (2014). Codes are cut
-into m segments with a table each. Two codes less than m * (r + 1) bits apart differ by at most r in some segment, so
-probing all tables up to radius r finds every such code.
+into m segments with a hash table each. Two codes less than m * (r + 1) bits apart differ by at most r in some
+segment, so probing all tables up to radius r finds every such code.
 
-The rows are dealt into shards and the queries into blocks, and each round widens the radius by one. After a round the
-shards' finds are merged, so a query stops on its k-th distance over the whole table, long before any single shard
-could tell.
+Each table is spread over the cluster in cells, by the first bits of its keys, and a query travels only to the cells
+within its radius. Each pass widens the radius by one, verifies what turns up and merges it into each query's best.
+A query is done when its k-th distance is covered. Crowded cells are split on both sides, so no task grows.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import count
+from functools import cached_property
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -21,15 +22,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payout_directory.llm.corpus import constant
 from payout_directory.llm.tasks import ship_library, spanned
-from payout_directory.operators.joins import join_on
+from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
-SHARD_ROWS = 1 << 18
-BLOCK_QUERIES = 20_000
+CELL_ROWS = 1 << 18
+CELL_QUERIES = 1 << 16
 MIN_SEGMENT_BITS = 4
 
+_CELL = ["segment", "prefix"]
+_TASK = [*_CELL, "shard", "block"]
 _FOUND = "code BINARY, neighbour_id BIGINT, distance INT"
+# As many bytes as fit a non-negative long, which is more than any prefix spans.
+_PREFIX_BYTES = 7
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -41,7 +47,7 @@ def sign_code(vector: Column | str) -> Column:
 
 
 def nearest_codes(
-    queries: DataFrame, rows: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
+    queries: DataFrame, rows: DataFrame, k: int = 10, cell_rows: int = CELL_ROWS, cell_queries: int = CELL_QUERIES
 ) -> DataFrame:
     """For each query the ``k`` rows at the least Hamming distance: ``query_id, rank, neighbour_id, distance``.
 
@@ -56,96 +62,106 @@ def nearest_codes(
     n_rows = rows.count()
     width = rows.union(queries).agg(F.max(F.length("code"))).first()[0] or 1
     queries, rows = (side.withColumn("code", F.expr(f"rpad(code, {width}, x'00')")) for side in (queries, rows))
-    search = _Search(min(k, n_rows), 8 * width, n_rows, shard_rows)
+    index = _MultiIndex(8 * width, n_rows, min(k, n_rows), cell_rows, cell_queries)
 
     best = rows.limit(0).selectExpr("code", "id AS neighbour_id", "0 AS distance", "0 AS rank")
-    pending = queries.select("code").distinct().withColumn("bound", F.lit(search.bits))
+    pending = queries.select("code").distinct().withColumn("bound", F.lit(index.bits))
     for radius in count():
-        blocks = math.ceil(pending.count() / block_queries) if n_rows else 0
-        if not blocks:
+        if not n_rows or pending.isEmpty():
             break
-        found = best.drop("rank").union(search.round(pending, blocks, rows, radius))
+        found = best.drop("rank").union(index.search(pending, rows, radius))
         rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "neighbour_id"))
-        best = stage(found.withColumn("rank", rank).where(F.col("rank") <= search.k))
-        kth = best.where(F.col("rank") == search.k).select("code", "distance")
+        best = stage(found.withColumn("rank", rank).where(F.col("rank") <= index.k))
+        kth = best.where(F.col("rank") == index.k).select("code", "distance")
         bounded = pending.join(kth, "code", "left").selectExpr("code", "coalesce(distance, bound) AS bound")
-        pending = stage(bounded.where(F.col("bound") >= search.segments * (radius + 1)))
-    return join_on(queries, best, ["code"]).selectExpr("id AS query_id", "rank", "neighbour_id", "distance")
+        pending = stage(bounded.where(F.col("bound") >= len(index.segments) * (radius + 1)))
+    answers = salted_join(queries, best, ["code"], by=["id"])
+    return answers.selectExpr("id AS query_id", "rank", "neighbour_id", "distance")
 
 
 @dataclass(frozen=True)
-class _Search:
-    k: int
+class _MultiIndex:
     bits: int
     n_rows: int
-    shard_rows: int
-
-    @property
-    def shards(self) -> int:
-        return math.ceil(self.n_rows / self.shard_rows)
-
-    @property
-    def segments(self) -> int:
-        """As many as give a shard's tables about one row per bucket."""
-        return math.ceil(self.bits / max(math.ceil(math.log2(self.n_rows / self.shards)), MIN_SEGMENT_BITS))
-
-    def round(self, pending: DataFrame, blocks: int, rows: DataFrame, radius: int) -> DataFrame:
-        """From every shard, each query's ``k`` best of the rows that turn up first at this radius."""
-
-        def dealt(side: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-            home = F.pmod(F.hash(*side.columns), F.lit(owns))
-            return side.withColumn(own, home).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-
-        def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-            index = _MultiIndex(shard, self)
-            keys, bounds = index.segment_keys(block["code"]), block["bound"].to_pylist()
-            finds = [index.probe(key, radius, bound) for key, bound in zip(keys, bounds)]
-            ids, distances = np.hstack([np.zeros((2, 0), np.int64), *finds])
-            codes = block["code"].take(np.repeat(np.arange(len(finds)), [find.shape[1] for find in finds]))
-            return pa.table({"code": codes, "neighbour_id": ids, "distance": distances.astype(np.int32)})
+    k: int
+    cell_rows: int
+    cell_queries: int
 
-        query_cells = dealt(pending, "block", blocks, "shard", self.shards).groupBy("shard", "block")
-        row_cells = dealt(rows, "shard", self.shards, "block", blocks).groupBy("shard", "block")
-        return query_cells.cogroup(row_cells).applyInArrow(search_cell, _FOUND)
+    @cached_property
+    def segments(self) -> list[np.ndarray]:
+        """The bits of each segment: as many as leave about one row per bucket."""
+        width = max(self.n_rows.bit_length(), MIN_SEGMENT_BITS)
+        return np.array_split(np.arange(self.bits), math.ceil(self.bits / width))
 
+    @cached_property
+    def prefix_bits(self) -> int:
+        """How many of a segment's bits name its cell."""
+        return min((self.n_rows // self.cell_rows).bit_length(), len(self.segments[-1]))
 
-class _MultiIndex:
-    """One shard's rows, sorted by each segment, with the start of every bucket."""
+    def search(self, pending: DataFrame, rows: DataFrame, radius: int) -> DataFrame:
+        """From every cell, each query's ``k`` best of the rows that turn up first at this radius.
 
-    def __init__(self, shard: pa.Table, search: _Search):
-        self._k = search.k
-        self._bits = search.bits
-        self._segments = np.array_split(np.arange(search.bits), search.segments)
+        A row counts under the first of its nearest segments. If that is the j-th, the row is at least m * radius + j
+        away, so a query with a lower ``bound`` leaves that table out.
+        """
+        bits = [1 << bit for bit in range(self.prefix_bits)]
+        flips = [sum(flipped) for size in range(radius + 1) for flipped in combinations(bits, size)]
+        probes = (
+            self._in_cells(pending)
+            .where(F.col("segment") + len(self.segments) * radius <= F.col("bound"))
+            .withColumn("flip", F.explode(constant(flips, "array<bigint>")))
+            .selectExpr("code", "bound", "segment", "prefix ^ flip AS prefix")
+        )
+        entries = self._in_cells(rows)
+        shards = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.cell_rows).alias("shards"))
+        blocks = probes.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.cell_queries).alias("blocks"))
+        cells = stage(shards.join(blocks, _CELL))
+
+        def dealt(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
+            return salted_join(side, cells, _CELL, [by]).selectExpr(
+                *side.columns,
+                f"pmod(xxhash64({by}), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
+
+        meetings = dealt(probes, "code", "block", "shard").groupBy(*_TASK)
+        meetings = meetings.cogroup(dealt(entries, "id", "shard", "block").groupBy(*_TASK))
+        return meetings.applyInArrow(lambda block, shard: self._search_cell(block, shard, radius), _FOUND)
+
+    def _in_cells(self, coded: DataFrame) -> DataFrame:
+        def prefix(first: int) -> Column:
+            window = f"BIGINT(conv(hex(rpad(substring(code, {first // 8 + 1}), {_PREFIX_BYTES}, x'00')), 16, 10))"
+            return F.expr(f"({window} >> {8 * _PREFIX_BYTES - first % 8 - self.prefix_bits}) % {1 << self.prefix_bits}")
+
+        return coded.select("*", F.posexplode(F.array(*(prefix(bits[0]) for bits in self.segments))).alias(*_CELL))
+
+    def _search_cell(self, block: pa.Table, shard: pa.Table, radius: int) -> pa.Table:
         # Of rows with one code only the k lowest ids can be anyone's neighbours, so a crowd costs no more than k.
         shard = shard.sort_by("id")
         codes = pd.Series(shard["code"].to_numpy())
-        shard = shard.filter((codes.groupby(codes).cumcount() < search.k).to_numpy())
-        self._ids, self._keys = shard["id"].to_numpy(), self.segment_keys(shard["code"])
-        self._tables = []
-        for keys, bits in zip(self._keys.T, self._segments):
-            values = np.arange((1 << len(bits)) + 1)
-            order = np.argsort(keys)
-            flips = [np.flatnonzero(np.bitwise_count(values[:-1]) == radius) for radius in range(len(bits) + 2)]
-            self._tables.append((order, np.searchsorted(keys[order], values), flips))
-
-    def segment_keys(self, codes: pa.ChunkedArray) -> np.ndarray:
-        bits = np.unpackbits(np.frombuffer(b"".join(codes.to_pylist()), np.uint8)).reshape(len(codes), self._bits)
-        return np.stack([bits[:, own] @ (1 << np.arange(len(own), dtype=np.int32)) for own in self._segments], axis=1)
-
-    def probe(self, key: np.ndarray, radius: int, bound: int) -> np.ndarray:
-        """Ids and distances of the best rows within ``bound`` whose nearest segment is ``radius`` bits away.
-
-        A row counts under the first such segment. If that is the j-th, the row is at least m * radius + j away, so
-        the later tables need not be probed.
-        """
-        found, distances = [], []
-        for segment, (order, starts, flips) in enumerate(self._tables[: bound - len(self._tables) * radius + 1]):
-            buckets = key[segment] ^ flips[radius]
-            rows = order[spanned(starts[buckets], starts[buckets + 1])]
-            differences = np.bitwise_count(self._keys[rows] ^ key)
-            distance = differences.sum(axis=1, dtype=np.int64)
-            counts = (differences.argmin(axis=1) == segment) & (distance <= bound)
-            found.append(self._ids[rows[counts]])
-            distances.append(distance[counts])
-        finds = np.stack([np.concatenate(found), np.concatenate(distances)])
-        return finds[:, np.lexsort(finds)[: self._k]]
+        shard = shard.filter((codes.groupby(codes).cumcount() < self.k).to_numpy())
+        segment, prefix = ((block or shard)[name][0].as_py() for name in _CELL)
+        ids, keys = shard["id"].to_numpy(), self._keys(shard["code"])
+
+        buckets = 1 << len(self.segments[segment]) - self.prefix_bits
+        order = np.argsort(keys[:, segment])
+        starts = np.searchsorted(keys[order, segment] % buckets, np.arange(buckets + 1))
+        flips = [np.flatnonzero(np.bitwise_count(np.arange(buckets)) == size) for size in range(radius + 1)]
+
+        def probe(key: np.ndarray, bound: int) -> np.ndarray:
+            own_prefix, own_bucket = divmod(int(key[segment]), buckets)
+            probed = own_bucket ^ flips[radius - (own_prefix ^ prefix).bit_count()]
+            rows = order[spanned(starts[probed], starts[probed + 1])]
+            differences = np.bitwise_count(keys[rows] ^ key)
+            distances = differences.sum(axis=1, dtype=np.int64)
+            finds = np.stack([ids[rows], distances])[:, (differences.argmin(axis=1) == segment) & (distances <= bound)]
+            return finds[:, np.lexsort(finds)[: self.k]]
+
+        each = [probe(key, bound) for key, bound in zip(self._keys(block["code"]), block["bound"].to_pylist())]
+        neighbours, distances = np.hstack([np.zeros((2, 0), np.int64), *each])
+        asking = block["code"].take(np.repeat(np.arange(len(each)), [finds.shape[1] for finds in each]))
+        return pa.table({"code": asking, "neighbour_id": neighbours, "distance": distances.astype(np.int32)})
+
+    def _keys(self, codes: pa.ChunkedArray) -> np.ndarray:
+        bits = np.unpackbits(np.frombuffer(b"".join(codes.to_pylist()), np.uint8)).reshape(len(codes), self.bits)
+        return np.stack([bits[:, own[::-1]] @ (1 << np.arange(len(own))) for own in self.segments], axis=1)

@@ -4,7 +4,7 @@ Document i has n_i tokens, posteriors p_ik and a rate r_i, the expected number o
 gets T_k = sum of r_i n_i p_ik tokens. The rates minimise the sum of (T_k - target_k)^2 / available_k between 0 and a
 highest rate, by projected gradient descent. With rates measured in tokens, the gradient for a document is its
 posteriors times the relative residuals, and a step of 1 never overshoots. Each step is one aggregation over narrow
-rows; only the domain totals reach the driver.
+rows; only the domain totals are collected.
 """
 
 from __future__ import annotations

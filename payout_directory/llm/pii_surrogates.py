@@ -60,7 +60,7 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None, detector: Detector =
 def assign_surrogates(entities: DataFrame, key: bytes | None = None) -> DataFrame:
     """One row per distinct ``(kind, value)`` with a ``surrogate`` that is no other's, and no entity's value.
 
-    In each round the entities that have none draw one, seeded by an HMAC of themselves and the round. A draw that is
+    In each pass the entities that have none draw one, seeded by an HMAC of themselves and the pass. A draw that is
     taken is lost; of equal draws the lowest entity's wins. Raises if the entities leave their format no room.
     """
     entities = stage(entities.distinct())
