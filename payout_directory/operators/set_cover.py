@@ -16,7 +16,7 @@ def greedy_cover(demand: DataFrame) -> DataFrame:
 
     A row of ``demand`` says that in a ``scope`` a number of ``items`` can be reached by any of its ``options``.
     Returns ``(scope, pick, option, added)``; ties go to the lowest option. All scopes take their next pick in one
-    aggregation, so there are at most as many rounds as options.
+    aggregation, so there are at most as many passes as options.
     """
     picks: list[DataFrame] = []
     remaining = stage(demand)

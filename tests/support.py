@@ -111,8 +111,8 @@ def assert_rows(rows, expected, *columns):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        for table in GIVEN_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
