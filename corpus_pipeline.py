@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, pseudonymise, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, extra
-ones included, with ``n_chars`` brought up to date where the text has changed. No rows in give no rows out.
+ones included, and those that change texts count ``n_chars`` anew. No rows in give no rows out.
 """
 
 from __future__ import annotations
