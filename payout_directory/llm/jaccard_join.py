@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payout_directory.llm.corpus import row_key, unused_name
+from payout_directory.llm.corpus import broadcast_if_few, row_key, unused_name
 from payout_directory.llm.lsh_forest import LABEL_BITS, LEVELS, Forest, shingles
 from payout_directory.llm.tasks import Batches, map_batches, replace_column, sliced, utf8_bytes
 from payout_directory.operators.components import lowest_connected
@@ -59,7 +59,8 @@ def similarity_classes(
     sets = stage(worded.groupBy(*_DIGEST).agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
     travellers = sets.join(_itineraries(worded, forest, block_texts), "set_id").drop(*_DIGEST)
-    verified = stage(_verified(keyed.join(stage(travellers), "key"), forest, shingle_words))
+    fetched = stage(keyed.join(broadcast_if_few(travellers, F.array_size("blocks")), "key"))
+    verified = stage(_verified(fetched, forest, shingle_words))
     roots = lowest_connected(verified.where("key > root").selectExpr("key AS high", "root AS low")).toDF("key", "root")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     classes = sets.join(links, "key", "left").join(roots, "key", "left").selectExpr(
@@ -77,10 +78,13 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The first row of each of the ``similarity_classes``, with all its columns, and once if it is repeated."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    firsts = similarity_classes(docs, forest, shingle_words).where("is_first")
-    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
-    once = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1)
-    return once.join(firsts.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi").drop(key, copy)
+    by_key = similarity_classes(docs, forest, shingle_words).groupBy(F.struct("doc_id", "text_hash").alias(key))
+    contested = stage(by_key.agg(F.max("is_first").alias("stays"), F.count("*").alias("n")).where("n > 1 OR NOT stays"))
+    keyed = docs.withColumn(key, row_key())
+    unrivalled = keyed.join(broadcast_if_few(contested.select(key)), key, "left_anti")
+    repeated = keyed.join(broadcast_if_few(contested.where("stays").select(key)), key, "left_semi")
+    repeat = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text"))))
+    return unrivalled.union(repeated.withColumn(copy, repeat).where(F.col(copy) == 1).drop(copy)).drop(key)
 
 
 def _signed(keyed: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
@@ -129,7 +133,7 @@ def _verified(travellers: DataFrame, forest: Forest, shingle_words: int) -> Data
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
     # A stated partition count keeps Spark from merging tiles by their size, which says little about their work.
-    tiled = visits.repartition(shuffle_tasks(visits), "tile").sortWithinPartitions("tile", "key")
+    tiled = visits.repartitionByRange(shuffle_tasks(visits), "tile").sortWithinPartitions("tile", "key")
     return map_batches(tiled, verify, schema)
 
 
