@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +21,31 @@ MIN_G_STATISTIC = 20.0
 # Words are not independent, as naive Bayes assumes, so their evidence is divided by this.
 TEMPERATURE = 4.0
 
-_MILLINATS = 1000
+# Weights are bytes, so that all tables stay in the processor's cache while a text is scored.
+_STEPS_PER_NAT = 10
+_MAX_STEPS = 127
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """For each domain, its log prior and the log likelihood of every bucket of words, in thousandths."""
+    """For each domain: its log prior, the log likelihood of an ordinary bucket, and what each bucket adds to that."""
 
     domains: list[str]
     log_priors: list[float]
+    ordinary: list[float]
     weights: list[list[int]]
 
     def posteriors(self, words: Column) -> Column:
         """The probability of each domain for an array of words. Without words these are the priors."""
 
-        def logit(buckets: Column, log_prior: float, weights: list[int]) -> Column:
-            table = constant(weights, "array<bigint>")
-            evidence = F.aggregate(buckets, F.lit(0).cast("long"), lambda total, bucket: total + table[bucket])
-            return log_prior + evidence / (_MILLINATS * TEMPERATURE)
+        def logit(buckets: Column, domain: int) -> Column:
+            table = constant(self.weights[domain], "array<tinyint>")
+            steps = F.aggregate(buckets, F.lit(0), lambda total, bucket: total + table[bucket])
+            evidence = steps / _STEPS_PER_NAT + F.array_size(buckets) * self.ordinary[domain]
+            return self.log_priors[domain] + evidence / TEMPERATURE
 
         def logits(buckets: Column) -> Column:
-            return F.array(*(logit(buckets, *own) for own in zip(self.log_priors, self.weights))).cast("array<double>")
+            return F.array(*(logit(buckets, domain) for domain in range(len(self.domains)))).cast("array<double>")
 
         def softmax(values: Column) -> Column:
             odds = F.transform(values, lambda value: F.exp(value - F.array_max(values)))
@@ -62,7 +67,7 @@ def train_domain_classifier(
     examples = stage(examples.select("domain", _buckets(split_words("text")).alias("buckets")))
     sizes = sorted(examples.groupBy("domain").agg(F.count("*"), F.sum(F.array_size("buckets"))).collect())
     if not sizes:
-        return DomainClassifier([], [], [])
+        return DomainClassifier([], [], [], [])
     learned, documents, totals = map(list, zip(*sizes))
 
     per_domain = [F.count_if(F.col("domain") == domain) for domain in learned]
@@ -72,8 +77,7 @@ def train_domain_classifier(
     by_bucket = examples.select("domain", F.explode("buckets").alias("bucket")).groupBy("bucket")
     tested = by_bucket.agg(F.array(*per_domain).alias("counts"), sum(terms).alias("statistic"))
     telling = dict(tested.where(F.col("statistic") >= MIN_G_STATISTIC).select("bucket", "counts").collect())
-    weights = [_weights({bucket: n[at] for bucket, n in telling.items()}, total) for at, total in enumerate(totals)]
-    return DomainClassifier(learned, [math.log(n / sum(documents)) for n in documents], weights)
+    return DomainClassifier(learned, [math.log(n / sum(documents)) for n in documents], *_weights(telling, totals))
 
 
 def _buckets(words: Column) -> Column:
@@ -81,9 +85,12 @@ def _buckets(words: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.hash(word).bitwiseAND(BUCKETS - 1)))
 
 
-def _weights(telling: dict[int, int], total: int) -> list[int]:
-    def smoothed(count: int) -> int:
-        return round(_MILLINATS * math.log((count + 0.5) / (total + 0.5 * (len(telling) + 1))))
-
-    rest = smoothed(total - sum(telling.values()))
-    return [smoothed(telling[bucket]) if bucket in telling else rest for bucket in range(BUCKETS)]
+def _weights(telling: dict[int, list[int]], totals: list[int]) -> tuple[list[float], list[list[int]]]:
+    """Only differences between domains matter, so each bucket's weights are centred before they are rounded."""
+    counts = np.reshape(list(telling.values()), (len(telling), len(totals)))
+    rest = np.subtract(totals, counts.sum(axis=0))
+    ordinary = np.log((rest + 0.5) / np.add(totals, 0.5 * (len(telling) + 1)))
+    excess = np.log((counts + 0.5) / (rest + 0.5))
+    weights = np.zeros((BUCKETS, len(totals)), int)
+    weights[list(telling)] = np.round((excess - excess.mean(axis=1, keepdims=True)) * _STEPS_PER_NAT)
+    return ordinary.tolist(), weights.clip(-_MAX_STEPS, _MAX_STEPS).T.tolist()
