@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from payout_directory.functions.binding import with_computed_once
 from payout_directory.functions.text import fill_missing
-from payout_directory.operators.sizing import MAX_BROADCAST_KEYS, spread
-from payout_directory.storage import stage
+from payout_directory.operators.sizing import spread
 
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_BROADCAST_ENTRIES = 500_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -41,12 +41,11 @@ def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, entries: Column | int = 1) -> DataFrame:
-    """Stage the small side of a join with texts, to be broadcast if it has at most ``MAX_BROADCAST_KEYS`` entries.
+    """Mark the staged side of a join with texts for broadcast, if it has at most ``MAX_BROADCAST_ENTRIES``.
 
     Then the texts stay where they are read. Beyond that bound the join shuffles them, with the same result.
     """
-    rows = stage(rows)
-    return F.broadcast(rows) if (rows.agg(F.sum(F.lit(entries))).first()[0] or 0) <= MAX_BROADCAST_KEYS else rows
+    return F.broadcast(rows) if (rows.agg(F.sum(F.lit(entries))).first()[0] or 0) <= MAX_BROADCAST_ENTRIES else rows
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

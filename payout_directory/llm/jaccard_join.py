@@ -1,9 +1,11 @@
 """The n-gram Jaccard self-join: classes of near-duplicate documents, and each document's number of links.
 
 1. Every text becomes a digest of its shingle set and its paths in an LSH forest. Equal sets go on as one.
-2. Sets that share a trie node with another are dealt into blocks of bounded size, neighbours together.
-3. Two blocks that share a node meet in a tile, to which only the texts under such nodes are sent. Each pair
-   belongs to exactly one tile, so it is counted once, and a crowd of near copies spreads over many tasks.
+2. A set that shares a trie node with another follows the lowest such neighbour. Where one leader has a crowd of
+   followers, those close to its centre are linked all at once, so the copies of one template take linear time.
+3. A leader's core and its other followers are two groups, each dealt into blocks of bounded size. Two blocks meet in
+   a tile, to which only texts that share a node with the other group are sent. Each pair belongs to exactly one
+   tile, so it is counted once, and a loose crowd spreads over many tasks.
 4. In a tile the forest proposes pairs and their exact Jaccard similarity decides. Only counts and a spanning star
    leave the task, never the pairs.
 """
@@ -23,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payout_directory.llm.corpus import broadcast_if_few, row_key, unused_name
+from payout_directory.llm.crowds import core_members
 from payout_directory.llm.lsh_forest import LABEL_BITS, LEVELS, Forest, shingles
 from payout_directory.llm.tasks import Batches, map_batches, replace_column, sliced, utf8_bytes
 from payout_directory.operators.components import lowest_connected
@@ -58,9 +61,17 @@ def similarity_classes(
     worded = signed.where("size > 0")
     sets = stage(worded.groupBy(*_DIGEST).agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
-    travellers = sets.join(_itineraries(worded, forest, block_texts), "set_id").drop(*_DIGEST)
-    fetched = stage(keyed.join(broadcast_if_few(travellers, F.array_size("blocks")), "key"))
-    verified = stage(_verified(fetched, forest, shingle_words))
+    shared = _shared_nodes(worded, forest)
+    leaders = shared.groupBy("set_id").agg(F.min("leader").alias("leader"), F.max("size").alias("size"))
+    followers = stage(sets.join(leaders, "set_id"))
+    texts = stage(keyed.join(broadcast_if_few(followers.select("key", "leader")), "key"))
+    crowds = stage(followers.groupBy("leader").count().where(F.col("count") > block_texts))
+    core = core_members(join_on(texts, crowds, ["leader"], "left_semi"), forest.threshold, shingle_words)
+    homes = _homes(followers, core, block_texts)
+
+    in_cores = homes.where("in_core").selectExpr("key", "lowest AS root", "group_copies - copies AS links")
+    in_tiles = _verified(texts.drop("leader").join(_itineraries(homes, shared), "key"), forest, shingle_words)
+    verified = stage(in_tiles.union(in_cores))
     roots = lowest_connected(verified.where("key > root").selectExpr("key AS high", "root AS low")).toDF("key", "root")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     classes = sets.join(links, "key", "left").join(roots, "key", "left").selectExpr(
@@ -98,28 +109,41 @@ def _signed(keyed: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     return replace_column(keyed, "text", sign, "set_id BIGINT, set_check BIGINT, size INT, paths ARRAY<BIGINT>")
 
 
-def _itineraries(signed: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """For each ``set_id`` that is not alone at the shortest prefix: its ``block``, and the ``blocks`` it must meet."""
+def _shared_nodes(signed: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` at the shortest prefix where a ``set_id`` is not alone, with the lowest there as ``leader``."""
     cut = LABEL_BITS * (LEVELS - forest.shortest_prefix)
     prefixes = F.transform("paths", lambda path, tree: F.xxhash64(tree, F.shiftright(path, cut)))
     leaves = signed.select("set_id", "size", F.explode(prefixes).alias("node"))
     nodes = leaves.groupBy("node").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-    shared = stage(join_on(leaves, nodes.where("leader < last").drop("last"), ["node"]).distinct())
+    return stage(join_on(leaves, nodes.where("leader < last").drop("last"), ["node"]).distinct())
 
-    followers = shared.groupBy("set_id").agg(F.min("leader").alias("leader"), F.max("size").alias("size"))
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES))
-    dealt = join_on(followers, followers.groupBy("leader").agg(needed.alias("needed")), ["leader"])
-    homes = dealt.selectExpr("set_id", "xxhash64(leader, pmod(set_id, needed)) AS block")
 
-    placed = stage(shared.select("set_id", "node").join(homes, "set_id"))
-    present = placed.groupBy("node").agg(F.collect_set("block").alias("blocks"))
-    to_meet = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")
-    return join_on(placed, present, ["node"]).groupBy("set_id", "block").agg(to_meet)
+def _homes(followers: DataFrame, core: DataFrame, block_texts: int) -> DataFrame:
+    """Each follower with its ``group``, the group's totals and number of ``blocks``, and its own ``block``."""
+    marked = followers.join(core.withColumn("in_core", F.lit(True)), "key", "left").fillna({"in_core": False})
+    grouped = stage(marked.withColumn("group", F.xxhash64("leader", "in_core")))
+    groups = grouped.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"),
+        F.min("key").alias("lowest"),
+        F.sum("copies").alias("group_copies"),
+    )
+    block = F.expr("xxhash64(group, pmod(set_id, blocks))")
+    return stage(join_on(grouped, groups, ["group"]).withColumn("block", block))
+
+
+def _itineraries(homes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``groups`` that each follower shares a node with, leaving out its own if that is a core."""
+    placed = stage(shared.select("set_id", "node").join(homes.select("set_id", "group", "blocks"), "set_id"))
+    present = placed.groupBy("node").agg(F.collect_set(F.struct("group", "blocks")).alias("groups"))
+    met = join_on(placed, present, ["node"]).groupBy("set_id").agg(F.flatten(F.collect_list("groups")).alias("met"))
+    unproven = "filter(array_distinct(met), other -> NOT (in_core AND other.group = group)) AS groups"
+    return homes.join(met, "set_id").selectExpr("key", "copies", "block", unproven)
 
 
 def _verified(travellers: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     """Per tile and linked text: its ``key``, the rows it ``links`` to there, and the lowest key it is connected to."""
-    visits = travellers.withColumn("other", F.explode("blocks")).selectExpr(
+    other = F.expr("explode(transform(sequence(0, blocks - 1), number -> xxhash64(group, number)))")
+    visits = travellers.select("*", F.inline("groups")).withColumn("other", other).selectExpr(
         "array(least(block, other), greatest(block, other)) AS tile", "block", "key", "copies", "BINARY(text) AS text"
     )
     schema = StructType.fromDDL(f"key {_KEY}, root {_KEY}, links BIGINT")

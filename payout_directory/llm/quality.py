@@ -59,7 +59,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
     hosted = row_key().withField("host", F.xxhash64(host))
     found = _boilerplate(docs.select(hosted.alias("key"), "text"), rules).toDF(key, removed)
-    boilerplate = broadcast_if_few(found, F.array_size(removed))
+    boilerplate = broadcast_if_few(stage(found), F.array_size(removed))
     joined = with_fields(docs, text_measures("text")).withColumn(key, hosted).join(boilerplate, key, "left")
 
     lines, n_words = F.col(removed), F.col("n_words")

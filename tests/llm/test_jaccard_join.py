@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from payout_directory.llm import jaccard_join
 from payout_directory.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from payout_directory.llm.lsh_forest import LABEL_BITS, LEVELS, Forest
 from tests.llm.support import documents, kept_clashes, prose, with_clashes
@@ -46,6 +48,17 @@ def test_classes_and_links_equal_brute_force(spark, many_partitions, block_texts
     assert_rows(found, brute_force(rows), "doc_id", "class_id", "n_links")
 
 
+def test_a_crowd_of_one_template_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    travelling = []
+    verified = jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda rows, *rest: travelling.append(rows) or verified(rows, *rest))
+    template = prose(1, 60)
+    rows = [(key, f"{template} {key}") for key in range(3000)] + [(-1, f"{template} {prose(2, 10)}")]
+    assert_rows(similarity_classes(documents(spark, rows)), [(-1, 3000)] * 3001, "class_id", "n_links")
+    assert travelling[0].agg(F.max(F.expr("array_size(groups)"))).first()[0] == 2
+    assert travelling[0].where("key.doc_id >= 0 AND array_max(groups.blocks) > 1").isEmpty()
+
+
 def test_prefixes_match_as_often_as_the_recall_bound_assumes():
     forest, draw = Forest(), np.random.default_rng(1)
     pools = draw.integers(2**64, size=(2000, 100), dtype=np.uint64)
@@ -67,7 +80,7 @@ def test_a_search_goes_up_only_as_far_as_its_weakest_possible_link_needs():
         Forest(threshold=0.1)
 
 
-def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, either_join):
     first, second, third = (prose(seed, 50) for seed in range(3))
     rows = [(5, first), (5, first), (7, first.upper()), (5, second), (None, third), (1, third + " more")]
     rows += [(8, None), (9, "")]

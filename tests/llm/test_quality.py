@@ -57,7 +57,7 @@ def test_depleted_short_and_repetitive_texts_go_but_copies_stay(spark):
     assert not runs_python(judged)
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, either_join):
     rows = [(key, f"{prose(seed, 60)}\nfooter") for seed, key in enumerate([None, None, 1, 1, 2])] * 2
     docs = with_clashes(documents(spark, [*rows, (3, None)]), "kept")
     judged, filtered = judge_documents(docs), filter_documents(docs)
