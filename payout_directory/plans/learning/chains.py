@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import title_case, words
 from payout_directory.operators.components import with_group_id
+from payout_directory.operators.edit_distance import nearest_texts
 from payout_directory.operators.joins import join_on, union_all
 from payout_directory.operators.skew import salted_join
 from payout_directory.plans.matching.outlets import payer_codes, payer_phones
@@ -18,6 +19,8 @@ TRADE_WORD_SHARE = 0.02
 TRADE_WORD_SIGNS = 5
 # The usual kinds of outlet that pay out cash, which count as trade words however rare they are.
 TRADE_WORDS = ("agency", "exchange", "kiosk", "market", "pharmacy", "shop", "store", "supermarket")
+# From this length on, a word that is one edit away from a trade word is taken for a misspelling of it.
+MIN_MISSPELT_LETTERS = 6
 
 # Chains name their outlets "Sign - Location".
 _LOCATION_SEPARATOR = r"\s[-–—]\s"
@@ -40,9 +43,7 @@ def with_brand(payers: DataFrame) -> DataFrame:
     signs = stage(signed.select("sign").distinct())
     sign_words = signs.selectExpr("sign", "posexplode(array_distinct(split(sign, ' '))) AS (place, word)")
     common = F.greatest(signs.agg(F.count("*")).scalar() * TRADE_WORD_SHARE, F.lit(TRADE_WORD_SIGNS))
-    is_trade = (F.col("count") >= common) | F.col("word").isin(*TRADE_WORDS)
-    trade_words = stage(sign_words.groupBy("word").count().where(is_trade))
-    own_words = salted_join(sign_words, trade_words, ["word"], by=["sign"], how="left_anti")
+    own_words = salted_join(sign_words, _trade_words(sign_words, common), ["word"], by=["sign"], how="left_anti")
     brand = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("brand")
     branded = salted_join(signed, stage(own_words.groupBy("sign").agg(brand)), ["sign"], by=["payer_id"], how="left")
     return branded.withColumn("brand", F.coalesce("brand", "sign"))
@@ -95,3 +96,12 @@ def payer_chains(payers: DataFrame, metadata: DataFrame) -> DataFrame:
 def cluster_payer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the stored payers into retail chains by their names, phones and partners."""
     return payer_chains(*read_tables(spark, data_dir, "payer", "payer_metadata"))
+
+
+def _trade_words(sign_words: DataFrame, common: Column) -> DataFrame:
+    vocabulary = stage(sign_words.groupBy(F.lit(0).alias("scope"), F.col("word").alias("text")).count())
+    listed = sign_words.sparkSession.range(1).select(F.lit(0), F.explode(F.lit(list(TRADE_WORDS))))
+    trades = stage(vocabulary.where(F.col("count") >= common).drop("count").union(listed).distinct())
+    long_enough = vocabulary.where(F.length("text") >= MIN_MISSPELT_LETTERS).drop("count")
+    misspelt = nearest_texts(long_enough, trades.withColumn("id", F.xxhash64("text"))).where("distance = 1")
+    return stage(trades.select("text").union(misspelt.select("text")).toDF("word"))

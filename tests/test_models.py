@@ -130,7 +130,8 @@ def test_chains_need_a_common_brand_and_a_common_sign_partner_or_phone(spark, di
 
 
 def test_signs_that_only_begin_alike_are_different_chains(spark, directory_with):
-    names = ["First National - Hill", "First Choice Pawn - Quay", "FIRST NATIONAL - Port", "First National Kiosk - Bay"]
+    names = ["First National - Hill", "First Choice Pawn - Quay", "FIRST NATIONAL - Port"]
+    names += ["First National Phamacy - Bay"]
     directory = directory_with(
         payer=[(key, name, 1) for key, name in enumerate(names, 1)],
         payer_metadata=[{"payer_id": key, "company_id": 1, "phone_number": f"555 010{key}"} for key in (1, 2, 3, 4)],
