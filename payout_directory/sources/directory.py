@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payout_directory import schemas, storage
 from payout_directory.operators.joins import union_all
 from payout_directory.operators.ordering import number_rows
+from payout_directory.operators.sizing import side_by_side
 from payout_directory.sources import batches
 
 
@@ -104,8 +105,10 @@ class ParquetDirectory:
 
 def continue_ids(rows: DataFrame, stored: DataFrame, parent_column: str) -> DataFrame:
     """Add ``id``, counting on from the highest stored one in order of parent and name, without gaps."""
-    highest = stored.agg(F.max("id")).first()[0]
-    return number_rows(rows, [parent_column, "name"], "id", first=(highest or 0) + 1)
+    highest, numbered = side_by_side(
+        rows.sparkSession, stored.agg(F.max("id")).first, lambda: number_rows(rows, [parent_column, "name"], "id")
+    )
+    return numbered.withColumn("id", F.col("id") + (highest[0] or 0))
 
 
 def row_counts(directory: Directory, tables: Iterable[str], name: str = "total_rows") -> DataFrame:
