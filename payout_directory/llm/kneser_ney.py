@@ -123,7 +123,9 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[int, CharMod
     described = {"order": F.length("gram"), "context": F.expr("left(gram, length(gram) - 1)")}
     grams = stage(union_all(levels).withColumns(described))
 
-    histogram = grams.groupBy("label", "order", "count").agg(F.count("*").alias("grams"))
+    # Four classes of counts per doubling, so a histogram has a few hundred rows at most. 1 and 2 have their own.
+    classes = grams.groupBy("label", "order", F.floor(4 * F.log2("count")))
+    histogram = classes.agg(F.count("*").alias("grams"), F.min("count").alias("count"))
     as_frequent = F.sum("grams").over(Window.partitionBy("label", "order").orderBy(F.desc("count")))
     # One more n-gram seen once and one seen twice keep the discount between 0 and 1 on any counts.
     once, twice = (F.expr(f"1 + sum(IF(count = {times}, grams, 0))") for times in (1, 2))
