@@ -177,8 +177,9 @@ SELECT c.id AS country_id,
     (SELECT count(DISTINCT payer_id) FROM payer_link l WHERE l.country_id = c.id) AS linked_payers
 FROM country c"""
 
-LINKABLE_BANKS = """SELECT country_id, id AS bank_id FROM bank
-WHERE country_id IN (SELECT id FROM country WHERE id IN (1, 2, 3, 8))"""
+LINKABLE_BANKS = "SELECT country_id, id AS bank_id FROM bank WHERE country_id IN (SELECT id FROM country)"
+
+BANKS_OF_CHOSEN_COUNTRIES = f"{LINKABLE_BANKS} AND country_id IN (1, 2, 3, 8)"
 
 COUNTRIES_BY_ID = """SELECT *,
     (SELECT min(id) FROM country o WHERE o.three_char_code = c.three_char_code) AS load_country_id
