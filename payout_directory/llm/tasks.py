@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from payout_directory import storage
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 

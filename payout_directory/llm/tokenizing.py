@@ -19,8 +19,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # "Packed" ids are these, one after the other.
 PACKED_ID = np.dtype("<u4")
 
-WINDOW_WORDS = 1 << 21
-REMEMBERED_BYTES = 150 << 20
+WINDOW_WORDS = 1 << 19
+REMEMBERED_BYTES = 80 << 20
 
 # Byte-level vocabularies write these bytes as their Latin-1 character; the others take U+0100 and up, in order.
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
