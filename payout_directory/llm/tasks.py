@@ -39,8 +39,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
+
+    def then_release(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and should not hold Arrow's spare buffers while it is idle.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(then_release, schema)
 
 
 def replace_column(rows: DataFrame, column: str, derive: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
