@@ -22,6 +22,24 @@ _HEX = _DIGITS + "abcdef"
 _PHONE_DIGITS = 10
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']? {0,2}[=:] {0,2}"
+_HEX_GROUP = r"\p{XDigit}{1,4}+"
+_SOME_HEX_GROUPS = rf"{_HEX_GROUP}(?::{_HEX_GROUP}){{0,6}}+"
+_IPV6_GROUPS = 8
+# How global, link-local and unique local addresses begin. Any other hex word before "::" is more likely program code.
+_IPV6_START = r"(?:[23]\p{XDigit}{3}|(?i:fe80|f[cd]\p{XDigit}{2})):"
+
+# Words for streets in English, German, French, Spanish and Russian, and the particles between them and a name.
+_STREET_EN = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive"
+_STREET_DE = r"straße|strasse|str\.|gasse|allee"
+_STREET_FR = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse"
+_STREET_ES = "[Cc]alle|[Aa]venida|[Pp]aseo"
+_STREET_RU = r"ул\.|улица|проспект"
+_PARTICLE = "de|des|du|del|la|las|los"
+_STREET_NAME = rf"\p{{Lu}}\p{{Ll}}++(?:[ -](?!(?:{_STREET_ES}) )\p{{Lu}}\p{{Ll}}++){{0,2}}"
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+_STREET_FRAME = (
+    rf"(?:(?<!\p{{L}})(?:{_STREET_EN}|{_STREET_FR}|{_STREET_ES}|{_STREET_RU}|{_PARTICLE})|{_STREET_DE})(?!\p{{L}})"
+)
 
 
 @dataclass(frozen=True)
@@ -128,6 +146,15 @@ def _draw_ipv4(value: Column, seed: Column, slack: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _draw_ipv6(value: Column, seed: Column, slack: int) -> Column:
+    """Zeros stay and none is added, so the surrogate can be shortened wherever the address can."""
+    return _scrambled(value, seed, {"[1-9]": _DIGITS[1:], "[a-f]": _HEX[len(_DIGITS) :]})
+
+
+def _draw_street(value: Column, seed: Column, slack: int) -> Column:
+    return F.regexp_replace(_scrambled_text(value, seed), r"(?<!\d)0", "1")
+
+
 def _draw_card(value: Column, seed: Column, slack: int) -> Column:
     """The first digit, which tells the network, stays, and the last satisfies the Luhn check."""
 
@@ -192,6 +219,46 @@ def _subscriber_digits(mention: Column) -> Column:
     return F.right(_compact(F.regexp_replace(mention, r"\A\+\d{1,3}(?=\D)", "")), F.lit(_PHONE_DIGITS))
 
 
+def _full_ipv6(mention: Column) -> Column:
+    """All groups, in lower case and without leading zeros."""
+    closed = F.regexp_replace(F.lower(mention), "::$", "::0")
+    zeros = F.repeat(F.lit("0:"), _IPV6_GROUPS - F.regexp_count(closed, F.lit(":")))
+    return F.regexp_replace(F.replace(closed, F.lit("::"), F.concat(F.lit(":"), zeros)), r"\b0+(?=\w)", "")
+
+
+def _shortened_alike(mention: Column, surrogate: Column) -> Column:
+    """An IPv6 address that leaves out the groups that the mention does, and has its leading zeros and case."""
+    groups = F.split(mention, ":")
+
+    def group(old: Column, at: Column) -> Column:
+        skipped = F.when(at >= F.array_position(groups, ""), _IPV6_GROUPS - F.array_size(groups)).otherwise(0)
+        return F.lpad(F.split(surrogate, ":")[at + skipped], F.length(old), "0")
+
+    spelt = F.array_join(F.transform(groups, group), ":")
+    return F.when(mention == F.lower(mention), spelt).otherwise(F.upper(spelt))
+
+
+def _street_pieces(mention: Column) -> Column:
+    """The words for "street" and the particles, which stay, and each other character."""
+    return F.regexp_extract_all(mention, F.lit(f"{_STREET_FRAME}|."), 0)
+
+
+def _house_and_street(mention: Column) -> Column:
+    """One character per piece, the same for every word that stays, so that abbreviating those makes no difference."""
+
+    def mark(piece: Column) -> Column:
+        return F.when(F.length(piece) > 1, "_").otherwise(F.lower(piece).substr(1, 1))
+
+    return F.array_join(F.transform(_street_pieces(mention), mark), "")
+
+
+def _in_same_frame(mention: Column, surrogate: Column) -> Column:
+    def fill(piece: Column, new: Column) -> Column:
+        return F.when(F.length(piece) > 1, piece).otherwise(_in_same_case(piece, new))
+
+    return F.array_join(F.zip_with(_street_pieces(mention), _characters(surrogate), fill), "")
+
+
 def _poured(mention: Column, surrogate: Column) -> Column:
     """The mention with its last digits and letters replaced by the surrogate's, and its punctuation in place."""
 
@@ -221,7 +288,14 @@ KINDS = (
         _in_same_case,
     ),
     Kind("ipv4", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", F.lower, _draw_ipv4, _in_same_case),
-    Kind("ipv6", r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}", F.lower, _draw_hex, _in_same_case),
+    Kind(
+        "ipv6",
+        rf"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}"
+        rf"|(?={_IPV6_START})(?!(?:{_HEX_GROUP}::?){{7}}\p{{XDigit}}){_SOME_HEX_GROUPS}::(?:{_SOME_HEX_GROUPS})?",
+        _full_ipv6,
+        _draw_ipv6,
+        _shortened_alike,
+    ),
     Kind(
         "card",
         r"(?=\d)(?<!\d\.)(?:\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
@@ -239,12 +313,21 @@ KINDS = (
         _poured,
     ),
     Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", _compact, _draw_iban, _poured),
+    Kind(
+        "street_address",
+        rf"{_HOUSE} (?:{_STREET_NAME} (?:{_STREET_EN})|(?:{_STREET_FR}) (?:(?:{_PARTICLE}) ){{0,2}}{_STREET_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{5,40}}+\.?+(?<={_STREET_DE})"
+        rf"|(?=[CcAaPpуп])(?:{_STREET_ES}|{_STREET_RU}) (?:(?:{_PARTICLE}) ){{0,2}}{_STREET_NAME},?) {_HOUSE}",
+        _house_and_street,
+        _draw_street,
+        _in_same_frame,
+    ),
     Kind(
         "secret",
         rf"(?<=[\"'])(?<={_SECRET_LABEL}[\"'])[^\s\"']{{6,}}+(?=[\"'])"
         r"|(?<=[\"'])\p{XDigit}{32,}+(?=[\"'])"
         rf"|(?<=[=:]|[=:] )(?<={_SECRET_LABEL})(?=[A-Za-z_/+-]{{0,64}}\d)[\w/+-]{{8,}}+"
-        r"|AKIA[A-Z\d]{16}|gh[pousr]_\w{36,}+|sk-[\w-]{20,}+",
+        r"|AKIA[A-Z\d]{16}|gh[pousr]_\w{36,}+|sk-[\w-]{20,}+|eyJ[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{8,}+",
         lambda mention: mention,
         _draw_secret,
         lambda mention, surrogate: surrogate,
