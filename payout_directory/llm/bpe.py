@@ -124,13 +124,13 @@ class StreamingBpe(WordEncoder):
     """A byte-level BPE file whose merges run through a ``MergeTransducer``.
 
     Words are normalised and cut into pieces by the file's own rules, for which the tokenizers library has the
-    Unicode tables.
+    Unicode tables. That library is given neither the vocabulary nor the merges.
     """
 
     def __init__(self, tokenizer_json: str, readable: bool = False):
-        super().__init__(tokenizer_json)
         definition = json.loads(tokenizer_json)
         _refuse_unsupported(definition)
+        super().__init__(json.dumps(definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         model = definition["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._word_end = model.get("end_of_word_suffix") or ""

@@ -14,21 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from payout_directory.llm.word_memory import WordMemory
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # "Packed" ids are these, one after the other.
 PACKED_ID = np.dtype("<u4")
 
 WINDOW_WORDS = 1 << 19
-REMEMBERED_BYTES = 80 << 20
+REMEMBERED_BYTES = 32 << 20
 
 # Byte-level vocabularies write these bytes as their Latin-1 character; the others take U+0100 and up, in order.
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 _SPARE_SYMBOLS = count(0x100)
 BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE_BYTES else next(_SPARE_SYMBOLS)) for byte in range(0x100))
 
-# What a dictionary entry and two bytes objects take beyond their contents.
-_ENTRY_BYTES = 125
 _SPACES = " \t\n\v\f\r"
 # A plain word is Latin-1 letters, here as UTF-8 bytes, and then perhaps some of these marks.
 _LETTERS = r"(?:[A-Za-z]+|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+"
@@ -50,8 +50,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json = tokenizer_json
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._memory = WordMemory(REMEMBERED_BYTES)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -103,23 +102,14 @@ class WordEncoder:
         return pc.binary_join_element_wise(self._looked_up(heads), self._looked_up(tails), b"").take(coded.indices)
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        # The words met last are the rarest, so those are forgotten first.
-        while self._known_bytes > REMEMBERED_BYTES:
-            word, ids = self._known.popitem()
-            self._known_bytes -= _ENTRY_BYTES + len(word) + len(ids)
-        coded, known = words.view(pa.binary()).dictionary_encode(), self._known.get
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = [self._learn(word) if (ids := known(word)) is None else ids for word in distinct]
-        return pa.array(found, pa.binary()).take(coded.indices)
-
-    def _learn(self, word: bytes) -> bytes:
+        return self._memory.values(words.view(pa.binary()), self._packed_ids)
+
+    def _packed_ids(self, word: bytes) -> bytes:
         if self._knows_plain_words and _IS_LETTERS(word):
             ids = self.encode_piece(_in_symbols(word))
         else:
             ids = self.encode_word(word.decode(errors="replace"))
-        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        self._known_bytes += _ENTRY_BYTES + len(word) + len(packed)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
     def _drops_space(self) -> bool:
