@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.operators.joins import join_on
 from payout_directory.operators.sizing import shuffle_tasks
+from payout_directory.storage import stage
 
 BLOCK_ROWS = 500
+# A pair that a filter drops inside the join costs far less than one that becomes a row.
+FILTERED_BLOCK_ROWS = 2000
 
 
 def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -32,3 +35,26 @@ def pairs_sharing(rows: DataFrame, keys: Sequence[str], member: str, block_rows:
     return met.where("row < column OR one < other").selectExpr(
         "key.*", "least(one, other) AS first", "greatest(one, other) AS second"
     )
+
+
+def pairs_across(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], member: str, block_rows: int = FILTERED_BLOCK_ROWS
+) -> DataFrame:
+    """An inner join on keys that give far more pairs than rows, of which the caller's filter keeps few.
+
+    The ``rows`` of a crowded key are dealt by ``member`` into blocks of about ``block_rows``, and its ``others`` are
+    copied to each block. A key gets no more blocks than there are tasks, so the shuffle stays linear in the input.
+    """
+    tasks = shuffle_tasks(rows)
+    sizes = rows.groupBy(*keys).agg(F.least(F.ceil(F.count("*") / block_rows), F.lit(tasks)).alias("_blocks"))
+    crowded = stage(sizes.where("_blocks > 1"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    tile = [*keys, "_block"]
+
+    def dealt(side: DataFrame, block: Column) -> DataFrame:
+        placed = join_on(side, crowded, keys, "left").withColumn("_block", block)
+        return placed.drop("_blocks").repartition(tasks, *tile)
+
+    across = dealt(rows, F.pmod(F.xxhash64(member), blocks))
+    down = dealt(others, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return across.join(down.hint("merge"), tile).drop("_block")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payout_directory.functions.text import jaccard
-from payout_directory.operators.pairs import pairs_sharing
+from payout_directory.operators.pairs import pairs_across
+from payout_directory.operators.sizing import shuffle_tasks
 from payout_directory.operators.skew import salted_join
 from payout_directory.storage import stage
 
@@ -17,21 +18,17 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Every ``(first, second, similarity)`` within one scope whose similarity reaches ``threshold``.
 
     ``sets`` has a unique ``id``, a ``scope`` and a non-empty array of distinct ``tokens``. Sets are compared
-    only if they share a signature, and the signatures are chosen so that no similar pair can be missed.
+    only if they share a signature and have close sketches, and neither test can miss a similar pair.
     """
     if not 0.5 < threshold <= 1:
         raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
     # Slightly lowered, so that floating-point error can add a candidate but never lose one.
     ratio = threshold - 1e-9
-    signed = stage(_signatures(_rarest_first(sets), ratio))
-    candidates = (
-        pairs_sharing(signed, ["signature"], "member")
-        .where(f"least(first.size, second.size) >= {ratio} * greatest(first.size, second.size)")
-        .selectExpr("first.id AS first", "second.id AS second")
-        .distinct()
-    )
+    signed = stage(_signatures(_with_sketch(_rarest_first(sets)), ratio))
+    candidates = stage(_candidates(signed, ratio))
+    compared = stage(sets.join(candidates.selectExpr("explode(array(first, second)) AS id"), "id", "left_semi"))
     for side in ("first", "second"):
-        described = sets.selectExpr(f"id AS {side}", f"scope AS {side}_scope", f"tokens AS {side}_tokens")
+        described = compared.selectExpr(f"id AS {side}", f"scope AS {side}_scope", f"tokens AS {side}_tokens")
         candidates = candidates.join(described, side)
     scored = candidates.where("first_scope <=> second_scope").select(
         "first", "second", jaccard("first_tokens", "second_tokens").alias("similarity")
@@ -41,11 +38,25 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their tokens ordered by how many sets of the scope have them."""
-    tokens = sets.select("id", "scope", F.explode("tokens").alias("token"))
-    counted = salted_join(tokens, stage(tokens.groupBy("scope", "token").count()), ["scope", "token"], by=["id"])
+    token = F.explode("tokens").alias("token")
+    counts = stage(sets.select("scope", token).groupBy("scope", "token").count())
+    # Each set becomes many rows, so a task that took a whole file of them would have to sort on disk.
+    tokens = sets.repartition(shuffle_tasks(sets), "id").select("id", "scope", token)
+    counted = salted_join(tokens, counts, ["scope", "token"], by=["id"])
     return counted.groupBy("id", "scope").agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
 
 
+def _with_sketch(sets: DataFrame) -> DataFrame:
+    """The sets with 128 bits, ``low`` and ``high``, of which each token flips one.
+
+    Shared tokens flip the same bits, so two sketches differ in no more bits than their sets do in tokens. That
+    tells sets of up to a hundred tokens or so apart; of larger ones, more are left to the exact comparison.
+    """
+    placed = sets.withColumn("bits", F.expr("transform(tokens, token -> INT(pmod(hash(token), 128)))"))
+    flips = "aggregate(bits, 0L, (word, bit) -> IF(bit DIV 64 = {}, word ^ shiftleft(1L, bit % 64), word))"
+    return placed.withColumns({"low": F.expr(flips.format(0)), "high": F.expr(flips.format(1))}).drop("bits")
+
+
 def _signatures(ordered: DataFrame, ratio: float) -> DataFrame:
     """Pairs of rare tokens, of which two similar sets always share one.
 
@@ -54,6 +65,9 @@ def _signatures(ordered: DataFrame, ratio: float) -> DataFrame:
     same of c hash classes (Wang et al., "Local Similarity Search for Unstructured Text", 2016). The number
     of classes doubles with the set size, which keeps the number of signatures linear in it. A set signs
     with its own number of classes and with that of its smallest possible match.
+
+    The smaller of two similar sets shares at least ``2 * ratio / (1 + ratio)`` of its tokens, so in that role
+    it needs only the signatures of its very rarest ones. Those are marked ``as_smaller``.
     """
 
     def classes(size: str) -> str:
@@ -63,8 +77,29 @@ def _signatures(ordered: DataFrame, ratio: float) -> DataFrame:
     rare = sized.selectExpr(
         "*", f"explode(array_distinct(array({classes('size')}, {classes('overlap')}))) AS classes"
     ).withColumn("rare", F.expr("transform(slice(tokens, 1, size - overlap + INT(classes) + 1), t -> xxhash64(t))"))
+    as_smaller = f"classes = {classes('size')} AND place <= size - ceil({2 * ratio / (1 + ratio)}D * size) + classes"
     token_pairs = """flatten(transform(rare, (one, place) -> transform(
-        filter(slice(rare, place + 2, size), other -> pmod(other, classes) = pmod(one, classes)),
-        other -> xxhash64(scope, classes, one, other))))"""
-    signatures = f"IF(size = 1, array(xxhash64(scope, rare)), {token_pairs})"
-    return rare.selectExpr("struct(id, size) AS member", f"explode({signatures}) AS signature")
+        filter(slice(rare, 1, place), rarer -> pmod(rarer, classes) = pmod(one, classes)),
+        rarer -> struct(xxhash64(scope, classes, rarer, one) AS signature, place AS place))))"""
+    signatures = f"IF(size = 1, array(struct(xxhash64(scope, rare) AS signature, 0 AS place)), {token_pairs})"
+    return rare.selectExpr("*", f"inline({signatures})").selectExpr(
+        "signature", "id", "size", "low", "high", f"{as_smaller} AS as_smaller"
+    )
+
+
+def _candidates(signed: DataFrame, ratio: float) -> DataFrame:
+    """The distinct ``(first, second)`` that share a signature and whose sizes and sketches allow them to be similar.
+
+    There are only so many different tokens, so the pairs that share a signature by chance grow with the square of
+    the scope. They are dropped inside the join, before anything is shuffled again.
+    """
+    traits = ("id", "size", "low", "high")
+    smaller = signed.where("as_smaller").selectExpr("signature", *(f"{name} AS smaller_{name}" for name in traits))
+    differing = "bit_count(low ^ smaller_low) + bit_count(high ^ smaller_high)"
+    return (
+        pairs_across(signed.drop("as_smaller"), smaller, ["signature"], "id")
+        .where(f"{differing} <= {(1 - ratio) / (1 + ratio)}D * (size + smaller_size)")
+        .where(f"smaller_size >= {ratio}D * size AND (smaller_size < size OR smaller_size = size AND smaller_id < id)")
+        .selectExpr("least(id, smaller_id) AS first", "greatest(id, smaller_id) AS second")
+        .distinct()
+    )

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from payout_directory.operators import bloom, groups, joins, ordering
+from payout_directory.operators import bloom, groups, joins, ordering, set_similarity
 from payout_directory.operators.components import with_group_id
 from payout_directory.operators.edit_distance import nearest_texts
 from payout_directory.operators.pairs import pairs_sharing
@@ -117,6 +117,29 @@ def test_no_similar_sets_are_missed(spark, draw, threshold):
     assert_rows(similar_sets(frame(spark, "id scope tokens", sets), threshold), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
+def test_sets_exactly_at_the_threshold_are_found_when_their_rarest_tokens_differ(spark, threshold):
+    sets, expected = [], []
+    for shared in range(1, 70):
+        spare = int(shared / threshold + 1e-9) - shared
+        for own in {0, spare // 2, spare}:
+            scope = len(sets)
+            sets.append((scope, scope, [str(token) for token in range(-own, shared)]))
+            sets.append((scope + 1, scope, [str(token) for token in range(shared + spare - own)]))
+            expected.append((scope, scope + 1, round(shared / (shared + spare), 9)))
+    assert_rows(similar_sets(frame(spark, "id scope tokens", sets), threshold), expected)
+
+
+def test_sets_that_share_rare_tokens_by_chance_are_not_fetched_for_comparison(spark, draw, monkeypatch):
+    sets = [(number, 1, [str(token) for token in draw.sample(range(150), 25)]) for number in range(2000)]
+    twins = [(number + 2000, scope, tokens[1:]) for number, scope, tokens in sets[:50]]
+    # With this score, every pair that gets as far as the exact comparison is returned.
+    monkeypatch.setattr(set_similarity, "jaccard", lambda first, second: F.lit(1.0))
+    compared = similar_sets(frame(spark, "id scope tokens", sets + twins), 0.8)
+    assert compared.count() == 50
+    assert_rows(compared, [(number, number + 2000, 1.0) for number in range(50)])
+
+
 def test_nearest_texts_equal_brute_force(spark, draw):
     letters = "abé🏦 "
 

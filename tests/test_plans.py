@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payout_directory.operators import sizing
 from payout_directory.operators.joins import join_on
-from payout_directory.operators.pairs import pairs_sharing
+from payout_directory.operators.pairs import pairs_across, pairs_sharing
 from payout_directory.operators.skew import join_children, repeated, salted_join
 from payout_directory.plans.feeds import contacts
 from payout_directory.plans.loading import banks, branches, delivery, payers, refresh, steps
@@ -115,6 +115,13 @@ def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
     assert largest_share(pairs_sharing(crowd, ["key"], "id", block_rows=40)) < 0.25
 
 
+def test_two_sides_of_a_crowded_key_meet_once_and_in_many_tasks(spark, skewed):
+    others = spark.range(900).selectExpr("id % 800 AS key", "id AS match")
+    met = pairs_across(skewed, others, ["key"], "id", block_rows=100)
+    assert_rows(met, bag(skewed.join(others, "key")), "key", "id", "match")
+    assert largest_share(met) < 0.25
+
+
 def test_the_pairs_of_two_common_names_are_made_by_many_tasks(spark):
     named = spark.range(400).selectExpr("id", "'Quick Cash Outlet ' || id % 2 AS name", "1L AS country_id")
     across = outlets.similar_names(named).where("similarity < 1")
