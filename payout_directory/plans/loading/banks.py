Drop the shuffles that load_directory repeats or does not need

Symptom: load_directory wrote 961 MB and read 1021 MB of shuffle for 0.10 GB of input.
Evidence: the parsed payer feed was shuffled to drop copies that the writes drop anyway (40 MB) and again to meet the few failed runs (23 MB); distinct bank and payer records were worked out twice (20 MB), and numbering read the search for new rows twice (48 MB).
Fix: the payer load leaves copies to its writes, and the bad responses, distinct records and new rows are staged, so they are computed once and planned from their real size. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1579 -> 1777 s, shuffle 9.34 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.79 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 504 -> 337 MB; at 6 GB of input CPU 6436 -> 6162 s, shuffle 56.63 -> 36.27 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 19.77 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 404 -> 369 MB; with hot keys, at 1 GB of input CPU 1612 -> 1514 s, shuffle 9.21 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.72 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 454 -> 286 MB.

@@ -52,7 +52,8 @@ def with_bank_id(listed: DataFrame, banks: DataFrame, by: Sequence[str] = ("row_
 
 def proposed_bank_metadata(listed: DataFrame, banks: DataFrame) -> DataFrame:
     """The ``bank_metadata`` rows that the listed banks call for."""
-    documents = listed.select("name", "country_id", "company_id", "bank_code", "country_code").distinct()
+    # Staged, because the join reads the documents twice: first to find the dominant banks.
+    documents = stage(listed.select("name", "country_id", "company_id", "bank_code", "country_code").distinct())
     placed = with_bank_id(documents, banks, by=["company_id", "bank_code"])
     return placed.select(bank_document().alias("data"), "bank_id", "company_id")
 

@@ -29,22 +29,27 @@ PAYER_KEY = ("name", "country_id")
 _RESPONSE_COLUMNS = ("response_id", "run_id", "msb_id", "country_code")
 
 
-def read_feed(responses: DataFrame, countries: DataFrame, *, contacts: bool = True) -> DataFrame:
-    """Parse and check every response once, keeping only what a load needs of it, and no copies.
+def read_feed(
+    responses: DataFrame, countries: DataFrame, *, contacts: bool = True, keep_copies: bool = False
+) -> DataFrame:
+    """Parse and check every response once, keeping only what a load needs of it.
 
     That is its country, its verdict, a list's entries and, with ``contacts``, a lookup's first cash pickup.
+    Dropping the copies of a response shuffles the whole feed; a job that counts nothing can ``keep_copies``.
     """
     cash = ("cash_position", "cash_currency", "cash_contact") if contacts else ()
     parsed = parse_responses(spread(responses))
     needed = parsed.select(*_RESPONSE_COLUMNS, "payee_code", "verdict", "entries", *cash)
-    return stage(with_country_id(needed.distinct(), countries, "left"))
+    return stage(with_country_id(needed if keep_copies else needed.distinct(), countries, "left"))
 
 
 def checked_lists(feed: DataFrame) -> DataFrame:
     """The payer lists with their ``outcome``. One bad response fails its whole run."""
     outcome = "CASE WHEN country_id IS NULL THEN 'unknown_country' WHEN run_failed THEN 'failed' ELSE 'loaded' END"
     lists = feed.where(IS_LIST).select(*_RESPONSE_COLUMNS, "country_id", "entries")
-    return with_run_failed(lists, feed).withColumn("outcome", F.expr(outcome))
+    # Unstaged, the few bad responses would be sized like the whole feed, and all lists shuffled to meet them.
+    bad = stage(feed.where(IS_BAD).select("run_id", "verdict"))
+    return with_run_failed(lists, bad).withColumn("outcome", F.expr(outcome))
 
 
 def listed_payers(lists: DataFrame) -> DataFrame:
@@ -86,15 +91,17 @@ def proposed_payer_metadata(contacted: DataFrame, payers: DataFrame) -> DataFram
         "cash_currency AS receiving_currency",
         "cash_contact AS data",
     )
-    return with_payer_id(records.distinct(), payers, by=["code", "address", "data"]).drop(*PAYER_KEY)
+    # Staged, because the join reads the records twice: first to find the dominant payers.
+    return with_payer_id(stage(records.distinct()), payers, by=["code", "address", "data"]).drop(*PAYER_KEY)
 
 
 def run_payer_load(responses: DataFrame, target: Directory, *, metadata: bool = True) -> LoadResult:
     """Add the new payers of the landed responses to ``target``, then their metadata.
 
     All responses are checked before anything is written, so a failed run adds nothing; it is reported instead.
+    Every write adds distinct rows, so a response that was landed twice loads once.
     """
-    feed = read_feed(responses, target.read("country"), contacts=metadata)
+    feed = read_feed(responses, target.read("country"), contacts=metadata, keep_copies=True)
     listed = listed_payers(checked_lists(feed))
     return load_listed(with_cash_contacts(listed, feed) if metadata else listed, feed, target, metadata=metadata)
 

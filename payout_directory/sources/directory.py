@@ -77,7 +77,8 @@ class ParquetDirectory:
 
     def append_with_ids(self, table: str, rows: DataFrame) -> DataFrame:
         """Add banks, branches or payers under ids that continue the stored sequence."""
-        return self.append(table, continue_ids(rows, self.read(table), schemas.PARENT_COLUMN[table]))
+        # Staged, or numbering would read the whole comparison that found the new rows twice.
+        return self.append(table, continue_ids(storage.stage(rows), self.read(table), schemas.PARENT_COLUMN[table]))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""

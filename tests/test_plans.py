@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from payout_directory.operators import sizing
@@ -21,7 +22,7 @@ from payout_directory.plans.sheets import expected_sql as sheets_sql
 from payout_directory.plans.sheets import profiling, repairs
 from payout_directory.plans.upkeep import expected_sql as upkeep_sql
 from payout_directory.plans.upkeep import findings, orphans
-from payout_directory.sources.directory import read_tables
+from payout_directory.sources.directory import read_tables, working_copy
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 SIZE_DEPENDENT = {
@@ -46,6 +47,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plans of all that a test stages or appends."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda: [plan_of(rows) for rows in plans]
+
+
+def shuffles_of(column, *plans):
+    return sum(len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan)) for plan in plans)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key and a tenth have none."""
@@ -161,3 +179,26 @@ def test_a_body_is_checked_once_in_the_jvm_and_never_shuffled(spark, awkward_dir
 
 def test_a_sample_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(profiling.review_sample(spark, sample_dir)))
+
+
+def test_the_payer_load_shuffles_no_whole_lists_when_few_runs_fail(spark, awkward_dir, written_plans):
+    target = working_copy(spark, awkward_dir)
+    payers.run_payer_load(target.read("partner_response"), target, metadata=False)
+    assert shuffles_of("entries", *written_plans()) == 0
+
+
+def test_new_rows_are_found_once_before_they_are_sorted_for_their_ids(spark, awkward_dir, written_plans):
+    banks.load_banks(spark, awkward_dir)
+    [numbering] = [plan for plan in written_plans() if "rangepartitioning" in plan]
+    assert "hashpartitioning" not in numbering
+
+
+def test_proposed_metadata_is_not_made_distinct_again_for_its_join(spark, awkward_dir, many_partitions, plan_of):
+    countries, sheets, responses, stored_banks, stored_payers = read_tables(
+        spark, awkward_dir, "country", "bank_sheet", "partner_response", "bank", "payer"
+    )
+    of_banks = banks.proposed_bank_metadata(banks.listed_banks(sheets, countries), stored_banks)
+    assert shuffles_of("bank_code", plan_of(of_banks)) == 1
+    feed = payers.read_feed(responses, countries)
+    contacted = payers.with_cash_contacts(payers.listed_payers(payers.checked_lists(feed)), feed)
+    assert shuffles_of("phone_number", plan_of(payers.proposed_payer_metadata(contacted, stored_payers))) == 1
