Drop repeated sheet rows inside the bank join of resume_branch_load

Symptom: resume_branch_load wrote 734 MB and read 744 MB of shuffle for 0.07 GB of input.
Evidence: both of its branch loads shuffled all sheet rows to find their banks (168 MB) and at once shuffled them again only to drop repeats (112 MB).
Fix: the salted join marks repeats in its own shuffle and sort, and the load filters on that mark. Rows are dealt out as before; repeats under another spelling or salt are dropped by the writes, which add distinct rows anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1206 -> 1066 s, shuffle 7.55 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 471 -> 337 MB; at 6 GB of input CPU 5020 -> 5019 s, shuffle 47.13 -> 32.70 GB, spill 0.00 -> 0.00 GB, read 17.61 -> 15.43 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 885 -> 876 MB; with hot keys, at 1 GB of input CPU 1091 -> 1216 s, shuffle 7.73 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 454 -> 286 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_marking_repeats(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, alike: Sequence[str]
+) -> DataFrame:
+    """``join_on`` that adds ``is_repeat``: true for all but one of the left rows with equal ``keys`` and ``alike``.
+
+    Marking shares the join's shuffle and sort. Adaptive execution cannot split that shuffle, so salt dominant keys.
+    """
+    key = F.struct(*keys)
+    marked = _with_repeats_marked(left, key, alike).drop(*keys)
+    return marked.join(right.withColumn("_key", key).drop(*keys), "_key", how).select("_key.*", "*").drop("_key")
+
+
 def except_distinct(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct incoming rows that ``stored`` lacks, compared on all columns of ``incoming``.
 
@@ -39,3 +51,12 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def _with_repeats_marked(rows: DataFrame, key: Column, alike: Sequence[str]) -> DataFrame:
+    """Add ``_key`` and ``is_repeat``, leaving the rows partitioned and sorted as a join on ``_key`` needs them.
+
+    The key is a struct, within which null equals null in a plain join. A null-safe join would shuffle again.
+    """
+    place = F.row_number().over(Window.partitionBy("_key", *alike).orderBy(F.lit(0)))
+    return rows.repartition(key).withColumn("_key", key).withColumn("is_repeat", place > 1)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payout_directory.operators.joins import join_on
+from payout_directory.operators.joins import join_marking_repeats, join_on
 from payout_directory.operators.sizing import fits_broadcast, shuffle_tasks
 
 # More salts than tasks, since hashing deals them out unevenly.
@@ -17,7 +18,13 @@ COPIES_PER_CHUNK = 1000
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    how: str = "inner",
+    *,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """``join_on`` for a large table in which a few keys are expected to hold most rows, such as a national bank.
 
@@ -25,20 +32,23 @@ def salted_join(
     share of ``rows``; there are fewer of those than salts. Their rows are salted by the columns ``by``, and only
     their matches in ``other`` are copied for every salt. Adaptive execution would go by compressed size instead,
     and so overlook a key whose rows are much alike.
+
+    With ``alike``, a join that has to shuffle also adds the ``is_repeat`` of ``join_marking_repeats``, salt by salt.
     """
     if fits_broadcast(other):
         return join_on(rows, other, keys, how)
+    join = partial(join_marking_repeats, alike=alike) if alike else join_on
     salts = min(SALTS_PER_TASK * shuffle_tasks(rows), MAX_SALTS)
     key = F.xxhash64(*keys)
     counts = rows.groupBy(key).count()
     crowded = counts.where(F.col("count") * salts > counts.agg(F.sum("count")).scalar())
     hot_keys = [row[0] for row in crowded.collect()]
     if not hot_keys:
-        return join_on(rows, other, keys, how)
+        return join(rows, other, keys, how)
     ways = F.when(key.isin(hot_keys), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*by), ways))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payout_directory.functions.metadata import branch_document
+from payout_directory.functions.metadata import BRANCH_KEYS, branch_document
 from payout_directory.functions.text import fill_missing, title_case
 from payout_directory.operators.bloom import build_filter, certainly_absent
 from payout_directory.operators.joins import except_distinct, join_on
@@ -27,6 +27,7 @@ BRANCH_METADATA_COMPANY = 7
 BRANCH_KEY = ("name", "bank_id", "payment_type_code")
 
 _SPELLING = ("country_code", "bank_name")
+_DOCUMENT_CELLS = ("name", *BRANCH_KEYS, "present_columns")
 
 
 def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
@@ -39,10 +40,17 @@ def placed_spellings(sheets: DataFrame, countries: DataFrame, banks: DataFrame)
     return join_on(titled, banks_by_name(banks, "titled_bank_name"), ["country_id", "titled_bank_name"], "left")
 
 
-def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame) -> DataFrame:
-    """Each sheet row with a title-cased ``name`` and what ``placed_spellings`` finds for its bank."""
+def placed_rows(sheets: DataFrame, countries: DataFrame, banks: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
+    """Each sheet row with a title-cased ``name`` and what ``placed_spellings`` finds for its bank.
+
+    A load names the cells in which repeated rows are ``alike``. It gets no ``titled_bank_name``, and if the rows have
+    to be shuffled, it gets ``is_repeat`` for ``without_repeats``.
+    """
     spellings = stage(placed_spellings(sheets, countries, banks).drop("count"))
-    placed = salted_join(spread(sheets), spellings, _SPELLING, by=["row_id", "name"])
+    if alike:
+        # Counting a column that no load uses, spellings that Spark would broadcast could look too large for it.
+        spellings = spellings.drop("titled_bank_name")
+    placed = salted_join(spread(sheets), spellings, _SPELLING, by=["row_id", "name"], alike=alike)
     return placed.withColumn("name", title_case("name"))
 
 
@@ -84,14 +92,20 @@ def without_repeats(placed: DataFrame, *, documents: bool) -> DataFrame:
 
     Of the accepted ones that is each distinct ``bank_id`` and ``name``, with ``documents`` also ``data``. A rejected
     row keeps what its report shows instead.
+
+    Rows that come with ``is_repeat`` are not shuffled again. They keep one row per spelling and salt, and the load's
+    writes, which add distinct rows anyway, drop the rest.
     """
     if_accepted = {"name": F.col("name"), **({"data": branch_document()} if documents else {})}
     if_rejected = ("row_id", "country_code", "country_id", "bank_name")
-    return placed.select(
+    needed = (
         "bank_id",
         *(F.when(F.isnotnull("bank_id"), value).alias(name) for name, value in if_accepted.items()),
         *(F.expr(f"IF(bank_id IS NULL, {name}, NULL) AS {name}") for name in if_rejected),
-    ).distinct()
+    )
+    if "is_repeat" in placed.columns:
+        return placed.where("bank_id IS NULL OR NOT is_repeat").select(*needed)
+    return placed.select(*needed).distinct()
 
 
 def proposed_branch_metadata(
@@ -107,7 +121,9 @@ def run_branch_load(
 ) -> LoadResult:
     """Add the sheets' new branches to ``target``, then their metadata. Rows that fit no bank are quarantined."""
     rows = combine_sheets(target.spark, sheets, "branch_sheet")
-    placed = stage(without_repeats(placed_rows(rows, target.read("country"), target.read("bank")), documents=metadata))
+    cells = _DOCUMENT_CELLS if metadata else ("name",)
+    marked = placed_rows(rows, target.read("country"), target.read("bank"), alike=cells)
+    placed = stage(without_repeats(marked, documents=metadata))
     listed = placed.where("bank_id IS NOT NULL")
 
     def stored() -> DataFrame:

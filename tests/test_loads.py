@@ -146,6 +146,23 @@ def test_an_absent_column_differs_from_an_empty_cell_and_a_nameless_branch_has_n
     assert_rows(added["branch_metadata"], [(document, 1, 7) for document in documents])
 
 
+def test_repeated_branch_rows_load_once_but_each_rejected_one_is_reported(directory_with, many_partitions):
+    accepted = [
+        branch_row(name, bank, **cells)
+        for name in ("main", "MAIN", None)
+        for bank in ("Abc Bank", "Abc Bank", "ABC BANK", None)
+        for cells in ({}, {"city": None})
+    ]
+    unknown = [branch_row("main", "No Bank") for _ in range(3)] + [branch_row(None, None, "ZZZ") for _ in range(60)]
+    target = directory_with(bank=[ABC, (2, None, 1)], branch_sheet=(accepted + unknown) * 2)
+    result = run_branch_load(target.read("branch_sheet"), target)
+    new_branches = [(1, "Main", 1), (2, "Not Available", 1), (3, "Main", 2), (4, "Not Available", 2)]
+    assert_rows(result.added["bank_branch"], new_branches, "id", "name", "bank_id")
+    documents = ['{"BranchName":"Main"}', '{"BranchName":"Main","City":"Not Available"}']
+    assert_rows(result.added["branch_metadata"], [(document, branch, 7) for document in documents for branch in (1, 3)])
+    assert_rows(result.rejected, [(row["row_id"],) for row in unknown], "row_id")
+
+
 def test_a_stored_document_counts_in_any_spelling_unless_it_is_invalid(directory_with):
     # The last document is damaged on purpose, made up for the test.
     stored = [

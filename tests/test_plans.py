@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payout_directory.operators import sizing
 from payout_directory.operators.joins import join_on
 from payout_directory.operators.pairs import pairs_across, pairs_sharing
-from payout_directory.operators.skew import join_children, repeated, salted_join
+from payout_directory.operators.skew import SALTS_PER_TASK, join_children, repeated, salted_join
 from payout_directory.plans.feeds import contacts
 from payout_directory.plans.loading import banks, branches, delivery, payers, refresh, steps
 from payout_directory.plans.loading import expected_sql as loading_sql
@@ -202,3 +202,25 @@ def test_proposed_metadata_is_not_made_distinct_again_for_its_join(spark, awkwar
     feed = payers.read_feed(responses, countries)
     contacted = payers.with_cash_contacts(payers.listed_payers(payers.checked_lists(feed)), feed)
     assert shuffles_of("phone_number", plan_of(payers.proposed_payer_metadata(contacted, stored_payers))) == 1
+
+
+def test_sheet_rows_are_shuffled_once_to_find_their_bank_and_lose_their_repeats(
+    spark, awkward_dir, many_partitions, written_plans
+):
+    totals = branches.resume_branch_load(spark, awkward_dir)
+    assert_matches_sql(totals, loading_sql.BRANCH_TOTALS_AFTER_LOAD, awkward_dir)
+    placing = [plan for plan in written_plans() if "branch_sheet.parquet" in plan and "row_id#" in plan]
+    assert [shuffles_of("name", plan) for plan in placing] == [1, 1]
+
+
+def test_the_copies_of_one_row_are_marked_by_many_tasks(spark, many_partitions, skewed):
+    rows = skewed.withColumn("cell", F.expr("nullif(id % 2, 0)"))
+    other = spark.range(900).selectExpr("nullif(id % 800, 5) AS key", "id AS match")
+    marked = salted_join(rows, other, ["key"], by=["id"], how="left", alike=["cell"])
+    plain = join_on(rows, other, ["key"], "left")
+    assert_rows(marked, bag(plain), *plain.columns)
+    kept = bag(marked.where("NOT is_repeat"), "key", "cell", "match")
+    assert set(kept) == set(bag(plain, "key", "cell", "match"))
+    assert all(times == 1 for (key, _, _), times in kept.items() if key not in (7, None))
+    assert max(kept.values()) <= SALTS_PER_TASK * sizing.shuffle_tasks(rows)
+    assert largest_share(marked) < 0.25
