Find the new documents of load_branch_metadata in one shuffle a side

Symptom: load_branch_metadata wrote 546 MB and read 560 MB of shuffle for 0.07 GB of input.
Evidence: the proposed documents were shuffled with a digest that does not compress (91 MB) and again to drop repeats (50 MB); the stored digests were shuffled once for distinct and again for the join (40 MB).
Fix: each side is dealt once by owner, company and digest, and that sort serves both the join and the removal of repeats. A proposed document's digest is computed again after the shuffle instead of being sent, and the filter on the stored company is now explicit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 996 s, shuffle 6.33 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.81 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 471 -> 337 MB; at 6 GB of input CPU 4172 -> 4196 s, shuffle 39.14 -> 27.20 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 13.17 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 387 -> 369 MB; with hot keys, at 1 GB of input CPU 1239 -> 994 s, shuffle 6.54 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.88 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 454 -> 286 MB.

@@ -43,9 +43,22 @@ def except_distinct(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct incoming rows whose ``keys`` no stored row has. Their other columns are kept."""
-    return join_on(incoming, stored.select(*keys).distinct(), keys, "left_anti").distinct()
+def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], digest: Column | None = None) -> DataFrame:
+    """The distinct incoming rows whose ``keys`` no stored row has. Their other columns are kept.
+
+    A ``digest`` of those other columns is one more key, compared with the stored column of that name. It deals
+    differing rows out evenly, so one shuffle of each side serves both the comparison and the removal of repeats.
+    It should be cheap: as it does not compress, it is computed again after the shuffle instead of being sent.
+    """
+    if digest is None:
+        return join_on(incoming, stored.select(*keys).distinct(), keys, "left_anti").distinct()
+    known = stored.select(F.struct(*keys, "digest").alias("_key")).withColumn("_copy", _copy_number())
+    # Unless both keys have the very same type, Spark casts one for the join and shuffles it again.
+    key = F.struct(*keys, digest.alias("digest")).cast(known.schema["_key"].dataType.simpleString())
+    marked = _with_repeats_marked(incoming, key, [column for column in incoming.columns if column not in keys])
+    # Not an anti join, which Spark would move ahead of the marking and give a shuffle of its own.
+    compared = marked.where("NOT is_repeat").join(known.where("_copy = 1"), "_key", "left")
+    return compared.where("_copy IS NULL").select(*incoming.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -58,5 +71,9 @@ def _with_repeats_marked(rows: DataFrame, key: Column, alike: Sequence[str]) ->
 
     The key is a struct, within which null equals null in a plain join. A null-safe join would shuffle again.
     """
-    place = F.row_number().over(Window.partitionBy("_key", *alike).orderBy(F.lit(0)))
-    return rows.repartition(key).withColumn("_key", key).withColumn("is_repeat", place > 1)
+    return rows.repartition(key).withColumn("_key", key).withColumn("is_repeat", _copy_number(*alike) > 1)
+
+
+def _copy_number(*alike: str) -> Column:
+    """Counts from 1 among the rows that are equal in ``_key`` and the columns ``alike``."""
+    return F.row_number().over(Window.partitionBy("_key", *alike).orderBy(F.lit(0)))

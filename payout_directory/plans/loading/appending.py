@@ -53,18 +53,26 @@ def missing_metadata(proposed: DataFrame, stored: DataFrame, owner: str) -> Data
     that is not valid JSON matches nothing. The proposed ``data`` is JSON text, or a struct of strings that is
     turned into text only if it is new.
     """
-    keys = [owner, "company_id", "digest"]
+    keys = [owner, "company_id"]
     known = stored.withColumn("digest", document_digest("data"))
     data_type = proposed.schema["data"].dataType
     if not isinstance(data_type, StructType):
-        return new_rows(proposed.withColumn("digest", document_digest("data")), known, keys).drop("digest")
-    missing = new_rows(proposed.withColumn("digest", struct_digest("data", data_type.names)), known, keys)
-    return missing.drop("digest").withColumn("data", struct_json("data"))
+        digested = proposed.withColumn("digest", document_digest("data"))
+        return new_rows(digested, known, [*keys, "digest"]).drop("digest")
+    missing = new_rows(proposed, known, keys, digest=struct_digest("data", data_type.names))
+    return missing.withColumn("data", struct_json("data"))
 
 
-def append_metadata(directory: Directory, table: str, proposed: DataFrame, owner: str) -> DataFrame:
-    """Add the proposed rows that a metadata table lacks, and return them as written."""
+def append_metadata(
+    directory: Directory, table: str, proposed: DataFrame, owner: str, company_id: int | None = None
+) -> DataFrame:
+    """Add the proposed rows that a metadata table lacks, and return them as written.
+
+    If all of them are for one ``company_id``, naming it spares the other companies' documents from being parsed.
+    """
     stored = spread(directory.read(table))
+    if company_id is not None:
+        stored = stored.where(F.col("company_id") == company_id)
     if is_large(stored):
         # Narrowing reads the proposals too, and their joins should run only once.
         proposed = stage(proposed)

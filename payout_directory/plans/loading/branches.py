@@ -133,7 +133,7 @@ def run_branch_load(
         added = {"bank_branch": target.append_with_ids("bank_branch", missing_branches(listed, stored()))}
         if metadata:
             proposed = proposed_branch_metadata(listed, stored(), company_id)
-            added["branch_metadata"] = append_metadata(target, "branch_metadata", proposed, "branch_id")
+            added["branch_metadata"] = append_metadata(target, "branch_metadata", proposed, "branch_id", company_id)
         return added
 
     return add_and_report(target, add, "sheet_reject", rejected_branches(placed))

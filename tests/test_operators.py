@@ -37,6 +37,14 @@ def test_new_rows_compare_keys_and_keep_other_columns(spark):
     assert_rows(joins.new_rows(incoming, stored, ["key"]), [("b", 3), ("b", 4), ("", 5)])
 
 
+def test_new_rows_by_digest_treat_nulls_and_repeats_like_any_other_key(spark):
+    notes = [(1, "a"), (1, "b"), (1, "B"), (1, None), (2, "a"), (2, None), (None, "a"), (None, ""), (None, None)]
+    stored = frame(spark, "key digest", [(1, "A"), (1, None), (None, "A"), (0, ""), (3, "B")] * 2)
+    found = joins.new_rows(frame(spark, "key note", notes * 3), stored, ["key"], digest=F.upper("note"))
+    assert_rows(found, [(1, "b"), (1, "B"), (2, "a"), (2, None), (None, ""), (None, None)])
+    assert_rows(joins.new_rows(frame(spark, "key note", notes * 2), stored.limit(0), ["key"], F.upper("note")), notes)
+
+
 def test_one_row_per_key_is_taken_whole(spark):
     rows = frame(spark, "key time note", [("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, None)])
     assert_rows(

@@ -224,3 +224,13 @@ def test_the_copies_of_one_row_are_marked_by_many_tasks(spark, many_partitions,
     assert all(times == 1 for (key, _, _), times in kept.items() if key not in (7, None))
     assert max(kept.values()) <= SALTS_PER_TASK * sizing.shuffle_tasks(rows)
     assert largest_share(marked) < 0.25
+
+
+def test_documents_are_shuffled_once_to_their_branch_and_once_to_the_stored_ones(
+    spark, awkward_dir, many_partitions, written_plans
+):
+    added = branches.load_branch_metadata(spark, awkward_dir)
+    assert_matches_sql(added, loading_sql.NEW_BRANCH_METADATA, awkward_dir)
+    [plan] = [plan for plan in written_plans() if "branch_metadata.parquet" in plan]
+    assert [shuffles_of(column, plan) for column in ("data", "digest", "_key")] == [2, 0, 1]
+    assert "EqualTo(company_id,7)" in plan
